@@ -1,0 +1,64 @@
+"""Sending rows to the nodes of many trees in one pass.
+
+A node is a box in feature space over some *parts* of the data, such as folds. Rows are joined to a
+small table of boxes, so the query stays the same however many trees there are and however they
+grow, and Spark compiles it only once.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txscore.functions.literals import quoted
+from txscore.runtime import local_frame
+from txscore.tree.model import Rule
+
+
+@dataclass(frozen=True)
+class Region:
+    """The rows of ``parts`` that go the given ``way``: each rule, and whether to the left."""
+
+    parts: tuple[int, ...]
+    way: tuple[tuple[Rule, bool], ...] = ()
+
+    def child(self, rule: Rule, left: bool) -> Region:
+        return Region(self.parts, (*self.way, (rule, left)))
+
+    def limits(self, feature: str) -> tuple[float, float, bool]:
+        """A value must be above the first and at most the second; the third admits nulls."""
+        above, at_most, admits_null = -math.inf, math.inf, True
+        for rule, left in self.way:
+            if rule.feature == feature:
+                if left:
+                    at_most = min(at_most, rule.threshold)
+                else:
+                    above = max(above, rule.threshold)
+                admits_null &= rule.missing_left == left
+        return above, at_most, admits_null
+
+
+def route(rows: DataFrame, features: Sequence[str], regions: Sequence[Region]) -> DataFrame:
+    """Each row once for every region that it lies in, with that region's index as ``region``.
+
+    ``rows`` has an integer ``part`` column, and its features are finite or null. The boxes are
+    broadcast: there are at most as many as the leaves of the trees being grown, times their parts.
+    """
+    boxes = []
+    for number, region in enumerate(regions):
+        limits = [limit for feature in features for limit in region.limits(feature)]
+        boxes += [(part, number, *limits) for part in region.parts]
+
+    columns = ["_part int", "region int"]
+    inside = ["part = _part"]
+    for n, value in enumerate(map(quoted, features)):
+        columns += [f"_above{n} double", f"_at_most{n} double", f"_null{n} boolean"]
+        inside.append(f"coalesce({value} > _above{n} AND {value} <= _at_most{n}, _null{n})")
+
+    table = local_frame(rows.sparkSession, boxes, ", ".join(f"{c} NOT NULL" for c in columns))
+    joined = rows.join(F.broadcast(table), F.expr(" AND ".join(inside)))
+    return joined.selectExpr(*map(quoted, rows.columns), "region")
