@@ -67,7 +67,8 @@ def lookup_join(
     clashing = set(attributes) & set(rows.columns)
 
     def output(side: str, name: str, suffix: str) -> str:
-        return f"{side}.{quoted(name)} AS {quoted(name + suffix if name in clashing else name)}"
+        renamed = f" AS {quoted(name + suffix)}" if name in clashing else ""
+        return f"{side}.{quoted(name)}{renamed}"
 
     columns = [output("_rows", name, "_x") for name in rows.columns]
     columns += [output("_lookup", name, "_y") for name in attributes]

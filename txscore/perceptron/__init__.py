@@ -4,5 +4,5 @@ from pyspark import cloudpickle
 
 from txscore.perceptron import kernel
 
-# The only code that runs on executors travels with its tasks, so they need no copy of the package.
+# Code that runs on executors travels with its tasks, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(kernel)

@@ -55,7 +55,7 @@ class ShardTrainer:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundle in _whole_shards(batches):
             bounds = _shard_bounds(bundle)
-            models = bundle.select(["_shard", *self.model_columns]).take(bounds[:-1])
+            models = bundle.take(bounds[:-1])
             starts = [
                 self.own_starts.get(tuple(row[name] for name in self.model_columns), self.start)
                 for row in models.to_pylist()

@@ -14,7 +14,7 @@ from txscore.operators.profile import describe
 from txscore.runtime import in_parallel, local_frame, scratch_scope
 from txscore.schema import LABEL, TEST, TRAIN, TREE_FEATURES
 from txscore.sources.data_folder import DataFolder
-from txscore.sources.outputs import Outputs
+from txscore.sources.outputs import Outputs, score_projection
 from txscore.tree.growth import APPROXIMATE, TreeSettings, best_split_per_feature, fit_tree
 from txscore.tree.model import ROOT
 from txscore.tree.reports import feature_split_table, node_table, split_table
@@ -47,7 +47,8 @@ def fraud_scoring_job(
         lambda: _tune(train, TreeSettings()),
         lambda: outputs.write_report(describe(test), "test_summary"),
     )
-    return _publish(tuning, test, outputs)
+    _publish(tuning, test, outputs)
+    return score_projection(tuning.tree.transform(test), "p1")
 
 
 def fraud_scoring_job_approx(
@@ -180,11 +181,11 @@ def _tune(rows: DataFrame, settings: TreeSettings, refit: bool = True) -> Tuning
         return tune_leaf_budget(tree_folds(rows, settings), FOLDS, settings, refit=refit)
 
 
-def _publish(tuning: Tuning, test: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write the tuned tree, its reports and its scores of ``test``, and return those."""
+def _publish(tuning: Tuning, test: DataFrame, outputs: Outputs) -> None:
+    """Write the tuned tree, its reports and its scores of ``test``."""
     spark, tree = test.sparkSession, tuning.tree
     class_counts = local_frame(spark, enumerate(tree.totals), f"{LABEL} int, n_rows bigint")
-    scores, *_ = in_parallel(
+    in_parallel(
         spark,
         lambda: outputs.write_scores(tree.transform(test), "p1"),
         lambda: outputs.write_table(tree.to_table(spark), "saved_tree"),
@@ -192,4 +193,3 @@ def _publish(tuning: Tuning, test: DataFrame, outputs: Outputs) -> DataFrame:
         lambda: outputs.write_report(tuning.sweep, "leaf_budgets"),
         lambda: outputs.write_report(node_table(spark, tree), "tree_nodes"),
     )
-    return scores

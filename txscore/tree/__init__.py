@@ -1 +1,8 @@
 """Class-balanced decision trees with a leaf budget: growing, validating and applying them."""
+
+from pyspark import cloudpickle
+
+from txscore.tree import blocks
+
+# Code that runs on executors travels with its tasks, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(blocks)

@@ -19,7 +19,7 @@ from txscore.runtime import local_frame
 from txscore.schema import LABEL
 
 # Edges are placed by a sample of this many rows per bin. All rows are then counted into the bins.
-_SAMPLE_ROWS_PER_BIN = 48
+SAMPLE_ROWS_PER_BIN = 48
 
 # The largest sketch that Spark offers. It holds the usual sample exactly, so edges are repeatable.
 _SAMPLE_SKETCH_SIZE = 65_535
@@ -40,32 +40,25 @@ class Grid:
     drawn_from: dict[int, np.ndarray]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], n_rows: int, n_bins: int, n_parts: int = 1
-    ) -> Grid:
+    def fit(cls, sample: DataFrame, n_features: int, n_bins: int, n_parts: int = 1) -> Grid:
         """About ``n_bins`` bins per feature, with a bin of its own for each frequent value.
 
-        With several parts, these take turns to supply the edges. A tree that may not see one part
-        then still has evenly spread edges that come from its own rows.
+        ``sample`` has ``part``, ``feature_no`` and ``value``. Several parts take turns to supply
+        the edges, so a tree that may not see one of them still has evenly spread edges of its own.
         """
-        share = min(1.0, n_bins * _SAMPLE_ROWS_PER_BIN / max(n_rows, 1))
-        sample = rows.where(f"abs(xxhash64(*) / {2.0**63}D) <= {share}D")
-        sample = sample.withColumn("part", F.col("part") % n_parts)
-        quantiles = quantiles_sql("{0}", np.arange(1, n_bins) / n_bins, _SAMPLE_SKETCH_SIZE)
-        found = per_column(
-            feature_values(sample, features, ["part"]), features, {"at": quantiles}, by=["part"]
-        )
-        drawn: dict[str, dict[int, list[float]]] = {feature: {} for feature in features}
-        for part, feature, values in found.where("at IS NOT NULL").collect():
-            drawn[feature][part] = values[part::n_parts]
-
-        lists = [_with_frequent_values_apart(drawn[feature].values()) for feature in features]
-        edges = np.full((len(features), max(map(len, lists)) + 1), np.inf)
+        quantiles = quantiles_sql("value", np.arange(1, n_bins) / n_bins, _SAMPLE_SKETCH_SIZE)
+        found = sample.groupBy(F.col("part") % n_parts, "feature_no").agg(F.expr(quantiles))
+        drawn: list[dict[int, list[float]]] = [{} for _ in range(n_features)]
+        for part, feature_no, values in found.collect():
+            drawn[feature_no][part] = values[part::n_parts]
+
+        lists = [_with_frequent_values_apart(by_part.values()) for by_part in drawn]
+        edges = np.full((n_features, max(map(len, lists)) + 1), np.inf)
         for row, own in zip(edges, lists):
             row[: len(own)] = own
         lower = np.insert(edges[:, :-1], 0, -np.inf, axis=1)
         drawn_from = {
-            part: np.array([np.isin(e, drawn[f].get(part, [])) for f, e in zip(features, edges)])
+            part: np.array([np.isin(row, own.get(part, [])) for row, own in zip(edges, drawn)])
             for part in range(n_parts)
         }
         return cls(edges, np.nextafter(lower, np.inf) == edges, drawn_from)

@@ -19,6 +19,14 @@ import numpy as np
 
 STRENGTH_SLACK = 1e-13
 
+# `strengths` in SQL, over the doubles left0, left1, parent0, parent1, total0 and total1.
+STRENGTH_SQL = """
+    abs(left0 * (parent1 - left1) - left1 * (parent0 - left0)) / (total0 * total1) / sqrt(
+        (left0 / total0 + left1 / total1)
+        * ((parent0 - left0) / total0 + (parent1 - left1) / total1)
+        * (parent0 / total0 + parent1 / total1))
+"""
+
 
 class Counts(NamedTuple):
     """Genuine and fraud rows."""
@@ -62,13 +70,3 @@ def strengths(left0: np.ndarray, left1: np.ndarray, parent: Counts, totals: Coun
     left, right = left_a + left_b, right_a + right_b
     spread = np.sqrt(left * right * (left + right))
     return np.abs(left_a * right_b - right_a * left_b) / np.where(spread > 0, spread, 1)
-
-
-def strength_sql(left0: str, left1: str) -> str:
-    """`strengths` as SQL over the columns ``parent0``, ``parent1``, ``total0`` and ``total1``."""
-    total0, total1 = "greatest(total0, 1)", "greatest(total1, 1)"
-    left_a, right_a = f"(({left0}) / {total0})", f"((parent0 - ({left0})) / {total0})"
-    left_b, right_b = f"(({left1}) / {total1})", f"((parent1 - ({left1})) / {total1})"
-    left, right = f"({left_a} + {left_b})", f"({right_a} + {right_b})"
-    spread = f"sqrt({left} * {right} * ({left} + {right}))"
-    return f"coalesce(try_divide(abs({left_a} * {right_b} - {right_a} * {left_b}), {spread}), 0D)"

@@ -11,21 +11,19 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.errors import InputError
-from txscore.operators.columns import labelled, select_columns
-from txscore.runtime import cached
 from txscore.schema import LABEL, TREE_FEATURES
 from txscore.tree.gini import Counts
 from txscore.tree.histogram import Histogram, Split
-from txscore.tree.model import ROOT, DecisionTree, Node
-from txscore.tree.regions import Region
+from txscore.tree.model import ROOT, DecisionTree, Node, Rule
 from txscore.tree.search import Inquiry, SplitSearch, split_search
 
 # With this tolerance, large tables almost never need the scan for exact thresholds.
@@ -56,29 +54,41 @@ class TreeSettings:
 class _Bud:
     """A node of a growing tree. Its histogram is let go once it can be of no more use."""
 
-    path: str
-    region: Region
+    parts: tuple[int, ...]
+    way: tuple[tuple[Rule, bool], ...]
     histogram: Histogram | None
     counts: Counts
     split: Split | None = None
     children: tuple[_Bud, ...] = ()
 
+    @property
+    def path(self) -> str:
+        return ROOT + "".join("L" if left else "R" for _, left in self.way)
+
+    def way_to_child(self, left: bool) -> tuple[tuple[Rule, bool], ...]:
+        return *self.way, (self.split.rule, left)
+
+
+def training_data(
+    rows: DataFrame, settings: TreeSettings, part: Column | None = None, n_parts: int = 1
+) -> AbstractContextManager[SplitSearch]:
+    """The labelled ``rows`` made ready for `grow_trees`, in parts numbered from 0 by ``part``."""
+    parted = rows.withColumn("part", F.lit(0) if part is None else part)
+    return split_search(parted, settings.features, settings.label, n_parts, settings.tolerance > 0)
+
 
 def fit_tree(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> DecisionTree:
     """The tree of all rows whose label is 0 or 1."""
-    with cached(_as_one_part(rows, settings)) as whole:
-        return grow_trees(whole, [(0,)], settings)[0]
+    with training_data(rows, settings) as search:
+        return grow_trees(search, [(0,)], settings)[0]
 
 
 def best_split_per_feature(
     rows: DataFrame, settings: TreeSettings = TreeSettings()
 ) -> dict[str, Split | None]:
     """Each feature's best split of all labelled rows; None if it has under two distinct values."""
-    with (
-        cached(_as_one_part(rows, settings)) as whole,
-        split_search(whole, settings.features, settings.label) as search,
-    ):
-        root = _root((0,), search.count_parts(1), search)
+    with training_data(rows, settings) as search:
+        root = _root((0,), search)
         buds = [
             replace(root, histogram=replace(root.histogram, features=(feature_no,)))
             for feature_no in range(len(settings.features))
@@ -90,46 +100,31 @@ def best_split_per_feature(
 
 
 def grow_trees(
-    rows: DataFrame, training_parts: Sequence[Sequence[int]], settings: TreeSettings
+    search: SplitSearch, training_parts: Sequence[Sequence[int]], settings: TreeSettings
 ) -> list[DecisionTree]:
-    """One tree for each entry of ``training_parts``, all grown in the same scans.
-
-    ``rows`` are labelled 0 or 1, have a ``part`` column numbered from 0, and are read three times,
-    so they should be cached or stored. Each tree sees only the rows of its own parts.
-    """
-    n_parts = max(max(parts) for parts in training_parts) + 1
+    """One tree for each entry of ``training_parts``, which sees only the rows of those parts."""
     n_splits = settings.max_leaves - 1
-    edge_parts = n_parts if settings.tolerance else 1
-    with split_search(
-        rows, settings.features, settings.label, len(training_parts), edge_parts
-    ) as search:
-        by_part = search.count_parts(n_parts)
-        roots = [_root(parts, by_part, search) for parts in training_parts]
-        fresh = [(root, root) for root in roots if root.counts.is_mixed]
-        while fresh:
-            for _, bud in fresh:
-                bud.split = _best_edge(bud, search, settings)
-            to_beat = {root: _gain_to_beat(root, n_splits) for root in roots}
-            _sharpen([(bud, to_beat[root]) for root, bud in fresh], search, settings)
-            fresh = _expand(roots, n_splits, search)
+    roots = [_root(parts, search) for parts in training_parts]
+    fresh = [(root, root) for root in roots if root.counts.is_mixed]
+    while fresh:
+        for _, bud in fresh:
+            bud.split = _best_edge(bud, search, settings)
+        to_beat = {root: _gain_to_beat(root, n_splits) for root in roots}
+        _sharpen([(bud, to_beat[root]) for root, bud in fresh], search, settings)
+        fresh = _expand(roots, n_splits, search)
     return [_finished(root, n_splits) for root in roots]
 
 
-def _as_one_part(rows: DataFrame, settings: TreeSettings) -> DataFrame:
-    needed = select_columns(rows, [*settings.features, settings.label])
-    return labelled(needed, settings.label).withColumn("part", F.lit(0))
-
-
-def _root(parts: Sequence[int], by_part: np.ndarray, search: SplitSearch) -> _Bud:
-    cells = by_part[list(parts)].sum(axis=0)
+def _root(parts: Sequence[int], search: SplitSearch) -> _Bud:
+    cells = search.by_part[list(parts)].sum(axis=0)
     totals = Counts(*cells[0].sum(axis=0).tolist())
     histogram = Histogram(cells, totals, search.grid, tuple(range(len(search.features))))
-    return _Bud(ROOT, Region(tuple(parts)), histogram, totals)
+    return _Bud(tuple(parts), (), histogram, totals)
 
 
 def _best_edge(bud: _Bud, search: SplitSearch, settings: TreeSettings) -> Split | None:
-    """A first answer from the histogram. If it may become final, only the tree's own edges count."""
-    parts = bud.region.parts if settings.tolerance else search.grid.drawn_from
+    """A first answer from the histogram. If it may be final, only the tree's own edges count."""
+    parts = bud.parts if settings.tolerance else search.grid.drawn_from
     return bud.histogram.best_edge(search.features, search.grid.edges_of(parts))
 
 
@@ -145,7 +140,8 @@ def _sharpen(
         known = bud.split.gain if bud.split else 0
         highest = bud.histogram.ceilings.max() ** 2
         if not (settings.tolerance and bud.split and highest <= known + settings.tolerance):
-            doubtful[bud] = Inquiry(bud.region, bud.histogram, math.sqrt(max(known, to_beat)))
+            region = search.region(bud.parts, bud.way)
+            doubtful[bud] = Inquiry(region, bud.histogram, math.sqrt(max(known, to_beat)))
     for bud, split in zip(doubtful, search.best_splits(list(doubtful.values()))):
         bud.split = split
         if split is None:
@@ -183,11 +179,9 @@ def _expand(roots: Sequence[_Bud], n_splits: int, search: SplitSearch) -> list[t
     ]
     if not parents:
         return []
-    left_smaller = [sum(bud.split.left) < sum(bud.split.right) for _, bud in parents]
-    counted = search.count_regions(
-        [bud.region.child(bud.split.rule, left) for (_, bud), left in zip(parents, left_smaller)]
-    )
-    for (_, bud), left, cells in zip(parents, left_smaller, counted):
+    smaller = {bud: sum(bud.split.left) < sum(bud.split.right) for _, bud in parents}
+    regions = [search.region(bud.parts, bud.way_to_child(left)) for bud, left in smaller.items()]
+    for (bud, left), cells in zip(smaller.items(), search.count_bins(regions)):
         bud.children = _child(bud, left, cells), _child(bud, not left, bud.histogram.cells - cells)
         bud.histogram = None
     return [(root, new) for root, bud in parents for new in bud.children if new.counts.is_mixed]
@@ -195,8 +189,7 @@ def _expand(roots: Sequence[_Bud], n_splits: int, search: SplitSearch) -> list[t
 
 def _child(parent: _Bud, left: bool, cells: np.ndarray) -> _Bud:
     histogram = replace(parent.histogram, cells=cells)
-    region = parent.region.child(parent.split.rule, left)
-    return _Bud(parent.path + ("L" if left else "R"), region, histogram, histogram.counts)
+    return _Bud(parent.parts, parent.way_to_child(left), histogram, histogram.counts)
 
 
 def _finished(root: _Bud, n_splits: int) -> DecisionTree:

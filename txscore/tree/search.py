@@ -1,15 +1,16 @@
 """The Spark passes that find splits, each serving any number of nodes of any number of trees.
 
 The first counts rows per node, feature, bin and class. The second orders the distinct values of
-the few bins that might hold the best threshold. Neither shuffles rows, and no task ever gets more
-than the distinct values of one bin.
+the few bins that might hold the best threshold. Both shuffle only tallies, and no task ever gets
+more than the distinct values of one bin.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -17,31 +18,26 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.functions.literals import constant_array, quoted
+from txscore.functions.literals import pick
+from txscore.operators.columns import labelled
 from txscore.operators.summaries import feature_values
-from txscore.runtime import cached, local_frame
-from txscore.tree.binning import Grid, with_bin_numbers
-from txscore.tree.gini import STRENGTH_SLACK, Counts, strength_sql
+from txscore.runtime import cached
+from txscore.tree import blocks
+from txscore.tree.binning import SAMPLE_ROWS_PER_BIN, Grid
+from txscore.tree.blocks import Region
+from txscore.tree.gini import STRENGTH_SLACK, STRENGTH_SQL, Counts
 from txscore.tree.histogram import Histogram, Split
 from txscore.tree.model import Rule
-from txscore.tree.regions import Region, route
 
 # Tables below this many rows per core are spread out evenly; larger ones already are.
-_SPREAD_ROWS_PER_CORE = 250_000
-_MIN_TASK_ROWS = 10_000
+_SPREAD_ROWS_PER_CORE = 500_000
+_MIN_TASK_ROWS = 25_000
 
-# Bins are made finer as the data grows, as far as this many cells for all trees' roots allow ...
-_MAX_ROOT_CELLS = 400_000
-# ... but always fine enough that one task can sort a bin.
+# Bins get finer as the data grows, as far as this many cells for all trees' roots allow, and in
+# any case fine enough for one task to sort a bin.
+_MAX_ROOT_CELLS = 200_000
 _MAX_BIN_ROWS = 2**24
-
-_OPEN_BINS = ", ".join(
-    [
-        "cell bigint",
-        "floor double",
-        *(f"{name}{n} bigint" for name in ("before", "missing", "parent", "total") for n in (0, 1)),
-    ]
-)
+_MAX_BINS = 2**15
 
 
 class Inquiry(NamedTuple):
@@ -52,181 +48,204 @@ class Inquiry(NamedTuple):
     floor: float
 
 
+class _OpenBin(NamedTuple):
+    inquiry_no: int
+    feature_no: int
+    bin_no: int
+
+
 class _Cut(NamedTuple):
-    """A value of a feature, with the node's rows up to it and the next value in its bin."""
+    """A value in an open bin, the next one there, and the node's finite rows up to the value."""
 
-    region: int
-    feature_no: int
+    open_bin: _OpenBin
     value: float
     following: float | None
-    left0: int
-    left1: int
+    up_to: Counts
     strength: float | None
 
 
 @contextmanager
 def split_search(
-    rows: DataFrame, features: Sequence[str], label: str, n_trees: int = 1, edge_parts: int = 1
+    rows: DataFrame, features: Sequence[str], label: str, n_parts: int, edges_by_part: bool
 ) -> Iterator[SplitSearch]:
-    """Bin and cache labelled ``rows``, which have a ``part`` column, for the length of the block.
+    """Read the labelled ``rows`` once, and keep them binned on the executors for the block.
 
     Args:
-        edge_parts: the number of parts, if trees need to know which part an edge came from.
+        n_parts: the rows have a ``part`` column, from 0 to below this.
+        edges_by_part: whether to keep track of the part that each bin edge was drawn from.
     """
-    n_rows = rows.count()
-    grid = Grid.fit(rows, features, n_rows, _bin_count(n_rows, len(features), n_trees), edge_parts)
-    values = feature_values(rows, features, ["part", label])
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows < cores * _SPREAD_ROWS_PER_CORE:
-        values = values.repartition(min(cores, n_rows // _MIN_TASK_ROWS + 1))
-    binned = with_bin_numbers(values, features, grid.edges.tolist()).selectExpr(
-        "part",
-        f"int({quoted(label)}) AS label",
-        *map(quoted, features),
-        *(f"coalesce(int(bin{n}), {grid.n_bins}) AS bin{n}" for n in range(len(features))),
-    )
-    with cached(binned):
-        yield SplitSearch(binned, tuple(features), grid)
+    values = feature_values(labelled(rows, label), features, ["part", label])
+    with cached(values.mapInArrow(blocks.pack, blocks.BLOCK_COLUMNS)) as packed:
+        n_rows = packed.agg(F.sum("n_rows")).collect()[0][0] or 0
+        n_bins = _bin_count(n_rows, len(features), n_parts)
+        take_sample = partial(blocks.sample, share=n_bins * SAMPLE_ROWS_PER_BIN / max(n_rows, 1))
+        sample = packed.mapInArrow(take_sample, "part int, feature_no bigint, value double")
+        grid = Grid.fit(sample, len(features), n_bins, n_parts if edges_by_part else 1)
+
+        spread, cores = packed, rows.sparkSession.sparkContext.defaultParallelism
+        if n_rows < cores * _SPREAD_ROWS_PER_CORE:
+            spread = packed.repartition(min(cores, n_rows // _MIN_TASK_ROWS + 1))
+        binned = spread.mapInArrow(partial(blocks.add_bins, edges=grid.edges), blocks.BLOCK_COLUMNS)
+        with cached(binned):
+            search = SplitSearch(binned, tuple(features), grid, n_parts)
+            packed.unpersist()
+            yield search
 
 
 class SplitSearch:
-    """Binned training rows and the passes over them. See `split_search`."""
+    """Binned training rows and the passes over them. See `split_search`.
+
+    Attributes:
+        by_part: the rows by part, feature, bin and class.
+    """
 
-    def __init__(self, binned: DataFrame, features: tuple[str, ...], grid: Grid):
+    def __init__(self, binned: DataFrame, features: tuple[str, ...], grid: Grid, n_parts: int):
         self.features, self.grid = features, grid
-        self._rows = binned
+        self._blocks = binned
         self._shape = (len(features), grid.n_bins + 1)
+        self.by_part = self.count_bins([Region((part,)) for part in range(n_parts)])
 
-    def count_parts(self, n_parts: int) -> np.ndarray:
-        """Rows by part, feature, bin and class."""
-        return self._count(self._rows.withColumnRenamed("part", "region"), n_parts)
+    def region(self, parts: Iterable[int], way: Iterable[tuple[Rule, bool]]) -> Region:
+        """The rows of ``parts`` that go the given way: each rule, and whether to its left."""
+        steps = (
+            (self.features.index(rule.feature), rule.threshold, rule.missing_left, left)
+            for rule, left in way
+        )
+        return Region(tuple(parts), tuple(steps))
 
-    def count_regions(self, regions: Sequence[Region]) -> np.ndarray:
+    def count_bins(self, regions: Sequence[Region]) -> np.ndarray:
         """Rows by region, feature, bin and class."""
-        return self._count(route(self._rows, self.features, regions), len(regions))
+        tally = partial(blocks.tally_bins, regions=regions, shape=self._shape)
+        return self._add_up(tally, (len(regions), *self._shape, 2))
+
+    def count_classes(self, regions: Sequence[Region]) -> list[Counts]:
+        """Each region's rows by class."""
+        counts = self._add_up(partial(blocks.tally_classes, regions=regions), (len(regions), 2))
+        return [Counts(*pair) for pair in counts.tolist()]
 
     def best_splits(self, inquiries: Sequence[Inquiry]) -> list[Split | None]:
-        """For each inquiry the best split over all thresholds, or None if none reaches its floor."""
-        open_bins = [asked.histogram.bins_reaching(asked.floor).tolist() for asked in inquiries]
+        """For each inquiry the best split over all thresholds, or None if it is below the floor."""
+        open_bins = [
+            _OpenBin(inquiry_no, *place)
+            for inquiry_no, (_, histogram, floor) in enumerate(inquiries)
+            for place in histogram.bins_reaching(floor).tolist()
+        ]
         splits: list[Split | None] = [None] * len(inquiries)
-        if any(open_bins):
-            table = self._leading_cuts(inquiries, open_bins).select(*_Cut._fields).toArrow()
-            cuts = sorted(_Cut(**row) for row in table.to_pylist())
-            for region, own in groupby(cuts, key=lambda cut: cut.region):
-                splits[region] = self._best_of(list(own), inquiries[region])
+        cuts = self._leading_cuts(inquiries, open_bins) if open_bins else []
+        for inquiry_no, own in groupby(cuts, key=lambda cut: cut.open_bin.inquiry_no):
+            splits[inquiry_no] = self._best_of(list(own), inquiries[inquiry_no])
         return splits
 
-    def _count(self, routed: DataFrame, n_regions: int) -> np.ndarray:
-        bins = ", ".join(f"bin{n}" for n in range(len(self.features)))
-        counts = (
-            routed.selectExpr("region", "label", f"posexplode(array({bins})) AS (feature_no, bin)")
-            .groupBy(F.expr(f"({self._cell_sql('bin')}) * 2 + label AS index"))
-            .count()
-            .toArrow()
-        )
-        cells = np.zeros((n_regions, *self._shape, 2), dtype=np.int64)
-        cells.flat[counts["index"].to_numpy()] = counts["count"].to_numpy()
-        return cells
-
-    def _leading_cuts(self, inquiries: Sequence[Inquiry], open_bins: list[list]) -> DataFrame:
-        """Of each open bin, the strongest cuts and the first, which ends the previous bin's last."""
-        bins = F.broadcast(self._open_bin_table(inquiries, open_bins))
-        in_bin = "OVER (PARTITION BY cell ORDER BY value ROWS UNBOUNDED PRECEDING)"
-        strength = (
-            f"greatest({strength_sql('left0', 'left1')}, "
-            f"{strength_sql('left0 + missing0', 'left1 + missing1')})"
-        )
-        is_last = "left0 + left1 + missing0 + missing1 = parent0 + parent1"
-        n_features, n_bins = self._shape
-        return (
-            self._values(inquiries, open_bins)
-            .join(bins, "cell", "left_semi")
-            .groupBy("cell", "value")
-            .agg(F.expr("count(*) - sum(label) AS n0"), F.expr("sum(label) AS n1"))
+    def _add_up(self, tally: Callable, shape: tuple[int, ...]) -> np.ndarray:
+        """The sum of all tasks' tallies. Its size is that of ``shape``, whatever the data's."""
+        tallies = self._blocks.mapInArrow(tally, "index bigint, count bigint")
+        summed = tallies.groupBy("index").agg(F.sum("count").alias("count")).toArrow()
+        counts = np.zeros(shape, np.int64)
+        counts.flat[summed["index"].to_numpy()] = summed["count"].to_numpy()
+        return counts
+
+    def _leading_cuts(self, inquiries: Sequence[Inquiry], open_bins: list[_OpenBin]) -> list[_Cut]:
+        """Each open bin's strongest cuts and its first value, in order of bin and value."""
+        facts = [_facts_about(own, inquiries[own.inquiry_no]) for own in open_bins]
+        fact_columns = [f"facts[{n}] AS {name}" for n, name in enumerate(facts[0])]
+        in_bin = "OVER (PARTITION BY open_bin ORDER BY value ROWS UNBOUNDED PRECEDING)"
+        leading = (
+            self._value_counts(inquiries, open_bins)
             .selectExpr(
-                "cell",
+                "open_bin",
                 "value",
                 f"sum(n0) {in_bin} AS so_far0",
                 f"sum(n1) {in_bin} AS so_far1",
                 f"count(*) {in_bin} = 1 AS is_first",
-                "lead(value) OVER (PARTITION BY cell ORDER BY value) AS following",
+                "lead(value) OVER (PARTITION BY open_bin ORDER BY value) AS following",
             )
-            .join(bins, "cell")
-            .selectExpr("*", "before0 + so_far0 AS left0", "before1 + so_far1 AS left1")
-            .selectExpr("*", f"IF({is_last}, NULL, {strength}) AS strength")
+            .withColumn("facts", pick(([*f.values()] for f in facts), "array<double>", "open_bin"))
+            .selectExpr("*", *fact_columns, "explode(array(0, 1)) AS missing_left")
             .selectExpr(
-                "*",
-                "max(strength) OVER (PARTITION BY cell) AS best",
-                f"cell DIV {n_features * n_bins} AS region",
-                f"cell DIV {n_bins} % {n_features} AS feature_no",
+                "open_bin",
+                "value",
+                "following",
+                "floor",
+                "is_first AND missing_left = 0 AS is_first",
+                "before0 + so_far0 AS up_to0",
+                "before1 + so_far1 AS up_to1",
+                "up_to0 + missing_left * missing0 AS left0",
+                "up_to1 + missing_left * missing1 AS left1",
+                f"IF(up_to0 + up_to1 < n_finite, {STRENGTH_SQL}, NULL) AS strength",
             )
-            .where(f"is_first OR strength > greatest(greatest(best, floor) - {STRENGTH_SLACK}D, 0)")
-        )
-
-    def _values(self, inquiries: Sequence[Inquiry], open_bins: list[list]) -> DataFrame:
-        """``cell``, ``value`` and ``label`` of each node's rows, for features with open bins."""
-        open_features = [sorted({feature_no for feature_no, _ in own}) for own in open_bins]
-        wanted = F.get(constant_array(open_features, "array<int>"), "region")
-
-        def of_feature(columns: Sequence[str]) -> str:
-            cases = " ".join(f"WHEN {n} THEN {quoted(name)}" for n, name in enumerate(columns))
-            return f"CASE feature_no {cases} END"
-
-        bin_no = of_feature([f"bin{n}" for n in range(len(self.features))])
-        return (
-            route(self._rows, self.features, [asked.region for asked in inquiries])
-            .withColumn("feature_no", F.explode(wanted))
+            .selectExpr("*", "greatest(max(strength) OVER (PARTITION BY open_bin), floor) AS best")
+            .where(f"is_first OR strength > greatest(best - {STRENGTH_SLACK}D, 0)")
             .selectExpr(
-                f"{self._cell_sql(bin_no)} AS cell", f"{of_feature(self.features)} AS value", "label"
+                "open_bin", "value", "following", "bigint(up_to0)", "bigint(up_to1)", "strength"
             )
+            .toArrow()
+            .sort_by([("open_bin", "ascending"), ("value", "ascending")])
         )
-
-    def _open_bin_table(self, inquiries: Sequence[Inquiry], open_bins: list[list]) -> DataFrame:
-        """What is needed to rate the cuts of each open bin. It is no larger than the histograms."""
-        n_features, n_bins = self._shape
-        rows = (
-            (
-                (region * n_features + feature_no) * n_bins + bin_no,
-                floor,
-                *histogram.before[feature_no, bin_no].tolist(),
-                *histogram.missing(feature_no),
-                *histogram.counts,
-                *histogram.totals,
-            )
-            for region, (_, histogram, floor) in enumerate(inquiries)
-            for feature_no, bin_no in open_bins[region]
+        return [
+            _Cut(open_bins[number], value, following, Counts(n0, n1), strength)
+            for number, value, following, n0, n1, strength in zip(*leading.to_pydict().values())
+        ]
+
+    def _value_counts(self, inquiries: Sequence[Inquiry], open_bins: list[_OpenBin]) -> DataFrame:
+        """``n0`` and ``n1`` per ``open_bin`` and ``value``, partitioned by bin."""
+        numbers: list[dict[int, dict[int, int]]] = [{} for _ in inquiries]
+        for number, (inquiry_no, feature_no, bin_no) in enumerate(open_bins):
+            numbers[inquiry_no].setdefault(feature_no, {})[bin_no] = number
+        tally = partial(
+            blocks.tally_values,
+            regions=[inquiry.region for inquiry in inquiries],
+            open_bins=numbers,
+            n_bins=self._shape[1],
+        )
+        return (
+            self._blocks.mapInArrow(tally, "open_bin bigint, value double, n0 bigint, n1 bigint")
+            .repartition("open_bin")
+            .groupBy("open_bin", "value")
+            .agg(F.expr("sum(n0) AS n0"), F.expr("sum(n1) AS n1"))
         )
-        return local_frame(self._rows.sparkSession, rows, _OPEN_BINS)
-
-    def _cell_sql(self, bin_no: str) -> str:
-        n_features, n_bins = self._shape
-        return f"(region * {n_features}L + feature_no) * {n_bins} + {bin_no}"
 
     def _best_of(self, cuts: list[_Cut], inquiry: Inquiry) -> Split | None:
         """The highest exact gain among a node's cuts, which are ordered by feature and value.
 
         The first wins ties: the earlier feature, then the lower threshold, then missing right.
+        A strong cut at the end of a bin has opened the next bin too, whose first value follows it.
         """
         rated = [cut.strength for cut in cuts if cut.strength is not None]
         least = max([*rated, inquiry.floor]) - STRENGTH_SLACK
         finalists = []
         for place, cut in enumerate(cuts):
             if cut.strength is not None and cut.strength >= least:
-                following = cuts[place + 1].value if cut.following is None else cut.following
-                threshold, left = _between(cut.value, following), Counts(cut.left0, cut.left1)
+                following, feature_no = cut.following, cut.open_bin.feature_no
+                if following is None:
+                    following = next(c.value for c in cuts[place:] if c.open_bin != cut.open_bin)
+                threshold = _between(cut.value, following)
                 for missing_left in (False, True):
-                    rule = Rule(self.features[cut.feature_no], threshold, missing_left)
-                    finalists.append(inquiry.histogram.split(cut.feature_no, rule, left))
+                    rule = Rule(self.features[feature_no], threshold, missing_left)
+                    finalists.append(inquiry.histogram.split(feature_no, rule, cut.up_to))
         return max(finalists, key=lambda split: split.gain, default=None)
 
 
+def _facts_about(open_bin: _OpenBin, inquiry: Inquiry) -> dict[str, float]:
+    """What is needed, besides its own rows, to rate the cuts of a bin."""
+    histogram = inquiry.histogram
+    missing = histogram.missing(open_bin.feature_no)
+    by_class = {
+        "before": histogram.before[open_bin.feature_no, open_bin.bin_no].tolist(),
+        "missing": missing,
+        "parent": histogram.counts,
+        "total": [max(total, 1) for total in histogram.totals],
+    }
+    facts = {f"{name}{label}": pair[label] for name, pair in by_class.items() for label in (0, 1)}
+    return {**facts, "n_finite": sum(histogram.counts) - sum(missing), "floor": inquiry.floor}
+
+
 def _between(low: float, high: float) -> float:
     """The midpoint, or ``low`` if the two are so close that it would round up to ``high``."""
     middle = low / 2 + high / 2
     return middle if low <= middle < high else low
 
 
-def _bin_count(n_rows: int, n_features: int, n_trees: int) -> int:
+def _bin_count(n_rows: int, n_features: int, n_parts: int) -> int:
     wanted = min(max(math.isqrt(n_rows) // 4, 256), 1024)
-    affordable = max(_MAX_ROOT_CELLS // (n_features * n_trees), 32)
-    return max(min(wanted, affordable), n_rows // _MAX_BIN_ROWS)
+    affordable = max(_MAX_ROOT_CELLS // (n_features * n_parts), 32)
+    return min(max(min(wanted, affordable), n_rows // _MAX_BIN_ROWS), _MAX_BINS)
