@@ -68,7 +68,7 @@ def test_restarts_and_a_replayed_batch_lose_and_double_nothing(spark, tmp_path,
 def test_ingest_quarantines_bad_lines(spark, odd_dir, tmp_path):
     incremental.stream_csv_ingest(spark, odd_dir, tmp_path)
     rejected = f"FROM ({ingest_sql.REJECTED_LINES}) WHERE starts_with(file_name, '{TRAIN}')"
-    quarantined = quarantine_table(spark, tmp_path / "ingested").read()
+    quarantined = quarantine_table(spark, tmp_path / "ingested").read().drop("step")
     assert_same_table(quarantined.toArrow(), run_sql(odd_dir, rejected))
 
 
@@ -114,7 +114,7 @@ def test_score_table_merges_each_file_once_whatever_happens(spark, tmp_path):
     assert_same_table(merge().toArrow(), run_sql(arrivals.data_dir, incremental_sql.CURRENT_SCORES))
 
     per_file = "SELECT source_file, count(*), count(*) - count(tx_id) FROM transactions_train GROUP BY 1"
-    listed = ScoreTable(spark, output_dir / "score_table").merged_files().drop("delivery")
+    listed = ScoreTable(spark, output_dir / "score_table").merged_files().drop("step")
     assert_same_rows(listed, tuples(run_sql(arrivals.data_dir, per_file)))
 
 

@@ -124,13 +124,13 @@ def test_strength_is_the_root_of_the_gain_well_within_the_slack(left, right, mor
 
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=2, max_size=5))
 def test_no_cut_inside_a_bin_beats_its_ceiling(bins):
-    cells = np.array([bins])
-    totals, missing = Counts(*cells[0].sum(axis=0).tolist()), cells[0, -1]
+    cells, missing = np.array(bins).T[:, None], np.array(bins[-1])
+    totals = Counts(*map(sum, zip(*bins)))
     grid = Grid(np.zeros((1, len(bins) - 1)), np.zeros((1, len(bins) - 1), bool), {})
-    histogram = Histogram(cells, totals, grid, (0,))
+    histogram = Histogram(cells, totals, grid)
     for bin_no, (n0, n1) in enumerate(bins[:-1]):
         for taken0, taken1, side in np.ndindex(n0 + 1, n1 + 1, 2) if n0 + n1 else ():
-            left = histogram.before[0, bin_no] + (taken0, taken1) + side * missing
+            left = side * missing + histogram.before(0, bin_no) + (taken0, taken1)
             gain = exact_gain(Counts(*left.tolist()), totals, totals)
             assert math.sqrt(gain) <= histogram.ceilings[0, bin_no] + STRENGTH_SLACK
 

@@ -31,6 +31,9 @@ class Folder:
         """The path of an entry of this folder."""
         return join_path(self.path, name)
 
+    def exists(self) -> bool:
+        return self._system.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
@@ -69,7 +72,7 @@ class Folder:
         return self._hadoop_path(self.child(name))
 
     def _listing(self):
-        return self._system.listStatus(self._root) if self._system.exists(self._root) else []
+        return self._system.listStatus(self._root) if self.exists() else []
 
 
 class OwnFolder(Folder):

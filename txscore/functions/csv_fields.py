@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txscore.functions.literals import quoted
-from txscore.schema import LABEL
-
 # Field contents that stand for a missing value, quoted or not.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "null", "NULL", "None",
@@ -49,30 +46,26 @@ def has_content(name: str) -> Column:
     return ~F.col(name).isin("", "\r", _BYTE_ORDER_MARK, _BYTE_ORDER_MARK + "\r")
 
 
-def raw_fields(content: Column) -> Column:
-    """A line's fields with their quotes still on, or null if a quoted field is badly closed."""
-    extracted = F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~content.contains('"'), F.split(content, ",")).when(
-        content.rlike(_WELL_FORMED), extracted
-    )
+def split_fields(content: Column) -> Column:
+    """A line's unquoted fields, or null if a quoted field is badly closed."""
+    raw = F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    without_quotes = F.when(~content.contains('"'), F.split(content, ","))
+    return without_quotes.when(content.rlike(_WELL_FORMED), F.transform(raw, _unquoted))
 
 
-def unquoted_sql(field: str) -> str:
-    """SQL for the text of the raw field that the SQL expression ``field`` gives."""
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def unless_missing(field: Column) -> Column:
+    """A field's text, or null if it is a missing token."""
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def present_text_sql(field: str) -> str:
-    """SQL for the text of a raw field, or null if it is a missing token."""
-    tokens = ", ".join(f"""'{token}', '"{token}"'""" for token in MISSING_TOKENS)
-    return f"IF({field} IN ({tokens}), NULL, {unquoted_sql(field)})"
+def typed_sql(text: str, sql_type: str, is_label: bool = False) -> str:
+    """SQL that reads the expression ``text`` as ``sql_type``; null if it has another form."""
+    if sql_type == "string":
+        return text
+    form = _LABEL_FORM if is_label else _FORMS[sql_type]
+    return rf"IF({text} RLIKE r'\A{form}\z', try_cast({text} AS {sql_type}), NULL)"
 
 
-def typed_sql(name: str, sql_type: str) -> str:
-    """SQL for a text column read as ``sql_type``, or null if it is not in that type's form."""
-    column = quoted(name)
-    if sql_type == "string":
-        return column
-    form = _LABEL_FORM if name == LABEL else _FORMS[sql_type]
-    return rf"IF({column} RLIKE r'\A{form}\z', try_cast({column} AS {sql_type}), NULL)"
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
@@ -40,6 +40,15 @@ def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression that later steps filter on.
+
+    The optimiser would copy the expression into every such filter, but it cannot see through a
+    generator, here one that yields a single row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def labelled(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The rows known to be genuine (0) or fraud (1)."""
     return rows.where(f"{quoted(label)} IN (0, 1)")

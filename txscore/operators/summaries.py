@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from txscore.functions.literals import pick, quoted
 from txscore.functions.numeric import finite_sql
-from txscore.operators.columns import require_columns
+from txscore.operators.columns import columns_of_type, require_columns
+from txscore.runtime import local_frame
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -19,26 +21,51 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
     return rows.selectExpr(*map(quoted, keep), *values)
 
 
-def per_column(
-    rows: DataFrame,
-    columns: Sequence[str],
+def stack_features(values: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The result of `feature_values` with one row per feature: ``feature_no`` and ``value``."""
+    others = [quoted(name) for name in values.columns if name not in features]
+    stacked = f"posexplode(array({', '.join(map(quoted, features))})) AS (feature_no, value)"
+    return values.selectExpr(*others, stacked)
+
+
+def per_feature(
+    stacked: DataFrame,
+    features: Sequence[str],
     statistics: Mapping[str, str],
-    *,
     by: Sequence[str] = (),
-    name: str = "feature",
 ) -> DataFrame:
-    """One row per ``by`` group and column, with the column's ``name`` and its ``statistics``.
+    """The ``statistics`` of stacked rows per ``by`` group and ``feature``.
 
-    Each statistic is an SQL aggregate in which ``{0}`` stands for the column. The table is
-    aggregated while it is still wide, so no input row is multiplied, and without ``by`` even an
-    empty table gives every column a row.
+    Each statistic is an SQL aggregate in which ``{0}`` stands for the value.
     """
+    aggregates = (F.expr(f"{sql.format('value')} AS {name}") for name, sql in statistics.items())
+    summary = stacked.groupBy(*by, "feature_no").agg(*aggregates)
+    return summary.select(_name_of(features, "feature_no", "feature"), "*")
+
+
+def for_every_feature(summary: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A summary with a row for each feature even if there were no rows, its counts then 0."""
+    every = local_frame(summary.sparkSession, zip(features), "feature string")
+    summary = summary.drop("feature_no")
+    return every.join(F.broadcast(summary), "feature", "left").fillna(
+        0, columns_of_type(summary, LongType)
+    )
+
+
+def per_column(
+    rows: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """As `per_feature`, for columns of any types, which are named in ``column_name``."""
     require_columns(rows, [*by, *columns])
 
     def of(column: str) -> str:
-        fields = (f"{sql.format(quoted(column))} AS {key}" for key, sql in statistics.items())
+        fields = (f"{sql.format(quoted(column))} AS {name}" for name, sql in statistics.items())
         return f"struct({', '.join(fields)})"
 
     wide = rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(of, columns))}) AS _all"))
     tall = wide.select(*by, F.posexplode("_all").alias("_column_no", "_statistics"))
-    return tall.select(*by, pick(columns, "string", "_column_no").alias(name), "_statistics.*")
+    return tall.select(*by, _name_of(columns, "_column_no", "column_name"), "_statistics.*")
+
+
+def _name_of(names: Sequence[str], index: str, alias: str) -> Column:
+    return pick(names, "string", index).alias(alias)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.functions.literals import pick
 from txscore.functions.numeric import whole_or_zero
 from txscore.operators.columns import require_columns
 from txscore.operators.encoding import Vocabulary, indicator_name
@@ -84,11 +85,11 @@ class InputLayout:
         """Add the inputs in compact form. A category without an indicator gets slot `width`."""
         require_columns(rows, [*self.numbers, *self.vocabulary.categories])
         encoded = dict(zip(self.number_columns, map(whole_or_zero, self.numbers)))
-        last_used = len(self.numbers)
+        first = 1 + len(self.numbers)
         for name, (column, known) in zip(self.slot_columns, self.vocabulary.categories.items()):
-            position = F.nullif(self.vocabulary.position(column), F.lit(0))
-            encoded[name] = F.coalesce(position + last_used, F.lit(self.width))
-            last_used += len(known)
+            slots = [self.width, *range(first, first + len(known))]
+            encoded[name] = pick(slots, "int", self.vocabulary.position(column))
+            first += len(known)
         return rows.withColumns(encoded)
 
     def dense(self) -> Column:

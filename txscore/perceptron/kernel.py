@@ -11,7 +11,7 @@ executors by value.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import lru_cache
@@ -89,23 +89,18 @@ class ShardTrainer:
         return pa.table({**columns, "piece": piece, "n_runs": runs}).to_batches()
 
 
-@dataclass(frozen=True)
-class ExactActivation:
+def exact_activation(whole_weights: Sequence[int], scale: int, n_numbers: int) -> Callable:
     """An Arrow function of the encoded columns, for sums too large to be exact as doubles."""
+    weights = np.array([*whole_weights, 0], dtype=object)
+    largest = int(np.finfo(float).max) * scale
+
+    def activation(*columns: pa.Array) -> pa.Array:
+        numbers = _as_ints(np.column_stack(columns[:n_numbers]))
+        total = weights[0] + numbers.dot(weights[1 : 1 + n_numbers])
+        total += sum(weights[slots.to_numpy()] for slots in columns[n_numbers:])
+        return pa.array(total.clip(-largest, largest) / scale, pa.float64())
 
-    whole_weights: Sequence[int]
-    scale: int
-    n_numbers: int
-
-    def __call__(self, *columns: pa.Array) -> pa.Array:
-        weights = np.array([*self.whole_weights, 0], dtype=object)
-        total = weights[0]
-        for slot, column in enumerate(columns, start=1):
-            given = column.to_numpy()
-            is_number = slot <= self.n_numbers
-            total = total + (_as_ints(given) * weights[slot] if is_number else weights[given])
-        largest = int(np.finfo(float).max) * self.scale
-        return pa.array([min(max(n, -largest), largest) / self.scale for n in total], pa.float64())
+    return activation
 
 
 def pieces(whole: int) -> list[tuple[int, int]]:

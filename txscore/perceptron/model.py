@@ -7,15 +7,14 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.functions.literals import constant_array
-from txscore.operators.columns import select_columns
+from txscore.operators.columns import select_columns, with_computed_once
 from txscore.operators.encoding import MAX_CATEGORIES
 from txscore.perceptron.inputs import InputLayout
-from txscore.perceptron.kernel import ExactActivation
+from txscore.perceptron.kernel import exact_activation
 from txscore.runtime import collect_bounded, local_frame
 
 # Weights with more decimals than this many are summed as plain doubles.
@@ -116,18 +115,11 @@ class Perceptron:
         scale = math.lcm(*(weight.denominator for weight in self.weights))
         whole = [int(weight * scale) for weight in self.weights]
         if largest_input and sum(map(abs, whole)) * largest_input >= _EXACT_IN_DOUBLES:
-            activation = ExactActivation(whole, scale, len(self.layout.numbers))
-
-            @F.arrow_udf("double")
-            def exact_activation(*columns: pa.Array) -> pa.Array:
-                return activation(*columns)
-
-            return encoded.withColumn("activation", exact_activation(*self.layout.encoded_columns))
+            in_python = F.arrow_udf(exact_activation(whole, scale, len(self.layout.numbers)), "double")
+            return encoded.withColumn("activation", in_python(*self.layout.encoded_columns))
 
         scale = scale if scale <= _MAX_SCALE else 1
         weights = constant_array((float(weight * scale) for weight in self.weights), "double")
-        return (
-            encoded.withColumn("_weights", weights)
-            .withColumn("activation", self.layout.weighted_sum("_weights") / scale)
-            .drop("_weights")
-        )
+        weighted = encoded.withColumn("_weights", weights)
+        activation = self.layout.weighted_sum("_weights") / scale
+        return with_computed_once(weighted, "activation", activation).drop("_weights")

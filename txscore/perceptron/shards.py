@@ -147,11 +147,10 @@ def shards_by_column(
         return short
 
     placed = with_position(encoded.where(is_long), ["_order"], within=["_shard"])
-    longest = max(row["count"] for row in long)
-    stretches = (
-        placed.where(F.col("position").between(first, first + MAX_TASK_ROWS - 1))
-        for first in range(0, longest, MAX_TASK_ROWS)
-    )
+    placed = placed.withColumn("stretch", F.expr(f"position DIV {MAX_TASK_ROWS}"))
+    stored = materialize(placed.drop("position", "group_size"), "stretches", ["stretch"])
+    n_stretches = math.ceil(max(row["count"] for row in long) / MAX_TASK_ROWS)
+    stretches = (stored.where(F.col("stretch") == number) for number in range(n_stretches))
     one_each = dict.fromkeys(long_shards, 1)
     arranged = tuple(_balanced(stretch, one_each, len(one_each)) for stretch in stretches)
     return replace(short, stretches=arranged, long_shards=long_shards)

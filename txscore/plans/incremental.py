@@ -20,7 +20,7 @@ from txscore.schema import AMOUNTS, JOIN_KEYS, LABEL, MASTER_KEYS, TEST, TRAIN,
 from txscore.sources.data_folder import DataFolder
 from txscore.sources.outputs import Outputs
 from txscore.streaming import monitoring
-from txscore.streaming.ingest import ingest_lines
+from txscore.streaming.ingest import ingest_lines, watch_inbox
 from txscore.streaming.learning import train_on_stream
 from txscore.streaming.score_table import ScoreTable
 from txscore.streaming.scoring import alert_stream, score_stream
@@ -76,10 +76,15 @@ def stream_perceptron_alerts(
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load each new training file of the inbox once, and quarantine its bad lines."""
-    lines = DataFolder(spark, data_dir).stream("csv_lines")
-    arriving = lines.where(F.col("file_name").startswith(TRAIN))
-    return ingest_lines(arriving, Outputs(spark, output_dir).child("ingested")).catch_up()
+    """Load each new training file of the inbox once, and quarantine its bad lines.
+
+    The inbox is the data folder's ``csv_lines`` table or, if it has none, the folder itself.
+    """
+    data, folder = DataFolder(spark, data_dir), Outputs(spark, output_dir).child("ingested")
+    if not data.has("csv_lines"):
+        return watch_inbox(spark, data_dir, TRAIN, folder).catch_up()
+    arriving = data.stream("csv_lines").where(F.col("file_name").startswith(TRAIN))
+    return ingest_lines(arriving, folder).catch_up()
 
 
 def stream_class_weights(

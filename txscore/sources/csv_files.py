@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from txscore.functions.csv_fields import (
     has_content,
     line_content,
-    present_text_sql,
-    raw_fields,
+    split_fields,
     typed_sql,
-    unquoted_sql,
+    unless_missing,
 )
 from txscore.functions.literals import constant_array, quoted
+from txscore.operators.columns import with_computed_once
 from txscore.operators.enrich import lookup_join
 from txscore.runtime import settle
-from txscore.schema import csv_name
+from txscore.schema import LABEL, csv_name
 
 
 @dataclass(frozen=True)
@@ -64,12 +64,8 @@ class CsvFiles:
             F.min(candidate).alias("header_line_no"),
             F.min_by("line_text", candidate).alias("line_text"),
         )
-        headers = first.withColumn("fields", raw_fields(line_content("line_text"))).selectExpr(
-            "file_name",
-            "header_line_no",
-            f"coalesce(transform(fields, name -> {unquoted_sql('name')}), array()) AS header",
-        )
-        return cls(lines, settle(headers))
+        header = F.coalesce(split_fields(line_content("line_text")), constant_array([], "string"))
+        return cls(lines, settle(first.withColumn("header", header).drop("line_text")))
 
     def missing_columns(self, needed: Sequence[str]) -> DataFrame:
         """Each file's ``missing_columns``, sorted and spelled as in a header."""
@@ -88,32 +84,19 @@ class CsvFiles:
         """
         wanted = constant_array(map(csv_name, columns), "string")
         places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
-        line = ["file_name", "line_no", "line_text"]
-
-        fields = self._records(places.alias("places")).selectExpr(
-            *line,
-            "fault",
-            *(f"get(fields, places[{n}]) AS {quoted(name)}" for n, name in enumerate(columns)),
-        )
-        texts = fields.selectExpr(
-            *line,
-            "fault",
-            *(f"{present_text_sql(name)} AS {name}" for name in map(quoted, columns)),
-        )
-        unfit = [
-            f"IF({quoted(name)} IS NOT NULL AND {typed_sql(name, kind)} IS NULL, '{name}', NULL)"
-            for name, kind in columns.items()
-            if kind != "string"
-        ]
-        first_unfit = f"coalesce({', '.join([*unfit, 'string(NULL)'])})"
-        typed = texts.selectExpr(
-            *line,
-            "fault",
-            *(f"{typed_sql(name, kind)} AS {quoted(name)}" for name, kind in columns.items()),
-            _computed_once(f"IF(fault IS NULL, {first_unfit}, NULL)", "column_name"),
-        )
-        reason = F.expr("IF(column_name IS NULL, fault, 'bad_value')")
-        return CheckedRecords(typed.withColumn("reason", reason).drop("fault"), tuple(columns))
+        texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
+        records = with_computed_once(self._records(places.alias("places")), "texts", texts)
+
+        typed, unfit = [], ["WHEN fault IS NOT NULL THEN string(NULL)"]
+        for n, (name, kind) in enumerate(columns.items()):
+            value = typed_sql(f"texts[{n}]", kind, is_label=name == LABEL)
+            typed.append(f"{value} AS {quoted(name)}")
+            if kind != "string":
+                unfit.append(f"WHEN texts[{n}] IS NOT NULL AND {value} IS NULL THEN '{name}'")
+        checked = with_computed_once(records, "column_name", F.expr(f"CASE {' '.join(unfit)} END"))
+        reason = "IF(column_name IS NULL, fault, 'bad_value') AS reason"
+        rows = checked.selectExpr("file_name", "line_no", "line_text", reason, "column_name", *typed)
+        return CheckedRecords(rows, tuple(columns))
 
     def infer_types(self) -> DataFrame:
         """The narrowest type that fits all values, for each file and header field.
@@ -126,14 +109,14 @@ class CsvFiles:
             .where("fault IS NULL")
             .selectExpr("file_name", "fields", "explode(sequence(1, width)) AS column_no")
             .selectExpr("file_name", "column_no", "get(fields, column_no - 1) AS field")
-            .selectExpr("file_name", "column_no", f"{present_text_sql('field')} AS text")
+            .withColumn("text", unless_missing(F.col("field")))
         )
         kinds = " ".join(
             f"WHEN {typed_sql('text', kind)} IS NOT NULL THEN '{kind}'"
             for kind in ("bigint", "double", "boolean")
         )
         counts = (
-            values.withColumn("kind", F.expr(f"CASE {kinds} END"))
+            with_computed_once(values, "kind", F.expr(f"CASE {kinds} END"))
             .groupBy("file_name", "column_no")
             .agg(
                 F.expr("count(text) AS n_present"),
@@ -160,24 +143,17 @@ class CsvFiles:
         layouts = self.headers.select(
             "file_name", "header_line_no", F.size("header").alias("width"), *per_file
         )
-        return (
+        lines = (
             lookup_join(self.lines.where(has_content("line_text")), layouts, "file_name")
             .where("line_no > header_line_no")
             .withColumn("content", line_content("line_text"))
-            .withColumn("split", raw_fields(F.col("content")))
-            .selectExpr("*", _computed_once("split", "fields"))
-            .selectExpr(
-                "*",
-                """CASE WHEN fields IS NULL THEN 'bad_quote'
-                        WHEN size(fields) > width THEN 'too_many_fields' END AS fault""",
-            )
+        )
+        return with_computed_once(lines, "fields", split_fields(F.col("content"))).selectExpr(
+            "*",
+            """CASE WHEN fields IS NULL THEN 'bad_quote'
+                    WHEN size(fields) > width THEN 'too_many_fields' END AS fault""",
         )
 
 
 def _lacking(needed: Sequence[str]) -> Column:
     return F.array_except(constant_array(sorted(map(csv_name, needed)), "string"), "header")
-
-
-def _computed_once(sql: str, name: str) -> str:
-    """``sql AS name`` as a one-row generator, which the optimiser cannot copy into filters."""
-    return f"explode(array({sql})) AS {name}"

@@ -14,17 +14,26 @@ _ENTRY = re.compile(r"(\d{12})\.json")
 
 
 class Journal:
-    """Small records by step number. Each appears whole or not at all, and never changes."""
+    """Small records by ascending step number. Each appears whole or not at all, and never changes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen: int | None = None
 
     def steps(self) -> list[int]:
         """The numbers of the finished steps, ascending."""
         return [int(match[1]) for match in map(_ENTRY.fullmatch, self._folder.names()) if match]
 
     def last_step(self) -> int | None:
-        return max(self.steps(), default=None)
+        """The highest finished step. A long journal is listed once and then only followed."""
+        if self._last_seen is None:
+            self._last_seen = max(self.steps(), default=None)
+        while self._last_seen is not None and self.has(self._last_seen + 1):
+            self._last_seen += 1
+        return self._last_seen
+
+    def has(self, step: int) -> bool:
+        return self._folder.has(_entry_name(step))
 
     def read(self, step: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(_entry_name(step)))
@@ -32,6 +41,7 @@ class Journal:
     def write(self, step: int, record: dict[str, Any]) -> None:
         """Finish a step. Finishing one twice is an error."""
         self._folder.create_text(_entry_name(step), json.dumps(record))
+        self._last_seen = step
 
 
 def _entry_name(step: int) -> str:

@@ -1,4 +1,4 @@
-"""A Parquet table that changes in numbered steps, each taking effect exactly once."""
+"""Parquet tables that change in numbered steps, each taking effect exactly once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from txscore.files import OwnFolder, escape_glob, join_path
+from txscore.files import Folder, OwnFolder, escape_glob, join_path
 from txscore.runtime import compact, local_frame
 from txscore.sources.journal import Journal
 
@@ -15,6 +15,22 @@ from txscore.sources.journal import Journal
 MAX_PARTS = 16
 
 
+class GrowingTable:
+    """A table that only gains rows: one partition per ``step``, which a repeated step rewrites."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), f"{schema}, step int"
+
+    def add(self, rows: DataFrame, step: int) -> None:
+        compact(rows).write.mode("overwrite").parquet(self._folder.child(f"step={step}"))
+
+    def read(self) -> DataFrame:
+        """All rows, each with the ``step`` that added it."""
+        if not self._folder.exists():
+            return local_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(escape_glob(self._folder.path))
+
+
 class StoredTable:
     """Parquet parts, and a journal that names the parts that make up the table after each step.
 
@@ -51,11 +67,6 @@ class StoredTable:
         if (parts := self._parts_before(step)) is not None:
             self._commit(step, rows, kept=[], previous=parts)
 
-    def append(self, rows: DataFrame, step: int) -> None:
-        """Add ``rows`` to the table."""
-        if (parts := self._parts_before(step)) is not None:
-            self._commit(step, rows, kept=parts, previous=parts)
-
     def upsert(self, rows: DataFrame, step: int) -> None:
         """Insert ``rows``, one per key, or merge them into the stored rows with their keys.
 

@@ -11,7 +11,7 @@ from txscore.runtime import in_parallel
 from txscore.schema import LABELLED_PAYMENT, ddl
 from txscore.sources.csv_files import CsvFiles
 from txscore.sources.lines import decoded_file_name, read_named_files
-from txscore.sources.stored_table import StoredTable
+from txscore.sources.stored_table import GrowingTable
 from txscore.streaming.job import StreamJob, for_each_batch
 
 _LINE = "file_name string, line_no bigint"
@@ -40,25 +40,25 @@ def watch_inbox(spark: SparkSession, inbox: str, prefix: str, folder: str) -> St
     return _ingest(listing.select(decoded_file_name()), lines_of, folder)
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
+def quarantine_table(spark: SparkSession, folder: str) -> GrowingTable:
     """The lines that the ingest job in ``folder`` has rejected."""
     schema = f"{_LINE}, line_text string, reason string, column_name string"
-    return StoredTable(spark, join_path(folder, "quarantine"), schema)
+    return GrowingTable(spark, join_path(folder, "quarantine"), schema)
 
 
 def _ingest(
     arrivals: DataFrame, lines_of: Callable[[DataFrame], DataFrame], folder: str
 ) -> StreamJob:
     spark = arrivals.sparkSession
-    loaded = StoredTable(spark, join_path(folder, "table"), f"{_LINE}, {ddl(LABELLED_PAYMENT)}")
+    loaded = GrowingTable(spark, join_path(folder, "table"), f"{_LINE}, {ddl(LABELLED_PAYMENT)}")
     quarantine = quarantine_table(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records = CsvFiles.of(lines_of(batch)).read(LABELLED_PAYMENT)
         in_parallel(
             spark,
-            lambda: loaded.append(records.accepted, batch_id),
-            lambda: quarantine.append(records.rejected, batch_id),
+            lambda: loaded.add(records.accepted, batch_id),
+            lambda: quarantine.add(records.rejected, batch_id),
         )
 
-    return StreamJob(for_each_batch(arrivals, load), folder, loaded.read)
+    return StreamJob(for_each_batch(arrivals, load), folder, lambda: loaded.read().drop("step"))

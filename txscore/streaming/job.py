@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txscore.files import join_path
-from txscore.runtime import local_frame, scratch_scope
+from txscore.runtime import local_frame, scratch_scope, settle
 from txscore.sources.stored_table import StoredTable
 
 
@@ -55,18 +55,15 @@ def publish_summary(
     summary: DataFrame,
     folder: str,
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    before_any_input: DataFrame | None = None,
 ) -> StreamJob:
     """Replace a stored table with a small streaming aggregate after every batch.
 
     Args:
         present: turns the aggregate into the published table, with operations that a stream does
             not allow.
-        before_any_input: the aggregate of no rows at all, if that is not an empty table.
     """
     spark = summary.sparkSession
-    nothing = local_frame(spark, [], summary.schema)
-    initial = present(nothing if before_any_input is None else before_any_input)
+    initial = present(local_frame(spark, [], summary.schema))
     table = StoredTable(spark, join_path(folder, "table"), initial.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -79,10 +76,9 @@ def publish_summary(
 
 
 def evaluated(aggregate_batch: DataFrame) -> DataFrame:
-    """The rows of a stateful batch, computed exactly once.
+    """The rows of a stateful batch, computed in full.
 
-    Spark saves a batch's state as a side effect of computing it. So even a batch that is replayed
-    after a stop, and whose output is stored already, has to be computed in full.
+    Spark saves a batch's state as a side effect of computing it. So this is needed even for a
+    batch that is replayed after a stop and whose output is stored already.
     """
-    rows = aggregate_batch.collect()
-    return local_frame(aggregate_batch.sparkSession, rows, aggregate_batch.schema)
+    return settle(aggregate_batch)

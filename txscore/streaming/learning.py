@@ -38,7 +38,7 @@ def train_on_stream(
         return Perceptron.by_name(layout, known)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in journal.steps():
+        if journal.has(batch_id):
             return
         model = current()
         vocabulary = model.layout.vocabulary.union(Vocabulary.fit(batch, categoricals))

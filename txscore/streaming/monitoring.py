@@ -18,7 +18,7 @@ from txscore.functions.timestamps import utc_date, utc_timestamp
 from txscore.operators.balance import class_weights
 from txscore.operators.columns import labelled
 from txscore.operators.profile import running_profile
-from txscore.runtime import local_frame
+from txscore.operators.summaries import for_every_feature
 from txscore.schema import LABEL
 from txscore.sources.stored_table import StoredTable
 from txscore.streaming.job import StreamJob, evaluated, for_each_batch, publish_summary
@@ -33,12 +33,8 @@ def track_class_weights(transactions: DataFrame, folder: str) -> StreamJob:
 
 def track_feature_profile(enriched: DataFrame, features: Sequence[str], folder: str) -> StreamJob:
     """Publish counts, mean, spread and extremes of each feature so far."""
-    no_rows = local_frame(enriched.sparkSession, [], enriched.schema)
-    return publish_summary(
-        running_profile(enriched, features),
-        folder,
-        before_any_input=running_profile(no_rows, features),
-    )
+    profile = running_profile(enriched, features)
+    return publish_summary(profile, folder, partial(for_every_feature, features=features))
 
 
 def track_leaves(enriched: DataFrame, tree: DecisionTree, folder: str) -> StreamJob:

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.files import escape_glob, join_path
+from txscore.files import join_path
 from txscore.operators.enrich import MasterList, enrich, lookup_join
-from txscore.runtime import compact, local_frame, settle
+from txscore.runtime import compact, settle
 from txscore.schema import LABEL
-from txscore.sources.stored_table import StoredTable
+from txscore.sources.stored_table import GrowingTable, StoredTable
 from txscore.tree.model import DecisionTree
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 _SCORES = (
     f"tx_id string, row_no bigint, source_file string, {LABEL} int, score double, n_versions bigint"
 )
-_FILES = "source_file string, n_rows bigint, n_without_id bigint, delivery int"
+_FILES = "source_file string, n_rows bigint, n_without_id bigint"
 
 
 class ScoreTable:
@@ -31,20 +31,15 @@ class ScoreTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._files = join_path(folder, "files")
+        self._files = GrowingTable(spark, join_path(folder, "files"), _FILES)
         self._scores = StoredTable(spark, join_path(folder, "scores"), _SCORES, _latest_per_id)
 
     def read(self) -> DataFrame:
         return self._scores.read()
 
     def merged_files(self) -> DataFrame:
-        """Every file merged so far, with its ``delivery``, ``n_rows`` and ``n_without_id``."""
-        last = self._scores.last_step()
-        if last is None:
-            return local_frame(self._spark, [], _FILES)
-        listed = self._spark.read.schema(_FILES).parquet(escape_glob(self._files))
-        return listed.where(F.col("delivery") <= last)
+        """Every file merged so far, with its ``n_rows``, ``n_without_id`` and delivery ``step``."""
+        return self._files.read().where(F.col("step") <= (self._scores.last_step() or 0))
 
     def merge(self, delivery: DataFrame, masters: Sequence[MasterList], tree: DecisionTree) -> None:
         """Score and merge the files of ``delivery`` that are new. Files have to arrive whole."""
@@ -56,14 +51,12 @@ class ScoreTable:
                 F.count("*").alias("n_rows"), F.count_if(F.isnull("tx_id")).alias("n_without_id")
             )
         )
-        if files.isEmpty():
-            return
-
-        step = (self._scores.last_step() or 0) + 1
-        listing = join_path(self._files, f"delivery={step}")
-        compact(files).write.mode("overwrite").parquet(listing)
-        self._scores.upsert(_scored(new, masters, tree), step)
-        log.info("merged delivery %d; its files and their rows without an id: %s", step, listing)
+        n_files, n_without_id = compact(files).selectExpr("count(*)", "sum(n_without_id)").first()
+        if n_files:
+            step = (self._scores.last_step() or 0) + 1
+            self._files.add(files, step)
+            self._scores.upsert(_scored(new, masters, tree), step)
+            log.info("merged %d files; %d of their rows have no tx_id", n_files, n_without_id)
 
 
 def _scored(rows: DataFrame, masters: Sequence[MasterList], tree: DecisionTree) -> DataFrame:

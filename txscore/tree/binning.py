@@ -105,7 +105,7 @@ def quantile_bins(
         "n_distinct": distinct_count_sql("{0}"),
         "edges": quantiles_sql("{0}", np.arange(1, max_bins) / max_bins),
     }
-    known = {row.feature: row for row in per_column(values, features, sketches).collect()}
+    known = {row.column_name: row for row in per_column(values, features, sketches).collect()}
     binned = with_bin_numbers(values, features, [known[f].edges or [] for f in features])
 
     def entry(n: int, feature: str) -> str:

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
-BLOCK_COLUMNS = "n_rows bigint, parts binary, labels binary, values binary, bins binary"
+BLOCK_COLUMNS = "n_rows bigint, parts binary, labels binary, values binary, cells binary"
 
 _BLOCK_ROWS = 50_000
 
@@ -36,12 +36,26 @@ class Region(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some rows. ``values`` (NaN if missing) and ``bins`` are indexed by feature, then row."""
+    """Some rows.
+
+    Attributes:
+        values: by feature and row; NaN if missing.
+        cells: by row and feature, the place that the row counts toward in a flattened histogram
+            by class, feature and bin.
+    """
 
     parts: np.ndarray
     labels: np.ndarray
     values: np.ndarray
-    bins: np.ndarray
+    cells: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        """A number from 0 to 1 for each row that depends on its values alone."""
+        hashes = np.ones(len(self.parts), np.uint64)
+        for column in self.values.view(np.uint64):
+            hashes = (hashes ^ column ^ (column >> np.uint64(32))) * _SCATTER
+            hashes ^= hashes >> np.uint64(29)
+        return (hashes >> np.uint64(11)) / 2**53
 
     def rows_in(self, regions: Iterable[Region]) -> Iterator[tuple[int, np.ndarray]]:
         """The number and the row indices of each region that has rows; needs rows in part order."""
@@ -66,35 +80,45 @@ class Block(NamedTuple):
 
 
 def pack(batches: Batches) -> Batches:
-    """Rows of (part, label, features...) as blocks without bins."""
+    """Rows of (part, label, features...) as blocks without cells."""
     for batch in batches:
         if batch.num_rows:
             parts, labels, *values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            yield _stored(Block(parts, labels, np.array(values), np.empty(0)))
+            yield _stored(Block(np.int32(parts), np.uint8(labels), np.array(values), np.empty(0)))
 
 
 def sample(batches: Batches, share: float) -> Batches:
     """``part``, ``feature_no`` and ``value`` of a share of the rows, picked by their content."""
     for block in _blocks(batches):
-        hashes = np.ones(len(block.parts), np.uint64)
-        for column in block.values.view(np.uint64):
-            hashes = (hashes ^ (hashes >> np.uint64(29)) ^ column) * _SCATTER
-        picked = hashes <= share * 2.0**64
+        picked = block.hashes() < share
         values = block.values[:, picked]
         feature_no, row = np.nonzero(~np.isnan(values))
         part, value = block.parts[picked][row], values[feature_no, row]
         yield pa.record_batch({"part": part, "feature_no": feature_no, "value": value})
 
 
-def add_bins(batches: Batches, edges: np.ndarray) -> Batches:
-    """Larger blocks in part order, with each value's bin. Missing values get one past the last."""
+def deal(batches: Batches, n_hands: int) -> Batches:
+    """Blocks without cells, split by ``hand``. A retried task gives every row the same hand."""
+    for block in _blocks(batches):
+        hands = (block.hashes() * n_hands).astype(np.int32)
+        for hand in np.unique(hands):
+            own = hands == hand
+            dealt = Block(block.parts[own], block.labels[own], block.values[:, own], block.cells)
+            yield _stored(dealt).append_column("hand", pa.array([hand]))
+
+
+def add_cells(batches: Batches, edges: np.ndarray) -> Batches:
+    """Larger blocks in part order, with their cells. Missing values get the bin after the last."""
+    n_features, n_bins = len(edges), edges.shape[1] + 1
 
     def merged(pending: list[Block]) -> pa.RecordBatch:
-        parts, labels, values, _ = (np.concatenate(field, axis=-1) for field in zip(*pending))
+        parts, labels, values = (np.concatenate(field, -1) for field in list(zip(*pending))[:-1])
         order = np.argsort(parts, kind="stable")
-        values = values.take(order, axis=1)
-        bins = np.array([np.searchsorted(own, column) for own, column in zip(edges, values)])
-        return _stored(Block(parts[order], labels[order], values, bins))
+        labels, values = labels[order], values.take(order, axis=1)
+        bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, values)])
+        first_cells = np.arange(2 * n_features).reshape(2, n_features) * n_bins
+        cells = (first_cells[labels] + bins).astype(np.min_scalar_type(2 * n_features * n_bins))
+        return _stored(Block(parts[order], labels, values, cells))
 
     pending: list[Block] = []
     for block in _blocks(batches):
@@ -106,15 +130,12 @@ def add_bins(batches: Batches, edges: np.ndarray) -> Batches:
         yield merged(pending)
 
 
-def tally_bins(batches: Batches, regions: Sequence[Region], shape: tuple[int, int]) -> Batches:
-    """``count`` per ``index`` into an array by region, feature, bin and class."""
-    n_features, n_bins = shape
-    counts = np.zeros((len(regions), n_features * n_bins * 2), np.int64)
-    first_bins = np.arange(n_features)[:, None] * n_bins
+def tally_bins(batches: Batches, regions: Sequence[Region], n_cells: int) -> Batches:
+    """``count`` per ``index`` into an array by region and cell."""
+    counts = np.zeros((len(regions), n_cells), np.int64)
     for block in _blocks(batches):
-        cells = np.ascontiguousarray(((block.bins + first_bins) * 2 + block.labels).T)
         for number, rows in block.rows_in(regions):
-            counts[number] += np.bincount(cells.take(rows, 0).ravel(), minlength=counts.shape[1])
+            counts[number] += np.bincount(block.cells.take(rows, 0).ravel(), minlength=n_cells)
     yield _sparse(counts)
 
 
@@ -131,20 +152,21 @@ def tally_values(
     batches: Batches,
     regions: Sequence[Region],
     open_bins: Sequence[Mapping[int, Mapping[int, int]]],
-    n_bins: int,
+    shape: tuple[int, int, int],
 ) -> Batches:
     """``n0`` and ``n1`` per ``open_bin`` and ``value``.
 
     Args:
         open_bins: for each region, the number of each bin of interest, by feature and bin.
+        shape: that of a histogram.
     """
     for block in _blocks(batches):
         found = []
         for region, rows in block.rows_in(regions):
             for feature_no, wanted in open_bins[region].items():
-                numbers = np.full(n_bins, -1)
-                numbers[list(wanted)] = list(wanted.values())
-                own = numbers.take(block.bins[feature_no].take(rows))
+                numbers = np.full(shape, -1, np.int32)
+                numbers[:, feature_no, list(wanted)] = list(wanted.values())
+                own = numbers.take(block.cells[:, feature_no][rows])
                 kept = rows[own >= 0]
                 found.append((own[own >= 0], block.values[feature_no, kept], block.labels[kept]))
         if found:
@@ -168,20 +190,16 @@ def _sparse(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"index": index, "count": counts.ravel()[index]})
 
 
-_TYPES = Block(np.int32, np.uint8, np.float64, np.uint16)
-
-
 def _stored(block: Block) -> pa.RecordBatch:
-    fields = zip(Block._fields, block, _TYPES)
-    columns = {name: [array.astype(kind, copy=False).tobytes()] for name, array, kind in fields}
+    columns = {name: [array.tobytes()] for name, array in block._asdict().items()}
     return pa.record_batch({"n_rows": [len(block.parts)], **columns})
 
 
 def _blocks(batches: Batches) -> Iterator[Block]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            parts, labels, values, bins = (
-                np.frombuffer(batch[name][row].as_buffer(), kind)
-                for name, kind in zip(Block._fields, _TYPES)
-            )
-            yield Block(parts, labels, values.reshape(-1, len(parts)), bins.reshape(-1, len(parts)))
+        for parts, labels, values, cells in zip(*batch.select(Block._fields).columns):
+            parts = np.frombuffer(parts.as_buffer(), np.int32)
+            values = np.frombuffer(values.as_buffer(), np.float64).reshape(-1, len(parts))
+            cell_bytes = max(cells.as_buffer().size // values.size, 1)
+            cells = np.frombuffer(cells.as_buffer(), f"u{cell_bytes}").reshape(len(parts), -1)
+            yield Block(parts, np.frombuffer(labels.as_buffer(), np.uint8), values, cells)

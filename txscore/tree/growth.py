@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -61,7 +62,7 @@ class _Bud:
     split: Split | None = None
     children: tuple[_Bud, ...] = ()
 
-    @property
+    @cached_property
     def path(self) -> str:
         return ROOT + "".join("L" if left else "R" for _, left in self.way)
 
@@ -90,7 +91,7 @@ def best_split_per_feature(
     with training_data(rows, settings) as search:
         root = _root((0,), search)
         buds = [
-            replace(root, histogram=replace(root.histogram, features=(feature_no,)))
+            replace(root, histogram=replace(root.histogram, only_feature=feature_no))
             for feature_no in range(len(settings.features))
         ]
         for bud in buds:
@@ -117,9 +118,8 @@ def grow_trees(
 
 def _root(parts: Sequence[int], search: SplitSearch) -> _Bud:
     cells = search.by_part[list(parts)].sum(axis=0)
-    totals = Counts(*cells[0].sum(axis=0).tolist())
-    histogram = Histogram(cells, totals, search.grid, tuple(range(len(search.features))))
-    return _Bud(tuple(parts), (), histogram, totals)
+    totals = Counts(*cells[:, 0].sum(axis=1).tolist())
+    return _Bud(tuple(parts), (), Histogram(cells, totals, search.grid), totals)
 
 
 def _best_edge(bud: _Bud, search: SplitSearch, settings: TreeSettings) -> Split | None:

@@ -34,65 +34,58 @@ class Split:
 
 @dataclass(frozen=True, eq=False)
 class Histogram:
-    """One node's rows by feature, bin and class. The last bin holds the missing values.
+    """One node's rows by class, feature and bin. The last bin holds the missing values.
 
     Attributes:
         totals: the rows that the node's tree is fitted to.
-        features: the indices of the features that may be split on.
+        only_feature: the index of the one feature to split on, if not any.
     """
 
     cells: np.ndarray
     totals: Counts
     grid: Grid
-    features: tuple[int, ...]
+    only_feature: int | None = None
 
     @cached_property
     def counts(self) -> Counts:
-        return Counts(*self.cells[0].sum(axis=0).tolist())
+        return Counts(*self.cells[:, 0].sum(axis=1).tolist())
 
-    @cached_property
-    def before(self) -> np.ndarray:
-        """The rows of each class in the earlier bins."""
-        return self._in_bins.cumsum(axis=1) - self._in_bins
+    def missing(self, feature_no: int) -> Counts:
+        return Counts(*self.cells[:, feature_no, -1].tolist())
 
-    @cached_property
-    def at_edges(self) -> np.ndarray:
-        """The strength of splitting at each edge, by feature, bin and whether missing go left."""
-        through = self.before + self._in_bins
-        rows_left = through.sum(axis=2)
-        separates = (rows_left > 0) & (rows_left < rows_left[:, -1:]) & self._searched
-        return np.where(separates[..., None], self._strengths(through), NO_SPLIT)
+    def before(self, feature_no: int, bin_no: int) -> Counts:
+        """The rows in a feature's earlier bins."""
+        return Counts(*self._running[:, feature_no, bin_no].tolist())
 
     @cached_property
     def ceilings(self) -> np.ndarray:
-        """For each bin, a strength that no threshold in it or at either end of it exceeds."""
-
-        def corner(genuine: int, fraud: int) -> np.ndarray:
-            return self._strengths(self.before + self._in_bins * (genuine, fraud)).max(axis=2)
-
-        ends, inside = np.maximum(corner(0, 0), corner(1, 1)), np.maximum(corner(0, 1), corner(1, 0))
+        """By feature and bin, a strength that no threshold in it or at its ends exceeds."""
+        (genuine, fraud), at_ends = self._running, self._at_ends.max(axis=0)
+        ends = np.maximum(at_ends[:, :-1], at_ends[:, 1:])
+        inside = np.maximum(
+            self._strengths(genuine[:, 1:], fraud[:, :-1]),
+            self._strengths(genuine[:, :-1], fraud[:, 1:]),
+        ).max(axis=0)
         highest = np.where(self.grid.single_valued, ends, np.maximum(ends, inside))
-        return np.where(self._in_bins.any(axis=2) & self._searched, highest, NO_SPLIT)
+        return np.where(self._searched(np.diff(genuine + fraud) > 0), highest, NO_SPLIT)
 
     def bins_reaching(self, strength: float) -> np.ndarray:
         """The (feature, bin) pairs that might hold a split at least this strong."""
         return np.argwhere(self.ceilings >= max(strength - 2 * STRENGTH_SLACK, 0))
 
-    def missing(self, feature_no: int) -> Counts:
-        return Counts(*self.cells[feature_no, -1].tolist())
-
     def best_edge(self, names: tuple[str, ...], allowed: np.ndarray) -> Split | None:
-        """The best split at one of the ``allowed`` edges."""
-        options = np.where(allowed[..., None], self.at_edges, NO_SPLIT)
-        if options.max() == NO_SPLIT:
+        """The best split at one of the ``allowed`` edges that has values on both sides."""
+        through = self._running.sum(axis=0)[:, 1:]
+        usable = self._searched(allowed & (through > 0) & (through < through[:, -1:]))
+        if not usable.any():
             return None
-        feature_no, bin_no, missing_left = np.unravel_index(options.argmax(), options.shape)
-        through = (self.before + self._in_bins)[feature_no]
+        options = np.where(usable, self._at_ends[..., 1:], NO_SPLIT)
+        missing_left, feature_no, bin_no = np.unravel_index(options.argmax(), options.shape)
         # Empty bins make several edges alike; the middle one leaves most room for unseen values.
-        alike = np.flatnonzero((through == through[bin_no]).all(axis=1) & allowed[feature_no])
+        (alike,) = (usable[feature_no] & (through[feature_no] == through[feature_no, bin_no])).nonzero()
         threshold = self.grid.edges[feature_no, alike[len(alike) // 2]].item()
         rule = Rule(names[feature_no], threshold, bool(missing_left))
-        return self.split(feature_no, rule, Counts(*through[bin_no].tolist()))
+        return self.split(feature_no, rule, self.before(feature_no, bin_no + 1))
 
     def split(self, feature_no: int, rule: Rule, up_to_threshold: Counts) -> Split:
         """The split by ``rule``. If the node has no missing values, they join the larger child."""
@@ -104,15 +97,23 @@ class Histogram:
         right = self.counts.without(left)
         return Split(rule, left, right, exact_gain(left, self.counts, self.totals))
 
-    @property
-    def _in_bins(self) -> np.ndarray:
-        return self.cells[:, :-1]
-
     @cached_property
-    def _searched(self) -> np.ndarray:
-        return np.isin(np.arange(len(self.cells)), self.features)[:, None]
+    def _running(self) -> np.ndarray:
+        """The rows before each bin; before the missing values' bin, that is all the others."""
+        return self.cells.cumsum(axis=2) - self.cells
 
-    def _strengths(self, left: np.ndarray) -> np.ndarray:
-        """Strengths for these finite rows on the left, with missing values right and then left."""
-        options = np.stack([left, left + self.cells[:, -1:]], axis=2)
-        return strengths(options[..., 0], options[..., 1], self.counts, self.totals)
+    @cached_property
+    def _at_ends(self) -> np.ndarray:
+        return self._strengths(*self._running)
+
+    def _strengths(self, genuine: np.ndarray, fraud: np.ndarray) -> np.ndarray:
+        """Strengths for these finite rows on the left: with missing values right, then left."""
+        missing_left = np.arange(2)[:, None, None]
+        missing0, missing1 = self.cells[:, :, -1:]
+        left = genuine + missing_left * missing0, fraud + missing_left * missing1
+        return strengths(*left, self.counts, self.totals)
+
+    def _searched(self, bins: np.ndarray) -> np.ndarray:
+        if self.only_feature is None:
+            return bins
+        return bins & (np.arange(len(bins)) == self.only_feature)[:, None]

@@ -29,9 +29,8 @@ from txscore.tree.gini import STRENGTH_SLACK, STRENGTH_SQL, Counts
 from txscore.tree.histogram import Histogram, Split
 from txscore.tree.model import Rule
 
-# Tables below this many rows per core are spread out evenly; larger ones already are.
-_SPREAD_ROWS_PER_CORE = 500_000
-_MIN_TASK_ROWS = 25_000
+# A table is spread over more tasks if each of them then has at least this many rows.
+_MIN_TASK_ROWS = 50_000
 
 # Bins get finer as the data grows, as far as this many cells for all trees' roots allow, and in
 # any case fine enough for one task to sort a bin.
@@ -76,16 +75,16 @@ def split_search(
     """
     values = feature_values(labelled(rows, label), features, ["part", label])
     with cached(values.mapInArrow(blocks.pack, blocks.BLOCK_COLUMNS)) as packed:
-        n_rows = packed.agg(F.sum("n_rows")).collect()[0][0] or 0
+        per_task = packed.groupBy(F.spark_partition_id()).sum("n_rows").collect()
+        task_rows = [size for _, size in per_task]
+        n_rows = sum(task_rows)
         n_bins = _bin_count(n_rows, len(features), n_parts)
         take_sample = partial(blocks.sample, share=n_bins * SAMPLE_ROWS_PER_BIN / max(n_rows, 1))
         sample = packed.mapInArrow(take_sample, "part int, feature_no bigint, value double")
         grid = Grid.fit(sample, len(features), n_bins, n_parts if edges_by_part else 1)
 
-        spread, cores = packed, rows.sparkSession.sparkContext.defaultParallelism
-        if n_rows < cores * _SPREAD_ROWS_PER_CORE:
-            spread = packed.repartition(min(cores, n_rows // _MIN_TASK_ROWS + 1))
-        binned = spread.mapInArrow(partial(blocks.add_bins, edges=grid.edges), blocks.BLOCK_COLUMNS)
+        add_cells = partial(blocks.add_cells, edges=grid.edges)
+        binned = _spread(packed, task_rows).mapInArrow(add_cells, blocks.BLOCK_COLUMNS)
         with cached(binned):
             search = SplitSearch(binned, tuple(features), grid, n_parts)
             packed.unpersist()
@@ -96,13 +95,13 @@ class SplitSearch:
     """Binned training rows and the passes over them. See `split_search`.
 
     Attributes:
-        by_part: the rows by part, feature, bin and class.
+        by_part: the rows by part, class, feature and bin.
     """
 
     def __init__(self, binned: DataFrame, features: tuple[str, ...], grid: Grid, n_parts: int):
         self.features, self.grid = features, grid
         self._blocks = binned
-        self._shape = (len(features), grid.n_bins + 1)
+        self._shape = (2, len(features), grid.n_bins + 1)
         self.by_part = self.count_bins([Region((part,)) for part in range(n_parts)])
 
     def region(self, parts: Iterable[int], way: Iterable[tuple[Rule, bool]]) -> Region:
@@ -114,9 +113,9 @@ class SplitSearch:
         return Region(tuple(parts), tuple(steps))
 
     def count_bins(self, regions: Sequence[Region]) -> np.ndarray:
-        """Rows by region, feature, bin and class."""
-        tally = partial(blocks.tally_bins, regions=regions, shape=self._shape)
-        return self._add_up(tally, (len(regions), *self._shape, 2))
+        """Rows by region, class, feature and bin."""
+        tally = partial(blocks.tally_bins, regions=regions, n_cells=math.prod(self._shape))
+        return self._add_up(tally, (len(regions), *self._shape))
 
     def count_classes(self, regions: Sequence[Region]) -> list[Counts]:
         """Each region's rows by class."""
@@ -195,10 +194,10 @@ class SplitSearch:
             blocks.tally_values,
             regions=[inquiry.region for inquiry in inquiries],
             open_bins=numbers,
-            n_bins=self._shape[1],
+            shape=self._shape,
         )
         return (
-            self._blocks.mapInArrow(tally, "open_bin bigint, value double, n0 bigint, n1 bigint")
+            self._blocks.mapInArrow(tally, "open_bin int, value double, n0 bigint, n1 bigint")
             .repartition("open_bin")
             .groupBy("open_bin", "value")
             .agg(F.expr("sum(n0) AS n0"), F.expr("sum(n1) AS n1"))
@@ -225,12 +224,23 @@ class SplitSearch:
         return max(finalists, key=lambda split: split.gain, default=None)
 
 
+def _spread(packed: DataFrame, task_rows: Sequence[int]) -> DataFrame:
+    """The blocks dealt out evenly over the cores, if one task holds far more than its share."""
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(cores, len(task_rows)), sum(task_rows) // _MIN_TASK_ROWS)
+    if n_tasks * max(task_rows, default=0) <= 2 * sum(task_rows):
+        return packed
+    deal = partial(blocks.deal, n_hands=n_tasks)
+    dealt = packed.mapInArrow(deal, f"{blocks.BLOCK_COLUMNS}, hand int")
+    return dealt.repartitionById(n_tasks, "hand")
+
+
 def _facts_about(open_bin: _OpenBin, inquiry: Inquiry) -> dict[str, float]:
     """What is needed, besides its own rows, to rate the cuts of a bin."""
     histogram = inquiry.histogram
     missing = histogram.missing(open_bin.feature_no)
     by_class = {
-        "before": histogram.before[open_bin.feature_no, open_bin.bin_no].tolist(),
+        "before": histogram.before(open_bin.feature_no, open_bin.bin_no),
         "missing": missing,
         "parent": histogram.counts,
         "total": [max(total, 1) for total in histogram.totals],
