@@ -41,6 +41,12 @@ def session_setting(spark):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture
+def approximate_at_any_size(monkeypatch):
+    """Makes small tables take the approximate search that large ones take."""
+    monkeypatch.setattr("txscore.tree.growth.MIN_APPROXIMATE_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -30,6 +30,12 @@ def read_csv_folder(folder) -> list[dict]:
     return records
 
 
+def read_scores(output_dir) -> list[tuple]:
+    """The id and score pairs of a job's score file, sorted."""
+    records = read_csv_folder(Path(output_dir, "scores"))
+    return sorted((record["TX_ID"], float(record["TX_FRAUD"])) for record in records)
+
+
 def tuples(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
@@ -43,7 +49,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
 
 def assert_same_rows(actual, expected):
     """A table holds the ``expected`` tuples, in any order, with floats nearly equal."""
-    actual, expected = (sorted(map(_plain, rows), key=_order) for rows in (tuples(actual), expected))
+    actual = sorted(map(_plain, tuples(actual)), key=_order)
+    expected = sorted(map(_plain, expected), key=_order)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"{got} instead of {wanted}"

@@ -74,7 +74,8 @@ def fit(rows, max_leaves, features=TREE_FEATURES):
     add("T", rows)
     for order in range(1, max_leaves):
         if leaves:
-            path, own, split = leaves.pop(max(range(len(leaves)), key=lambda n: leaves[n][2]["gain"]))
+            best = max(range(len(leaves)), key=lambda n: leaves[n][2]["gain"])
+            path, own, split = leaves.pop(best)
             nodes[path].update(split, order=order)
             add(path + "L", [row for row in own if goes_left(row, split)])
             add(path + "R", [row for row in own if not goes_left(row, split)])

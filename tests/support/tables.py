@@ -95,10 +95,14 @@ def _payment(rng):
             key: rng.choice(["K0"] * 8 + [*(f"K{n}" for n in range(14)), "k1", " K1", "", None])
             for key in MASTER_KEYS.values()
         },
-        **dict(zip(AMOUNTS, [amount, rng.choice([amount, _number(rng, 300)]), rng.choice([0.0, 0.0, 20.0, None])])),
+        AMOUNTS[0]: amount,
+        AMOUNTS[1]: rng.choice([amount, _number(rng, 300)]),
+        AMOUNTS[2]: rng.choice([0.0, 0.0, 20.0, None]),
         "card_expiry_date": "01/30",
         "card_brand": rng.choice(["Alpha", "alpha", " Alpha", "Émber", "", "nan", None]),
-        "transaction_type": rng.choice(["Purchase", "Refund", "it's `odd`. {0}\\", "\N{CREDIT CARD}", "ｚ"]),
+        "transaction_type": rng.choice(
+            ["Purchase", "Refund", "it's `odd`. {0}\\", "\N{CREDIT CARD}", "ｚ"]
+        ),
         "transaction_status": "Settled",
         "failure_code": rng.choice([None, None, 'said "no", twice']),
         "transaction_currency": rng.choice(["EUR", "GBP", None]),
@@ -148,7 +152,9 @@ def _inbox(rng):
         f"{TRAIN}_types.csv": [
             "A,B,C,D,E,", "1,1,9223372036854775808,true,NA,", " -2 ,,1,FALSE", "+3,3,2,,,x",
         ],
-        f"{TRAIN}_long.csv": whole_file(columns, 0) + records(columns, 2, failure_code='a,"' * 9000),
+        f"{TRAIN}_long.csv": [
+            *whole_file(columns, 0), *records(columns, 2, failure_code='a,"' * 9000),
+        ],
         f"{TRAIN}_header_only.csv": whole_file(columns, 0),
         f"{TRAIN}_blank.csv": ["", None],
         f"{TRAIN}_bad_header.csv": ['TX_ID,"TX_TS', "X1,2024-01-01", '"X2'],

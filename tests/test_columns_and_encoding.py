@@ -33,7 +33,8 @@ def test_casts_truncate_toward_zero_and_never_fail(spark, session_setting, ansi)
     whole = {2.7: 2, -2.7: -2, None: None, math.nan: None, -(2.0**63): -(2**63), 2.0**63: None}
     rows = local_frame(spark, [(x, 2**62 + 1, "3.5") for x in whole], "x double, n long, t string")
     assert tuples(columns.numeric_to_long(rows)) == [(n, 2**62 + 1, "3.5") for n in whole.values()]
-    assert columns.numeric_to_double(rows).dtypes == [("x", "double"), ("n", "double"), ("t", "string")]
+    doubles = columns.numeric_to_double(rows)
+    assert doubles.dtypes == [("x", "double"), ("n", "double"), ("t", "string")]
 
 
 READABLE = {

@@ -34,6 +34,7 @@ STATED = {
     scoring.top_risk_transactions: scoring_sql.REVIEW_QUEUE,
     scoring.merchant_risk_summary: scoring_sql.MERCHANT_RISK,
     scoring.perceptron_predict: scoring_sql.PERCEPTRON_PREDICTIONS,
+    scoring.perceptron_contributions: scoring_sql.PERCEPTRON_TERMS,
     scoring.model_disagreements: scoring_sql.MODEL_DISAGREEMENTS,
     evaluation.accuracy_pct: evaluation_sql.PERCEPTRON_ACCURACY,
     evaluation.hard_label_auc: evaluation_sql.TREE_LABEL_AUC,
@@ -58,6 +59,8 @@ STATED = {
     profiling.train_test_shift: profiling_sql.TRAIN_TEST_SHIFT,
     profiling.missing_values_per_file: profiling_sql.MISSING_VALUES_PER_FILE,
     profiling.fraud_rate_by_category: profiling_sql.FRAUD_RATE_BY_CATEGORY,
+    profiling.timestamp_quality_per_file: profiling_sql.TIMESTAMP_QUALITY,
+    profiling.conflicting_labels: profiling_sql.CONFLICTING_LABELS,
     features.feature_label_split: features_sql.FEATURES_AND_LABEL,
     features.parse_timestamp: features_sql.PARSED_TIMES,
     features.numeric_casts: features_sql.NUMERIC_CASTS,
@@ -68,6 +71,7 @@ STATED = {
     features.perceptron_feature_table: features_sql.PERCEPTRON_INPUTS,
     features.stratified_kfold: features_sql.STRATIFIED_FOLDS,
     features.holdout_splits: features_sql.HOLDOUT_SPLITS,
+    features.fold_leakage_audit: features_sql.FOLD_LEAKAGE,
     incremental.score_table_upsert: incremental_sql.CURRENT_SCORES,
     incremental.stream_tree_scoring: incremental_sql.TREE_SCORES,
     incremental.stream_perceptron_alerts: incremental_sql.PERCEPTRON_ALERTS,

@@ -7,7 +7,14 @@ from tests.support.compare import assert_same_rows, assert_same_table, run_sql
 from tests.support.plans import physical_plan
 from txscore.errors import MissingColumnsError
 from txscore.operators.enrich import BROADCAST_SETTING, lookup_join
-from txscore.plans import enrichment, enrichment_sql, incremental, incremental_sql, ingest, ingest_sql
+from txscore.plans import (
+    enrichment,
+    enrichment_sql,
+    incremental,
+    incremental_sql,
+    ingest,
+    ingest_sql,
+)
 from txscore.runtime import local_frame
 
 
@@ -24,7 +31,8 @@ def sides(spark):
 def test_repeats_multiply_nulls_match_and_clashing_names_get_suffixes(sides):
     joined = lookup_join(*sides, "k")
     assert joined.columns == ["id", "k", "v_x", "v_y"]
-    assert_same_rows(joined.drop("k"), [(1, 10, 1), (2, 20, 2), (2, 20, 3), (3, 30, None), (4, 40, 9)])
+    expected = [(1, 10, 1), (2, 20, 2), (2, 20, 3), (3, 30, None), (4, 40, 9)]
+    assert_same_rows(joined.drop("k"), expected)
 
 
 def test_null_keys_can_be_left_unmatched(sides):

@@ -49,7 +49,7 @@ def test_learns_logical_and_step_by_step():
     assert trace == [[0, 1, 1], [-1, 2, 1], [-2, 2, 1], [-2, 2, 2], [-3, 2, 1], [-3, 2, 1]]
 
 
-@pytest.mark.parametrize("scale", [1, 3_000_001, 2**70, 2**1000], ids=["small", "1e6", "1e21", "1e301"])
+@pytest.mark.parametrize("scale", [1, 3_000_001, 2**70, 2**1000], ids="{:.0e}".format)
 @pytest.mark.parametrize("n_shards, longest", [(3, 150), (150, 6)], ids=["alone", "in lockstep"])
 @pytest.mark.parametrize("first_bias", [0, Fraction(-7, 4)])
 def test_equals_the_plain_rule_at_any_size(scale, n_shards, longest, first_bias):

@@ -83,8 +83,8 @@ def test_label_auc_differs_from_the_auc_of_scores(spark):
 
 def test_one_undefined_score_makes_the_mean_undefined(spark):
     scores = [(2, "train", 0.5), (2, "train", 1.0), (2, "valid", 0.5), (2, "valid", None)]
-    summary = summarize_fold_scores(local_frame(spark, scores, "n int, side string, score double"), ["n"])
-    assert tuples(summary) == [(2, 0.75, None, None)]
+    table = local_frame(spark, scores, "n int, side string, score double")
+    assert tuples(summarize_fold_scores(table, ["n"])) == [(2, 0.75, None, None)]
 
 
 @pytest.mark.parametrize(
@@ -93,5 +93,6 @@ def test_one_undefined_score_makes_the_mean_undefined(spark):
     ids=["smallest signed gap and then smallest setting", "default"],
 )
 def test_choice_by_gap(spark, gaps, chosen):
-    marked = mark_smallest_gap(local_frame(spark, gaps.items(), "n int, gap double"), "n", default=8)
+    summary = local_frame(spark, gaps.items(), "n int, gap double")
+    marked = mark_smallest_gap(summary, "n", default=8)
     assert tuples(marked.where("chosen").select("n")) == [(chosen,)]

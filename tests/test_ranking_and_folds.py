@@ -81,7 +81,9 @@ def test_random_folds_depend_on_the_seed_and_the_groups_own_rows_only(spark):
 def test_random_kfold_halves_every_file_and_reports_those_too_small(spark, odd_dir, tmp_path):
     folded = features.random_kfold(spark, odd_dir, tmp_path)
     sizes = Counter(name for (name,) in tuples(folded.select("source_file")))
-    expected = [(name, fold, (n + fold) // 2) for name, n in sizes.items() for fold in (0, 1) if n > 1]
+    expected = [
+        (name, fold, (n + fold) // 2) for name, n in sizes.items() for fold in (0, 1) if n > 1
+    ]
     expected.append(("transactions_train_single.csv", None, 1))
     assert_same_rows(folded.groupBy("source_file", "fold").count(), expected)
     assert read_csv_folder(tmp_path / "reports" / "files_too_small") == [
@@ -92,7 +94,8 @@ def test_random_kfold_halves_every_file_and_reports_those_too_small(spark, odd_d
 @pytest.mark.parametrize("first", [0, 1])
 def test_the_second_class_goes_on_where_the_first_stopped(spark, first):
     labels = [first] * 7 + [1 - first] * 5
-    folded = stratified_folds(local_frame(spark, enumerate(labels), f"id int, {LABEL} int"), "id", 3)
+    rows = local_frame(spark, enumerate(labels), f"id int, {LABEL} int")
+    folded = stratified_folds(rows, "id", folds=3)
     assert [row[-1] for row in sorted(tuples(folded))] == [0, 0, 0, 1, 1, 2, 2, 0, 1, 1, 2, 2]
     assert fold_complement(folded, 1).count() == 8
 

@@ -30,7 +30,8 @@ def cluster_session(settings):
 
 
 def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:/shared"})) == "hdfs:/shared"
+    named = cluster_session({"spark.checkpoint.dir": "hdfs:/shared"})
+    assert shared_folder(named) == "hdfs:/shared"
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
 
@@ -84,7 +85,8 @@ def test_the_tree_works_as_a_stage_of_a_spark_ml_workflow(spark):
         SQLTransformer(statement="SELECT *, id % 10 AS digit FROM __THIS__"),
         BalancedTreeClassifier(TreeSettings(2, ("id", "digit"))),
     ]
-    assert Pipeline(stages=stages).fit(rows).transform(rows).where(f"predicted != {LABEL}").isEmpty()
+    scored = Pipeline(stages=stages).fit(rows).transform(rows)
+    assert scored.where(f"predicted != {LABEL}").isEmpty()
 
 
 def test_the_command_line_runs_a_job_with_its_settings(spark, odd_dir, tmp_path):

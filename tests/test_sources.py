@@ -6,7 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, assert_same_table, read_csv_folder, run_sql, tuples
+from tests.support.compare import (
+    assert_same_rows,
+    assert_same_table,
+    read_csv_folder,
+    run_sql,
+    tuples,
+)
 from tests.support.stops import Stopped, stop_at_step
 from tests.support.tables import csv_line, odd_tables, read_table, write_tables
 from txscore.errors import InputError, MissingColumnsError
@@ -76,7 +82,8 @@ def test_a_folder_of_files_loads_like_their_table_of_lines(spark, odd_dir, tmp_p
 
 def test_worked_csv_example(spark, tmp_path):
     # Made-up records, the last four of them corrupted on purpose.
-    lines = ["TX_AMOUNT,TX_ID", '" 2.5e1 ","a,""b"""', 'NA,x"y', "3", '1,"z', "1,z,", "1;5,z", '1,"z"z']
+    lines = ["TX_AMOUNT,TX_ID", '" 2.5e1 ","a,""b"""', 'NA,x"y', "3"]
+    lines += ['1,"z', "1,z,", "1;5,z", '1,"z"z']
     write_lines(tmp_path / "transactions_a.csv", lines)
     assert_same_rows(
         ingest.csv_scan(spark, tmp_path).select("line_no", "tx_amount", "tx_id"),
@@ -125,7 +132,7 @@ def test_absent_tables_and_columns_are_clear_errors(spark, tmp_path):
         trees.fraud_scoring_job(spark, data_dir)
 
     write_lines(tmp_path / "terminals.csv", ["TERMINAL_ID,x_terminal_id"])
-    with pytest.raises(MissingColumnsError, match="terminals.csv lacks needed columns: y_terminal__id"):
+    with pytest.raises(MissingColumnsError, match="terminals.csv lacks .*: y_terminal__id"):
         trees.fraud_scoring_job(spark, data_dir)
 
     spark.range(1).write.parquet(str(tmp_path / "terminals.parquet"))
@@ -134,11 +141,11 @@ def test_absent_tables_and_columns_are_clear_errors(spark, tmp_path):
 
 
 def test_score_files_keep_any_id_and_replace_earlier_ones(spark, tmp_path):
-    ids = ["a,b", '"q"', " padded ", "two\nlines", "cr\r\nlf", "cr\r", "#x", "back\\", "NA", None, None]
+    ids = ["a,b", '"q"', " pad ", "two\nlines", "cr\r\nlf", "cr\r", "#x", "a\\", "NA", None, None]
     scored = local_frame(spark, [(tx_id, 1 / 3) for tx_id in ids], "tx_id string, p double")
     outputs = Outputs(spark, tmp_path)
     outputs.write_scores(scored.union(scored), "p")
-    assert sorted(tuples(outputs.write_scores(scored, "p")), key=str) == sorted(tuples(scored), key=str)
+    assert Counter(tuples(outputs.write_scores(scored, "p"))) == Counter(tuples(scored))
     assert [row["TX_ID"] or None for row in read_csv_folder(tmp_path / "scores")] == ids
 
 
@@ -150,10 +157,13 @@ def test_a_journal_step_cannot_be_finished_twice(spark, tmp_path):
     assert (journal.steps(), journal.read(3)) == ([3], {"note": "é"})
 
 
-def test_upserts_take_effect_once_through_stops_repeats_and_compaction(spark, tmp_path, monkeypatch):
+def test_upserts_count_once_through_stops_repeats_and_compaction(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
     monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
     schema = "k int, n bigint"
-    table = StoredTable(spark, tmp_path, schema, lambda t: t.groupBy("k").agg(F.sum("n").alias("n")))
+    table = StoredTable(spark, tmp_path, schema, merge=add_up)
     assert table.read().isEmpty()
     for step in range(4):
         change = local_frame(spark, [(-1, 1), (step, 1)], schema)

@@ -113,7 +113,7 @@ def test_score_table_merges_each_file_once_whatever_happens(spark, tmp_path):
     merge()
     assert_same_table(merge().toArrow(), run_sql(arrivals.data_dir, incremental_sql.CURRENT_SCORES))
 
-    per_file = "SELECT source_file, count(*), count(*) - count(tx_id) FROM transactions_train GROUP BY 1"
+    per_file = f"SELECT source_file, count(*), count(*) - count(tx_id) FROM {TRAIN} GROUP BY 1"
     listed = ScoreTable(spark, output_dir / "score_table").merged_files().drop("step")
     assert_same_rows(listed, tuples(run_sql(arrivals.data_dir, per_file)))
 
@@ -125,7 +125,8 @@ def test_streamed_training_sees_each_batch_once_and_learns_new_categories(spark,
     data_dir, output_dir = tmp_path / "data", tmp_path / "output"
 
     def train():
-        return incremental.stream_perceptron_training(spark, data_dir, output_dir, epochs_per_batch=1)
+        job = incremental.stream_perceptron_training
+        return job(spark, data_dir, output_dir, epochs_per_batch=1)
 
     for number, row in enumerate(batches):
         write_table(data_dir / f"{TRAIN}.parquet" / f"{number}.parquet", TRAIN, [row])

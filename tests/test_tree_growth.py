@@ -90,6 +90,7 @@ def test_many_trees_grown_together_equal_exhaustive_ones(spark, monkeypatch, n_b
     assert len(trees[-1].leaves) == 4
 
 
+@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_thresholds_come_from_a_trees_own_rows(spark):
     rows = spark.range(20_000).selectExpr(
         "int(id % 2) AS half", "double(id) AS x", f"int(id % 7000 > 4321) AS {LABEL}"
@@ -102,12 +103,14 @@ def test_approximate_thresholds_come_from_a_trees_own_rows(spark):
 
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.005])
+@pytest.mark.usefixtures("approximate_at_any_size")
 def test_partitioning_does_not_change_a_tree(spark, tolerance):
-    rows = spark.range(60_000).selectExpr(
+    rows = spark.range(200_000).selectExpr(
         "hash(id) / 7 AS x", "double(id % 97) AS y", f"int(x > 1e8 OR hash(x) % 9 = 0) AS {LABEL}"
     )
     settings = TreeSettings(4, ("x", "y"), tolerance=tolerance)
-    assert fit_tree(rows.coalesce(1), settings).nodes == fit_tree(rows.repartition(5), settings).nodes
+    whole, cut_up = (fit_tree(table, settings) for table in (rows.coalesce(1), rows.repartition(5)))
+    assert whole.nodes == cut_up.nodes
 
 
 BIG_COUNT = st.integers(0, 10**12)

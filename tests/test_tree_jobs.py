@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import naive_tree
-from tests.support.compare import assert_same_rows, read_csv_folder, run_sql, tuples
+from tests.support.compare import assert_same_rows, read_csv_folder, read_scores, run_sql, tuples
 from txscore.functions.metrics import accuracy_pct
 from txscore.plans import features, trees, trees_sql
 from txscore.plans.shared_sql import ENRICHED_TEST
@@ -66,9 +66,10 @@ def test_without_any_gap_the_default_budget_is_chosen(spark, empty_dir):
 
 def test_cross_validate_scores(spark, odd_dir):
     expected = [
-        (fold, side, len(rows), float(naive_tree.label_auc(rows, naive_tree.predict(tree, rows, 8))))
+        (fold, side, len(rows), float(naive_tree.label_auc(rows, predicted)))
         for fold, (tree, sides) in enumerate(fold_fits(odd_dir))
         for side, rows in sides.items()
+        for predicted in [naive_tree.predict(tree, rows, 8)]
     ]
     assert_same_rows(trees.cross_validate_scores(spark, odd_dir), expected)
 
@@ -116,16 +117,17 @@ def test_fraud_scoring_job_scores_and_reports(spark, odd_dir, tmp_path):
     expected = [(r["tx_id"], float(naive_tree.p1(whole_tree(odd_dir), r, chosen))) for r in test]
     assert_same_rows(trees.fraud_scoring_job(spark, odd_dir, tmp_path), expected)
 
-    written = [(row["TX_ID"], float(row["TX_FRAUD"])) for row in read_csv_folder(tmp_path / "scores")]
-    assert sorted(written) == sorted((tx_id or "", score) for tx_id, score in expected)
+    assert read_scores(tmp_path) == sorted((tx_id or "", score) for tx_id, score in expected)
     reports = {path.name: read_csv_folder(path) for path in (tmp_path / "reports").iterdir()}
     per_class = tuple(int(row["n_rows"]) for row in reports["class_counts"])
     assert per_class == naive_tree.counts(training_rows(odd_dir))
-    assert [int(r["max_leaves"]) for r in reports["leaf_budgets"] if r["chosen"] == "true"] == [chosen]
+    marked = [row["max_leaves"] for row in reports["leaf_budgets"] if row["chosen"] == "true"]
+    assert marked == [str(chosen)]
     assert len(reports["tree_nodes"]) == 2 * chosen - 1
     assert {row["feature"] for row in reports["test_summary"]} == set(TREE_FEATURES)
 
 
+@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_splits_are_counted_exactly_and_nearly_best(spark, medium_dir):
     rows = training_rows(medium_dir)
     best = run_sql(medium_dir, trees_sql.BEST_SPLIT_PER_FEATURE).to_pylist()
@@ -146,6 +148,7 @@ def assert_counted_exactly(split, rows, totals):
     return left, right
 
 
+@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_tree_gains_nearly_as_much(spark, data_dir):
     splits = trees.tree_fit_approx(spark, data_dir).sort("split_order").toArrow().to_pylist()
     assert [split["split_order"] for split in splits] == list(range(1, 15))
@@ -153,11 +156,13 @@ def test_approximate_tree_gains_nearly_as_much(spark, data_dir):
     totals = naive_tree.counts(leaves["T"])
     for split in splits:
         path = split["node_path"]
-        leaves[path + "L"], leaves[path + "R"] = assert_counted_exactly(split, leaves.pop(path), totals)
+        left, right = assert_counted_exactly(split, leaves.pop(path), totals)
+        leaves |= {path + "L": left, path + "R": right}
     exact_total = sum(node.get("gain", 0) for node in whole_tree(data_dir).values())
     assert sum(split["gain"] for split in splits) >= 0.95 * exact_total
 
 
+@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_sweep_is_close_to_the_exact_one(spark, small_dir):
     scores, _ = sweep(small_dir)
     rows = trees.leaf_budget_sweep_approx(spark, small_dir).sort("max_leaves").collect()
@@ -168,6 +173,7 @@ def test_approximate_sweep_is_close_to_the_exact_one(spark, small_dir):
     assert [row for row in rows if row.chosen] == [min(rows, key=lambda row: row.gap)]
 
 
+@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_job_saves_the_tree_that_it_scores_with(spark, small_dir, tmp_path):
     scored = trees.fraud_scoring_job_approx(spark, small_dir, tmp_path)
     tree = DecisionTree.from_table(spark.read.parquet(str(tmp_path / "saved_tree.parquet")))
@@ -199,5 +205,6 @@ def test_quantile_bins_are_small_disjoint_and_counted_exactly(spark, request, ta
             assert lows == highs
         for low, high, n0, n1 in zip(lows, highs, counts0, counts1, strict=True):
             inside, values = values[: n0 + n1], values[n0 + n1 :]
-            assert (inside[0][0], inside[-1][0], sum(label for _, label in inside)) == (low, high, n1)
+            assert (inside[0][0], inside[-1][0]) == (low, high)
+            assert sum(label for _, label in inside) == n1
             assert sum(low < value < high for value, _ in inside) <= n_values / 128 + 2

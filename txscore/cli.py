@@ -1,4 +1,4 @@
-"""The command line: ``python -m txscore JOB --data-dir FOLDER [--output-dir FOLDER] [settings]``."""
+"""The command line: ``python -m txscore JOB --data-dir DIR [--output-dir DIR] [settings]``."""
 
 from __future__ import annotations
 
@@ -28,7 +28,17 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
-_AREAS = (trees, perceptrons, scoring, evaluation, ingest, enrichment, profiling, features, incremental)
+_AREAS = (
+    trees,
+    perceptrons,
+    scoring,
+    evaluation,
+    ingest,
+    enrichment,
+    profiling,
+    features,
+    incremental,
+)
 
 JOBS: dict[str, Job] = {
     name: job

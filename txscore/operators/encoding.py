@@ -89,7 +89,7 @@ class Vocabulary:
         """All indicators as one array of 0.0 and 1.0."""
         parts = [constant_array([], "double")]
         for column, known in self.categories.items():
-            # A window sliding over a lone 1 keeps the expression small for any number of categories.
+            # A window sliding over a lone 1 is a small expression for any number of categories.
             zeros = [0.0] * len(known)
             strip = constant_array([*zeros, 1.0, *zeros], "double")
             parts.append(F.slice(strip, len(known) + 2 - self.position(column), len(known)))

@@ -97,6 +97,13 @@ class InputLayout:
         leading = F.array(F.lit(1.0), *map(whole_or_zero, self.numbers))
         return F.concat(leading, self.vocabulary.indicators())
 
+    def entries(self) -> Column:
+        """A generator of an encoded row's ``slot`` and ``input`` pairs, slot `width` included."""
+        pairs = [(0, "1D"), *enumerate(self.number_columns, start=1)]
+        pairs += [(name, "1D") for name in self.slot_columns]
+        structs = ", ".join(f"struct({slot} AS slot, {value} AS input)" for slot, value in pairs)
+        return F.expr(f"inline(array({structs}))")
+
     def weighted_sum(self, weights: str) -> Column:
         """The sum of input times weight of an encoded row, given the name of an array column.
 

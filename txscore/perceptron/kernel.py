@@ -25,9 +25,9 @@ PIECE_BITS = 62
 CHANGE_COLUMNS = "slot int, shift int, piece bigint, n_runs bigint"
 
 # Small shards are gathered until there are this many rows to train side by side.
-_BUNDLE_ROWS = 32_768
+_BUNDLE_ROWS = 262_144
 # From this many runs on, stepping through all of them at once beats taking them in turn.
-_LOCKSTEP_RUNS = 40
+_LOCKSTEP_RUNS = 24
 # How many rows are checked at once for the next mistake, and how many inputs are held densely.
 _LOOKAHEAD_ROWS = 40
 _DENSE_CELLS = 2**23

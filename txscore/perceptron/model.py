@@ -115,7 +115,9 @@ class Perceptron:
         scale = math.lcm(*(weight.denominator for weight in self.weights))
         whole = [int(weight * scale) for weight in self.weights]
         if largest_input and sum(map(abs, whole)) * largest_input >= _EXACT_IN_DOUBLES:
-            in_python = F.arrow_udf(exact_activation(whole, scale, len(self.layout.numbers)), "double")
+            in_python = F.arrow_udf(
+                exact_activation(whole, scale, len(self.layout.numbers)), "double"
+            )
             return encoded.withColumn("activation", in_python(*self.layout.encoded_columns))
 
         scale = scale if scale <= _MAX_SCALE else 1

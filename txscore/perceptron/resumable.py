@@ -12,7 +12,7 @@ from txscore.operators.columns import labelled
 from txscore.operators.enrich import lookup_join
 from txscore.perceptron.inputs import InputLayout
 from txscore.perceptron.model import Perceptron
-from txscore.perceptron.shards import Shards, even_shards
+from txscore.perceptron.shards import SHORT_RUN, Shards, even_shards
 from txscore.perceptron.training import EPOCHS, RATE, Schedule, train_round
 from txscore.runtime import local_frame, settle
 from txscore.schema import LABEL
@@ -69,8 +69,15 @@ def train_through_files(
     finished = {journal.read(step)["source_file"] for step in range(1, done + 1)}
     sizes = settle(rows.groupBy("source_file").agg(F.count("*").alias("file_rows")))
     n_rows = sizes.agg(F.sum("file_rows")).first()[0] or 0
-    sized = lookup_join(rows, sizes, "source_file")
-    shards = even_shards(sized, start.layout, "row_no", n_rows, ["source_file"], F.col("file_rows"))
+    shards = even_shards(
+        lookup_join(rows, sizes, "source_file"),
+        start.layout,
+        "row_no",
+        n_rows,
+        models=["source_file"],
+        model_rows=F.col("file_rows"),
+        run_rows=SHORT_RUN,
+    )
 
     with shards.cached():
         for name, _ in sizes.sort("source_file").toLocalIterator():

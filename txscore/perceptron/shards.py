@@ -22,18 +22,23 @@ from txscore.operators.enrich import lookup_join
 from txscore.operators.ranking import with_position
 from txscore.perceptron.inputs import InputLayout
 from txscore.perceptron.kernel import CHANGE_COLUMNS, ShardTrainer, pieces
-from txscore.runtime import cached, local_frame
+from txscore.runtime import cached, local_frame, materialize
 from txscore.schema import LABEL
 
 # The most rows of one shard that a task holds. Longer shards are handed from task to task.
 MAX_TASK_ROWS = 2_000_000
 
-# Even shards aim at this size, but small inputs are still cut into a few, so as to use more cores.
-SHARD_ROWS = 65_536
-_FEW_SHARDS, _MIN_SHARD_ROWS = 8, 512
+# The largest shards are placed by size, so that all tasks take about equally long.
+_PLACED_SHARDS_PER_CORE = 16
 
-# Within an even shard, runs of this many rows are trained side by side.
-RUN_ROWS = 128
+# An even shard is cut into runs that train side by side. The bias moves one step per mistake, so a
+# new model needs long runs to catch any fraud. Short ones are quicker, and do for a model that goes
+# on to further data.
+LONG_RUN, SHORT_RUN = 1024, 32
+
+# Even shards aim at this many runs, but small inputs are still cut into a few, to use more cores.
+_RUNS_PER_SHARD = 384
+_FEW_SHARDS, _MIN_SHARD_ROWS = 8, 4096
 
 Steps = Sequence[Fraction]
 
@@ -103,7 +108,7 @@ class Shards:
 
     def _relay(self, epochs: int, start: Steps, own_starts: Mapping[tuple, Steps]) -> list[tuple]:
         """Train the long shards stretch by stretch, each task handing its weights to the next."""
-        first = {(shard,): own_starts.get(model, start) for shard, model in self.long_shards.items()}
+        first = {(shard,): own_starts.get(key, start) for shard, key in self.long_shards.items()}
         current = dict(first)
         for stretch in self.stretches * epochs:
             trained = _summed(self._apply_rule(stretch, ["_shard"], 1, start, current), ["_shard"])
@@ -130,30 +135,24 @@ def shards_by_column(
     shard = F.xxhash64(*dict.fromkeys([*models, shard_by]))
     encoded = _encoded(rows, layout, models, label, shard, F.col(order_by))
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = encoded.groupBy("_shard", *models).count()
-    largest = sizes.orderBy(F.desc("count"), "_shard").take(16 * cores)
-    if len(largest) < 16 * cores:
-        n_rows, long = sum(row["count"] for row in largest), largest
-    else:
-        n_rows, long = encoded.count(), sizes.where(F.col("count") > MAX_TASK_ROWS).collect()
-    long_shards = {row[0]: tuple(row[1:-1]) for row in long if row["count"] > MAX_TASK_ROWS}
-
-    n_partitions = cores * max(math.ceil(n_rows / (cores * MAX_TASK_ROWS)), 1)
-    known_sizes = {row[0]: row["count"] for row in largest if row[0] not in long_shards}
+    n_placed = _PLACED_SHARDS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    largest = sizes.orderBy(F.desc("count"), "_shard").take(n_placed)
+    n_rows = sum(row["count"] for row in largest) if len(largest) < n_placed else encoded.count()
+    too_long = [row for row in largest if row["count"] > MAX_TASK_ROWS]
+    if len(too_long) == n_placed:
+        too_long = sizes.where(F.col("count") > MAX_TASK_ROWS).collect()
+
+    long_shards = {shard: tuple(model) for shard, *model, _ in too_long}
     is_long = F.col("_shard").isin(*long_shards)
-    short = Shards(_balanced(encoded.where(~is_long), known_sizes, n_partitions), layout, (*models,))
-    if not long_shards:
-        return short
-
-    placed = with_position(encoded.where(is_long), ["_order"], within=["_shard"])
-    placed = placed.withColumn("stretch", F.expr(f"position DIV {MAX_TASK_ROWS}"))
-    stored = materialize(placed.drop("position", "group_size"), "stretches", ["stretch"])
-    n_stretches = math.ceil(max(row["count"] for row in long) / MAX_TASK_ROWS)
-    stretches = (stored.where(F.col("stretch") == number) for number in range(n_stretches))
-    one_each = dict.fromkeys(long_shards, 1)
-    arranged = tuple(_balanced(stretch, one_each, len(one_each)) for stretch in stretches)
-    return replace(short, stretches=arranged, long_shards=long_shards)
+    short_sizes = {shard: size for shard, *_, size in largest if shard not in long_shards}
+    return Shards(
+        _balanced(encoded.where(~is_long), short_sizes, _partition_count(rows, n_rows)),
+        layout,
+        tuple(models),
+        stretches=_stretches(encoded.where(is_long), {shard: size for shard, *_, size in too_long}),
+        long_shards=long_shards,
+    )
 
 
 def even_shards(
@@ -161,11 +160,13 @@ def even_shards(
     layout: InputLayout,
     key: str,
     n_rows: int,
+    *,
     models: Sequence[str] = (),
     model_rows: Column | None = None,
+    run_rows: int = LONG_RUN,
     label: str = LABEL,
 ) -> Shards:
-    """Each model's labelled rows dealt by a hash of ``key`` into shards of about `SHARD_ROWS`.
+    """Each model's labelled rows dealt by a hash of ``key`` into shards of about equal size.
 
     The shards depend on the data alone, so a result can be reproduced on any cluster; the cluster
     only decides how many partitions they are spread over.
@@ -176,19 +177,21 @@ def even_shards(
     """
     require_columns(rows, [key, label, *models])
     size = F.lit(n_rows) if model_rows is None else model_rows
-    n_shards = F.greatest(
-        F.lit(1),
-        F.least(F.ceil(size / _MIN_SHARD_ROWS), F.lit(_FEW_SHARDS)),
-        F.ceil(size / SHARD_ROWS),
-    )
+    at_most = F.floor(size / _MIN_SHARD_ROWS) + 1
+    wanted = F.ceil(size / (_FEW_SHARDS * _RUNS_PER_SHARD * run_rows)) * _FEW_SHARDS
     order = F.xxhash64(key)
-    number = F.pmod(order, n_shards)
+    number = F.pmod(order, F.greatest(F.least(wanted, at_most), F.lit(1)))
     encoded = _encoded(rows, layout, models, label, F.xxhash64(*models, number), order, number)
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = cores * max(math.ceil(n_rows / (cores * MAX_TASK_ROWS)), 1)
+    n_partitions = _partition_count(rows, n_rows)
     partition = F.pmod(F.hash(F.lit(0), *models) + F.col("_place"), n_partitions)
-    return Shards(_arranged(encoded, partition, n_partitions), layout, (*models,), RUN_ROWS)
+    return Shards(_arranged(encoded, partition, n_partitions), layout, tuple(models), run_rows)
+
+
+def _partition_count(rows: DataFrame, n_rows: int) -> int:
+    """A whole number of partitions per core, of at most about `MAX_TASK_ROWS` rows each."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(n_rows / (cores * MAX_TASK_ROWS)), 1)
 
 
 def _encoded(
@@ -210,6 +213,19 @@ def _encoded(
     )
 
 
+def _stretches(encoded: DataFrame, sizes: Mapping[int, int]) -> tuple[DataFrame, ...]:
+    """The rows of the long shards, whose ``sizes`` are given, in stretches of `MAX_TASK_ROWS`."""
+    if not sizes:
+        return ()
+    placed = with_position(encoded, ["_order"], within=["_shard"])
+    placed = placed.withColumn("stretch", F.expr(f"position DIV {MAX_TASK_ROWS}"))
+    stored = materialize(placed.drop("position", "group_size"), "stretches", ["stretch"])
+    return tuple(
+        _balanced(stored.where(F.col("stretch") == number), sizes, len(sizes))
+        for number in range(math.ceil(max(sizes.values()) / MAX_TASK_ROWS))
+    )
+
+
 def _balanced(encoded: DataFrame, sizes: Mapping[int, int], n_partitions: int) -> DataFrame:
     """Each shard of known size, largest first, goes to the emptiest partition; others by hash."""
     loads = [(0, partition) for partition in range(n_partitions)]

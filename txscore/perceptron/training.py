@@ -26,6 +26,8 @@ from txscore.schema import LABEL
 RATE = 0.01
 EPOCHS = 500
 
+_ERROR = "_label - int(activation >= 0)"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -59,6 +61,24 @@ def fit_mixed(shards: Shards, start: Perceptron, schedule: Schedule = Schedule()
     return fit_mixed_models(shards, start, schedule).get((), start)
 
 
+def fit_best_round(
+    shards: Shards, start: Perceptron, schedule: Schedule = Schedule()
+) -> Perceptron:
+    """As `fit_mixed`, but of the models after each round, the one with the fewest mistakes.
+
+    On data that no line separates the weights never settle, and whether the last ones catch any
+    fraud is a matter of luck. Keeping the best is Gallant's pocket rule (1990).
+    """
+    best, most_right, model = start, -1, start
+    with shards.cached():
+        for epochs in schedule.rounds:
+            model = train_round(shards, model, schedule.rate, epochs)
+            n_right = model.with_activation(shards.rows).where(f"{_ERROR} = 0").count()
+            if n_right >= most_right:
+                best, most_right = model, n_right
+    return best
+
+
 def fit_mixed_models(
     shards: Shards, start: Perceptron, schedule: Schedule = Schedule()
 ) -> dict[tuple, Perceptron]:
@@ -124,16 +144,13 @@ def _corrections(distinct: DataFrame, model: Perceptron, largest_input: int) ->
     An input too large for 64 bits is summed as a whole ``piece`` times ``2**shift``.
     """
     layout = model.layout
-    inputs = [("0", "1D"), *enumerate(layout.number_columns, start=1)]
-    inputs += [(name, "1D") for name in layout.slot_columns]
-    entries = ", ".join(f"struct({slot} AS slot, {value} AS input)" for slot, value in inputs)
     shift = f"IF(abs(input) < pow(2, {PIECE_BITS}), 0, int(log2(abs(input))) - {PIECE_BITS - 2})"
     piece = "CAST(bigint(input / pow(2, shift)) AS decimal(19, 0)) * (error * count)"
     return (
         model.with_activation(distinct, largest_input)
-        .withColumn("error", F.expr("_label - int(activation >= 0)"))
+        .withColumn("error", F.expr(_ERROR))
         .where("error != 0")
-        .selectExpr("error", "count", f"inline(array({entries}))")
+        .select("error", "count", layout.entries())
         .where(f"slot < {layout.width}")
         .withColumn("shift", F.expr(shift))
         .groupBy("slot", "shift")

@@ -63,7 +63,8 @@ TREE_NODE_REPORT = f"""
                rows0 / greatest(all0, 1) AS a, rows1 / greatest(all1, 1) AS b
         FROM passing
     )
-    SELECT node_path, if(is_leaf, NULL, feature) AS feature, if(is_leaf, NULL, threshold) AS threshold,
+    SELECT node_path,
+           if(is_leaf, NULL, feature) AS feature, if(is_leaf, NULL, threshold) AS threshold,
            rows0, rows1, a * class_mass AS mass0, b * class_mass AS mass1,
            2 * a * b / nullif(pow(a + b, 2), 0) AS gini,
            CASE WHEN a + b > 0 THEN (b > a)::INT END AS predicted

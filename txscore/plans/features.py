@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.operators import columns, folds as folding
+from txscore.operators import columns
+from txscore.operators import folds as folding
 from txscore.operators.encoding import Vocabulary, new_categories, vocabulary_gaps, vocabulary_table
+from txscore.operators.label_audit import fold_leakage
 from txscore.perceptron.inputs import INPUT_COLUMNS, InputLayout
 from txscore.runtime import in_parallel, local_frame
 from txscore.schema import CATEGORICALS, LABEL, TEST, TREE_FEATURES
@@ -134,3 +136,9 @@ def holdout_splits(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) ->
     """Lay out all cross-validation splits, with the labels of held-out rows hidden."""
     splits = folding.holdout_splits(stratified_kfold(spark, data_dir, folds=folds), folds)
     return splits.select("held_out_fold", "row_no", "copy_no", "side", F.col(LABEL).alias("label"))
+
+
+def fold_leakage_audit(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
+    """Count each stratified fold's held-out rows whose payment is also among its training rows."""
+    rows = DataFolder(spark, data_dir).training_rows("row_no", "tx_id")
+    return fold_leakage(folding.stratified_folds(rows, "row_no", folds))

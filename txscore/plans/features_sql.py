@@ -5,15 +5,15 @@ from txscore.plans.shared_sql import (
     ENRICHED_TEST,
     FEATURES,
     INDICATOR_NAMES,
+    OWN_INDICATORS,
     VOCABULARY,
     categories,
     timed,
     whole,
 )
-from txscore.schema import AMOUNTS, CATEGORICALS, TEST, TRAIN
+from txscore.schema import AMOUNTS, TEST, TRAIN
 
-_OWN_INDICATORS = ", ".join(f"'{name}_' || coalesce({name}, 'nan')" for name in CATEGORICALS)
-_INDICATORS = f"[(name IN ({_OWN_INDICATORS}))::INT::DOUBLE FOR name IN names]"
+_INDICATORS = f"[(name IN ({OWN_INDICATORS}))::INT::DOUBLE FOR name IN names]"
 
 FEATURES_AND_LABEL = f"""
     SELECT row_no, [{FEATURES}]::DOUBLE[] AS features, tx_fraud AS label FROM {ENRICHED_LABELLED}
@@ -91,3 +91,15 @@ HOLDOUT_SPLITS = f"""
            CASE WHEN fold != held_out_fold THEN tx_fraud END AS label
     FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS held_out_fold FROM ({STRATIFIED_FOLDS}))
 """
+
+FOLD_LEAKAGE = f"""
+    WITH folded AS (
+        SELECT f.*, tx_id FROM ({STRATIFIED_FOLDS}) f JOIN transactions_train USING (row_no)
+    )
+    SELECT fold, count(*) AS n_rows, count(*) FILTER (leaks) AS n_leaked,
+           count(*) FILTER (leaks AND tx_fraud = 1) AS n_leaked_fraud
+    FROM (
+        SELECT *, EXISTS (FROM folded o WHERE o.tx_id = f.tx_id AND o.fold != f.fold) AS leaks
+        FROM folded f)
+    GROUP BY fold
+"""

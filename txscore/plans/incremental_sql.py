@@ -37,7 +37,8 @@ INGESTED_RECORDS = f"""
 """
 
 CLASS_WEIGHTS = f"""
-    SELECT tx_fraud, count(*) AS n_rows, sum(count(*)) OVER () / (count(*) OVER () * n_rows) AS weight
+    SELECT tx_fraud, count(*) AS n_rows,
+           sum(count(*)) OVER () / (count(*) OVER () * n_rows) AS weight
     FROM {LABELLED} GROUP BY tx_fraud
 """
 

@@ -14,7 +14,9 @@ _FORMS = {
 _TEXTS = ", ".join(
     f"texts[list_position(header, '{name.upper()}')] AS {name}" for name in LABELLED_PAYMENT
 )
-_TYPED = ", ".join(f"try_cast({name} AS {kind}) AS {name}" for name, kind in LABELLED_PAYMENT.items())
+_TYPED = ", ".join(
+    f"try_cast({name} AS {kind}) AS {name}" for name, kind in LABELLED_PAYMENT.items()
+)
 _FIRST_UNFIT = " ".join(
     f"WHEN NOT regexp_full_match({name}, '{_FORMS[kind]}') THEN '{name}'"
     for name, kind in LABELLED_PAYMENT.items()
@@ -66,7 +68,8 @@ INFERRED_TYPES = f"""{_PARSED}
                 ELSE 'string' END AS inferred_type
     FROM (
         SELECT file_name, column_no, header[column_no] AS column_name, texts[column_no] AS text
-        FROM (SELECT *, generate_subscripts(header, 1) AS column_no FROM records WHERE fault IS NULL))
+        FROM (SELECT *, generate_subscripts(header, 1) AS column_no FROM records)
+        WHERE fault IS NULL)
     GROUP BY file_name, column_no, column_name
 """
 
@@ -97,5 +100,6 @@ _USABLE_TEST_RECORDS = f"""(
 )"""
 
 INBOX_SCORES = f"""{_PARSED}
-    SELECT file_name, line_no, tx_id, p1 AS tx_fraud FROM {tree_scored(enriched(_USABLE_TEST_RECORDS))}
+    SELECT file_name, line_no, tx_id, p1 AS tx_fraud
+    FROM {tree_scored(enriched(_USABLE_TEST_RECORDS))}
 """

@@ -28,8 +28,15 @@ from txscore.perceptron.resumable import (
     fit_resumably,
     train_through_files,
 )
-from txscore.perceptron.shards import shards_by_column
-from txscore.perceptron.training import EPOCHS, RATE, Schedule, fit_batch, fit_model_table
+from txscore.perceptron.shards import even_shards, shards_by_column
+from txscore.perceptron.training import (
+    EPOCHS,
+    RATE,
+    Schedule,
+    fit_batch,
+    fit_best_round,
+    fit_model_table,
+)
 from txscore.perceptron.validation import (
     accuracy_per_group_and_fold,
     fit_per_group_and_fold,
@@ -43,7 +50,7 @@ from txscore.sources.outputs import Outputs
 from txscore.tree.growth import TreeSettings
 from txscore.tree.validation import DEFAULT_LEAF_BUDGET, FOLDS, fold_outcomes, tree_folds
 
-SHORT_RUN = 5
+FEW_EPOCHS = 5
 
 _TRAINING_COLUMNS = ("row_no", "source_file", *INPUT_COLUMNS, LABEL)
 
@@ -143,7 +150,7 @@ def perceptron_fit(
     output_dir: str | None = None,
     *,
     rate: float = RATE,
-    epochs: int = SHORT_RUN,
+    epochs: int = FEW_EPOCHS,
 ) -> DataFrame:
     """Train on all files in parallel, averaging their weights after every epoch, and save them."""
     outputs = Outputs(spark, output_dir)
@@ -158,17 +165,22 @@ def perceptron_fit_sharded(
     *,
     rate: float = RATE,
     epochs: int = EPOCHS,
-    epochs_per_round: int = 100,
+    epochs_per_round: int = 50,
 ) -> DataFrame:
-    """Train over evenly sized shards instead of files, so that no file is too large, and save."""
+    """Train over evenly sized shards instead of files, so that no file is too large for a task.
+
+    Of the averaged weights after each round, those with the fewest mistakes are saved.
+    """
     outputs = Outputs(spark, output_dir)
     rows = DataFolder(spark, data_dir, outputs).train("row_no", *INPUT_COLUMNS, LABEL)
-    learner = PerceptronClassifier(Schedule(rate, epochs, epochs_per_round), shard_by=None)
-    return _save(learner.fit(rows).perceptron, spark, outputs)
+    start = Perceptron.zeros(InputLayout.fit(rows))
+    shards = even_shards(rows, start.layout, "row_no", rows.count())
+    model = fit_best_round(shards, start, Schedule(rate, epochs, epochs_per_round))
+    return _save(model, spark, outputs)
 
 
 def perceptron_fit_per_file(
-    spark: SparkSession, data_dir: str, *, rate: float = RATE, epochs: int = SHORT_RUN
+    spark: SparkSession, data_dir: str, *, rate: float = RATE, epochs: int = FEW_EPOCHS
 ) -> DataFrame:
     """Train a separate perceptron on each file, row by row in load order."""
     rows = DataFolder(spark, data_dir).train(*_TRAINING_COLUMNS)
@@ -198,7 +210,7 @@ def perceptron_warm_start(
     output_dir: str | None = None,
     *,
     rate: float = RATE,
-    epochs: int = SHORT_RUN,
+    epochs: int = FEW_EPOCHS,
 ) -> DataFrame:
     """Continue training from the saved weights, saving after every epoch.
 
@@ -247,7 +259,7 @@ def kfold_evaluate(
     rows = data.train() if learner else data.train(*_TRAINING_COLUMNS)
     if learner is None:
         learner = PerceptronClassifier(
-            Schedule(epochs=SHORT_RUN), start=Perceptron.zeros(InputLayout.fit(rows))
+            Schedule(epochs=FEW_EPOCHS), start=Perceptron.zeros(InputLayout.fit(rows))
         )
     predictions = kfold_predictions(labelled(rows), learner, "row_no", folds, seed)
     predictions = materialize(predictions, "predictions")
@@ -261,7 +273,7 @@ def model_comparison(
     data_dir: str,
     *,
     max_leaves: int = DEFAULT_LEAF_BUDGET,
-    epochs: int = SHORT_RUN,
+    epochs: int = FEW_EPOCHS,
 ) -> DataFrame:
     """Cross-validate the tree and the perceptron on the same folds, by accuracy and ROC area."""
     data = DataFolder(spark, data_dir)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txscore.operators.balance import balance_per_group, count_classes, with_class_weights
 from txscore.operators.encoding import category_fraud_rates
+from txscore.operators.label_audit import label_conflicts
 from txscore.operators.profile import (
     describe,
     distinct_counts,
     feature_shift,
     missing_values,
     profile_by_class,
+    timestamp_quality,
 )
 from txscore.schema import CATEGORICALS, LABEL, LABELLED_PAYMENT, TEST, TRAIN, TREE_FEATURES
 from txscore.sources.data_folder import DataFolder
@@ -72,3 +74,14 @@ def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fraud rate and lift of every category, to show which indicators carry signal."""
     rows = DataFolder(spark, data_dir).train(*CATEGORICALS, LABEL)
     return category_fraud_rates(rows, CATEGORICALS)
+
+
+def timestamp_quality_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each training file's unreadable and missing times, and give the period it covers."""
+    rows = DataFolder(spark, data_dir).train("source_file", "tx_ts")
+    return timestamp_quality(rows, by=["source_file"])
+
+
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the payments that the training files label both fraud and genuine."""
+    return label_conflicts(DataFolder(spark, data_dir).train("tx_id", "row_no", LABEL))

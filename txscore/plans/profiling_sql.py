@@ -9,8 +9,9 @@ from txscore.plans.shared_sql import (
     categories,
     feature_values,
     finite,
+    timed,
 )
-from txscore.schema import AMOUNTS, LABELLED_PAYMENT
+from txscore.schema import AMOUNTS, LABELLED_PAYMENT, TRAIN
 
 CLASS_COUNTS = f"""
     SELECT tx_fraud, count(*) AS n_rows FROM {ENRICHED_TRAIN}
@@ -30,7 +31,8 @@ FILE_CLASS_BALANCE = """
 
 BALANCED_ROW_WEIGHTS = f"""
     SELECT row_no, tx_fraud,
-           count(*) OVER () / (count(DISTINCT tx_fraud) OVER () * count(*) OVER (PARTITION BY tx_fraud))
+           count(*) OVER ()
+               / (count(DISTINCT tx_fraud) OVER () * count(*) OVER (PARTITION BY tx_fraud))
                AS weight
     FROM {ENRICHED_LABELLED}
 """
@@ -86,3 +88,17 @@ FRAUD_RATE_BY_CATEGORY = f"""
            avg(tx_fraud) / (SELECT nullif(avg(tx_fraud), 0) FROM {LABELLED}) AS lift
     FROM {categories(LABELLED, "tx_fraud")} GROUP BY column_name, category
 """
+
+TIMESTAMP_QUALITY = f"""
+    SELECT source_file, count(tx_time) AS n_ok,
+           count(*) FILTER (coalesce(trim(tx_ts, ' '), '') = '') AS n_missing,
+           count(*) - n_ok - n_missing AS n_unreadable,
+           min(tx_time) AS first_time, max(tx_time) AS last_time
+    FROM {timed(TRAIN)} GROUP BY source_file
+"""
+
+CONFLICTING_LABELS = f"""
+    SELECT tx_id, count(*) FILTER (tx_fraud = 0) AS n0, count(*) FILTER (tx_fraud = 1) AS n1,
+           last(tx_fraud ORDER BY row_no) AS last_label
+    FROM {LABELLED} WHERE tx_id IS NOT NULL GROUP BY tx_id HAVING count(DISTINCT tx_fraud) = 2
+"""

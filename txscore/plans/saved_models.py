@@ -36,7 +36,7 @@ def scored_by_tree(data: DataFolder, table: str, *columns: str) -> DataFrame:
 
 
 def scored_by_both(data: DataFolder, table: str, *columns: str) -> DataFrame:
-    """As `scored_by_tree`, with the perceptron's outputs too and the tree's as ``tree_predicted``."""
+    """As `scored_by_tree`, plus the perceptron's outputs; the tree's class is ``tree_class``."""
     data.open("saved_weights", "saved_tree", table, *MASTER_KEYS)
     by_tree = scored_by_tree(data, table, *columns, *INPUT_COLUMNS)
-    return saved_perceptron(data).transform(by_tree.withColumnRenamed("predicted", "tree_predicted"))
+    return saved_perceptron(data).transform(by_tree.withColumnRenamed("predicted", "tree_class"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txscore.operators.risk import review_queue, risk_per_merchant
 from txscore.perceptron.inputs import INPUT_COLUMNS
+from txscore.perceptron.reports import contributions
 from txscore.plans.saved_models import saved_perceptron, saved_tree, scored_by_both, scored_by_tree
 from txscore.schema import LABEL, MASTER_KEYS, TEST, TRAIN
 from txscore.sources.data_folder import DataFolder
@@ -53,12 +54,18 @@ def perceptron_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("tx_id", "activation", "predicted")
 
 
+def perceptron_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each test transaction that the saved perceptron flags by the terms of its sum."""
+    data = DataFolder(spark, data_dir)
+    return contributions(saved_perceptron(data), data.test("tx_id", *INPUT_COLUMNS))
+
+
 def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the test transactions that exactly one of the two saved models flags."""
     return (
         scored_by_both(DataFolder(spark, data_dir), TEST, "tx_id")
-        .where("tree_predicted != predicted")
+        .where("tree_class != predicted")
         .selectExpr(
-            "tx_id", "p1", "activation", "IF(tree_predicted = 1, 'tree', 'perceptron') AS flagged_by"
+            "tx_id", "p1", "activation", "IF(tree_class = 1, 'tree', 'perceptron') AS flagged_by"
         )
     )

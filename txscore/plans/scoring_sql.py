@@ -1,7 +1,15 @@
 """What the jobs of `txscore.plans.scoring` return, as DuckDB SQL over the input tables."""
 
-from txscore.plans.shared_sql import ENRICHED_TEST, ENRICHED_TRAIN, activated, tree_scored, value_of
-from txscore.schema import TEST
+from txscore.plans.shared_sql import (
+    ENRICHED_TEST,
+    ENRICHED_TRAIN,
+    OWN_INDICATORS,
+    activated,
+    tree_scored,
+    value_of,
+    whole,
+)
+from txscore.schema import AMOUNTS, TEST
 
 _SCORED_TEST = tree_scored(ENRICHED_TEST)
 
@@ -18,7 +26,8 @@ DECISION_PATHS = f"""
 """
 
 REVIEW_QUEUE = f"""
-    SELECT row_number() OVER (ORDER BY score DESC, tx_amount DESC NULLS LAST, tx_id)::INT AS queue_no, *
+    SELECT row_number() OVER (ORDER BY score DESC, tx_amount DESC NULLS LAST, tx_id)::INT
+               AS queue_no, *
     FROM (
         SELECT tx_id, max(p1) AS score, max(tx_amount) AS tx_amount
         FROM {_SCORED_TEST} WHERE tx_id IS NOT NULL GROUP BY tx_id)
@@ -39,6 +48,18 @@ PERCEPTRON_PREDICTIONS = f"""
     SELECT tx_id, activation, (activation >= 0)::INT::DOUBLE AS predicted FROM {activated(TEST)}
 """
 
+PERCEPTRON_TERMS = f"""
+    SELECT tx_id, activation, feature,
+           CASE feature {" ".join(f"WHEN '{name}' THEN {whole(name)}" for name in AMOUNTS)}
+                WHEN 'is_recurring_transaction' THEN coalesce(is_recurring_transaction::INT, 0)
+                ELSE 1 END AS input,
+           weight, weight * input AS contribution
+    FROM {activated(TEST)}
+    JOIN saved_weights
+        ON feature IN ('bias', 'is_recurring_transaction', {OWN_INDICATORS}) OR feature IN {AMOUNTS}
+    WHERE activation >= 0 AND isfinite(weight) AND contribution != 0
+"""
+
 MODEL_DISAGREEMENTS = f"""
     SELECT tx_id, p1, activation, if(p1 > 0.5, 'tree', 'perceptron') AS flagged_by
     FROM {activated(_SCORED_TEST)} WHERE (p1 > 0.5) != (activation >= 0)

@@ -128,14 +128,17 @@ ENRICHED_TEST = enriched(TEST)
 
 VOCABULARY = f"""(
     SELECT column_name, category,
-           (row_number() OVER (PARTITION BY column_name ORDER BY category = 'nan', category) - 1)::INT
-               AS ordinal,
+           row_number() OVER (PARTITION BY column_name ORDER BY category = 'nan', category)::INT
+               - 1 AS ordinal,
            count(*) AS n_rows,
            CASE WHEN ordinal > 0 THEN column_name || '_' || category END AS feature
     FROM {categories(TRAIN)} GROUP BY column_name, category
 )"""
 
+OWN_INDICATORS = ", ".join(f"'{name}_' || coalesce({name}, 'nan')" for name in CATEGORICALS)
+
 INDICATOR_NAMES = f"""(
-    SELECT coalesce(list(feature ORDER BY list_position({list(CATEGORICALS)}, column_name), ordinal), [])
+    SELECT coalesce(
+        list(feature ORDER BY list_position({list(CATEGORICALS)}, column_name), ordinal), [])
     FROM {VOCABULARY} WHERE ordinal > 0
 )"""

@@ -105,7 +105,7 @@ def best_gini_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_gini_split_approx(
     spark: SparkSession, data_dir: str, *, tolerance: float = APPROXIMATE
 ) -> DataFrame:
-    """Find for each feature a threshold whose gain is proven to be within a tolerance of the best."""
+    """Find for each feature a threshold whose gain is provably within a tolerance of the best."""
     rows = DataFolder(spark, data_dir).training_rows(*TREE_FEATURES)
     splits = best_split_per_feature(rows, TreeSettings(tolerance=tolerance))
     return feature_split_table(spark, splits)

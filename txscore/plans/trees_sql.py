@@ -52,7 +52,8 @@ SINGLE_RULE_SCORES = f"""
         ORDER BY round(gain, 14) DESC, list_position({list(TREE_FEATURES)}, feature) LIMIT 1
     )
     SELECT tx_id, feature, threshold,
-           coalesce(b / (a + b), (SELECT avg(DISTINCT tx_fraud) FROM {ENRICHED_LABELLED})) AS tx_fraud
+           coalesce(b / (a + b), (SELECT avg(DISTINCT tx_fraud) FROM {ENRICHED_LABELLED}))
+               AS tx_fraud
     FROM (
         SELECT *, coalesce({value_of("feature")} <= threshold, missing_left) AS goes_left,
                if(goes_left, left_n0, right_n0) / (left_n0 + right_n0) AS a,

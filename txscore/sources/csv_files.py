@@ -83,7 +83,7 @@ class CsvFiles:
         applies; for the last, ``column_name`` is the first column whose text does not fit.
         """
         wanted = constant_array(map(csv_name, columns), "string")
-        places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
         texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
         records = with_computed_once(self._records(places.alias("places")), "texts", texts)
 
@@ -95,7 +95,9 @@ class CsvFiles:
                 unfit.append(f"WHEN texts[{n}] IS NOT NULL AND {value} IS NULL THEN '{name}'")
         checked = with_computed_once(records, "column_name", F.expr(f"CASE {' '.join(unfit)} END"))
         reason = "IF(column_name IS NULL, fault, 'bad_value') AS reason"
-        rows = checked.selectExpr("file_name", "line_no", "line_text", reason, "column_name", *typed)
+        rows = checked.selectExpr(
+            "file_name", "line_no", "line_text", reason, "column_name", *typed
+        )
         return CheckedRecords(rows, tuple(columns))
 
     def infer_types(self) -> DataFrame:
@@ -139,7 +141,7 @@ class CsvFiles:
         )
 
     def _records(self, *per_file: Column) -> DataFrame:
-        """The non-empty lines after each header, with raw ``fields`` and any structural ``fault``."""
+        """The non-empty lines after each header, with ``fields`` and any structural ``fault``."""
         layouts = self.headers.select(
             "file_name", "header_line_no", F.size("header").alias("width"), *per_file
         )

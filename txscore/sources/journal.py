@@ -14,7 +14,7 @@ _ENTRY = re.compile(r"(\d{12})\.json")
 
 
 class Journal:
-    """Small records by ascending step number. Each appears whole or not at all, and never changes."""
+    """Small records by ascending step number. Each appears whole or not at all, and is final."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)

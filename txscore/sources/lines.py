@@ -14,7 +14,7 @@ from txscore.schema import TABLES, ddl
 
 
 def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of the files whose name starts with ``prefix``."""
+    """``file_name``, ``line_no`` and ``line_text`` of the files whose name has this ``prefix``."""
     return read_named_files(spark, folder, Folder(spark, folder).file_names(prefix))
 
 

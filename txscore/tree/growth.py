@@ -30,6 +30,10 @@ from txscore.tree.search import Inquiry, SplitSearch, split_search
 # With this tolerance, large tables almost never need the scan for exact thresholds.
 APPROXIMATE = 0.005
 
+# Smaller tables are searched exactly at any tolerance. There a few rows can decide between two
+# splits and so reshape the tree, while the extra scans cost little.
+MIN_APPROXIMATE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -138,8 +142,9 @@ def _sharpen(
     doubtful = {}
     for bud, to_beat in buds:
         known = bud.split.gain if bud.split else 0
-        highest = bud.histogram.ceilings.max() ** 2
-        if not (settings.tolerance and bud.split and highest <= known + settings.tolerance):
+        may_stay = settings.tolerance and sum(bud.histogram.totals) >= MIN_APPROXIMATE_ROWS
+        is_close = bud.split and bud.histogram.ceilings.max() ** 2 <= known + settings.tolerance
+        if not (may_stay and is_close):
             region = search.region(bud.parts, bud.way)
             doubtful[bud] = Inquiry(region, bud.histogram, math.sqrt(max(known, to_beat)))
     for bud, split in zip(doubtful, search.best_splits(list(doubtful.values()))):

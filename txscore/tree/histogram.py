@@ -82,7 +82,8 @@ class Histogram:
         options = np.where(usable, self._at_ends[..., 1:], NO_SPLIT)
         missing_left, feature_no, bin_no = np.unravel_index(options.argmax(), options.shape)
         # Empty bins make several edges alike; the middle one leaves most room for unseen values.
-        (alike,) = (usable[feature_no] & (through[feature_no] == through[feature_no, bin_no])).nonzero()
+        rows_left = through[feature_no]
+        alike = np.flatnonzero(usable[feature_no] & (rows_left == rows_left[bin_no]))
         threshold = self.grid.edges[feature_no, alike[len(alike) // 2]].item()
         rule = Rule(names[feature_no], threshold, bool(missing_left))
         return self.split(feature_no, rule, self.before(feature_no, bin_no + 1))
