@@ -82,10 +82,12 @@ class CsvFiles:
         is rejected for the first of ``bad_quote``, ``too_many_fields`` and ``bad_value`` that
         applies; for the last, ``column_name`` is the first column whose text does not fit.
         """
-        wanted = constant_array(map(csv_name, columns), "string")
-        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+        # Spark works this out while planning, where a lambda's variable would be shared by the
+        # threads that write accepted and rejected records. So it is spelled out.
+        found = ", ".join(f"int(array_position(header, '{csv_name(c)}')) - 1" for c in columns)
+        places = F.expr(f"array({found}) AS places")
         texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
-        records = with_computed_once(self._records(places.alias("places")), "texts", texts)
+        records = with_computed_once(self._records(places), "texts", texts)
 
         typed, unfit = [], ["WHEN fault IS NOT NULL THEN string(NULL)"]
         for n, (name, kind) in enumerate(columns.items()):
