@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, assert_same_table, run_sql
 from tests.support.plans import physical_plan
 from txscore.errors import MissingColumnsError
-from txscore.operators.enrich import BROADCAST_SETTING, lookup_join
+from txscore.operators.enrich import BROADCAST_SETTING, MasterList, enrich, lookup_join
 from txscore.plans import (
     enrichment,
     enrichment_sql,
@@ -60,6 +60,15 @@ def test_a_list_above_the_limit_is_not_broadcast_and_a_hot_key_is_spread(spark,
     assert max(size for _, size in per_task) < 90_000 / 5
 
 
+def test_copies_of_one_transaction_are_spread_too(spark, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 90_000, numPartitions=40).selectExpr("IF(id % 3 = 0, 7, id) AS k")
+    master = MasterList("list", "k", spark.range(90_000).selectExpr("id AS k", "id * 2 AS v"))
+    per_task = enrich(rows, [master]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in per_task) < 90_000 / 5
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [

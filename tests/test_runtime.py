@@ -2,6 +2,7 @@
 
 import pickletools
 import re
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -17,11 +18,22 @@ from txscore import cli
 from txscore.errors import InputError
 from txscore.estimators import BalancedTreeClassifier
 from txscore.perceptron.kernel import ShardTrainer
-from txscore.plans import enrichment, evaluation, features, ingest, profiling, scoring
+from txscore.perceptron.shards import Shards
+from txscore.plans import (
+    enrichment,
+    evaluation,
+    features,
+    ingest,
+    perceptrons,
+    profiling,
+    scoring,
+    trees,
+)
 from txscore.runtime import in_parallel, materialize, scratch_scope, shared_folder
 from txscore.schema import LABEL
 from txscore.tree import blocks
 from txscore.tree.growth import TreeSettings
+from txscore.tree.search import SplitSearch
 
 
 def cluster_session(settings):
@@ -48,6 +60,29 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         assert outer.exists() and not any(path.exists() for path in inner)
 
 
+@pytest.mark.parametrize(
+    "job, owner, scan",
+    [
+        (partial(trees.tree_fit, max_leaves=4), SplitSearch, "best_splits"),
+        (partial(perceptrons.perceptron_fit, epochs=3), Shards, "train"),
+    ],
+    ids=["tree", "perceptron"],
+)
+def test_training_survives_losing_its_cached_rows(spark, odd_dir, monkeypatch, job, owner, scan):
+    expected, original, n_lost = tuples(job(spark, odd_dir)), getattr(owner, scan), 0
+
+    def after_a_loss(*arguments):
+        nonlocal n_lost
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            spark._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            n_lost += 1
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, scan, after_a_loss)
+    assert tuples(job(spark, odd_dir)) == expected
+    assert n_lost and not spark._jsc.getPersistentRDDs()
+
+
 @pytest.mark.parametrize("task_code", [blocks.tally_bins, ShardTrainer([], [], [], 1, [0])])
 def test_executors_need_no_copy_of_the_package(task_code):
     operations = list(pickletools.genops(pickletools.optimize(cloudpickle.dumps(task_code, 2))))

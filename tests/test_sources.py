@@ -1,7 +1,7 @@
 """Reading folders of CSV files, writing outputs, and stored state."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from txscore.plans import ingest, ingest_sql, perceptrons, trees
 from txscore.runtime import local_frame
 from txscore.schema import LABELLED_PAYMENT, MASTER_KEYS, TABLES, TEST, TRAIN, csv_name
 from txscore.sources import stored_table
+from txscore.sources.csv_tables import read_inferred
 from txscore.sources.data_folder import DataFolder
 from txscore.sources.journal import Journal
 from txscore.sources.lines import read_lines
@@ -100,6 +101,15 @@ def test_worked_csv_example(spark, tmp_path):
     )
 
 
+def test_unknown_files_load_with_types_that_fit_them_all(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", ["k,x,it's.ok,code", "1,NA,true,7", "2,3.5,,8"])
+    write_lines(tmp_path / "b.csv", ["k,x,it's.ok,code", "3,4,,n/k"])
+    rows = read_inferred(spark, tmp_path).accepted.drop("file_name", "line_no")
+    types = {"k": "bigint", "x": "double", "it's.ok": "boolean", "code": "string"}
+    assert rows.dtypes == list(types.items())
+    assert_same_rows(rows, [(1, None, True, "7"), (2, 3.5, None, "8"), (3, 4.0, None, "n/k")])
+
+
 def test_inbox_scoring_sets_aside_unusable_files_and_bad_lines(spark, odd_dir, tmp_path):
     scored = ingest.csv_inbox_scoring(spark, odd_dir, tmp_path)
     (unusable,) = read_csv_folder(tmp_path / "reports" / "unusable_files")

@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_sql(text: str) -> str:
+    """An SQL literal for this text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_sql(value: float) -> str:
     """An SQL literal for exactly this double."""
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"

@@ -99,9 +99,12 @@ def enrich(
     """
     history = transactions if history is None else history
     wide = null_non_finite(transactions)
+    if not all(fits_broadcast(master.rows) for master in masters):
+        # This lets the salt tell apart copies of one transaction, and is the same on a retry.
+        wide = wide.withColumn("_read_by", F.spark_partition_id())
     for master in masters:
         wide = lookup_join(wide, null_non_finite(master.rows), master.key, history=history)
-    return wide
+    return wide.drop("_read_by")
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -122,8 +125,7 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` column that splits the hot keys.
 
-    The salt comes from a row's content, so a retried task sends it to the same place. Rows that
-    are alike in every column stay together; adaptive execution splits what skew they leave.
+    The salt comes from a row's content, so a retried task sends it to the same place.
     """
     salts = 4 * _shuffle_partitions(rows)
     is_hot = f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(f'{h}L' for h in hot)})"

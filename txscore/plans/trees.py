@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txscore.functions.metrics import Scorer, hard_label_auc
 from txscore.operators.profile import describe
-from txscore.runtime import in_parallel, local_frame, scratch_scope
+from txscore.runtime import in_parallel, local_frame, materialize, scratch_scope
 from txscore.schema import LABEL, TEST, TRAIN, TREE_FEATURES
 from txscore.sources.data_folder import DataFolder
 from txscore.sources.outputs import Outputs, score_projection
@@ -47,8 +47,7 @@ def fraud_scoring_job(
         lambda: _tune(train, TreeSettings()),
         lambda: outputs.write_report(describe(test), "test_summary"),
     )
-    _publish(tuning, test, outputs)
-    return score_projection(tuning.tree.transform(test), "p1")
+    return score_projection(_publish(tuning, test, outputs), "p1")
 
 
 def fraud_scoring_job_approx(
@@ -67,10 +66,10 @@ def fraud_scoring_job_approx(
     train = data.enriched(TRAIN, "row_no", "tx_id", *TREE_FEATURES, LABEL)
     test = data.enriched(TEST, "tx_id", *TREE_FEATURES)
     tuning = _tune(train.drop("tx_id"), TreeSettings(tolerance=tolerance))
-    _publish(tuning, test, outputs)
+    scored_test = _publish(tuning, test, outputs)
 
-    def scored(rows: DataFrame, side: str, label: str) -> DataFrame:
-        return tuning.tree.transform(rows).selectExpr(
+    def of_side(scored: DataFrame, side: str, label: str) -> DataFrame:
+        return scored.selectExpr(
             f"'{side}' AS side",
             "tx_id",
             f"int({label}) AS label",
@@ -80,7 +79,8 @@ def fraud_scoring_job_approx(
         )
 
     known_label = f"IF({LABEL} IN (0, 1), {LABEL}, NULL)"
-    return scored(train, "train", known_label).union(scored(test, "test", "NULL"))
+    scored_train = tuning.tree.transform(train)
+    return of_side(scored_train, "train", known_label).union(of_side(scored_test, "test", "NULL"))
 
 
 def single_rule_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,15 +181,17 @@ def _tune(rows: DataFrame, settings: TreeSettings, refit: bool = True) -> Tuning
         return tune_leaf_budget(tree_folds(rows, settings), FOLDS, settings, refit=refit)
 
 
-def _publish(tuning: Tuning, test: DataFrame, outputs: Outputs) -> None:
-    """Write the tuned tree, its reports and its scores of ``test``."""
+def _publish(tuning: Tuning, test: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write the tuned tree, its reports and its scores; return the ``test`` rows' leaves."""
     spark, tree = test.sparkSession, tuning.tree
     class_counts = local_frame(spark, enumerate(tree.totals), f"{LABEL} int, n_rows bigint")
+    scored = materialize(tree.transform(test).select("tx_id", "node_path", "p1"), "scored")
     in_parallel(
         spark,
-        lambda: outputs.write_scores(tree.transform(test), "p1"),
+        lambda: outputs.write_scores(scored, "p1"),
         lambda: outputs.write_table(tree.to_table(spark), "saved_tree"),
         lambda: outputs.write_report(class_counts, "class_counts"),
         lambda: outputs.write_report(tuning.sweep, "leaf_budgets"),
         lambda: outputs.write_report(node_table(spark, tree), "tree_nodes"),
     )
+    return scored

@@ -7,7 +7,7 @@ task needs a whole file, however large it is.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from txscore.functions.csv_fields import (
     typed_sql,
     unless_missing,
 )
-from txscore.functions.literals import constant_array, quoted
+from txscore.functions.literals import constant_array, quoted, text_sql
 from txscore.operators.columns import with_computed_once
 from txscore.operators.enrich import lookup_join
 from txscore.runtime import settle
@@ -36,7 +36,9 @@ class CheckedRecords:
 
     @property
     def accepted(self) -> DataFrame:
-        return self.rows.where("reason IS NULL").select("file_name", "line_no", *self.columns)
+        return self.rows.where("reason IS NULL").select(
+            "file_name", "line_no", *map(quoted, self.columns)
+        )
 
     @property
     def rejected(self) -> DataFrame:
@@ -75,8 +77,10 @@ class CsvFiles:
         """Only the files whose header names all ``needed`` columns."""
         return CsvFiles(self.lines, self.headers.where(F.size(_lacking(needed)) == 0))
 
-    def read(self, columns: Mapping[str, str]) -> CheckedRecords:
-        """Every record with the given columns and types, found by header name.
+    def read(
+        self, columns: Mapping[str, str], spelling: Callable[[str], str] = csv_name
+    ) -> CheckedRecords:
+        """Every record with the given columns and types, found by their ``spelling`` in headers.
 
         Missing tokens, absent columns and the absent fields of a short record are null. A record
         is rejected for the first of ``bad_quote``, ``too_many_fields`` and ``bad_value`` that
@@ -84,7 +88,8 @@ class CsvFiles:
         """
         # Spark works this out while planning, where a lambda's variable would be shared by the
         # threads that write accepted and rejected records. So it is spelled out.
-        found = ", ".join(f"int(array_position(header, '{csv_name(c)}')) - 1" for c in columns)
+        names = (text_sql(spelling(name)) for name in columns)
+        found = ", ".join(f"int(array_position(header, {name})) - 1" for name in names)
         places = F.expr(f"array({found}) AS places")
         texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
         records = with_computed_once(self._records(places), "texts", texts)
@@ -94,7 +99,8 @@ class CsvFiles:
             value = typed_sql(f"texts[{n}]", kind, is_label=name == LABEL)
             typed.append(f"{value} AS {quoted(name)}")
             if kind != "string":
-                unfit.append(f"WHEN texts[{n}] IS NOT NULL AND {value} IS NULL THEN '{name}'")
+                is_unfit = f"texts[{n}] IS NOT NULL AND {value} IS NULL"
+                unfit.append(f"WHEN {is_unfit} THEN {text_sql(name)}")
         checked = with_computed_once(records, "column_name", F.expr(f"CASE {' '.join(unfit)} END"))
         reason = "IF(column_name IS NULL, fault, 'bad_value') AS reason"
         rows = checked.selectExpr(

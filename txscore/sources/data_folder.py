@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,21 +12,14 @@ from txscore.errors import InputError, MissingColumnsError
 from txscore.files import Folder, escape_glob
 from txscore.functions.literals import quoted
 from txscore.operators.columns import labelled, require_columns, select_columns
-from txscore.operators.enrich import MasterList, enrich, lookup_join
-from txscore.runtime import in_parallel, local_frame, materialize
+from txscore.operators.enrich import MasterList, enrich
+from txscore.runtime import in_parallel
 from txscore.schema import JOIN_KEYS, LABEL, MASTER_KEYS, TABLES, TEST, TRAIN
 from txscore.sources.csv_files import CsvFiles
-from txscore.sources.lines import read_lines, read_named_files
+from txscore.sources.csv_tables import CsvTable
+from txscore.sources.lines import read_lines
 from txscore.sources.outputs import Outputs
 
-log = logging.getLogger(__name__)
-
-# Columns that say where a training row came from. CSV files do not have them.
-_ORIGIN = ("row_no", "source_file")
-
-# Row numbers of CSV records are the file's number in the high bits and the line's in these.
-_LINE_BITS = 40
-
 
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet`` or, failing that, as ``<name>.csv``.
@@ -41,7 +33,8 @@ class DataFolder:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._outputs = outputs
-        self._stored: dict[str, DataFrame | None] = {}
+        self._parquet_tables: dict[str, DataFrame | None] = {}
+        self._csv_tables: dict[str, CsvTable] = {}
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this table in either form."""
@@ -49,12 +42,9 @@ class DataFolder:
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """Some columns of a table, or all, with their declared types."""
-        columns = tuple(dict.fromkeys(columns)) or tuple(TABLES[name])
-        if unknown := [column for column in columns if column not in TABLES[name]]:
-            raise MissingColumnsError(name, unknown)
         stored = self._parquet(name)
         if stored is None:
-            return self._from_csv(name, columns)
+            return self._csv(name).select(_declared(name, columns))
         return _typed(stored, name, columns)
 
     def train(self, *columns: str) -> DataFrame:
@@ -76,15 +66,13 @@ class DataFolder:
     def enriched(self, name: str, *columns: str) -> DataFrame:
         """Some columns, or all, of a transaction table joined to the master lists."""
         self.open(name, *MASTER_KEYS)
-        if not columns:
-            return enrich(self.table(name), self.masters())
-        own = [column for column in columns if column in TABLES[name]]
-        wide = enrich(self.table(name, *own, *JOIN_KEYS), self.masters(columns))
-        return select_columns(wide, list(dict.fromkeys(columns)))
+        return self._enrich(self.table(name, *_needed_to_enrich(name, columns)), columns)
 
     def training_rows(self, *columns: str) -> DataFrame:
         """Some columns, and the label, of the enriched training rows known to be 0 or 1."""
-        return labelled(self.enriched(TRAIN, *columns, LABEL))
+        self.open(TRAIN, *MASTER_KEYS)
+        columns = (*columns, LABEL)
+        return self._enrich(labelled(self.train(*_needed_to_enrich(TRAIN, columns))), columns)
 
     def inbox(self, prefix: str) -> CsvFiles:
         """The raw files whose name starts with ``prefix``.
@@ -105,58 +93,64 @@ class DataFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream's path has to be a folder or a pattern, so a lone file is named by a pattern.
         pattern = entry if self._folder.has_folder(entry) else f"{{{entry}}}"
-        rows = reader.parquet(f"{escape_glob(self._folder.path)}/{pattern}")
-        return _typed(rows, name, tuple(dict.fromkeys(columns)) or tuple(TABLES[name]))
+        return _typed(reader.parquet(f"{escape_glob(self._folder.path)}/{pattern}"), name, columns)
 
-    def enriched_stream(self, name: str, *columns: str) -> DataFrame:
+    def enriched_stream(
+        self, name: str, *columns: str, files_per_batch: int | None = None
+    ) -> DataFrame:
         """As `enriched`, but as a `stream`. The rows that are there now show the frequent keys."""
         self.open(name, *MASTER_KEYS)
-        own = [column for column in columns if column in TABLES[name]]
-        arriving, history = self.stream(name, *own, *JOIN_KEYS), self.table(name, *JOIN_KEYS)
-        wide = enrich(arriving, self.masters(columns), history)
-        return select_columns(wide, list(dict.fromkeys(columns)))
+        needed = _needed_to_enrich(name, columns)
+        arriving = self.stream(name, *needed, files_per_batch=files_per_batch)
+        return self._enrich(arriving, columns, history=self.table(name, *JOIN_KEYS))
 
     def open(self, *names: str) -> None:
         """Look up the schemas of several tables at once, which is quicker than one by one."""
-        unopened = [partial(self._parquet, name) for name in names if name not in self._stored]
-        if unopened:
-            in_parallel(self.spark, *unopened)
+        if unopened := [name for name in names if name not in self._parquet_tables]:
+            in_parallel(self.spark, *(partial(self._parquet, name) for name in unopened))
+
+    def _enrich(
+        self, rows: DataFrame, columns: Sequence[str], history: DataFrame | None = None
+    ) -> DataFrame:
+        wide = enrich(rows, self.masters(columns or None), history)
+        return select_columns(wide, list(dict.fromkeys(columns))) if columns else wide
 
     def _parquet(self, name: str) -> DataFrame | None:
-        if name not in self._stored:
+        if name not in self._parquet_tables:
             entry = f"{name}.parquet"
-            path = escape_glob(self._folder.child(entry))
-            self._stored[name] = self.spark.read.parquet(path) if self._folder.has(entry) else None
-        return self._stored[name]
+            path, exists = escape_glob(self._folder.child(entry)), self._folder.has(entry)
+            self._parquet_tables[name] = self.spark.read.parquet(path) if exists else None
+        return self._parquet_tables[name]
+
+    def _csv(self, name: str) -> CsvTable:
+        if name not in self._csv_tables:
+            folder, files = self._folder.path, self._csv_names(name)
+            if not files:
+                raise InputError(f"{folder} has neither {name}.parquet nor {name}.csv")
+            outputs = self._outputs or Outputs(self.spark)
+            self._csv_tables[name] = CsvTable(self.spark, name, folder, files, outputs)
+        return self._csv_tables[name]
 
     def _csv_names(self, name: str) -> list[str]:
         if name == TRAIN:
             return self._folder.file_names(prefix=name)
         return [f"{name}.csv"] if self._folder.has(f"{name}.csv") else []
 
-    def _from_csv(self, name: str, columns: Sequence[str]) -> DataFrame:
-        names = self._csv_names(name)
-        if not names:
-            raise InputError(f"{self._folder.path} has neither {name}.parquet nor {name}.csv")
-        files = CsvFiles.of(read_named_files(self.spark, self._folder.path, names))
 
-        needed = [column for column in columns if column not in _ORIGIN]
-        if unusable := files.missing_columns(needed).where("size(missing_columns) > 0").first():
-            raise MissingColumnsError(unusable.file_name, unusable.missing_columns)
+def _declared(name: str, columns: Sequence[str]) -> list[str]:
+    """``columns`` without repeats, or all of the table's if there are none."""
+    if unknown := [column for column in columns if column not in TABLES[name]]:
+        raise MissingColumnsError(name, unknown)
+    return list(dict.fromkeys(columns or TABLES[name]))
 
-        records = files.read({c: kind for c, kind in TABLES[name].items() if c not in _ORIGIN})
-        outputs = self._outputs or Outputs(self.spark)
-        if n_rejected := outputs.write_table(records.rejected, f"quarantine_{name}").count():
-            log.warning("%d records of %s are quarantined in %s", n_rejected, name, outputs.path)
 
-        numbers = local_frame(self.spark, enumerate(names), "file_no bigint, file_name string")
-        rows = lookup_join(records.accepted, numbers, "file_name", history=files.lines).selectExpr(
-            "*", f"shiftleft(file_no, {_LINE_BITS}) + line_no AS row_no", "file_name AS source_file"
-        )
-        return materialize(select_columns(rows, columns), name)
+def _needed_to_enrich(name: str, columns: Sequence[str]) -> list[str]:
+    """The table's own share of ``columns``, and its keys; no list, meaning all, for none."""
+    return [*(c for c in columns if c in TABLES[name]), *JOIN_KEYS] if columns else []
 
 
 def _typed(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    columns = _declared(name, columns)
     require_columns(rows, columns, name)
     return rows.selectExpr(
         *(f"CAST({quoted(c)} AS {TABLES[name][c]}) AS {quoted(c)}" for c in columns)
