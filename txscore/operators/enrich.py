@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from txscore.functions.literals import quoted
 from txscore.operators.columns import null_non_finite, require_columns
-from txscore.runtime import estimated_bytes
+from txscore.runtime import estimated_bytes, is_in_memory
 
 # Session setting for the largest lookup table to broadcast, in stored bytes.
 BROADCAST_SETTING = "spark.txscore.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 48 * 2**20
 
+# Files compress, so a table that is more than slight has its rows counted as well.
+_SLIGHT_BYTES = 4 * 2**20
+_MAX_BROADCAST_ROWS = 2_500_000
+
 # Frequent keys show in a small sample. Keys that it misses are joined all the same, unsalted.
 _HOT_KEY_SAMPLE = 0.02
 _MAX_HOT_KEYS = 1_000
@@ -35,12 +39,16 @@ class MasterList:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether ``lookup`` is small enough to send to every executor, and the session allows it."""
-    conf = lookup.sparkSession.conf
-    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Whether ``lookup`` is small enough to send to every executor.
+
+    Stored tables are never sent if the session has turned automatic broadcasts off.
+    """
+    conf, size = lookup.sparkSession.conf, estimated_bytes(lookup)
+    if size > int(conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return False
-    limit = int(conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return estimated_bytes(lookup) <= limit
+    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return is_in_memory(lookup)
+    return size <= _SLIGHT_BYTES or lookup.count() <= _MAX_BROADCAST_ROWS
 
 
 def lookup_join(

@@ -27,7 +27,7 @@ CHANGE_COLUMNS = "slot int, shift int, piece bigint, n_runs bigint"
 # Small shards are gathered until there are this many rows to train side by side.
 _BUNDLE_ROWS = 262_144
 # From this many runs on, stepping through all of them at once beats taking them in turn.
-_LOCKSTEP_RUNS = 24
+_LOCKSTEP_RUNS = 40
 # How many rows are checked at once for the next mistake, and how many inputs are held densely.
 _LOOKAHEAD_ROWS = 40
 _DENSE_CELLS = 2**23
@@ -213,10 +213,10 @@ def _train_in_lockstep(
         rows = firsts[active] + depth
         steps.append((slots[rows] + active[:, None] * weights.shape[1], values[rows], limits[rows]))
 
-    flat = weights.reshape(-1)
+    flat, ones = weights.reshape(-1), np.ones(slots.shape[1], weights.dtype)
     for _ in range(epochs):
         for cells, inputs, limit in steps:
-            (wrong,) = (np.einsum("ij,ij->i", flat.take(cells), inputs) < limit).nonzero()
+            (wrong,) = ((flat[cells] * inputs).dot(ones) < limit).nonzero()
             flat[cells.take(wrong, axis=0)] += inputs.take(wrong, axis=0)
 
 

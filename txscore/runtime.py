@@ -120,10 +120,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_in_memory(rows: DataFrame) -> bool:
+    """Whether ``rows`` are those of a `local_frame`, at most filtered and projected."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+
+
 def compact(rows: DataFrame) -> DataFrame:
     """An in-memory table as one partition, so that it is not written as a file per core."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return rows.coalesce(1) if plan.nodeName() == "LocalRelation" else rows
+    return rows.coalesce(1) if is_in_memory(rows) else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

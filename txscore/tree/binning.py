@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.functions.literals import pick, quoted
+from txscore.functions.literals import pick
 from txscore.functions.sketches import distinct_count_sql, quantiles_sql
 from txscore.operators.columns import labelled
-from txscore.operators.summaries import feature_values, per_column
-from txscore.runtime import local_frame
+from txscore.operators.enrich import lookup_join
+from txscore.operators.summaries import feature_values, per_feature, stack_features
+from txscore.runtime import local_frame, settle
 from txscore.schema import LABEL
 
 # Edges are placed by a sample of this many rows per bin. All rows are then counted into the bins.
@@ -72,27 +71,6 @@ class Grid:
         return np.any([self.drawn_from[part] for part in parts], axis=0)
 
 
-def with_bin_numbers(
-    values: DataFrame, features: Sequence[str], edges: Iterable[Iterable[float]]
-) -> DataFrame:
-    """Add ``bin0``, ``bin1`` and so on: how many of its edges lie below each feature's value.
-
-    The features are finite or null, and null gives null.
-    """
-
-    def splits(own: Iterable[float]) -> list[float]:
-        # Spark's buckets hold their lower end, and there have to be two of them.
-        starts = {math.nextafter(edge, math.inf) for edge in own} - {math.inf}
-        return [-math.inf, *sorted(starts or [np.finfo(float).max.item()]), math.inf]
-
-    bucketizer = Bucketizer(
-        splitsArray=[splits(own) for own in edges],
-        inputCols=list(features),
-        outputCols=[f"bin{n}" for n in range(len(features))],
-    )
-    return bucketizer.transform(values)
-
-
 def quantile_bins(
     rows: DataFrame, features: Sequence[str], max_bins: int = 256, label: str = LABEL
 ) -> DataFrame:
@@ -100,21 +78,13 @@ def quantile_bins(
 
     A feature with at most ``max_bins`` distinct values gets one bin for each.
     """
-    values = feature_values(labelled(rows, label), features, [label])
-    sketches = {
-        "n_distinct": distinct_count_sql("{0}"),
-        "edges": quantiles_sql("{0}", np.arange(1, max_bins) / max_bins),
-    }
-    known = {row.column_name: row for row in per_column(values, features, sketches).collect()}
-    binned = with_bin_numbers(values, features, [known[f].edges or [] for f in features])
-
-    def entry(n: int, feature: str) -> str:
-        bin_key = quoted(feature) if known[feature].n_distinct <= max_bins else f"bin{n}"
-        return f"struct({n} AS feature_no, {bin_key} AS bin, {quoted(feature)} AS value)"
-
-    entries = ", ".join(entry(n, feature) for n, feature in enumerate(features))
+    stacked = stack_features(feature_values(labelled(rows, label), features, [label]), features)
+    edges = quantiles_sql("{0}", np.arange(1, max_bins) / max_bins)
+    unless_few = f"IF({distinct_count_sql('{0}')} > {max_bins}, {edges}, NULL)"
+    sketched = settle(per_feature(stacked, features, {"edges": unless_few}))
     bins = (
-        binned.selectExpr(f"{quoted(label)} AS label", f"inline(array({entries}))")
+        _with_bin(lookup_join(stacked, sketched, "feature_no", match_null_keys=False), max_bins)
+        .withColumnRenamed(label, "label")
         .groupBy("feature_no", "bin")
         .agg(
             F.expr("min(value) AS low"),
@@ -144,6 +114,15 @@ def quantile_bins(
     )
 
 
+def _with_bin(rows: DataFrame, max_bins: int) -> DataFrame:
+    """Add ``bin``: how many ``edges`` lie below ``value``, by bisection; without any, the value."""
+    rows = rows.withColumn("bin", F.expr("IF(value IS NULL, NULL, 0)"))
+    for power in reversed(range((max_bins - 1).bit_length())):
+        step = f"IF(value > get(edges, bin + {2**power - 1}), {2**power}, 0)"
+        rows = rows.withColumn("bin", F.expr(f"bin + {step}"))
+    return rows.withColumn("bin", F.expr("IF(edges IS NULL, value, bin)"))
+
+
 def _with_frequent_values_apart(drawn: Iterable[list[float]]) -> np.ndarray:
     """The distinct edges, plus one just below each value that was drawn more than once."""
     values, times = np.unique(np.concatenate([[], *drawn]), return_counts=True)
