@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.literals import pick, quoted
@@ -97,5 +97,5 @@ def _keys_used(transactions: DataFrame, masters: Sequence[MasterList]) -> DataFr
     return transactions.selectExpr(f"posexplode(array({keys})) AS (list_no, key_value)")
 
 
-def _list_name(masters: Sequence[MasterList]):
+def _list_name(masters: Sequence[MasterList]) -> Column:
     return pick((master.name for master in masters), "string", "list_no").alias("master_list")

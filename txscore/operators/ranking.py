@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txscore.operators.enrich import lookup_join
@@ -42,7 +42,7 @@ class Slices:
         self._rows = materialize(placed, "sorted")
 
     @property
-    def earlier(self):
+    def earlier(self) -> WindowSpec:
         """The window over the earlier slices of a span's group."""
         group = Window.partitionBy(*self._within).orderBy("_slice")
         return group.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.operators.columns import labelled
@@ -13,7 +13,7 @@ from txscore.operators.enrich import lookup_join
 from txscore.perceptron.inputs import InputLayout
 from txscore.perceptron.model import Perceptron
 from txscore.perceptron.shards import SHORT_RUN, Shards, even_shards
-from txscore.perceptron.training import EPOCHS, RATE, Schedule, train_round
+from txscore.perceptron.training import Schedule, train_round
 from txscore.runtime import local_frame, settle
 from txscore.schema import LABEL
 from txscore.sources.journal import Journal
@@ -53,11 +53,7 @@ def fit_resumably(
 
 
 def train_through_files(
-    rows: DataFrame,
-    start: Perceptron,
-    journal: WeightJournal,
-    rate: float = RATE,
-    epochs: int = EPOCHS,
+    rows: DataFrame, start: Perceptron, journal: WeightJournal, per_file: Schedule = Schedule()
 ) -> Perceptron:
     """Take one model through the files that ``journal`` does not name yet, in name order.
 
@@ -82,7 +78,8 @@ def train_through_files(
     with shards.cached():
         for name, _ in sizes.sort("source_file").toLocalIterator():
             if name not in finished:
-                model = train_round(shards.where(F.col("source_file") == name), model, rate, epochs)
+                own = shards.where(F.col("source_file") == name)
+                model = train_round(own, model, per_file.rate, per_file.epochs)
                 done += 1
                 journal.save(done, model, source_file=name)
     return model
@@ -93,7 +90,7 @@ def file_progress(rows: DataFrame, layout: InputLayout, journal: WeightJournal)
     steps = _file_steps(rows.sparkSession, layout, journal)
     judged = lookup_join(layout.encode(labelled(rows)), steps, "source_file", history=rows)
 
-    def n_correct(weights: str):
+    def n_correct(weights: str) -> Column:
         return F.count_if((layout.weighted_sum(weights) >= 0) == (F.col(LABEL) == 1))
 
     counts = (

@@ -7,7 +7,7 @@ single shard that is the plain rule. The batch rule instead updates once per epo
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,7 +20,7 @@ from txscore.operators.columns import labelled
 from txscore.perceptron.kernel import PIECE_BITS
 from txscore.perceptron.model import Perceptron, exact, nearest_whole
 from txscore.perceptron.shards import Shards
-from txscore.runtime import cached
+from txscore.runtime import cached, materialize, scratch_scope
 from txscore.schema import LABEL
 
 RATE = 0.01
@@ -31,7 +31,7 @@ _ERROR = "_label - int(activation >= 0)"
 
 @dataclass(frozen=True)
 class Schedule:
-    """The learning rate, the epochs in all, and how many of them pass between two averagings."""
+    """The learning rate, the epochs in all and, for trainers with rounds, the epochs of each."""
 
     rate: float = RATE
     epochs: int = EPOCHS
@@ -93,16 +93,16 @@ def fit_mixed_models(
 
 
 def fit_model_table(
-    shards: Shards, start: Perceptron, rate: float = RATE, epochs: int = EPOCHS
+    shards: Shards, start: Perceptron, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Any number of models, trained in one round: ``slot``, ``feature`` and ``weight`` of each.
 
     The weights never leave the cluster, so there may be a model for every file.
     """
-    step = exact(Schedule(rate, epochs).rate)
+    step = exact(schedule.rate)
     mean_change = F.expr("sum(double(piece) * pow(2, shift)) / sum(n_runs)")
     changes = (
-        shards.train(epochs, start.in_steps(rate))
+        shards.train(schedule.epochs, start.in_steps(schedule.rate))
         .groupBy(*shards.models, "slot")
         .agg((F.round(mean_change) * step.numerator / step.denominator).alias("change"))
     )
@@ -115,27 +115,27 @@ def fit_model_table(
 
 
 def fit_batch(
-    rows: DataFrame, start: Perceptron, rate: float = RATE, epochs: int = EPOCHS, label: str = LABEL
-) -> Iterator[tuple[Perceptron, int]]:
+    rows: DataFrame, start: Perceptron, schedule: Schedule = Schedule(), label: str = LABEL
+) -> list[tuple[Perceptron, int]]:
     """The model after each epoch of the batch rule, and the rows that the epoch got wrong.
 
     Row order plays no part, so equal rows are counted once up front, and each epoch is one
-    aggregate over the distinct ones.
+    aggregate over the distinct ones. After an epoch without mistakes nothing changes any more.
     """
-    Schedule(rate, epochs)
-    layout, model = start.layout, start
+    layout, model, trace = start.layout, start, []
     encoded = layout.encode(labelled(rows, label)).withColumnRenamed(label, "_label")
-    with cached(encoded.groupBy(*layout.encoded_columns, "_label").count()) as distinct:
-        largest = layout.largest_input(distinct)
-        n_mistakes = None
-        for _ in range(epochs):
+    counted = encoded.groupBy(*layout.encoded_columns, "_label").count()
+    with scratch_scope(), cached(materialize(counted, "distinct-rows")) as distinct:
+        largest, n_mistakes = layout.largest_input(distinct), None
+        for _ in range(schedule.epochs):
             if n_mistakes != 0:
-                steps, n_mistakes = model.in_steps(rate), 0
+                steps, n_mistakes = model.in_steps(schedule.rate), 0
                 for slot, shift, piece, n_rows in _corrections(distinct, model, largest).collect():
                     steps[slot] += int(piece) << shift
                     n_mistakes += n_rows if slot == 0 else 0
-                model = model.with_steps(steps, rate)
-            yield model, n_mistakes
+                model = model.with_steps(steps, schedule.rate)
+            trace.append((model, n_mistakes))
+    return trace
 
 
 def _corrections(distinct: DataFrame, model: Perceptron, largest_input: int) -> DataFrame:

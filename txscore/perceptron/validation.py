@@ -11,7 +11,7 @@ from txscore.operators.folds import training_splits
 from txscore.perceptron.inputs import InputLayout
 from txscore.perceptron.model import Perceptron
 from txscore.perceptron.shards import even_shards, shards_by_column
-from txscore.perceptron.training import EPOCHS, RATE, Schedule, fit_mixed_models, fit_model_table
+from txscore.perceptron.training import Schedule, fit_mixed_models, fit_model_table
 from txscore.runtime import local_frame, settle
 from txscore.schema import LABEL
 
@@ -40,12 +40,7 @@ def held_out_outcomes(
 
 
 def fit_per_group_and_fold(
-    folded: DataFrame,
-    group: str,
-    folds: int,
-    start: Perceptron,
-    rate: float = RATE,
-    epochs: int = EPOCHS,
+    folded: DataFrame, group: str, folds: int, start: Perceptron, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """``slot``, ``feature`` and ``weight`` per group and ``fold``, trained on its other folds.
 
@@ -59,7 +54,7 @@ def fit_per_group_and_fold(
         models=[group, "held_out_fold"],
         model_rows=F.col("group_size") * (folds - 1) / folds,
     )
-    return fit_model_table(shards, start, rate, epochs).withColumnRenamed("held_out_fold", "fold")
+    return fit_model_table(shards, start, schedule).withColumnRenamed("held_out_fold", "fold")
 
 
 def accuracy_per_group_and_fold(

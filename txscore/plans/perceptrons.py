@@ -92,7 +92,7 @@ def per_file_evaluation(
 
     known = read_weights(spark.read.parquet(start_from)) if start_from else {}
     start = Perceptron.by_name(layout, known)
-    trained = fit_per_group_and_fold(folded, "source_file", folds, start, rate, epochs)
+    trained = fit_per_group_and_fold(folded, "source_file", folds, start, Schedule(rate, epochs))
     weights = outputs.write_table(trained, "weights")
     return accuracy_per_group_and_fold(folded, "source_file", layout, weights)
 
@@ -114,7 +114,7 @@ def perceptron_carry_over(
     rows = data.train(*_TRAINING_COLUMNS)
     start = Perceptron.by_name(InputLayout.fit(rows), saved_weights(data))
     journal = WeightJournal(spark, outputs.child("weights_by_file"))
-    _save(train_through_files(rows, start, journal, rate, epochs), spark, outputs)
+    _save(train_through_files(rows, start, journal, Schedule(rate, epochs)), spark, outputs)
     return file_progress(rows, start.layout, journal)
 
 
@@ -186,7 +186,7 @@ def perceptron_fit_per_file(
     rows = DataFolder(spark, data_dir).train(*_TRAINING_COLUMNS)
     layout = InputLayout.fit(rows)
     shards = shards_by_column(rows, layout, "source_file", "row_no", models=["source_file"])
-    return fit_model_table(shards, Perceptron.zeros(layout), rate, epochs)
+    return fit_model_table(shards, Perceptron.zeros(layout), Schedule(rate, epochs))
 
 
 def perceptron_fit_batch(
@@ -194,7 +194,7 @@ def perceptron_fit_batch(
 ) -> DataFrame:
     """Train with one update per epoch from all rows, and trace the weights and mistakes."""
     rows = DataFolder(spark, data_dir).train(*INPUT_COLUMNS, LABEL)
-    trained = fit_batch(rows, Perceptron.zeros(InputLayout.fit(rows)), rate, epochs)
+    trained = fit_batch(rows, Perceptron.zeros(InputLayout.fit(rows)), Schedule(rate, epochs))
     trace = [
         (epoch, slot, feature, float(weight), n_mistakes)
         for epoch, (model, n_mistakes) in enumerate(trained, start=1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txscore.functions.metrics import Scorer, hard_label_auc
 from txscore.operators.profile import describe
-from txscore.runtime import in_parallel, local_frame, materialize, scratch_scope
+from txscore.runtime import in_parallel, local_frame, materialize, scratch_scope, settle
 from txscore.schema import LABEL, TEST, TRAIN, TREE_FEATURES
 from txscore.sources.data_folder import DataFolder
 from txscore.sources.outputs import Outputs, score_projection
@@ -45,7 +45,7 @@ def fraud_scoring_job(
     tuning, _ = in_parallel(
         spark,
         lambda: _tune(train, TreeSettings()),
-        lambda: outputs.write_report(describe(test), "test_summary"),
+        lambda: outputs.write_report(settle(describe(test)), "test_summary"),
     )
     return score_projection(_publish(tuning, test, outputs), "p1")
 

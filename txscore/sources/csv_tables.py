@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.errors import MissingColumnsError
@@ -64,7 +64,7 @@ def read_inferred(spark: SparkSession, folder: str, prefix: str = "") -> Checked
     """Any headed CSV files, each column under its own name with a type that fits all files."""
     files = CsvFiles.of(read_lines(spark, folder, prefix))
 
-    def always(*types: str):
+    def always(*types: str) -> Column:
         return F.bool_and((F.col("n_present") == 0) | F.col("inferred_type").isin(*types))
 
     common_type = (

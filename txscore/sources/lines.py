@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscore.files import Folder, escape_glob
@@ -50,6 +50,6 @@ def read_named_files(spark: SparkSession, folder: str, names: Sequence[str]) ->
     return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text").union(listed)
 
 
-def decoded_file_name():
+def decoded_file_name() -> Column:
     """The name of the file that a row was read from. Spark reports it URL-encoded."""
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
