@@ -1,5 +1,7 @@
 """Every job whose result plain SQL can state gives that result, on ordinary and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_same_table, run_sql
@@ -23,6 +25,7 @@ from txscore.plans import (
     trees,
     trees_sql,
 )
+from txscore.runtime import scratch_scope
 
 STATED = {
     trees.single_rule_scoring: trees_sql.SINGLE_RULE_SCORES,
@@ -83,8 +86,26 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of the selected cases. Small jobs mostly wait, so several run at a time."""
+
+    def run(job, data_dir):
+        with scratch_scope():
+            return job(spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (job, tables): pool.submit(run, job, request.getfixturevalue(tables))
+            for job, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(job(spark, data_dir).toArrow(), run_sql(data_dir, STATED[job]))
+def test_job_matches_its_sql(results, request, tables, job):
+    expected = run_sql(request.getfixturevalue(tables), STATED[job])
+    assert_same_table(results[job, tables].result(), expected)

@@ -8,10 +8,11 @@ from tests.support.compare import assert_same_rows, assert_same_table, run_sql,
 from tests.support.stops import Stopped, stop_at_step
 from tests.support.tables import odd_tables, write_table, write_tables
 from txscore.plans import incremental, incremental_sql, ingest_sql
+from txscore.plans.saved_models import saved_tree
 from txscore.schema import LABEL, TEST, TRAIN
 from txscore.sources.data_folder import DataFolder
 from txscore.streaming.ingest import quarantine_table, watch_inbox
-from txscore.streaming.monitoring import track_class_weights
+from txscore.streaming.monitoring import track_class_weights, track_daily_metrics
 from txscore.streaming.score_table import ScoreTable
 
 
@@ -65,6 +66,17 @@ def test_restarts_and_a_replayed_batch_lose_and_double_nothing(spark, tmp_path,
     assert_same_table(result.toArrow(), run_sql(arrivals.data_dir, sql))
 
 
+def test_one_run_of_several_batches_gives_the_same_days(spark, tmp_path):
+    arrivals = Arrivals(tmp_path / "data", TRAIN)
+    for delivery in range(3):
+        arrivals.deliver(delivery)
+    data = DataFolder(spark, arrivals.data_dir)
+    arriving = data.enriched_stream(TRAIN, files_per_batch=1)
+    days = track_daily_metrics(arriving, saved_tree(data), tmp_path / "job").catch_up()
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
+    assert_same_table(days.toArrow(), run_sql(arrivals.data_dir, incremental_sql.DAILY_METRICS))
+
+
 def test_ingest_quarantines_bad_lines(spark, odd_dir, tmp_path):
     incremental.stream_csv_ingest(spark, odd_dir, tmp_path)
     rejected = f"FROM ({ingest_sql.REJECTED_LINES}) WHERE starts_with(file_name, '{TRAIN}')"
@@ -114,8 +126,10 @@ def test_score_table_merges_each_file_once_whatever_happens(spark, tmp_path):
     assert_same_table(merge().toArrow(), run_sql(arrivals.data_dir, incremental_sql.CURRENT_SCORES))
 
     per_file = f"SELECT source_file, count(*), count(*) - count(tx_id) FROM {TRAIN} GROUP BY 1"
-    listed = ScoreTable(spark, output_dir / "score_table").merged_files().drop("step")
-    assert_same_rows(listed, tuples(run_sql(arrivals.data_dir, per_file)))
+    without_id = f"SELECT source_file, row_no FROM {TRAIN} WHERE tx_id IS NULL"
+    table = ScoreTable(spark, output_dir / "score_table")
+    for listed, sql in [(table.merged_files(), per_file), (table.rows_without_id(), without_id)]:
+        assert_same_rows(listed.drop("step"), tuples(run_sql(arrivals.data_dir, sql)))
 
 
 def test_streamed_training_sees_each_batch_once_and_learns_new_categories(spark, tmp_path):

@@ -27,6 +27,7 @@ _MAX_BROADCAST_ROWS = 2_500_000
 # Frequent keys show in a small sample. Keys that it misses are joined all the same, unsalted.
 _HOT_KEY_SAMPLE = 0.02
 _MAX_HOT_KEYS = 1_000
+_SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def enrich(
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill a quarter of an average shuffle partition."""
+    """Hashes of the keys that would each take up a good part of a shuffle partition."""
     if rows.isStreaming:
         return []
     hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
@@ -124,7 +125,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     if not counts:
         return []
     (_, total), *frequent = counts
-    least = total / (4 * _shuffle_partitions(rows))
+    least = max(total / (_SALTS_PER_PARTITION * _shuffle_partitions(rows)), 2)
     return [key for key, count in frequent if count > least]
 
 
@@ -135,7 +136,7 @@ def _salted(
 
     The salt comes from a row's content, so a retried task sends it to the same place.
     """
-    salts = 4 * _shuffle_partitions(rows)
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
     is_hot = f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(f'{h}L' for h in hot)})"
     return (
         rows.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt"),

@@ -32,10 +32,15 @@ def random_folds(
     )
 
 
-def groups_too_small(folded: DataFrame, within: Sequence[str], folds: int) -> DataFrame:
-    """The groups that `random_folds` could not split, with their ``n_rows``."""
-    too_small = folded.where(F.col("group_size") < folds)
-    return too_small.groupBy(*within).agg(F.count("*").alias("n_rows"))
+def groups_too_small(
+    rows: DataFrame, group: str, folds: int, expected: DataFrame | None = None
+) -> DataFrame:
+    """The groups with fewer ``n_rows`` than folds, also those that only ``expected`` has."""
+    counted = rows.select(group, F.lit(1).alias("n_rows"))
+    if expected is not None:
+        counted = counted.union(expected.select(group, F.lit(0)))
+    sizes = counted.groupBy(group).agg(F.sum("n_rows").alias("n_rows"))
+    return sizes.where(F.col("n_rows") < folds)
 
 
 def stratified_folds(

@@ -88,13 +88,13 @@ def train_through_files(
 def file_progress(rows: DataFrame, layout: InputLayout, journal: WeightJournal) -> DataFrame:
     """For each file in ``journal``: the weights after it, and its rows right before and after."""
     steps = _file_steps(rows.sparkSession, layout, journal)
-    judged = lookup_join(layout.encode(labelled(rows)), steps, "source_file", history=rows)
+    paired = lookup_join(layout.encode(labelled(rows)), steps, "source_file", history=rows)
 
     def n_correct(weights: str) -> Column:
         return F.count_if((layout.weighted_sum(weights) >= 0) == (F.col(LABEL) == 1))
 
     counts = (
-        judged.where("step_no IS NOT NULL")
+        paired.where("step_no IS NOT NULL")
         .groupBy("step_no")
         .agg(
             F.count("*").alias("n_rows"),

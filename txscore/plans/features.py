@@ -116,7 +116,7 @@ def random_kfold(
     """
     rows = DataFolder(spark, data_dir).train("row_no", "source_file")
     folded = folding.random_folds(rows, "row_no", folds, seed, within=["source_file"])
-    too_small = folding.groups_too_small(folded, ["source_file"], folds)
+    too_small = folding.groups_too_small(rows, "source_file", folds)
     Outputs(spark, output_dir).write_report(too_small, "files_too_small")
     return folded.select("row_no", "source_file", "fold")
 

@@ -88,7 +88,8 @@ def per_file_evaluation(
         lambda: InputLayout.fit(raw),
         lambda: outputs.write_report(unreadable, "unreadable_times"),
     )
-    outputs.write_report(groups_too_small(folded, ["source_file"], folds), "files_too_small")
+    too_small = groups_too_small(folded, "source_file", folds, expected=raw.where(in_training_file))
+    outputs.write_report(too_small, "files_too_small")
 
     known = read_weights(spark.read.parquet(start_from)) if start_from else {}
     start = Perceptron.by_name(layout, known)

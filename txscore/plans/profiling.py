@@ -65,7 +65,7 @@ def missing_values_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each text column's distinct values, to judge which can be one-hot encoded."""
+    """Estimate each text column's distinct values, to show which can be one-hot encoded."""
     texts = [name for name, sql_type in LABELLED_PAYMENT.items() if sql_type == "string"]
     return distinct_counts(DataFolder(spark, data_dir).train(*texts), texts)
 

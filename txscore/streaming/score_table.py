@@ -21,17 +21,19 @@ _SCORES = (
     f"tx_id string, row_no bigint, source_file string, {LABEL} int, score double, n_versions bigint"
 )
 _FILES = "source_file string, n_rows bigint, n_without_id bigint"
+_WITHOUT_ID = "source_file string, row_no bigint"
 
 
 class ScoreTable:
     """Per ``tx_id``: its latest row, that row's score, and how many rows the id has had.
 
-    A delivery's file list is written first and its scores second, and only file lists whose scores
-    were committed count. So a merge that is cut short leaves no trace, and can simply be repeated.
+    A delivery's lists are written first and its scores last, and only lists whose scores were
+    committed count. So a merge that is cut short leaves no trace, and can simply be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = GrowingTable(spark, join_path(folder, "files"), _FILES)
+        self._without_id = GrowingTable(spark, join_path(folder, "rows_without_id"), _WITHOUT_ID)
         self._scores = StoredTable(spark, join_path(folder, "scores"), _SCORES, _latest_per_id)
 
     def read(self) -> DataFrame:
@@ -39,7 +41,11 @@ class ScoreTable:
 
     def merged_files(self) -> DataFrame:
         """Every file merged so far, with its ``n_rows``, ``n_without_id`` and delivery ``step``."""
-        return self._files.read().where(F.col("step") <= (self._scores.last_step() or 0))
+        return self._committed(self._files)
+
+    def rows_without_id(self) -> DataFrame:
+        """The delivered rows that have no ``tx_id`` and so no place in the table."""
+        return self._committed(self._without_id)
 
     def merge(self, delivery: DataFrame, masters: Sequence[MasterList], tree: DecisionTree) -> None:
         """Score and merge the files of ``delivery`` that are new. Files have to arrive whole."""
@@ -55,9 +61,13 @@ class ScoreTable:
         if n_files:
             step = (self._scores.last_step() or 0) + 1
             self._files.add(files, step)
+            self._without_id.add(new.where("tx_id IS NULL").select("source_file", "row_no"), step)
             self._scores.upsert(_scored(new, masters, tree), step)
             log.info("merged %d files; %d of their rows have no tx_id", n_files, n_without_id)
 
+    def _committed(self, table: GrowingTable) -> DataFrame:
+        return table.read().where(F.col("step") <= (self._scores.last_step() or 0))
+
 
 def _scored(rows: DataFrame, masters: Sequence[MasterList], tree: DecisionTree) -> DataFrame:
     """Each id's latest row, with the highest score among its joined copies."""

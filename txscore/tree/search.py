@@ -32,6 +32,9 @@ from txscore.tree.model import Rule
 # A table is spread over more tasks if each of them then has at least this many rows.
 _MIN_TASK_ROWS = 50_000
 
+# Each task sends a tally of its own, so on a large table a task takes on this many rows.
+_TALLY_TASK_ROWS = 30_000_000
+
 # Bins get finer as the data grows, as far as this many cells for all trees' roots allow, and in
 # any case fine enough for one task to sort a bin.
 _MAX_ROOT_CELLS = 200_000
@@ -84,9 +87,11 @@ def split_search(
         grid = Grid.fit(sample, len(features), n_bins, n_parts if edges_by_part else 1)
 
         add_cells = partial(blocks.add_cells, edges=grid.edges)
-        binned = _spread(packed, task_rows).mapInArrow(add_cells, blocks.BLOCK_COLUMNS)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        binned = _spread(packed, task_rows, cores).mapInArrow(add_cells, blocks.BLOCK_COLUMNS)
         with cached(binned):
-            search = SplitSearch(binned, tuple(features), grid, n_parts)
+            in_tasks = binned.coalesce(max(2 * cores, n_rows // _TALLY_TASK_ROWS))
+            search = SplitSearch(in_tasks, tuple(features), grid, n_parts)
             packed.unpersist()
             yield search
 
@@ -224,9 +229,8 @@ class SplitSearch:
         return max(finalists, key=lambda split: split.gain, default=None)
 
 
-def _spread(packed: DataFrame, task_rows: Sequence[int]) -> DataFrame:
+def _spread(packed: DataFrame, task_rows: Sequence[int], cores: int) -> DataFrame:
     """The blocks dealt out evenly over the cores, if one task holds far more than its share."""
-    cores = packed.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(max(cores, len(task_rows)), sum(task_rows) // _MIN_TASK_ROWS)
     if n_tasks * max(task_rows, default=0) <= 2 * sum(task_rows):
         return packed
@@ -256,6 +260,7 @@ def _between(low: float, high: float) -> float:
 
 
 def _bin_count(n_rows: int, n_features: int, n_parts: int) -> int:
-    wanted = min(max(math.isqrt(n_rows) // 4, 256), 1024)
+    """Chance differences in gain shrink with the root of the rows, and so must a bin's share."""
+    wanted = min(max(math.isqrt(n_rows) // 4, 256), 4096)
     affordable = max(_MAX_ROOT_CELLS // (n_features * n_parts), 32)
     return min(max(min(wanted, affordable), n_rows // _MAX_BIN_ROWS), _MAX_BINS)
