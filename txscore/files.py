@@ -27,6 +27,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The path of an entry of this folder."""
         return join_path(self.path, name)
