@@ -19,6 +19,8 @@ from txscore.llm import jobs
 from txscore.llm.token_ids import Encoder
 from txscore.llm.token_store import read_token_store, write_token_store
 
+MARKS = st.text(st.characters(categories=["Mn", "Zs", "Lu"]))
+
 
 def as_bytes(ids):
     return np.array(ids, "<u4").tobytes()
@@ -42,16 +44,17 @@ def test_round_trip_in_id_order(spark, corpus_dir, texts, session_setting):
     assert_same_rows(jobs.token_id_output(spark, corpus_dir).drop("n_bytes"), expected)
 
 
-@settings(deadline=None)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "\x01", "'s", "<|endoftext|>"])))
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text() | MARKS | st.sampled_from([" ", "\n", "İ", "'s", "<|endoftext|>"])))
 def test_encoding_word_by_word_equals_encoding_the_whole_text(encoder, parts):
     text = "".join(parts)
-    assert encoder.by_word
+    assert encoder.by_word and encoder.takes_plain_words
     assert encoder.encode([text.encode()], 0) == [as_bytes([*token_ids(text), 0])]
 
 
-def test_forgetting_words_changes_no_ids(encoder, monkeypatch):
+def test_forgetting_words_and_cutting_long_texts_change_no_ids(encoder, monkeypatch):
     monkeypatch.setattr("txscore.llm.token_ids.REMEMBERED_WORDS", 10)
+    monkeypatch.setattr("txscore.llm.token_ids.BATCH_BYTES", 100)
     for text in map(prose, range(20)):
         assert encoder.encode([text.encode()], 0) == [as_bytes([*token_ids(text), 0])]
 
@@ -59,7 +62,7 @@ def test_forgetting_words_changes_no_ids(encoder, monkeypatch):
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     name = "byte_bpe_50k.json"
     encoder, texts = Encoder.load(spark, vocabulary(name)), odd_texts()[1:-1]
-    assert not encoder.by_word
+    assert not (encoder.by_word or encoder.takes_plain_words)
     expected = [as_bytes([*token_ids(text, name), 5]) for text in texts]
     assert encoder.encode([text.encode() for text in texts], 5) == expected
 

@@ -4,7 +4,7 @@ Each pass range-sorts the waiting pieces together with the gaps left in the sequ
 first. Read in that order, a gap goes on a stack and a piece takes the top one, which is its
 successor: the smallest free gap that holds it. Of pieces that want one gap, the first in rank gets
 it and the next takes the gap below. No task keeps that stack. Its height at each row is a running
-sum, and a piece and its gap are neighbours among the rows of equal height, so a window matches them.
+sum, and a piece and its gap are neighbours among rows of equal height, so a window matches them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txscore.errors import InputError
 from txscore.llm.expressions import whole_row
 from txscore.llm.tasks import text_groups, utf8_texts
-from txscore.llm.token_ids import ID_TYPE, Encoder
+from txscore.llm.token_ids import BATCH_BYTES, ID_TYPE, Encoder
 from txscore.operators.ranking import sort_in_slices
 from txscore.runtime import materialize
 
@@ -53,7 +53,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) ->
     width = ID_TYPE.itemsize
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in text_groups(batches):
+        for doc_ids, texts in text_groups(batches, BATCH_BYTES):
             rows = []
             for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts, end_id)):
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
@@ -113,7 +113,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

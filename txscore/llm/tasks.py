@@ -26,25 +26,29 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about `CHUNK_BYTES` of ``text`` beyond their first."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with at most ``size`` bytes of ``text`` beyond their first."""
     for batch in batches:
-        chunk = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+        chunk = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
         _, firsts, counts = np.unique(chunk, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
             yield batch.slice(first, count)
 
 
-def text_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """The ids and texts of `utf8_texts`, a few documents at a time."""
-    for batch in small_batches(batches):
+def text_groups(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """The ids and texts of `utf8_texts`, as `small_batches` groups them."""
+    for batch in small_batches(batches, size):
         yield batch["doc_id"], batch["text"].to_pylist()
 
 
-def chunks(text: bytes) -> Iterator[bytes]:
-    """The whole text in parts of about `CHUNK_BYTES`, cut only at ASCII white space."""
+def chunks(text: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """The whole text in parts of about ``size`` bytes, cut only at ASCII white space."""
     start = 0
-    while cut := _SPACE.search(text, start + CHUNK_BYTES):
+    while cut := _SPACE.search(text, start + size):
         yield text[start : cut.start()]
         start = cut.start()
     yield text[start:]

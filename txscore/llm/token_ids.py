@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from dataclasses import dataclass
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import accumulate, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from txscore.errors import InputError
-from txscore.llm.tasks import CHUNK_BYTES, chunks
+from txscore.llm.tasks import chunks
 
 # Ids pass between operators as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Words whose ids a Python worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+# Bytes of text to encode at a time. Each call first indexes the remembered words, so it pays to
+# give it many texts.
+BATCH_BYTES = 16 << 20
 
-# Put between words that are encoded in one call, to tell their ids apart afterwards.
-_DIVIDER = "\x01"
-_WORDS_PER_CALL = 200
-_SPACING_PROBE = "  New York's 12 3,\tcafé .\n\n'll go\r\nof the\x0b!\x0c? \x01 end "
+# Words whose ids a Python worker remembers, at about 40 bytes each.
+REMEMBERED_WORDS = 1_500_000
+
+_WORDS_PER_CALL = 1000
+_PLAIN_WORD = re.compile("([A-Za-z]*)([.,]?)")
+_PROBE = "  New York's 12 3,\tcafé .\n\n'll go, McKinley.\r\nof THE\x0b!\x0c? xqzwv end "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -41,24 +50,33 @@ class Encoder:
     Many tokenizers drop white space and never merge across it. For these, a text's ids are those of
     its words in a row, so each worker encodes a word once and remembers the ids, which is several
     times faster. Any other tokenizer is given every text in one piece.
+
+    Attributes:
+        by_word: whether the tokenizer is of that kind.
+        takes_plain_words: whether all that it does to ASCII letters and a closing mark is to lower
+            their case and part them, so that such a word can go straight to its merges.
     """
 
     shared: Broadcast
     vocabulary_size: int
     by_word: bool
+    takes_plain_words: bool
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, divider, *words = _each(
-            tokenizer, [_SPACING_PROBE, _DIVIDER, *_SPACING_PROBE.split()]
-        )
+        whole, *words = _each(tokenizer, [_PROBE, *_PROBE.split()])
         # A worker keeps a broadcast value between tasks, and with it the words remembered there.
-        shared = spark.sparkContext.broadcast((tokenizer, {}))
-        by_word = whole == b"".join(words) and len(divider) == ID_TYPE.itemsize
-        return cls(shared, tokenizer.get_vocab_size(), by_word)
+        known = dict.fromkeys(("words", "ids"), pa.array([], pa.binary()))
+        shared = spark.sparkContext.broadcast((tokenizer, known))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        takes_plain_words = not any(map(_PLAIN_WORD.fullmatch, added)) and all(
+            _if_plain(tokenizer.model, word) in (None, ids)
+            for word, ids in zip(_PROBE.split(), words)
+        )
+        return cls(shared, tokenizer.get_vocab_size(), whole == b"".join(words), takes_plain_words)
 
     def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
         """The ids of each UTF-8 text and then ``end_id``, with no other token added."""
@@ -66,37 +84,57 @@ class Encoder:
         end = np.array([end_id], ID_TYPE).tobytes()
         if not self.by_word:
             ids = _each(self.shared.value[0], [text.decode(errors="replace") for text in texts])
-        elif all(len(text) <= CHUNK_BYTES for text in texts):
-            ids = self._from_words(texts)
         else:
-            ids = [b"".join(self._from_words([part])[0] for part in chunks(text)) for text in texts]
+            short = iter(self._from_words([text for text in texts if len(text) <= BATCH_BYTES]))
+            ids = [next(short) if len(t) <= BATCH_BYTES else self._in_parts(t) for t in texts]
         return [document + end for document in ids]
 
+    def _in_parts(self, text: bytes) -> bytes:
+        return b"".join(self._from_words([part])[0] for part in chunks(text, BATCH_BYTES))
+
     def _from_words(self, texts: list[bytes]) -> list[bytes]:
-        tokenizer, known = self.shared.value
+        _, known = self.shared.value
+        n_known = len(known["words"])
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        in_order = pa.concat_arrays([known["words"], split.values.view(pa.binary())])
+        coded = in_order.dictionary_encode()
+        words = coded.dictionary
+        firsts = range(n_known, len(words), _WORDS_PER_CALL)
+        new = (words.slice(first, _WORDS_PER_CALL) for first in firsts)
+        ids = pa.concat_arrays([known["ids"], *map(self._learn, new)])
         # Frequent words are met early, so the latest ones are the first to be forgotten.
-        if len(known) > REMEMBERED_WORDS:
-            for _ in range(len(known) // 4):
-                known.popitem()
-        words = [text.split() for text in texts]
-        new = set(filterfalse(known.__contains__, chain.from_iterable(words)))
-        for some in batched(new, _WORDS_PER_CALL):
-            known.update(zip(some, _together(tokenizer, some)))
-        return [b"".join(map(known.__getitem__, text)) for text in words]
+        kept = len(words) if len(words) <= REMEMBERED_WORDS else REMEMBERED_WORDS * 3 // 4
+        known.update(words=words[:kept], ids=ids[:kept])
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[n_known:]))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _learn(self, new: pa.Array) -> pa.Array:
+        tokenizer, _ = self.shared.value
+        model, words = tokenizer.model, [word.decode(errors="replace") for word in new.to_pylist()]
+        plain = [_if_plain(model, word) if self.takes_plain_words else None for word in words]
+        unusual = [word for word, ids in zip(words, plain) if ids is None]
+        others = iter(_together(tokenizer, unusual))
+        return pa.array([next(others) if ids is None else ids for ids in plain], pa.binary())
 
 
 def _each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _together(tokenizer: Tokenizer, words: tuple[bytes, ...]) -> list[bytes]:
-    """The ids of each word, from one call unless a word holds the divider itself."""
-    between = f" {_DIVIDER} ".encode()
-    (joined,) = _each(tokenizer, [(between.join(words) + between).decode(errors="replace")])
-    ids = np.frombuffer(joined, ID_TYPE)
-    dividers = (np.flatnonzero(ids == ids[-1]) * ID_TYPE.itemsize).tolist()
-    if len(dividers) != len(words):
-        return _each(tokenizer, [word.decode(errors="replace") for word in words])
-    width = ID_TYPE.itemsize
-    return [joined[before + width : after] for before, after in pairwise([-width, *dividers])]
+def _if_plain(model: Model, word: str) -> bytes | None:
+    if not (parts := _PLAIN_WORD.fullmatch(word)):
+        return None
+    ids = [token.id for part in parts.groups() if part for token in model.tokenize(part.lower())]
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _together(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word, from one call, told apart by where their tokens start."""
+    spaced = [f" {word}" for word in words]
+    encoding = tokenizer.encode("".join(spaced), add_special_tokens=False)
+    starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+    firsts = np.searchsorted(starts, list(accumulate(map(len, spaced), initial=0)))
+    ids = np.array(encoding.ids, ID_TYPE).tobytes()
+    return [ids[first:end] for first, end in pairwise((firsts * ID_TYPE.itemsize).tolist())]

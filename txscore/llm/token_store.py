@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from txscore.errors import InputError
 from txscore.files import Folder
 from txscore.llm.tasks import bounded_sample, text_groups, utf8_texts
-from txscore.llm.token_ids import ID_TYPE, Encoder
+from txscore.llm.token_ids import BATCH_BYTES, ID_TYPE, Encoder
 from txscore.operators.ranking import sort_in_slices
 
 MANIFEST, INDEX = "manifest.json", "index.parquet"
@@ -66,9 +66,9 @@ def write_token_store(
 ) -> None:
     """Encode every whole text, append ``end_id`` and write a new store at ``path``.
 
-    A null text is stored as the end id alone. Null ids come first, rows with one id follow the order
-    of their texts, and an empty table makes an empty store. A task writes its shard under a name of
-    its own and then renames it, so a retry leaves no partial file that the index points to.
+    A null text is stored as the end id alone. Null ids come first, rows with one id follow the
+    order of their texts, and an empty table makes an empty store. A task writes its shard under a
+    name of its own and then renames it, so a retry leaves no partial file that the index points to.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -84,10 +84,10 @@ def write_token_store(
     short = F.when(F.length("text") <= compression.sample_text_bytes, F.col("text"))
     sample = bounded_sample(texts.withColumn("text", short), compression.sample_documents, "doc_id")
     examples = sorted(bytes(row.text) for row in sample.collect() if row.text is not None)
-    dictionary = _train([serialize([text])[0].tobytes() for text in examples], compression)
+    dictionary = _train([ids.tobytes() for ids in serialize(examples)], compression)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = text_groups(batches)
+        groups = text_groups(batches, BATCH_BYTES)
         if (first := next(groups, None)) is None:
             return
         task = TaskContext.get()
