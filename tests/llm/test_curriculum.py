@@ -50,7 +50,8 @@ def test_positions_invert_the_integral_of_each_schedule(spark):
     assigned = records(assign_positions(docs, F.lit(10), schedules, Mix(share=0.8)))
 
     def positions(source):
-        return sorted(p for row in assigned if row["row"]["source"] == source for p in row["positions"])
+        own = (row["positions"] for row in assigned if row["row"]["source"] == source)
+        return sorted(position for several in own for position in several)
 
     for source, (_, inverse) in inverses.items():
         assert positions(source) == pytest.approx([inverse((n + 0.5) / 50) for n in range(50)])

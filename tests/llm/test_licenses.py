@@ -32,7 +32,8 @@ def every_window(text):
     for places, banding in TIERS:
         for place in places:
             if anywhere & (wording := set(WORDINGS[place])):
-                windows = (own[at : at + banding.window] for at in range(0, len(own), banding.stride))
+                starts = range(0, len(own), banding.stride)
+                windows = (own[at : at + banding.window] for at in starts)
                 most = max(len(wording.intersection(window)) for window in windows)
                 reached[TEMPLATES[place]] = most / len(wording)
     found = {}

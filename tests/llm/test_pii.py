@@ -9,7 +9,7 @@ from txscore.llm import jobs
 from txscore.llm.pii import find_personal_data, mask_personal_data
 
 CARD = "4111 1111 1111 1111"
-MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+WIDE = "\N{ZERO WIDTH NO-BREAK SPACE}é\N{GRINNING FACE}"
 
 
 def spans_in(spark, texts):
@@ -34,7 +34,8 @@ def test_fragments_that_run_together_match_as_with_the_plain_patterns(spark):
     parts += ["555-0100", "+", "@", ".", "-", "_", " ", " ", "9", "x", "\N{GRINNING FACE}", "\n"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000)]
     for text, spans in zip(texts, spans_in(spark, texts)):
-        base = [(s["kind"], s["start"], s["end"]) for s in spans if s["kind"] in naive.PERSONAL_DATA]
+        found = [(span["kind"], span["start"], span["end"]) for span in spans]
+        base = [span for span in found if span[0] in naive.PERSONAL_DATA]
         assert base == naive.base_spans(text), text
 
 
@@ -63,7 +64,7 @@ def test_context_moves_the_score_but_base_spans_stay(spark):
 
 def test_masking_merges_overlaps_and_leaves_the_rest_alone(spark):
     expected = {
-        f"{MARK}é\N{GRINNING FACE} a@b.cc{MARK}, {CARD}.": f"{MARK}é\N{GRINNING FACE} <EMAIL>{MARK}, <CARD>.",
+        f"{WIDE} a@b.cc{WIDE}, {CARD}.": f"{WIDE} <EMAIL>{WIDE}, <CARD>.",
         "1.2.3.4@10.0.0.1.example": "<EMAIL>",
         "+1 555 555 0100": "<PHONE>",
         "Nothing in 2024.": "Nothing in 2024.",

@@ -43,7 +43,8 @@ def test_scores_depend_on_neither_ids_nor_partitioning_nor_repeated_labels(spark
     def scores(first_id, partitions, copies):
         ids = range(first_id, first_id + len(texts))
         docs = documents(spark, texts, ids=ids).repartition(partitions)
-        labels = local_frame(spark, [(i, 1 - n % 2) for n, i in enumerate(ids[:30])] * copies, LABELS)
+        known = [(doc_id, 1 - n % 2) for n, doc_id in enumerate(ids[:30])]
+        labels = local_frame(spark, known * copies, LABELS)
         model = fit_quality_classifier(docs, labels, indexing=SMALL)
         unseen = documents(spark, texts[30:], ids=[None] * 10)
         return [row["score"] for row in records(model.score(unseen))]
@@ -71,7 +72,8 @@ def test_context_vectors_add_up_every_neighbour_in_every_text(spark):
         for at, token in enumerate(tokens):
             for later in tokens[at + 1 : at + 1 + SMALL.reach]:
                 together[token, later] += 1
-    assert (context_vectors(documents(spark, texts), SMALL) == (together + together.T) @ index).all()
+    expected = (together + together.T) @ index
+    assert (context_vectors(documents(spark, texts), SMALL) == expected).all()
 
 
 def test_pooling_in_steps_equals_pooling_at_once(monkeypatch):

@@ -28,7 +28,8 @@ def test_the_index_finds_exactly_the_close_pairs(spark, settings):
     rng = random.Random(0)
     values = [0, 2**63, 2**64 - 1, *(rng.getrandbits(64) for _ in range(10))]
     for _ in range(1200):
-        values.append(rng.choice(values) ^ 1 << rng.randrange(64) ^ 1 << rng.choice([0, 31, 32, 63]))
+        at_an_edge = 1 << rng.choice([0, 31, 32, 63])
+        values.append(rng.choice(values) ^ 1 << rng.randrange(64) ^ at_an_edge)
         values.append(values[-1] ^ 1 << rng.randrange(64))
     signed = {value - (value >> 63 << 64) for value in values}
     links = hamming_links(local_frame(spark, zip(signed), "fingerprint long"), settings)

@@ -68,7 +68,8 @@ def test_sections_that_overlap_leave_gaps_and_cut_tokens(spark, ranks, rule):
 
 
 def test_fields_are_encoded_together(spark, ranks):
-    rows = local_frame(spark, [(1, "Hello", None, "world")], "doc_id long, a string, b int, c string")
+    schema = "doc_id long, a string, b int, c string"
+    rows = local_frame(spark, [(1, "Hello", None, "world")], schema)
     joined = joined_fields(rows, ["a", "c", "b"], separator=" ")
     counts = count_tokens(joined, F.col("sections"), ranks).select("name", "n_tokens", "n_crossing")
     assert tuples(counts) == [("a", 1, 0), ("c", 1, 1), ("b", 0, 0), (None, 1, 0)]

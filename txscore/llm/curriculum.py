@@ -113,7 +113,7 @@ def _source_key() -> Column:
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Each schedule's ``knots``, the ``areas`` under it up to each knot, and its mean ``weight``."""
+    """Each schedule's ``knots``, the ``areas`` under it up to each, and its mean ``weight``."""
     given = F.transform(
         F.col("weights").cast("array<double>"),
         lambda weight: F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(0.0)),

@@ -58,8 +58,8 @@ def quality_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
     scores = fit_quality_classifier(docs, labels.where(~held_out)).score(docs)
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

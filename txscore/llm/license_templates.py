@@ -70,7 +70,9 @@ TEMPLATES = (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     *(
         template
         for spdx, (name, version) in _GNU.items()

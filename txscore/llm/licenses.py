@@ -203,10 +203,11 @@ def _windows(
         fixed = F.lit(tier).alias("tier"), F.lit(bandings[tier].window).alias("length")
         return F.transform(found, lambda start: F.struct(*fixed, start.alias("start")))
 
+    hashed = _shingles("text", scan.shingle_words)
     hits = among("transform(shingles, (shingle, at) -> at)", set().union(*known))
     window = F.slice("shingles", F.col("start") + 1, F.col("length"))
     return (
-        docs.select("doc_id", computed_once(_shingles("text", scan.shingle_words)).alias("shingles"))
+        docs.select("doc_id", computed_once(hashed).alias("shingles"))
         .select("*", computed_once(hits).alias("hits"))
         .where(F.size("hits") > 0)
         .select("doc_id", "shingles", F.inline(F.concat(*map(starts, range(len(bandings))))))
@@ -232,12 +233,12 @@ def _band_keys(shingles: Column, bandings: list[Banding]) -> Column:
     """One hash per band of the MinHash signature, as the row's ``tier`` prescribes."""
 
     def keys(banding: Banding) -> Column:
-        def minimum(function: Column) -> Column:
-            return F.array_min(F.transform(shingles, lambda s: F.xxhash64(function, s)))
+        def minimum(band: Column, row: int) -> Column:
+            return F.array_min(F.transform(shingles, lambda s: F.xxhash64(band, F.lit(row), s)))
 
         return F.transform(
             F.sequence(F.lit(0), F.lit(banding.bands - 1)),
-            lambda band: F.xxhash64(*(minimum(band * banding.rows + r) for r in range(banding.rows))),
+            lambda band: F.xxhash64(*(minimum(band, row) for row in range(banding.rows))),
         )
 
     cases = [(F.col("tier") == tier, keys(banding)) for tier, banding in enumerate(bandings)]

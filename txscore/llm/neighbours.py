@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txscore.errors import InputError
 from txscore.llm.vantage_tree import Node, Search, build
 
-_NODE_SCHEMA = "width int, shard int, node long, near double, far double, ids binary, vectors binary"
+_NODES = "width int, shard int, node long, near double, far double, ids binary, vectors binary"
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def build_index(vectors: DataFrame, sharding: Sharding = Sharding()) -> VantageI
         )
 
     dealt = usable.withColumn("shard", _dealt(shards)).groupBy("width", "shard")
-    return VantageIndex(dealt.applyInArrow(grow, _NODE_SCHEMA), shards, sharding)
+    return VantageIndex(dealt.applyInArrow(grow, _NODES), shards, sharding)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

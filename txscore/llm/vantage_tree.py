@@ -34,7 +34,7 @@ def distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def build(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Iterator[tuple[int, Node]]:
-    """The numbered nodes of a tree. Halves are cut by rank, so equal vectors cannot unbalance it."""
+    """The numbered nodes of a tree. Halves are cut by rank, so copies cannot unbalance it."""
     pending = [(1, 0.0, np.inf, np.argsort(ids, kind="stable"))]
     while pending:
         number, near, far, members = pending.pop()
