@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
 from txscore.errors import InputError, MissingColumnsError
-from txscore.operators import columns, encoding
+from txscore.operators import columns
 from txscore.operators.encoding import Vocabulary
 from txscore.plans import features
 from txscore.runtime import local_frame
@@ -91,7 +91,7 @@ def test_the_encoding_job_names_its_indicators(spark, odd_dir):
     assert tuples(encoded.select(F.size("indicators")).distinct()) == [(len(names),)]
 
 
-def test_a_column_of_ids_is_refused_as_a_vocabulary(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 10)
-    with pytest.raises(InputError, match="too many categories"):
+def test_a_column_of_ids_is_refused_as_a_vocabulary(spark, session_setting):
+    session_setting("spark.txscore.maxCategories", "10")
+    with pytest.raises(InputError, match="too many categories: raise spark.txscore.maxCategories"):
         Vocabulary.fit(spark.range(11), ["id"])

@@ -57,7 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("txscore").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"txscore {name}").getOrCreate()
+    # Recording each expression's line of Python takes several calls into the JVM.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName(f"txscore {name}").getOrCreate()
     try:
         with scratch_scope():
             result = JOBS[name](spark, **settings)

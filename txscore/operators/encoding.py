@@ -8,21 +8,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.functions.literals import constant_array, pick
 from txscore.operators.columns import drop_columns, labelled, require_columns
 from txscore.operators.enrich import lookup_join
 from txscore.operators.ranking import with_running_totals
-from txscore.runtime import collect_bounded, local_frame
+from txscore.runtime import collect_bounded, settle
 from txscore.schema import LABEL
+from txscore.settings import MAX_CATEGORIES
 
 MISSING_CATEGORY = "nan"
 
-# A vocabulary is part of a model and travels with every task, so a larger one is refused.
-MAX_CATEGORIES = 20_000
-
 
 def category_of(column: str) -> Column:
     """The category that each row has in ``column``."""
@@ -125,27 +123,33 @@ def vocabulary_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def vocabulary_gaps(rows: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    """How each group's own vocabulary would differ from that of the whole table."""
-    whole = Vocabulary.fit(rows, columns)
-    shared = local_frame(
-        rows.sparkSession,
-        [(n, column, list(whole.categories[column])) for n, column in enumerate(columns)],
-        "column_no int, column_name string, shared array<string>",
-    )
-    # Fitting has shown that no set can exceed MAX_CATEGORIES.
-    own = (
-        _stacked(rows, columns, [group])
-        .distinct()
-        .groupBy(group, "column_no")
-        .agg(F.collect_list("category").alias("own"))
+    """How each group's own vocabulary would differ from that of the whole table.
+
+    A group lacks the ordinals between its own, so the work follows the size of the result.
+    """
+    whole = settle(vocabulary_table(rows, columns).select("column_name", "category", "ordinal"))
+    sizes = settle(whole.groupBy("column_name").agg(F.expr("int(count(*)) AS size")))
+    own = _stacked(rows, columns, [group]).distinct()
+    own = own.select(group, pick(columns, "string", "column_no").alias("column_name"), "category")
+    own = lookup_join(lookup_join(own, whole, "column_name", "category"), sizes, "column_name")
+
+    in_order = Window.partitionBy(group, "column_name").orderBy("ordinal")
+    since = F.when(F.lag("ordinal").over(in_order).isNull(), 0).otherwise(F.col("ordinal"))
+    until = F.coalesce(F.lead("ordinal").over(in_order), F.col("size")) - 1
+    spans = own.withColumns({"since": since, "until": until, "own": F.col("ordinal")})
+    covered = spans.select(
+        group, "column_name", "own", F.explode(F.sequence("since", "until")).alias("ordinal")
     )
-    return lookup_join(own, shared, "column_no").select(
-        group,
-        "column_name",
-        F.size("own").alias("n_categories"),
-        F.expr("array_intersect(shared, own)[0] AS first_category"),
-        F.expr("array_contains(own, shared[0]) AS same_first"),
-        F.array_except("shared", "own").alias("absent"),
+    lacking = "IF(ordinal = own, NULL, (ordinal, category))"
+    return (
+        lookup_join(covered, whole, "column_name", "ordinal")
+        .groupBy(group, "column_name")
+        .agg(
+            F.expr("int(count_if(ordinal = own)) AS n_categories"),
+            F.expr("min_by(category, IF(ordinal = own, own, NULL)) AS first_category"),
+            F.expr("min(own) = 0 AS same_first"),
+            F.expr(f"sort_array(collect_list({lacking})).category AS absent"),
+        )
     )
 
 

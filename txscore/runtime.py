@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from txscore.errors import InputError
 from txscore.files import OwnFolder, join_path
+from txscore.settings import Setting
 
 # A summary table of at most this many rows is held in memory and may be broadcast.
 SMALL_TABLE_ROWS = 50_000
@@ -93,11 +94,12 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that has to be small, or an error if it has more than ``limit``."""
+def collect_bounded(rows: DataFrame, guard: Setting[int], what: str) -> list[Row]:
+    """All rows of a table that has to be small, or an error if ``guard`` allows fewer."""
+    limit = guard.of(rows.sparkSession)
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise InputError(f"too many {what}: at most {limit} are supported")
+        raise InputError(f"too many {what}: raise {guard.name} to allow more than {limit}")
     return collected
 
 

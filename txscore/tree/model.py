@@ -14,14 +14,12 @@ from txscore.functions.literals import double_sql, pick, quoted
 from txscore.operators.columns import require_columns, select_columns
 from txscore.runtime import collect_bounded, local_frame
 from txscore.schema import TABLES, ddl
+from txscore.settings import MAX_TREE_NODES
 from txscore.tree.gini import Counts, exact_gain, fraud_probability
 
 # Nodes are named by their path: this for the root, then L or R for every step down.
 ROOT = "T"
 
-# A tree is applied as one expression, which stops being practical beyond this size.
-MAX_NODES = 8_191
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -68,7 +66,7 @@ class DecisionTree:
                 Counts(row.n0, row.n1),
                 None if row.is_leaf else Rule(row.feature, row.threshold, row.missing_left),
             )
-            for row in collect_bounded(stored, MAX_NODES, "tree nodes")
+            for row in collect_bounded(stored, MAX_TREE_NODES, "tree nodes")
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
