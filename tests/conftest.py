@@ -18,6 +18,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()
@@ -41,12 +42,6 @@ def session_setting(spark):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-@pytest.fixture
-def approximate_at_any_size(monkeypatch):
-    """Makes small tables take the approximate search that large ones take."""
-    monkeypatch.setattr("txscore.tree.growth.MIN_APPROXIMATE_ROWS", 0)
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -18,7 +18,7 @@ from txscore.schema import LABEL
 from txscore.tree import search
 from txscore.tree.binning import Grid
 from txscore.tree.gini import STRENGTH_SLACK, Counts, exact_gain, strengths
-from txscore.tree.growth import TreeSettings, fit_tree, grow_trees, training_data
+from txscore.tree.growth import APPROXIMATE, TreeSettings, fit_tree, grow_trees, training_data
 from txscore.tree.histogram import Histogram
 from txscore.tree.model import DecisionTree, Node, Rule
 from txscore.tree.reports import node_table
@@ -90,7 +90,6 @@ def test_many_trees_grown_together_equal_exhaustive_ones(spark, monkeypatch, n_b
     assert len(trees[-1].leaves) == 4
 
 
-@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_thresholds_come_from_a_trees_own_rows(spark):
     rows = spark.range(20_000).selectExpr(
         "int(id % 2) AS half", "double(id) AS x", f"int(id % 7000 > 4321) AS {LABEL}"
@@ -103,7 +102,6 @@ def test_approximate_thresholds_come_from_a_trees_own_rows(spark):
 
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.005])
-@pytest.mark.usefixtures("approximate_at_any_size")
 def test_partitioning_does_not_change_a_tree(spark, tolerance):
     rows = spark.range(200_000).selectExpr(
         "hash(id) / 7 AS x", "double(id % 97) AS y", f"int(x > 1e8 OR hash(x) % 9 = 0) AS {LABEL}"
@@ -113,6 +111,18 @@ def test_partitioning_does_not_change_a_tree(spark, tolerance):
     assert whole.nodes == cut_up.nodes
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_an_approximate_tree_keeps_its_bound_where_all_gains_are_tiny(spark, seed):
+    noise = [f"hash(id, {n}) / 7 AS {name}" for n, name in enumerate("xyz")]
+    rows = spark.range(120_000).selectExpr(*noise, f"int(xxhash64(id, {seed}) % 25 = 0) AS {LABEL}")
+
+    def total_gain(tolerance):
+        tree = fit_tree(rows, TreeSettings(6, tuple("xyz"), tolerance=tolerance))
+        return sum(tree.gain(node) for node in tree.nodes.values() if node.rule)
+
+    assert 0.95 * total_gain(0.0) <= total_gain(APPROXIMATE) < 0.005
+
+
 BIG_COUNT = st.integers(0, 10**12)
 
 

@@ -17,13 +17,10 @@ import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
 
-BLOCK_COLUMNS = "n_rows bigint, parts binary, labels binary, values binary, cells binary"
+BLOCK_COLUMNS = "parts binary, labels binary, values binary, cells binary"
 
 _BLOCK_ROWS = 50_000
 
-# An odd constant that scatters bits well when multiplied by: 2**64 over the golden ratio.
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
-
 
 class Region(NamedTuple):
     """A node's rows: those of some ``parts`` of the data, such as folds, that go a certain way.
@@ -49,14 +46,6 @@ class Block(NamedTuple):
     values: np.ndarray
     cells: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A number from 0 to 1 for each row that depends on its values alone."""
-        hashes = np.ones(len(self.parts), np.uint64)
-        for column in self.values.view(np.uint64):
-            hashes = (hashes ^ column ^ (column >> np.uint64(32))) * _SCATTER
-            hashes ^= hashes >> np.uint64(29)
-        return (hashes >> np.uint64(11)) / 2**53
-
     def rows_in(self, regions: Iterable[Region]) -> Iterator[tuple[int, np.ndarray]]:
         """The number and the row indices of each region that has rows; needs rows in part order."""
 
@@ -79,55 +68,31 @@ class Block(NamedTuple):
         members.cache_clear()
 
 
-def pack(batches: Batches) -> Batches:
-    """Rows of (part, label, features...) as blocks without cells."""
-    for batch in batches:
-        if batch.num_rows:
-            parts, labels, *values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            yield _stored(Block(np.int32(parts), np.uint8(labels), np.array(values), np.empty(0)))
-
-
-def sample(batches: Batches, share: float) -> Batches:
-    """``part``, ``feature_no`` and ``value`` of a share of the rows, picked by their content."""
-    for block in _blocks(batches):
-        picked = block.hashes() < share
-        values = block.values[:, picked]
-        feature_no, row = np.nonzero(~np.isnan(values))
-        part, value = block.parts[picked][row], values[feature_no, row]
-        yield pa.record_batch({"part": part, "feature_no": feature_no, "value": value})
-
+def pack(batches: Batches, edges: np.ndarray) -> Batches:
+    """Rows of (part, label, features...) as blocks in part order.
 
-def deal(batches: Batches, n_hands: int) -> Batches:
-    """Blocks without cells, split by ``hand``. A retried task gives every row the same hand."""
-    for block in _blocks(batches):
-        hands = (block.hashes() * n_hands).astype(np.int32)
-        for hand in np.unique(hands):
-            own = hands == hand
-            dealt = Block(block.parts[own], block.labels[own], block.values[:, own], block.cells)
-            yield _stored(dealt).append_column("hand", pa.array([hand]))
-
-
-def add_cells(batches: Batches, edges: np.ndarray) -> Batches:
-    """Larger blocks in part order, with their cells. Missing values get the bin after the last."""
+    Missing values get the bin after the last.
+    """
     n_features, n_bins = len(edges), edges.shape[1] + 1
 
-    def merged(pending: list[Block]) -> pa.RecordBatch:
-        parts, labels, values = (np.concatenate(field, -1) for field in list(zip(*pending))[:-1])
+    def packed(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
+        parts, labels, *values = (c.to_numpy() for c in pa.Table.from_batches(pending).columns)
         order = np.argsort(parts, kind="stable")
-        labels, values = labels[order], values.take(order, axis=1)
+        labels, values = np.uint8(labels[order]), np.array(values).take(order, axis=1)
         bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, values)])
         first_cells = np.arange(2 * n_features).reshape(2, n_features) * n_bins
         cells = (first_cells[labels] + bins).astype(np.min_scalar_type(2 * n_features * n_bins))
-        return _stored(Block(parts[order], labels, values, cells))
-
-    pending: list[Block] = []
-    for block in _blocks(batches):
-        pending.append(block)
-        if sum(len(held.parts) for held in pending) >= _BLOCK_ROWS:
-            yield merged(pending)
+        block = Block(np.int32(parts[order]), labels, values, cells)
+        return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
+
+    pending: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        pending.append(batch)
+        if sum(map(len, pending)) >= _BLOCK_ROWS:
+            yield packed(pending)
             pending = []
     if pending:
-        yield merged(pending)
+        yield packed(pending)
 
 
 def tally_bins(batches: Batches, regions: Sequence[Region], n_cells: int) -> Batches:
@@ -190,16 +155,11 @@ def _sparse(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"index": index, "count": counts.ravel()[index]})
 
 
-def _stored(block: Block) -> pa.RecordBatch:
-    columns = {name: [array.tobytes()] for name, array in block._asdict().items()}
-    return pa.record_batch({"n_rows": [len(block.parts)], **columns})
-
-
 def _blocks(batches: Batches) -> Iterator[Block]:
     for batch in batches:
         for parts, labels, values, cells in zip(*batch.select(Block._fields).columns):
             parts = np.frombuffer(parts.as_buffer(), np.int32)
             values = np.frombuffer(values.as_buffer(), np.float64).reshape(-1, len(parts))
-            cell_bytes = max(cells.as_buffer().size // values.size, 1)
+            cell_bytes = cells.as_buffer().size // values.size
             cells = np.frombuffer(cells.as_buffer(), f"u{cell_bytes}").reshape(len(parts), -1)
             yield Block(parts, np.frombuffer(labels.as_buffer(), np.uint8), values, cells)

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import cached_property
@@ -21,18 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.errors import InputError
+from txscore.operators.columns import labelled, select_columns
+from txscore.runtime import materialize, scratch_scope
 from txscore.schema import LABEL, TREE_FEATURES
 from txscore.tree.gini import Counts
 from txscore.tree.histogram import Histogram, Split
 from txscore.tree.model import ROOT, DecisionTree, Node, Rule
 from txscore.tree.search import Inquiry, SplitSearch, split_search
 
-# With this tolerance, large tables almost never need the scan for exact thresholds.
-APPROXIMATE = 0.005
-
-# Smaller tables are searched exactly at any tolerance. There a few rows can decide between two
-# splits and so reshape the tree, while the extra scans cost little.
-MIN_APPROXIMATE_ROWS = 100_000
+# The tolerance of the approximate jobs. No gain exceeds a half, so it costs a split 0.005 at most.
+APPROXIMATE = 0.01
 
 
 @dataclass(frozen=True)
@@ -41,8 +39,8 @@ class TreeSettings:
 
     Attributes:
         features: the numeric columns to split on; the earlier wins between equal gains.
-        tolerance: how much gain a split may give up to use a bin edge as its threshold. At 0,
-            every midpoint between adjacent values is a candidate.
+        tolerance: the share of a node's best possible gain that its split may give up to use a bin
+            edge as its threshold. At 0, every midpoint between adjacent values is a candidate.
     """
 
     max_leaves: int = 15
@@ -51,8 +49,8 @@ class TreeSettings:
     tolerance: float = 0.0
 
     def __post_init__(self):
-        if self.max_leaves < 2 or not self.features or self.tolerance < 0:
-            raise InputError(f"a tree needs 2 leaves, a feature and a tolerance from 0 up: {self}")
+        if self.max_leaves < 2 or not self.features or not 0 <= self.tolerance < 1:
+            raise InputError(f"a tree needs 2 leaves, a feature and a tolerance below 1: {self}")
 
 
 @dataclass(eq=False)
@@ -75,16 +73,16 @@ class _Bud:
 
 
 def training_data(
-    rows: DataFrame, settings: TreeSettings, part: Column | None = None, n_parts: int = 1
+    stored: DataFrame, settings: TreeSettings, part: Column, n_parts: int
 ) -> AbstractContextManager[SplitSearch]:
-    """The labelled ``rows`` made ready for `grow_trees`, in parts numbered from 0 by ``part``."""
-    parted = rows.withColumn("part", F.lit(0) if part is None else part)
+    """A stored table's labelled rows, ready for `grow_trees`, in parts numbered from 0."""
+    parted = stored.withColumn("part", part)
     return split_search(parted, settings.features, settings.label, n_parts, settings.tolerance > 0)
 
 
 def fit_tree(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> DecisionTree:
     """The tree of all rows whose label is 0 or 1."""
-    with training_data(rows, settings) as search:
+    with _as_one_part(rows, settings) as search:
         return grow_trees(search, [(0,)], settings)[0]
 
 
@@ -92,7 +90,7 @@ def best_split_per_feature(
     rows: DataFrame, settings: TreeSettings = TreeSettings()
 ) -> dict[str, Split | None]:
     """Each feature's best split of all labelled rows; None if it has under two distinct values."""
-    with training_data(rows, settings) as search:
+    with _as_one_part(rows, settings) as search:
         root = _root((0,), search)
         buds = [
             replace(root, histogram=replace(root.histogram, only_feature=feature_no))
@@ -120,6 +118,16 @@ def grow_trees(
     return [_finished(root, n_splits) for root in roots]
 
 
+@contextmanager
+def _as_one_part(rows: DataFrame, settings: TreeSettings) -> Iterator[SplitSearch]:
+    """`training_data` for rows that may be costly to compute, such as those of a join."""
+    needed = select_columns(rows, [settings.label, *settings.features])
+    with scratch_scope():
+        stored = materialize(labelled(needed, settings.label), "features")
+        with training_data(stored, settings, F.lit(0), 1) as search:
+            yield search
+
+
 def _root(parts: Sequence[int], search: SplitSearch) -> _Bud:
     cells = search.by_part[list(parts)].sum(axis=0)
     totals = Counts(*cells[:, 0].sum(axis=1).tolist())
@@ -142,9 +150,8 @@ def _sharpen(
     doubtful = {}
     for bud, to_beat in buds:
         known = bud.split.gain if bud.split else 0
-        may_stay = settings.tolerance and sum(bud.histogram.totals) >= MIN_APPROXIMATE_ROWS
-        is_close = bud.split and bud.histogram.ceilings.max() ** 2 <= known + settings.tolerance
-        if not (may_stay and is_close):
+        enough = (1 - settings.tolerance) * bud.histogram.ceilings.max() ** 2
+        if not (settings.tolerance and bud.split and known >= enough):
             region = search.region(bud.parts, bud.way)
             doubtful[bud] = Inquiry(region, bud.histogram, math.sqrt(max(known, to_beat)))
     for bud, split in zip(doubtful, search.best_splits(list(doubtful.values()))):

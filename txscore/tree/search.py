@@ -18,9 +18,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.functions.literals import pick
+from txscore.functions.literals import pick, quoted
 from txscore.operators.columns import labelled
-from txscore.operators.summaries import feature_values
+from txscore.operators.summaries import feature_values, stack_features
 from txscore.runtime import cached
 from txscore.tree import blocks
 from txscore.tree.binning import SAMPLE_ROWS_PER_BIN, Grid
@@ -70,30 +70,28 @@ class _Cut(NamedTuple):
 def split_search(
     rows: DataFrame, features: Sequence[str], label: str, n_parts: int, edges_by_part: bool
 ) -> Iterator[SplitSearch]:
-    """Read the labelled ``rows`` once, and keep them binned on the executors for the block.
+    """Keep the labelled ``rows`` binned on the executors for the block.
+
+    They are counted, sampled for the bin edges and then binned, so they should be a stored table.
 
     Args:
         n_parts: the rows have a ``part`` column, from 0 to below this.
         edges_by_part: whether to keep track of the part that each bin edge was drawn from.
     """
     values = feature_values(labelled(rows, label), features, ["part", label])
-    with cached(values.mapInArrow(blocks.pack, blocks.BLOCK_COLUMNS)) as packed:
-        per_task = packed.groupBy(F.spark_partition_id()).sum("n_rows").collect()
-        task_rows = [size for _, size in per_task]
-        n_rows = sum(task_rows)
-        n_bins = _bin_count(n_rows, len(features), n_parts)
-        take_sample = partial(blocks.sample, share=n_bins * SAMPLE_ROWS_PER_BIN / max(n_rows, 1))
-        sample = packed.mapInArrow(take_sample, "part int, feature_no bigint, value double")
-        grid = Grid.fit(sample, len(features), n_bins, n_parts if edges_by_part else 1)
-
-        add_cells = partial(blocks.add_cells, edges=grid.edges)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        binned = _spread(packed, task_rows, cores).mapInArrow(add_cells, blocks.BLOCK_COLUMNS)
-        with cached(binned):
-            in_tasks = binned.coalesce(max(2 * cores, n_rows // _TALLY_TASK_ROWS))
-            search = SplitSearch(in_tasks, tuple(features), grid, n_parts)
-            packed.unpersist()
-            yield search
+    task_rows = [size for _, size in values.groupBy(F.spark_partition_id()).count().collect()]
+    n_rows = sum(task_rows)
+    n_bins = _bin_count(n_rows, len(features), n_parts)
+    # Rows are drawn by their content, so that partitioning cannot change the edges.
+    draw = F.pmod(F.xxhash64(*map(quoted, features)), F.lit(max(n_rows, 1)))
+    sample = stack_features(values.where(draw < n_bins * SAMPLE_ROWS_PER_BIN), features)
+    grid = Grid.fit(sample.dropna(), len(features), n_bins, n_parts if edges_by_part else 1)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    pack = partial(blocks.pack, edges=grid.edges)
+    with cached(_spread(values, task_rows, cores).mapInArrow(pack, blocks.BLOCK_COLUMNS)) as binned:
+        in_tasks = binned.coalesce(max(2 * cores, n_rows // _TALLY_TASK_ROWS))
+        yield SplitSearch(in_tasks, tuple(features), grid, n_parts)
 
 
 class SplitSearch:
@@ -229,14 +227,11 @@ class SplitSearch:
         return max(finalists, key=lambda split: split.gain, default=None)
 
 
-def _spread(packed: DataFrame, task_rows: Sequence[int], cores: int) -> DataFrame:
-    """The blocks dealt out evenly over the cores, if one task holds far more than its share."""
+def _spread(values: DataFrame, task_rows: Sequence[int], cores: int) -> DataFrame:
+    """The rows dealt out evenly over the cores, if one task holds far more than its share."""
     n_tasks = min(max(cores, len(task_rows)), sum(task_rows) // _MIN_TASK_ROWS)
-    if n_tasks * max(task_rows, default=0) <= 2 * sum(task_rows):
-        return packed
-    deal = partial(blocks.deal, n_hands=n_tasks)
-    dealt = packed.mapInArrow(deal, f"{blocks.BLOCK_COLUMNS}, hand int")
-    return dealt.repartitionById(n_tasks, "hand")
+    is_even = n_tasks * max(task_rows, default=0) <= 2 * sum(task_rows)
+    return values if is_even else values.repartition(n_tasks)
 
 
 def _facts_about(open_bin: _OpenBin, inquiry: Inquiry) -> dict[str, float]:
