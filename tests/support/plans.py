@@ -2,9 +2,22 @@
 
 import contextlib
 import io
+import uuid
 
 
 def physical_plan(rows) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def count_jobs(spark, action) -> int:
+    """How many Spark jobs ``action`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

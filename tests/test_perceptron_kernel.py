@@ -49,7 +49,9 @@ def test_learns_logical_and_step_by_step():
     assert trace == [[0, 1, 1], [-1, 2, 1], [-2, 2, 1], [-2, 2, 2], [-3, 2, 1], [-3, 2, 1]]
 
 
-@pytest.mark.parametrize("scale", [1, 3_000_001, 2**70, 2**1000], ids="{:.0e}".format)
+@pytest.mark.parametrize(
+    "scale", [1, 3_000_001, 10**10 + 1, 2**50, 2**70, 2**1000], ids="{:.0e}".format
+)
 @pytest.mark.parametrize("n_shards, longest", [(3, 150), (150, 6)], ids=["alone", "in lockstep"])
 @pytest.mark.parametrize("first_bias", [0, Fraction(-7, 4)])
 def test_equals_the_plain_rule_at_any_size(scale, n_shards, longest, first_bias):
@@ -59,6 +61,20 @@ def test_equals_the_plain_rule_at_any_size(scale, n_shards, longest, first_bias)
     assert run_trainer(shards, start, 4) == [naive_change(rows, start, 4) for rows in shards]
 
 
+@pytest.mark.parametrize("run_rows", [None, 10], ids=["alone", "in lockstep"])
+def test_one_huge_amount_leaves_the_other_rows_in_doubles(monkeypatch, run_rows):
+    rows, redone, visit = random_shard(random.Random(3), 600, 1), [], kernel._Weights.visit_exactly
+    rows[300] = (1e10, 1.0, 3, 1)
+
+    def noted(weights, cells, values):
+        redone.append(values[1])
+        visit(weights, cells, values)
+
+    monkeypatch.setattr(kernel._Weights, "visit_exactly", noted)
+    run_trainer([rows], [0] * WIDTH, 20, run_rows)
+    assert set(redone) == {1e10}
+
+
 def test_bundles_and_dense_blocks_do_not_change_the_result(monkeypatch):
     monkeypatch.setattr(kernel, "_BUNDLE_ROWS", 50)
     monkeypatch.setattr(kernel, "_DENSE_CELLS", 100)

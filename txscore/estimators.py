@@ -44,7 +44,7 @@ class PerceptronModel(Model):
         self.perceptron = perceptron
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.perceptron.transform(dataset, any_size=not dataset.isStreaming)
+        return self.perceptron.transform(dataset, any_size=True)
 
 
 class PerceptronClassifier(Estimator):

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txscore.functions.literals import pick
+from txscore.functions.literals import constant_array, pick
 from txscore.functions.numeric import whole_or_zero
 from txscore.operators.columns import require_columns
-from txscore.operators.encoding import Vocabulary, indicator_name
+from txscore.operators.encoding import Vocabulary, indicator_name, vocabulary_table
+from txscore.operators.ranking import with_running_totals
+from txscore.runtime import local_frame
 from txscore.schema import AMOUNTS, CATEGORICALS, RECURRING
 
 BIAS = "bias"
@@ -97,23 +99,37 @@ class InputLayout:
         leading = F.array(F.lit(1.0), *map(whole_or_zero, self.numbers))
         return F.concat(leading, self.vocabulary.indicators())
 
-    def entries(self) -> Column:
-        """A generator of an encoded row's ``slot`` and ``input`` pairs, slot `width` included."""
+    @property
+    def entries_sql(self) -> str:
+        """An array of an encoded row's ``slot`` and ``input`` pairs, slot `width` included."""
         pairs = [(0, "1D"), *enumerate(self.number_columns, start=1)]
         pairs += [(name, "1D") for name in self.slot_columns]
         structs = ", ".join(f"struct({slot} AS slot, {value} AS input)" for slot, value in pairs)
-        return F.expr(f"inline(array({structs}))")
+        return f"array({structs})"
 
-    def weighted_sum(self, weights: str) -> Column:
-        """The sum of input times weight of an encoded row, given the name of an array column.
+    def terms_sql(self, weights: str) -> list[str]:
+        """Each input of an encoded row times its weight, given the name of an array column.
 
         The numbers come first, so that large terms cancel before small ones are added.
         """
         terms = [f"{weights}[{n}] * {name}" for n, name in enumerate(self.number_columns, start=1)]
         terms += [f"coalesce(get({weights}, {name}), 0D)" for name in self.slot_columns]
-        return F.expr(" + ".join([*terms, f"{weights}[0]"]))
+        return [*terms, f"{weights}[0]"]
 
-    def largest_input(self, encoded: DataFrame) -> int:
-        """The largest size of any input of some encoded rows."""
-        sizes = ", ".join(["1D", *(f"abs({name})" for name in self.number_columns)])
-        return int(encoded.selectExpr(f"coalesce(max(greatest(0D, {sizes})), 1D)").first()[0])
+    def weighted_sum(self, weights: str) -> Column:
+        """The sum of `terms_sql`."""
+        return F.expr(" + ".join(self.terms_sql(weights)))
+
+
+def input_table(
+    rows: DataFrame, numbers: Sequence[str] = NUMBERS, categoricals: Sequence[str] = CATEGORICALS
+) -> DataFrame:
+    """``slot`` and ``feature`` as `InputLayout.fit` gives them, for any number of categories."""
+    fixed = enumerate([BIAS, *numbers])
+    leading = local_frame(rows.sparkSession, fixed, "slot int, feature string")
+    indicators = with_running_totals(
+        vocabulary_table(rows, categoricals).where("feature IS NOT NULL"),
+        {"number": F.lit(1)},
+        [F.array_position(constant_array(categoricals, "string"), F.col("column_name")), "ordinal"],
+    )
+    return leading.union(indicators.selectExpr(f"int(number + {len(numbers)})", "feature"))

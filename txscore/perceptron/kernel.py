@@ -4,18 +4,21 @@ Each update depends on the one before, which no Spark expression can state. Spar
 and orders the rows and adds up the results; this module only walks the shards of one partition.
 
 Weights are counted in steps of the learning rate, so a mistake adds a row's whole-numbered inputs
-or takes them away. The module imports nothing from the package, because it is shipped to the
-executors by value.
+or takes them away. Sums are taken in doubles, and a row whose sign rounding could have changed is
+redone in whole numbers, so results are exact for amounts of any size. The module imports nothing
+from the package, because it is shipped to the executors by value.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,10 @@ import pyarrow as pa
 PIECE_BITS = 62
 CHANGE_COLUMNS = "slot int, shift int, piece bigint, n_runs bigint"
 
+# Doubles add and multiply whole numbers below this without error.
+EXACT_IN_DOUBLES = 2.0**52
+LARGEST_DOUBLE = sys.float_info.max
+
 # Small shards are gathered until there are this many rows to train side by side.
 _BUNDLE_ROWS = 262_144
 # From this many runs on, stepping through all of them at once beats taking them in turn.
@@ -42,6 +49,9 @@ class ShardTrainer:
     Attributes:
         start: the weights that runs start from, unless ``own_starts`` has their model's.
         run_rows: if set, a shard is cut into runs of at most this many rows, each trained alone.
+        streamed: the shards that are too long to hold, each with its change in earlier epochs.
+            They are taken through one more epoch as their rows pass by.
+        reported_by: the columns that name each change, if not those of its model.
     """
 
     model_columns: Sequence[str]
@@ -51,18 +61,45 @@ class ShardTrainer:
     start: Sequence[Fraction]
     own_starts: Mapping[tuple, Sequence[Fraction]] = field(default_factory=dict)
     run_rows: int | None = None
+    streamed: Mapping[int, Sequence[int]] = field(default_factory=dict)
+    reported_by: Sequence[str] = ()
+
+    @property
+    def keys(self) -> Sequence[str]:
+        """The columns that come before `CHANGE_COLUMNS` in the output."""
+        return self.reported_by or self.model_columns
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in _whole_shards(batches):
+        passed: dict[int, tuple[pa.Table, list[int]]] = {}
+        for bundle in _whole_shards(self._train_streamed(batches, passed)):
             bounds = _shard_bounds(bundle)
             models = bundle.take(bounds[:-1])
-            starts = [
-                self.own_starts.get(tuple(row[name] for name in self.model_columns), self.start)
-                for row in models.to_pylist()
-            ]
             runs = [_cut(first, end, self.run_rows) for first, end in pairwise(bounds)]
-            changes = _train(*self._signed_inputs(bundle), runs, starts, self.epochs)
+            changes = _train(*self._signed_inputs(bundle), runs, self._starts(models), self.epochs)
             yield from self._as_batches(models, changes, [len(own) for own in runs])
+        for model, change in passed.values():
+            yield from self._as_batches(model, [change], [1])
+
+    def _train_streamed(
+        self, batches: Iterator[pa.RecordBatch], passed: dict[int, tuple[pa.Table, list[int]]]
+    ) -> Iterator[pa.RecordBatch]:
+        """Note each streamed shard's model and change in ``passed``, and hand on the other rows."""
+        for batch in batches:
+            shards = batch["_shard"].to_numpy()
+            is_streamed = np.isin(shards, np.array(list(self.streamed), np.int64))
+            for shard in np.unique(shards[is_streamed]).tolist():
+                rows = pa.Table.from_batches([batch.filter(shards == shard)])
+                model, so_far = passed.get(shard) or (rows.take([0]), self.streamed[shard])
+                start = [weight + step for weight, step in zip(*self._starts(model), so_far)]
+                (change,) = _train(*self._signed_inputs(rows), [[slice(0, len(rows))]], [start], 1)
+                passed[shard] = model, [old + new for old, new in zip(so_far, change)]
+            yield batch.filter(~is_streamed)
+
+    def _starts(self, models: pa.Table) -> list[Sequence[Fraction]]:
+        return [
+            self.own_starts.get(tuple(row[name] for name in self.model_columns), self.start)
+            for row in models.to_pylist()
+        ]
 
     def _signed_inputs(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Each row's slots, and its inputs there, negated for genuine rows."""
@@ -84,23 +121,14 @@ class ShardTrainer:
             for shift, piece in pieces(change)
         ]
         shard, slot, shift, piece, runs = np.array(records, dtype=np.int64).T
-        columns = {name: models[name].take(shard) for name in self.model_columns}
+        columns = {name: models[name].take(shard) for name in self.keys}
         columns.update(slot=slot.astype(np.int32), shift=shift.astype(np.int32))
         return pa.table({**columns, "piece": piece, "n_runs": runs}).to_batches()
 
 
-def exact_activation(whole_weights: Sequence[int], scale: int, n_numbers: int) -> Callable:
-    """An Arrow function of the encoded columns, for sums too large to be exact as doubles."""
-    weights = np.array([*whole_weights, 0], dtype=object)
-    largest = int(np.finfo(float).max) * scale
-
-    def activation(*columns: pa.Array) -> pa.Array:
-        numbers = _as_ints(np.column_stack(columns[:n_numbers]))
-        total = weights[0] + numbers.dot(weights[1 : 1 + n_numbers])
-        total += sum(weights[slots.to_numpy()] for slots in columns[n_numbers:])
-        return pa.array(total.clip(-largest, largest) / scale, pa.float64())
-
-    return activation
+def nearest_double(number: Fraction | int) -> float:
+    """The finite double that is closest to a number of any size."""
+    return float(max(-LARGEST_DOUBLE, min(number, LARGEST_DOUBLE)))
 
 
 def pieces(whole: int) -> list[tuple[int, int]]:
@@ -137,6 +165,69 @@ def _cut(first: int, end: int, longest: int | None) -> list[slice]:
     return [slice(*ends) for ends in pairwise(cuts)]
 
 
+class _Rows(NamedTuple):
+    """Signed inputs, and the cells of their own run's weights that they meet.
+
+    Attributes:
+        limits: a row whose sum in doubles reaches its limit is certainly right.
+        may_round: whether a row that falls short of it might be right all the same.
+    """
+
+    cells: np.ndarray
+    values: np.ndarray
+    limits: np.ndarray
+    may_round: np.ndarray
+
+
+class _Weights:
+    """All runs' weights as doubles in one flat array, and what rounding has taken from any cell."""
+
+    def __init__(self, starts: list[Sequence[Fraction]], n_runs: list[int]):
+        self._starts, self._n_runs = [[*start, 0] for start in starts], n_runs
+        rounded = np.array([list(map(nearest_double, start)) for start in self._starts])
+        self._before = rounded.repeat(n_runs, axis=0)
+        self._shard_of = np.arange(len(starts)).repeat(n_runs)
+        self.width = self._before.shape[1]
+        self.doubles = self._before.flatten()
+        large = np.flatnonzero(np.abs(self.doubles) >= EXACT_IN_DOUBLES).tolist()
+        self._rests = {cell: self._start_of(cell) - int(self.doubles[cell]) for cell in large}
+
+    def visit_exactly(self, cells: np.ndarray, values: np.ndarray) -> None:
+        """Apply the rule to one row, in whole numbers."""
+        terms = [(cell, self._exact(cell), int(x)) for cell, x in zip(cells.tolist(), values) if x]
+        total = sum(weight * value for _, weight, value in terms)
+        if total < 0 or (total == 0 and values[0] < 0):
+            for cell, weight, value in terms:
+                self.doubles[cell] = rounded = nearest_double(weight + value)
+                if abs(rounded) >= EXACT_IN_DOUBLES or cell in self._rests:
+                    self._rests[cell] = weight + value - _as_exact(rounded)
+
+    def state(self, cells: slice) -> tuple:
+        """Something that is equal later on only if these weights are."""
+        return self.doubles[cells].tobytes(), dict(self._rests)
+
+    def changes(self) -> list[list[int]]:
+        """For each shard and slot, the change since the start, summed over the shard's runs."""
+        moved = np.rint(self.doubles - self._before.ravel())
+        moved[list(self._rests)] = 0
+        moved = moved.astype(np.int64).astype(object)
+        for cell in self._rests:
+            moved[cell] = round(self._exact(cell) - self._start_of(cell))
+        firsts = np.cumsum([0, *self._n_runs])[:-1]
+        return np.add.reduceat(moved.reshape(-1, self.width)[:, :-1], firsts).tolist()
+
+    def _exact(self, cell: int) -> Fraction | int:
+        return _as_exact(self.doubles.item(cell)) + self._rests.get(cell, 0)
+
+    def _start_of(self, cell: int) -> Fraction:
+        run, slot = divmod(cell, self.width)
+        return self._starts[self._shard_of[run]][slot]
+
+
+def _as_exact(double: float) -> Fraction | int:
+    return int(double) if double.is_integer() else Fraction(double)
+
+
 def _train(
     slots: np.ndarray,
     values: np.ndarray,
@@ -146,93 +237,83 @@ def _train(
 ) -> list[list[int]]:
     """For each shard, how much each weight changes, summed over the shard's runs."""
     runs = [run for own in shard_runs for run in own]
-    longest = max(run.stop - run.start for run in runs)
-    dtype = _exact_type(values, starts, longest * epochs)
-
-    # A row is right if its signed sum reaches its limit: 0 for fraud, anything more for genuine.
-    limits = np.where(values[:, 0] > 0, 0.0, np.finfo(float).tiny)
-    values = _as_ints(values) if dtype is object else values.astype(dtype, copy=False)
-    plain = [[int(w) if w.denominator == 1 else w for w in [*start, 0]] for start in starts]
-    before = np.array(plain, dtype).repeat([len(own) for own in shard_runs], axis=0)
-
-    weights = before.copy()
-    if len(values) >= _LOCKSTEP_RUNS * longest:
-        _train_in_lockstep(slots, values, limits, runs, weights, epochs)
-    else:
-        for run, own in zip(runs, weights):
-            _train_alone(slots[run], values[run], limits[run], own, epochs)
-
-    change = (weights - before)[:, :-1]
-    change = _as_ints(np.rint(change) if dtype is np.float64 else change)
-    firsts = np.cumsum([0, *map(len, shard_runs)])[:-1]
-    return np.add.reduceat(change, firsts).tolist()
-
-
-def _train_alone(
-    slots: np.ndarray, values: np.ndarray, limits: np.ndarray, weights: np.ndarray, epochs: int
-) -> None:
+    weights = _Weights(starts, [len(own) for own in shard_runs])
+    with np.errstate(over="ignore", invalid="ignore"):
+        rows = _with_limits(slots, values, runs, weights, epochs)
+        if len(values) >= _LOCKSTEP_RUNS * max(run.stop - run.start for run in runs):
+            _train_in_lockstep(rows, runs, weights, epochs)
+        else:
+            for run in runs:
+                _train_alone(_Rows(*(part[run] for part in rows)), weights, epochs)
+        return weights.changes()
+
+
+def _with_limits(
+    slots: np.ndarray, values: np.ndarray, runs: list[slice], weights: _Weights, epochs: int
+) -> _Rows:
+    """A row is right if its signed sum reaches 0 for fraud, or anything more for a genuine row.
+
+    Where the sum could be too large to be exact, the limit is the largest rounding error instead.
+    An update lengthens the squared weight vector by at most the row's squared length, which bounds
+    the weights of each run, and so each row's sum.
+    """
+    run_of = np.arange(len(runs)).repeat([run.stop - run.start for run in runs])
+    squares = np.square(values).sum(axis=1)
+    at_start = np.square(weights.doubles).reshape(len(runs), -1).sum(axis=1)
+    largest = np.sqrt((at_start + max(epochs, 1) * np.bincount(run_of, squares))[run_of] * squares)
+    may_round = largest >= EXACT_IN_DOUBLES
+    error = largest * (values.shape[1] + 2) * np.finfo(float).eps
+    # No sum reaches NaN, so a row whose sum could overflow is always redone.
+    error[np.isinf(error)] = np.nan
+    limits = np.where(may_round, error, np.where(values[:, 0] > 0, 0.0, np.finfo(float).tiny))
+    return _Rows(slots + run_of[:, None] * weights.width, values, limits, may_round)
+
+
+def _train_alone(rows: _Rows, weights: _Weights, epochs: int) -> None:
     """Take one run through its epochs, jumping from each mistake to the next."""
-    block_rows = max(_DENSE_CELLS // len(weights), 1)
+    cells = slice(rows.cells[0, 0], rows.cells[0, 0] + weights.width)
+    own, block_rows = weights.doubles[cells], max(_DENSE_CELLS // weights.width, 1)
 
     @lru_cache(maxsize=1)
-    def dense_block(first: int) -> tuple[np.ndarray, np.ndarray]:
-        block = slice(first, first + block_rows)
-        dense = np.zeros((len(values[block]), len(weights)), weights.dtype)
-        np.put_along_axis(dense, slots[block], values[block], axis=1)
-        return dense, limits[block]
+    def dense_block(first: int) -> tuple[np.ndarray, _Rows]:
+        block = _Rows(*(part[first : first + block_rows] for part in rows))
+        dense = np.zeros((len(block.values), weights.width))
+        np.put_along_axis(dense, block.cells - cells.start, block.values, axis=1)
+        return dense, block
 
     for _ in range(epochs):
-        before = weights.copy()
-        for rows, limit in map(dense_block, range(0, len(values), block_rows)):
-            at, end = 0, len(rows)
+        before = weights.state(cells)
+        for dense, block in map(dense_block, range(0, len(rows.values), block_rows)):
+            at, end, limits, may_round = 0, len(dense), block.limits, block.may_round.tobytes()
             while at < end:
                 ahead = at + _LOOKAHEAD_ROWS
-                mistake = (rows[at:ahead].dot(weights) < limit[at:ahead]).tobytes().find(1)
-                if mistake < 0:
+                short = (dense[at:ahead].dot(own) >= limits[at:ahead]).tobytes().find(0)
+                if short < 0:
                     at = ahead
+                    continue
+                at += short
+                if may_round[at]:
+                    weights.visit_exactly(block.cells[at], block.values[at])
                 else:
-                    weights += rows[at + mistake]
-                    at += mistake + 1
-        if np.array_equal(weights, before):
+                    own += dense[at]
+                at += 1
+        if weights.state(cells) == before:
             return
 
 
-def _train_in_lockstep(
-    slots: np.ndarray,
-    values: np.ndarray,
-    limits: np.ndarray,
-    runs: list[slice],
-    weights: np.ndarray,
-    epochs: int,
-) -> None:
+def _train_in_lockstep(rows: _Rows, runs: list[slice], weights: _Weights, epochs: int) -> None:
     """Take many runs through their epochs together: all first rows, then all second rows, ..."""
     firsts, ends = np.array([(run.start, run.stop) for run in runs]).T
     steps = []
     for depth in range((ends - firsts).max()):
-        active = np.flatnonzero(firsts + depth < ends)
-        rows = firsts[active] + depth
-        steps.append((slots[rows] + active[:, None] * weights.shape[1], values[rows], limits[rows]))
+        level = firsts[firsts + depth < ends] + depth
+        sure, unsure = level[~rows.may_round[level]], level[rows.may_round[level]].tolist()
+        steps.append((rows.cells[sure], rows.values[sure], rows.limits[sure], unsure))
 
-    flat, ones = weights.reshape(-1), np.ones(slots.shape[1], weights.dtype)
+    flat, ones = weights.doubles, np.ones(rows.cells.shape[1])
     for _ in range(epochs):
-        for cells, inputs, limit in steps:
-            (wrong,) = ((flat[cells] * inputs).dot(ones) < limit).nonzero()
+        for cells, inputs, limits, unsure in steps:
+            (wrong,) = ((flat[cells] * inputs).dot(ones) < limits).nonzero()
             flat[cells.take(wrong, axis=0)] += inputs.take(wrong, axis=0)
-
-
-def _exact_type(values: np.ndarray, starts: list[Sequence[Fraction]], most_updates: int) -> type:
-    """The fastest number type that holds every sum of the training.
-
-    An update lengthens the squared weight vector by at most the row's squared length.
-    """
-    row_squared = sum(int(peak) ** 2 for peak in np.abs(values).max(axis=0))
-    start_squared = max(sum(math.ceil(abs(w)) ** 2 for w in start) for start in starts)
-    largest_sum = math.isqrt((start_squared + most_updates * row_squared) * row_squared)
-    if largest_sum < 2**52:
-        return np.float64
-    is_whole = all(w.denominator == 1 for start in starts for w in start)
-    return np.int64 if is_whole and largest_sum < 2**62 else object
-
-
-def _as_ints(whole_numbers: np.ndarray) -> np.ndarray:
-    return np.frompyfunc(int, 1, 1)(whole_numbers)
+            for row in unsure:
+                weights.visit_exactly(rows.cells[row], rows.values[row])

@@ -7,21 +7,26 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.functions.literals import constant_array
+from txscore.functions.literals import constant_array, double_sql
+from txscore.functions.numeric import finite
 from txscore.operators.columns import select_columns, with_computed_once
-from txscore.operators.encoding import MAX_CATEGORIES
+from txscore.operators.enrich import lookup_join
 from txscore.perceptron.inputs import InputLayout
-from txscore.perceptron.kernel import exact_activation
+from txscore.perceptron.kernel import EXACT_IN_DOUBLES, LARGEST_DOUBLE, nearest_double
 from txscore.runtime import collect_bounded, local_frame
+from txscore.settings import MAX_WEIGHTS
 
 # Weights with more decimals than this many are summed as plain doubles.
 _MAX_SCALE = 10**6
 
-# Doubles add and multiply whole numbers below this without error.
-_EXACT_IN_DOUBLES = 2**53
+# A rounded sum that is at least this share of its terms' sizes has eleven correct digits.
+_CLEAR_SHARE = 1e-4
+
+# Digits of this many bits can be multiplied, and thousands of the products added, without rounding.
+_DIGIT_BITS = 20
 
 
 def exact(number: float | None) -> Fraction:
@@ -38,10 +43,16 @@ def nearest_whole(number: Fraction) -> int:
 def read_weights(table: DataFrame) -> dict[str, Fraction]:
     """A model table's weights by feature name. Null and non-finite weights are 0."""
     stored = select_columns(table, ["feature", "weight"])
-    rows = collect_bounded(stored, 2 * MAX_CATEGORIES, "saved weights")
+    rows = collect_bounded(stored, MAX_WEIGHTS, "saved weights")
     return {feature: exact(weight) for feature, weight in rows}
 
 
+def aligned_weights(inputs: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each row of an `input_table` with the ``weight`` of its name or 0, and ``was_saved``."""
+    joined = lookup_join(inputs, saved.select("feature", "weight"), "feature", matched="was_saved")
+    return joined.withColumn("weight", F.coalesce(finite("weight"), F.lit(0.0)))
+
+
 @dataclass(frozen=True)
 class Perceptron:
     """One exact weight for each input of a layout."""
@@ -94,34 +105,57 @@ class Perceptron:
     def transform(self, rows: DataFrame, *, any_size: bool = False) -> DataFrame:
         """Add ``activation``, and ``predicted``: 1.0 if that is at least 0, else 0.0.
 
-        Args:
-            any_size: first find the largest amount, so as to stay exact however large it is.
-                Without this, ``rows`` may be a stream.
+        ``rows`` may be a stream. See `with_activation` for ``any_size``.
         """
-        encoded = self.layout.encode(rows)
-        largest = self.layout.largest_input(encoded) if any_size else None
         return (
-            self.with_activation(encoded, largest)
+            self.with_activation(self.layout.encode(rows), any_size=any_size)
             .withColumn("predicted", F.expr("double(activation >= 0 AND NOT isnan(activation))"))
             .drop(*self.layout.encoded_columns)
         )
 
-    def with_activation(self, encoded: DataFrame, largest_input: int | None = None) -> DataFrame:
-        """Add the weighted sum of encoded rows as ``activation``.
+    def with_activation(self, encoded: DataFrame, *, any_size: bool = False) -> DataFrame:
+        """Add the weighted sum of encoded rows as ``activation``, computed in the JVM.
 
-        Weights are scaled to whole numbers first, so a sum that should be 0 is exactly 0. Only if
-        ``largest_input`` shows that doubles could not hold the sums are they left to Python.
+        Weights are scaled to whole numbers first, so a sum that should be 0 is exactly 0. With
+        ``any_size`` that also holds beyond the range in which doubles are exact: a row whose terms
+        are that large, and nearly cancel, is worked out by long multiplication.
         """
         scale = math.lcm(*(weight.denominator for weight in self.weights))
-        whole = [int(weight * scale) for weight in self.weights]
-        if largest_input and sum(map(abs, whole)) * largest_input >= _EXACT_IN_DOUBLES:
-            in_python = F.arrow_udf(
-                exact_activation(whole, scale, len(self.layout.numbers)), "double"
+        scale = scale if any_size or scale <= _MAX_SCALE else 1
+        scaled = [weight * scale for weight in self.weights]
+        constants = {"_weights": constant_array(map(nearest_double, scaled), "double")}
+        total = self.layout.weighted_sum("_weights")
+        if any_size:
+            digits = [_digits(int(weight)) for weight in scaled]
+            constants["_digits"] = constant_array(digits, "array<double>")
+            size = F.expr(" + ".join(f"abs({term})" for term in self.layout.terms_sql("_weights")))
+            is_clear = (size < LARGEST_DOUBLE) & (F.abs(total) >= _CLEAR_SHARE * size)
+            total = F.when((size < EXACT_IN_DOUBLES) | is_clear, total).otherwise(
+                _long_sum(self.layout, "_digits", max(map(len, digits)))
             )
-            return encoded.withColumn("activation", in_python(*self.layout.encoded_columns))
-
-        scale = scale if scale <= _MAX_SCALE else 1
-        weights = constant_array((float(weight * scale) for weight in self.weights), "double")
-        weighted = encoded.withColumn("_weights", weights)
-        activation = self.layout.weighted_sum("_weights") / scale
-        return with_computed_once(weighted, "activation", activation).drop("_weights")
+        summed = encoded.withColumns(constants).withColumn("_sum", total / nearest_double(scale))
+        return with_computed_once(summed.drop(*constants), "activation", F.col("_sum")).drop("_sum")
+
+
+def _digits(whole: int) -> list[int]:
+    """The digits of a number from the lowest up, each with its sign."""
+    shifts = range(0, max(whole.bit_length(), 1), _DIGIT_BITS)
+    return [(-1 if whole < 0 else 1) * ((abs(whole) >> shift) % 2**_DIGIT_BITS) for shift in shifts]
+
+
+def _long_sum(layout: InputLayout, digits: str, n_digits: int) -> Column:
+    """An encoded row's weighted sum, added up place by place from the highest digit down.
+
+    The running total is exact until it is so large that no lower place can cancel it any more.
+    """
+    base, largest = f"{2**_DIGIT_BITS}D", double_sql(LARGEST_DOUBLE)
+    top_place = f"int(log2(abs(term.input) + 1) / {_DIGIT_BITS})"
+    product = f"""bigint(term.input / pow(2, {_DIGIT_BITS} * own) % {base})
+                  * coalesce(get(get({digits}, term.slot), place - own), 0D)"""
+    highest = f"array_max(transform({layout.entries_sql}, term -> {top_place})) + {n_digits}"
+    total = f"""
+        aggregate(sequence({highest}, 0), 0D, (higher, place) -> higher * {base} +
+            aggregate({layout.entries_sql}, 0D, (others, term) ->
+                aggregate(sequence(0, {top_place}), others, (so_far, own) -> so_far + {product})))
+    """
+    return F.expr(f"greatest(-{largest}, least({largest}, {total}))")

@@ -16,7 +16,7 @@ def contributions(model: Perceptron, rows: DataFrame, key: str = "tx_id") -> Dat
     return (
         model.with_activation(layout.encode(rows))
         .where("activation >= 0")
-        .select(key, "activation", layout.entries())
+        .select(key, "activation", F.inline(F.expr(layout.entries_sql)))
         .select(
             key,
             "activation",

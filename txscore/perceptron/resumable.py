@@ -5,16 +5,17 @@ from __future__ import annotations
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.functions.literals import constant_array
 from txscore.operators.columns import labelled
 from txscore.operators.enrich import lookup_join
 from txscore.perceptron.inputs import InputLayout
 from txscore.perceptron.model import Perceptron
-from txscore.perceptron.shards import SHORT_RUN, Shards, even_shards
+from txscore.perceptron.shards import RUN_ROWS, Shards, StoredGroups
 from txscore.perceptron.training import Schedule, train_round
-from txscore.runtime import local_frame, settle
+from txscore.runtime import compact, materialize, scratch_scope, settle
 from txscore.schema import LABEL
 from txscore.sources.journal import Journal
 
@@ -31,6 +32,18 @@ class WeightJournal(Journal):
     def model(self, step: int, layout: InputLayout) -> Perceptron:
         return Perceptron.by_name(layout, self.weights(step))
 
+    def history(self, layout: InputLayout) -> DataFrame:
+        """Every ``step`` with its ``source_file``, if it has one, and ``weights`` in slot order."""
+
+        def weight(name: Column) -> Column:
+            fraction = F.coalesce(F.col("weights")[name], F.lit("0"))
+            parts = F.split(fraction, "/").cast("array<double>")
+            return parts[0] / F.coalesce(F.get(parts, 1), F.lit(1.0))
+
+        stored = self.table("source_file string, weights map<string, string>")
+        names = constant_array(layout.names, "string")
+        return stored.withColumn("weights", F.transform(names, weight))
+
     def resume(self, start: Perceptron) -> tuple[int, Perceptron]:
         """The last finished step and its model. A new journal gets ``start`` as its step 0."""
         last = self.last_step()
@@ -53,7 +66,11 @@ def fit_resumably(
 
 
 def train_through_files(
-    rows: DataFrame, start: Perceptron, journal: WeightJournal, per_file: Schedule = Schedule()
+    rows: DataFrame,
+    start: Perceptron,
+    journal: WeightJournal,
+    per_file: Schedule = Schedule(),
+    run_rows: int = RUN_ROWS,
 ) -> Perceptron:
     """Take one model through the files that ``journal`` does not name yet, in name order.
 
@@ -62,32 +79,24 @@ def train_through_files(
     """
     rows = labelled(rows)
     done, model = journal.resume(start)
-    finished = {journal.read(step)["source_file"] for step in range(1, done + 1)}
-    sizes = settle(rows.groupBy("source_file").agg(F.count("*").alias("file_rows")))
-    n_rows = sizes.agg(F.sum("file_rows")).first()[0] or 0
-    shards = even_shards(
-        lookup_join(rows, sizes, "source_file"),
-        start.layout,
-        "row_no",
-        n_rows,
-        models=["source_file"],
-        model_rows=F.col("file_rows"),
-        run_rows=SHORT_RUN,
-    )
-
-    with shards.cached():
-        for name, _ in sizes.sort("source_file").toLocalIterator():
-            if name not in finished:
-                own = shards.where(F.col("source_file") == name)
-                model = train_round(own, model, per_file.rate, per_file.epochs)
-                done += 1
-                journal.save(done, model, source_file=name)
+    with scratch_scope():
+        sizes = rows.groupBy("source_file").agg(F.count("*").alias("file_rows"))
+        finished = journal.table("source_file string")
+        waiting = settle(sizes.join(finished, "source_file", "left_anti"))
+        sized = lookup_join(rows, waiting, "source_file").where("file_rows IS NOT NULL")
+        files = StoredGroups(
+            sized, start.layout, "row_no", "source_file", F.col("file_rows"), run_rows
+        )
+        for name, n_rows in compact(waiting).sort("source_file").toLocalIterator():
+            model = train_round(files.shards(name, n_rows), model, per_file.rate, per_file.epochs)
+            done += 1
+            journal.save(done, model, source_file=name)
     return model
 
 
 def file_progress(rows: DataFrame, layout: InputLayout, journal: WeightJournal) -> DataFrame:
     """For each file in ``journal``: the weights after it, and its rows right before and after."""
-    steps = _file_steps(rows.sparkSession, layout, journal)
+    steps = _file_steps(journal.history(layout))
     paired = lookup_join(layout.encode(labelled(rows)), steps, "source_file", history=rows)
 
     def n_correct(weights: str) -> Column:
@@ -107,13 +116,7 @@ def file_progress(rows: DataFrame, layout: InputLayout, journal: WeightJournal)
     )
 
 
-def _file_steps(spark: SparkSession, layout: InputLayout, journal: WeightJournal) -> DataFrame:
-    weights = [journal.model(step, layout).floats for step in journal.steps()]
-    return local_frame(
-        spark,
-        (
-            (journal.read(step)["source_file"], step, weights[step - 1], weights[step])
-            for step in range(1, len(weights))
-        ),
-        "source_file string, step_no int, incoming array<double>, weights array<double>",
-    )
+def _file_steps(history: DataFrame) -> DataFrame:
+    after = history.selectExpr("source_file", "step AS step_no", "weights")
+    before = history.selectExpr("step + 1 AS step_no", "weights AS incoming")
+    return materialize(after.join(before, "step_no"), "file-steps")

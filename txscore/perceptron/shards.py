@@ -8,33 +8,33 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txscore.errors import InputError
 from txscore.operators.columns import labelled, require_columns
 from txscore.operators.enrich import lookup_join
-from txscore.operators.ranking import with_position
 from txscore.perceptron.inputs import InputLayout
-from txscore.perceptron.kernel import CHANGE_COLUMNS, ShardTrainer, pieces
+from txscore.perceptron.kernel import CHANGE_COLUMNS, ShardTrainer
 from txscore.runtime import cached, local_frame, materialize
 from txscore.schema import LABEL
 
-# The most rows of one shard that a task holds. Longer shards are handed from task to task.
+# The most rows of one shard that a task holds. Longer shards stream through it.
 MAX_TASK_ROWS = 2_000_000
 
 # The largest shards are placed by size, so that all tasks take about equally long.
 _PLACED_SHARDS_PER_CORE = 16
 
-# An even shard is cut into runs that train side by side. The bias moves one step per mistake, so a
-# new model needs long runs to catch any fraud. Short ones are quicker, and do for a model that goes
-# on to further data.
-LONG_RUN, SHORT_RUN = 1024, 32
+# An even shard is cut into runs of this many rows, which train alone and are then averaged, so it
+# shapes the weights. The bias moves one step per mistake, and a new model needs long runs to catch
+# any fraud. Short ones are quicker, and do for a model that goes on to further data.
+RUN_ROWS = 1024
 
 # Even shards aim at this many runs, but small inputs are still cut into a few, to use more cores.
 _RUNS_PER_SHARD = 384
@@ -48,29 +48,18 @@ class Shards:
     """Encoded rows, partitioned so that every shard lies in one partition in visiting order.
 
     Attributes:
-        stretches: the rows of the shards that are too long for one task: first every such shard's
-            first `MAX_TASK_ROWS` rows, then their next, and so on.
-        long_shards: the model of each of those shards.
+        long_shards: the shards of over `MAX_TASK_ROWS` rows, which are read anew for each epoch.
     """
 
     rows: DataFrame
     layout: InputLayout
     models: tuple[str, ...]
     run_rows: int | None = None
-    stretches: tuple[DataFrame, ...] = ()
-    long_shards: Mapping[int, tuple] = field(default_factory=dict)
+    long_shards: tuple[int, ...] = ()
 
-    @contextmanager
-    def cached(self) -> Iterator[Shards]:
+    def cached(self) -> AbstractContextManager[DataFrame]:
         """Keep the arranged rows on the executors, for training in several rounds."""
-        with ExitStack() as stack:
-            for rows in (self.rows, *self.stretches):
-                stack.enter_context(cached(rows))
-            yield self
-
-    def where(self, condition: Column) -> Shards:
-        """Only the models that meet ``condition``."""
-        return replace(self, rows=self.rows.where(condition))
+        return cached(self.rows)
 
     def train(
         self, epochs: int, start: Steps, own_starts: Mapping[tuple, Steps] | None = None
@@ -80,12 +69,11 @@ class Shards:
         The result has the summed weight changes per model, ``slot`` and ``shift`` as ``piece``,
         to be scaled by ``2**shift``, and the number of runs that were summed as ``n_runs``.
         """
-        own_starts = own_starts or {}
-        changes = self._apply_rule(self.rows, self.models, epochs, start, own_starts)
-        if self.long_shards:
-            relayed = self._relay(epochs, start, own_starts)
-            changes = changes.union(local_frame(self.rows.sparkSession, relayed, changes.schema))
-        return _summed(changes, self.models)
+        inputs = self.layout.number_columns, self.layout.slot_columns
+        trainer = ShardTrainer(self.models, *inputs, epochs, start, own_starts or {}, self.run_rows)
+        if self.long_shards and epochs:
+            trainer = replace(trainer, streamed=self._changes_before_last_epoch(trainer))
+        return _summed(_apply_rule(self.rows, trainer), self.models)
 
     def mean_changes(
         self, epochs: int, start: Steps, own_starts: Mapping[tuple, Steps] | None = None
@@ -93,33 +81,17 @@ class Shards:
         """The result of `train` as each model's exact mean change per slot; for a few models."""
         return _mean_changes(self.train(epochs, start, own_starts), self.layout.width)
 
-    def _apply_rule(
-        self,
-        rows: DataFrame,
-        models: Sequence[str],
-        epochs: int,
-        start: Steps,
-        own_starts: Mapping[tuple, Steps],
-    ) -> DataFrame:
-        inputs = self.layout.number_columns, self.layout.slot_columns
-        trainer = ShardTrainer(models, *inputs, epochs, start, own_starts, self.run_rows)
-        fields = [*(rows.schema[name] for name in models), *StructType.fromDDL(CHANGE_COLUMNS)]
-        return rows.mapInArrow(trainer, StructType(fields))
-
-    def _relay(self, epochs: int, start: Steps, own_starts: Mapping[tuple, Steps]) -> list[tuple]:
-        """Train the long shards stretch by stretch, each task handing its weights to the next."""
-        first = {(shard,): own_starts.get(key, start) for shard, key in self.long_shards.items()}
-        current = dict(first)
-        for stretch in self.stretches * epochs:
-            trained = _summed(self._apply_rule(stretch, ["_shard"], 1, start, current), ["_shard"])
-            for shard, change in _mean_changes(trained, self.layout.width).items():
-                current[shard] = [weight + step for weight, step in zip(current[shard], change)]
-        return [
-            (*model, slot, shift, piece, int(shift == 0))
-            for shard, model in self.long_shards.items()
-            for slot, (old, new) in enumerate(zip(first[shard,], current[shard,]))
-            for shift, piece in pieces(int(new - old))
-        ]
+    def _changes_before_last_epoch(self, trainer: ShardTrainer) -> dict[int, Sequence[int]]:
+        """Stream the long shards through their earlier epochs, all of them in one job an epoch."""
+        changes = dict.fromkeys(self.long_shards, [0] * self.layout.width)
+        per_shard = replace(trainer, reported_by=["_shard"])
+        long_rows = self.rows.where(F.col("_shard").isin(*self.long_shards))
+        with nullcontext() if self.rows.is_cached else cached(long_rows):
+            for _ in range(trainer.epochs - 1):
+                trained = _apply_rule(long_rows, replace(per_shard, streamed=changes))
+                found = _mean_changes(trained, self.layout.width)
+                changes = {shard: list(map(int, own)) for (shard,), own in found.items()}
+        return changes
 
 
 def shards_by_column(
@@ -143,16 +115,9 @@ def shards_by_column(
     if len(too_long) == n_placed:
         too_long = sizes.where(F.col("count") > MAX_TASK_ROWS).collect()
 
-    long_shards = {shard: tuple(model) for shard, *model, _ in too_long}
-    is_long = F.col("_shard").isin(*long_shards)
-    short_sizes = {shard: size for shard, *_, size in largest if shard not in long_shards}
-    return Shards(
-        _balanced(encoded.where(~is_long), short_sizes, _partition_count(rows, n_rows)),
-        layout,
-        tuple(models),
-        stretches=_stretches(encoded.where(is_long), {shard: size for shard, *_, size in too_long}),
-        long_shards=long_shards,
-    )
+    placed = {shard: size for shard, *_, size in largest}
+    arranged = _balanced(encoded, placed, _partition_count(rows, n_rows))
+    return Shards(arranged, layout, tuple(models), long_shards=tuple(row[0] for row in too_long))
 
 
 def even_shards(
@@ -163,7 +128,7 @@ def even_shards(
     *,
     models: Sequence[str] = (),
     model_rows: Column | None = None,
-    run_rows: int = LONG_RUN,
+    run_rows: int = RUN_ROWS,
     label: str = LABEL,
 ) -> Shards:
     """Each model's labelled rows dealt by a hash of ``key`` into shards of about equal size.
@@ -175,17 +140,66 @@ def even_shards(
         n_rows: about how many rows there are in all.
         model_rows: about how many rows the row's own model has, if there are several models.
     """
-    require_columns(rows, [key, label, *models])
     size = F.lit(n_rows) if model_rows is None else model_rows
+    encoded = _dealt_evenly(rows, layout, key, size, models, run_rows, label)
+    n_partitions = _partition_count(rows, n_rows)
+    partition = F.pmod(F.hash(F.lit(0), *models) + F.col("_place"), n_partitions)
+    return Shards(_arranged(encoded, partition, n_partitions), layout, tuple(models), run_rows)
+
+
+class StoredGroups:
+    """The `even_shards` of every group, stored apart so that training on one reads no other.
+
+    Args:
+        group_rows: the number of rows of each row's group.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        layout: InputLayout,
+        key: str,
+        group: str,
+        group_rows: Column,
+        run_rows: int = RUN_ROWS,
+    ):
+        self._layout, self._group, self._run_rows = layout, group, run_rows
+        encoded = _dealt_evenly(rows, layout, key, group_rows, [group], run_rows, LABEL)
+        by_folder = encoded.withColumn("_folder", F.xxhash64(group)).repartition("_shard")
+        self._stored = materialize(by_folder, "groups", ["_folder"])
+
+    def shards(self, name: str, n_rows: int) -> Shards:
+        """The shards of one group, in as many tasks as its ``n_rows`` call for."""
+        own = self._stored.where(
+            (F.col("_folder") == F.xxhash64(F.lit(name))) & (F.col(self._group) == name)
+        ).drop("_folder")
+        n_tasks = min(n_rows // _MIN_SHARD_ROWS + 1, _partition_count(own, n_rows))
+        arranged = _arranged(own, F.pmod("_place", n_tasks), n_tasks)
+        return Shards(arranged, self._layout, (), self._run_rows)
+
+
+def _dealt_evenly(
+    rows: DataFrame,
+    layout: InputLayout,
+    key: str,
+    size: Column,
+    models: Sequence[str],
+    run_rows: int,
+    label: str,
+) -> DataFrame:
+    if run_rows < 1:
+        raise InputError(f"a run needs at least one row, not {run_rows}")
+    require_columns(rows, [key, label, *models])
     at_most = F.floor(size / _MIN_SHARD_ROWS) + 1
     wanted = F.ceil(size / (_FEW_SHARDS * _RUNS_PER_SHARD * run_rows)) * _FEW_SHARDS
     order = F.xxhash64(key)
     number = F.pmod(order, F.greatest(F.least(wanted, at_most), F.lit(1)))
-    encoded = _encoded(rows, layout, models, label, F.xxhash64(*models, number), order, number)
+    return _encoded(rows, layout, models, label, F.xxhash64(*models, number), order, number)
 
-    n_partitions = _partition_count(rows, n_rows)
-    partition = F.pmod(F.hash(F.lit(0), *models) + F.col("_place"), n_partitions)
-    return Shards(_arranged(encoded, partition, n_partitions), layout, tuple(models), run_rows)
+
+def _apply_rule(rows: DataFrame, trainer: ShardTrainer) -> DataFrame:
+    keys = [rows.schema[name] for name in trainer.keys]
+    return rows.mapInArrow(trainer, StructType([*keys, *StructType.fromDDL(CHANGE_COLUMNS)]))
 
 
 def _partition_count(rows: DataFrame, n_rows: int) -> int:
@@ -213,19 +227,6 @@ def _encoded(
     )
 
 
-def _stretches(encoded: DataFrame, sizes: Mapping[int, int]) -> tuple[DataFrame, ...]:
-    """The rows of the long shards, whose ``sizes`` are given, in stretches of `MAX_TASK_ROWS`."""
-    if not sizes:
-        return ()
-    placed = with_position(encoded, ["_order"], within=["_shard"])
-    placed = placed.withColumn("stretch", F.expr(f"position DIV {MAX_TASK_ROWS}"))
-    stored = materialize(placed.drop("position", "group_size"), "stretches", ["stretch"])
-    return tuple(
-        _balanced(stored.where(F.col("stretch") == number), sizes, len(sizes))
-        for number in range(math.ceil(max(sizes.values()) / MAX_TASK_ROWS))
-    )
-
-
 def _balanced(encoded: DataFrame, sizes: Mapping[int, int], n_partitions: int) -> DataFrame:
     """Each shard of known size, largest first, goes to the emptiest partition; others by hash."""
     loads = [(0, partition) for partition in range(n_partitions)]
@@ -240,7 +241,10 @@ def _balanced(encoded: DataFrame, sizes: Mapping[int, int], n_partitions: int) -
 
 
 def _arranged(encoded: DataFrame, partition: Column, n_partitions: int) -> DataFrame:
-    placed = encoded.repartitionById(n_partitions, partition.cast("int"))
+    if n_partitions == 1:
+        placed = encoded.coalesce(1)
+    else:
+        placed = encoded.repartitionById(n_partitions, partition.cast("int"))
     return placed.sortWithinPartitions("_shard", "_order").drop("_order", "_place")
 
 

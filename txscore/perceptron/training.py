@@ -7,6 +7,7 @@ single shard that is the plain rule. The batch rule instead updates once per epo
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -64,18 +65,25 @@ def fit_mixed(shards: Shards, start: Perceptron, schedule: Schedule = Schedule()
 def fit_best_round(
     shards: Shards, start: Perceptron, schedule: Schedule = Schedule()
 ) -> Perceptron:
-    """As `fit_mixed`, but of the models after each round, the one with the fewest mistakes.
+    """As `fit_mixed`, but of ``start`` and the models after each round, the most accurate.
 
     On data that no line separates the weights never settle, and whether the last ones catch any
-    fraud is a matter of luck. Keeping the best is Gallant's pocket rule (1990).
+    fraud is a matter of luck. Keeping the best is Gallant's pocket rule (1990). Fraud is so rare
+    that flagging nothing is very accurate, so a model that gets rows of both classes right is never
+    given up for one that does not.
     """
-    best, most_right, model = start, -1, start
+
+    def merit(model: Perceptron) -> tuple[int, int]:
+        right = model.with_activation(shards.rows).where(f"{_ERROR} = 0")
+        per_class = right.selectExpr("count_if(_label = 0)", "count_if(_label = 1)").first()
+        return sum(per_class), sum(map(bool, per_class))
+
     with shards.cached():
+        best, to_match, model = start, merit(start), start
         for epochs in schedule.rounds:
             model = train_round(shards, model, schedule.rate, epochs)
-            n_right = model.with_activation(shards.rows).where(f"{_ERROR} = 0").count()
-            if n_right >= most_right:
-                best, most_right = model, n_right
+            if all(map(operator.ge, reached := merit(model), to_match)):
+                best, to_match = model, reached
     return best
 
 
@@ -126,11 +134,11 @@ def fit_batch(
     encoded = layout.encode(labelled(rows, label)).withColumnRenamed(label, "_label")
     counted = encoded.groupBy(*layout.encoded_columns, "_label").count()
     with scratch_scope(), cached(materialize(counted, "distinct-rows")) as distinct:
-        largest, n_mistakes = layout.largest_input(distinct), None
+        n_mistakes = None
         for _ in range(schedule.epochs):
             if n_mistakes != 0:
                 steps, n_mistakes = model.in_steps(schedule.rate), 0
-                for slot, shift, piece, n_rows in _corrections(distinct, model, largest).collect():
+                for slot, shift, piece, n_rows in _corrections(distinct, model).collect():
                     steps[slot] += int(piece) << shift
                     n_mistakes += n_rows if slot == 0 else 0
                 model = model.with_steps(steps, schedule.rate)
@@ -138,7 +146,7 @@ def fit_batch(
     return trace
 
 
-def _corrections(distinct: DataFrame, model: Perceptron, largest_input: int) -> DataFrame:
+def _corrections(distinct: DataFrame, model: Perceptron) -> DataFrame:
     """The exact sum of error times input over the rows that ``model`` gets wrong, per slot.
 
     An input too large for 64 bits is summed as a whole ``piece`` times ``2**shift``.
@@ -147,10 +155,10 @@ def _corrections(distinct: DataFrame, model: Perceptron, largest_input: int) ->
     shift = f"IF(abs(input) < pow(2, {PIECE_BITS}), 0, int(log2(abs(input))) - {PIECE_BITS - 2})"
     piece = "CAST(bigint(input / pow(2, shift)) AS decimal(19, 0)) * (error * count)"
     return (
-        model.with_activation(distinct, largest_input)
+        model.with_activation(distinct, any_size=True)
         .withColumn("error", F.expr(_ERROR))
         .where("error != 0")
-        .select("error", "count", layout.entries())
+        .selectExpr("error", "count", f"inline({layout.entries_sql})")
         .where(f"slot < {layout.width}")
         .withColumn("shift", F.expr(shift))
         .groupBy("slot", "shift")

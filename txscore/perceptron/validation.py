@@ -10,7 +10,7 @@ from txscore.operators.evaluation import with_mean_accuracy
 from txscore.operators.folds import training_splits
 from txscore.perceptron.inputs import InputLayout
 from txscore.perceptron.model import Perceptron
-from txscore.perceptron.shards import even_shards, shards_by_column
+from txscore.perceptron.shards import RUN_ROWS, even_shards, shards_by_column
 from txscore.perceptron.training import Schedule, fit_mixed_models, fit_model_table
 from txscore.runtime import local_frame, settle
 from txscore.schema import LABEL
@@ -29,9 +29,8 @@ def held_out_outcomes(
     models = fit_mixed_models(shards, start, schedule)
 
     scored = layout.encode(folded).withColumn("predicted", F.lit(None))
-    largest = layout.largest_input(scored)
     for fold in range(folds):
-        scored = models.get((fold,), start).with_activation(scored, largest)
+        scored = models.get((fold,), start).with_activation(scored, any_size=True)
         verdict = f"IF(fold = {fold}, int(activation >= 0), predicted)"
         scored = scored.withColumn("predicted", F.expr(verdict))
     counts = scored.groupBy("fold", F.col(LABEL).alias("label"), "predicted").count()
@@ -40,7 +39,12 @@ def held_out_outcomes(
 
 
 def fit_per_group_and_fold(
-    folded: DataFrame, group: str, folds: int, start: Perceptron, schedule: Schedule = Schedule()
+    folded: DataFrame,
+    group: str,
+    folds: int,
+    start: Perceptron,
+    schedule: Schedule = Schedule(),
+    run_rows: int = RUN_ROWS,
 ) -> DataFrame:
     """``slot``, ``feature`` and ``weight`` per group and ``fold``, trained on its other folds.
 
@@ -53,6 +57,7 @@ def fit_per_group_and_fold(
         n_rows=folded.count() * (folds - 1),
         models=[group, "held_out_fold"],
         model_rows=F.col("group_size") * (folds - 1) / folds,
+        run_rows=run_rows,
     )
     return fit_model_table(shards, start, schedule).withColumnRenamed("held_out_fold", "fold")
 

@@ -1,7 +1,7 @@
 """Jobs that train and evaluate perceptrons.
 
-The trainers in `txscore.perceptron` default to 500 epochs at a rate of 0.01. The jobs here that
-average after every epoch are short runs by default; all take ``rate`` and ``epochs``.
+Training takes 500 ``epochs`` at a ``rate`` of 0.01 by default. Jobs that deal rows into even shards
+train runs of ``run_rows`` rows alone and average them, so that setting shapes their weights too.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ from txscore.operators.evaluation import (
     kfold_predictions,
 )
 from txscore.operators.folds import groups_too_small, random_folds
-from txscore.perceptron.inputs import INPUT_COLUMNS, InputLayout
-from txscore.perceptron.model import Perceptron, read_weights
+from txscore.perceptron.inputs import INPUT_COLUMNS, InputLayout, input_table
+from txscore.perceptron.model import Perceptron, aligned_weights, read_weights
 from txscore.perceptron.resumable import (
     WeightJournal,
     file_progress,
     fit_resumably,
     train_through_files,
 )
-from txscore.perceptron.shards import even_shards, shards_by_column
+from txscore.perceptron.shards import RUN_ROWS, even_shards, shards_by_column
 from txscore.perceptron.training import (
     EPOCHS,
     RATE,
@@ -42,7 +42,7 @@ from txscore.perceptron.validation import (
     fit_per_group_and_fold,
     held_out_outcomes,
 )
-from txscore.plans.saved_models import saved_weights
+from txscore.plans.saved_models import saved_weight_table, saved_weights
 from txscore.runtime import in_parallel, local_frame, materialize, scratch_scope, settle
 from txscore.schema import CATEGORICALS, LABEL, TRAIN, TREE_FEATURES
 from txscore.sources.data_folder import DataFolder
@@ -50,6 +50,7 @@ from txscore.sources.outputs import Outputs
 from txscore.tree.growth import TreeSettings
 from txscore.tree.validation import DEFAULT_LEAF_BUDGET, FOLDS, fold_outcomes, tree_folds
 
+# Enough to compare folds and learners, where every epoch is a pass over the cluster.
 FEW_EPOCHS = 5
 
 _TRAINING_COLUMNS = ("row_no", "source_file", *INPUT_COLUMNS, LABEL)
@@ -64,6 +65,7 @@ def per_file_evaluation(
     seed: int = 1,
     rate: float = RATE,
     epochs: int = EPOCHS,
+    run_rows: int = RUN_ROWS,
     start_from: str | None = None,
 ) -> DataFrame:
     """Cross-validate a perceptron within each training file, and give the folds' accuracies.
@@ -92,8 +94,8 @@ def per_file_evaluation(
     outputs.write_report(too_small, "files_too_small")
 
     known = read_weights(spark.read.parquet(start_from)) if start_from else {}
-    start = Perceptron.by_name(layout, known)
-    trained = fit_per_group_and_fold(folded, "source_file", folds, start, Schedule(rate, epochs))
+    start, schedule = Perceptron.by_name(layout, known), Schedule(rate, epochs)
+    trained = fit_per_group_and_fold(folded, "source_file", folds, start, schedule, run_rows)
     weights = outputs.write_table(trained, "weights")
     return accuracy_per_group_and_fold(folded, "source_file", layout, weights)
 
@@ -105,17 +107,20 @@ def perceptron_carry_over(
     *,
     rate: float = RATE,
     epochs: int = EPOCHS,
+    run_rows: int = 32,
 ) -> DataFrame:
     """Train the saved perceptron on one file after another, and show what each file changed.
 
     Run again on the same output folder, it resumes at the first file that it has not finished.
+    The runs are short by default, since the model goes on learning from file to file.
     """
     outputs = Outputs(spark, output_dir)
     data = DataFolder(spark, data_dir, outputs)
     rows = data.train(*_TRAINING_COLUMNS)
     start = Perceptron.by_name(InputLayout.fit(rows), saved_weights(data))
     journal = WeightJournal(spark, outputs.child("weights_by_file"))
-    _save(train_through_files(rows, start, journal, Schedule(rate, epochs)), spark, outputs)
+    trained = train_through_files(rows, start, journal, Schedule(rate, epochs), run_rows)
+    _save(trained, spark, outputs)
     return file_progress(rows, start.layout, journal)
 
 
@@ -151,7 +156,7 @@ def perceptron_fit(
     output_dir: str | None = None,
     *,
     rate: float = RATE,
-    epochs: int = FEW_EPOCHS,
+    epochs: int = EPOCHS,
 ) -> DataFrame:
     """Train on all files in parallel, averaging their weights after every epoch, and save them."""
     outputs = Outputs(spark, output_dir)
@@ -167,6 +172,7 @@ def perceptron_fit_sharded(
     rate: float = RATE,
     epochs: int = EPOCHS,
     epochs_per_round: int = 50,
+    run_rows: int = RUN_ROWS,
 ) -> DataFrame:
     """Train over evenly sized shards instead of files, so that no file is too large for a task.
 
@@ -175,13 +181,13 @@ def perceptron_fit_sharded(
     outputs = Outputs(spark, output_dir)
     rows = DataFolder(spark, data_dir, outputs).train("row_no", *INPUT_COLUMNS, LABEL)
     start = Perceptron.zeros(InputLayout.fit(rows))
-    shards = even_shards(rows, start.layout, "row_no", rows.count())
+    shards = even_shards(rows, start.layout, "row_no", rows.count(), run_rows=run_rows)
     model = fit_best_round(shards, start, Schedule(rate, epochs, epochs_per_round))
     return _save(model, spark, outputs)
 
 
 def perceptron_fit_per_file(
-    spark: SparkSession, data_dir: str, *, rate: float = RATE, epochs: int = FEW_EPOCHS
+    spark: SparkSession, data_dir: str, *, rate: float = RATE, epochs: int = EPOCHS
 ) -> DataFrame:
     """Train a separate perceptron on each file, row by row in load order."""
     rows = DataFolder(spark, data_dir).train(*_TRAINING_COLUMNS)
@@ -191,7 +197,7 @@ def perceptron_fit_per_file(
 
 
 def perceptron_fit_batch(
-    spark: SparkSession, data_dir: str, *, rate: float = RATE, epochs: int = 10
+    spark: SparkSession, data_dir: str, *, rate: float = RATE, epochs: int = EPOCHS
 ) -> DataFrame:
     """Train with one update per epoch from all rows, and trace the weights and mistakes."""
     rows = DataFolder(spark, data_dir).train(*INPUT_COLUMNS, LABEL)
@@ -211,7 +217,7 @@ def perceptron_warm_start(
     output_dir: str | None = None,
     *,
     rate: float = RATE,
-    epochs: int = FEW_EPOCHS,
+    epochs: int = EPOCHS,
 ) -> DataFrame:
     """Continue training from the saved weights, saving after every epoch.
 
@@ -235,11 +241,10 @@ def model_table_refresh(
     """Align the saved weights with today's inputs by name, and write them as the model table."""
     outputs = Outputs(spark, output_dir)
     data = DataFolder(spark, data_dir, outputs)
-    known = saved_weights(data)
-    model = Perceptron.by_name(InputLayout.fit(data.train(*CATEGORICALS)), known)
-    was_saved = pick((name in known for name in model.layout.names), "boolean", "slot")
-    table = model.to_table(spark).withColumn("was_saved", was_saved)
-    return outputs.write_table(table, "saved_weights")
+    with scratch_scope():
+        aligned = aligned_weights(input_table(data.train(*CATEGORICALS)), saved_weight_table(data))
+        # The output may be the very table that was read, so it is computed in full first.
+        return outputs.write_table(settle(aligned), "saved_weights")
 
 
 def kfold_evaluate(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from txscore.perceptron.inputs import INPUT_COLUMNS
 from txscore.perceptron.model import Perceptron, read_weights
+from txscore.runtime import local_frame
 from txscore.schema import MASTER_KEYS
 from txscore.sources.data_folder import DataFolder
 from txscore.tree.model import DecisionTree
@@ -21,11 +22,16 @@ def saved_perceptron(data: DataFolder) -> Perceptron:
     return Perceptron.from_table(data.table("saved_weights", "feature", "weight"))
 
 
-def saved_weights(data: DataFolder) -> dict[str, Fraction]:
-    """The saved weights by feature name; none if no model has been saved yet."""
+def saved_weight_table(data: DataFolder) -> DataFrame:
+    """The saved ``feature`` and ``weight`` pairs; none if no model has been saved yet."""
     if not data.has("saved_weights"):
-        return {}
-    return read_weights(data.table("saved_weights", "feature", "weight"))
+        return local_frame(data.spark, [], "feature string, weight double")
+    return data.table("saved_weights", "feature", "weight")
+
+
+def saved_weights(data: DataFolder) -> dict[str, Fraction]:
+    """The weights of `saved_weight_table` by feature name."""
+    return read_weights(saved_weight_table(data))
 
 
 def scored_by_tree(data: DataFolder, table: str, *columns: str) -> DataFrame:
