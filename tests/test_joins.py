@@ -14,6 +14,8 @@ from txscore.plans import (
     incremental_sql,
     ingest,
     ingest_sql,
+    profiling,
+    profiling_sql,
 )
 from txscore.runtime import local_frame
 
@@ -69,6 +71,15 @@ def test_copies_of_one_transaction_are_spread_too(spark, session_setting):
     assert max(size for _, size in per_task) < 90_000 / 5
 
 
+def test_a_large_list_without_attributes_costs_no_shuffle(spark, session_setting):
+    session_setting(BROADCAST_SETTING, "1000")
+    keys = spark.range(9000).selectExpr("IF(id < 3, NULL, least(id, 8998)) AS k")
+    rows = local_frame(spark, zip([None, 5, 8998, -1]), "k long")
+    wide = enrich(rows, [MasterList("list", "k", keys)])
+    assert "hashpartitioning" not in physical_plan(wide)
+    assert_same_rows(wide, zip([None, None, None, 5, 8998, 8998, -1]))
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
@@ -76,8 +87,9 @@ def test_copies_of_one_transaction_are_spread_too(spark, session_setting):
         (ingest.csv_inbox_scoring, ingest_sql.INBOX_SCORES),
         (incremental.stream_daily_metrics, incremental_sql.DAILY_METRICS),
         (incremental.score_table_upsert, incremental_sql.CURRENT_SCORES),
+        (profiling.class_counts, profiling_sql.CLASS_COUNTS),
     ],
-    ids=["batch", "inbox", "stream", "upsert"],
+    ids=["batch", "inbox", "stream", "upsert", "keys only"],
 )
 def test_salted_shuffle_joins_give_the_same_results(spark, small_dir, session_setting, job, sql):
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txscore.functions.literals import quoted
 from txscore.operators.columns import null_non_finite, require_columns
-from txscore.runtime import estimated_bytes, is_in_memory
+from txscore.runtime import estimated_bytes, is_in_memory, settle
 
 # Session setting for the largest lookup table to broadcast, in stored bytes.
 BROADCAST_SETTING = "spark.txscore.broadcastBytes"
@@ -72,6 +72,79 @@ def lookup_join(
     """
     require_columns(rows, keys)
     require_columns(lookup, keys, "the lookup table")
+    hot = None
+    if not fits_broadcast(lookup):
+        (hot,) = hot_key_hashes(rows if history is None else history, [keys])
+    return _join(rows, lookup, keys, hot, match_null_keys, matched)
+
+
+def enrich(
+    transactions: DataFrame, masters: Sequence[MasterList], history: DataFrame | None = None
+) -> DataFrame:
+    """``transactions`` with the attributes of every master list, and non-finite numbers as null.
+
+    No transaction is lost, and a repeated master key multiplies the transactions that use it. Of a
+    large list without attributes, only those keys are joined. For a stream, ``history`` is a batch
+    of earlier transactions that shows the frequent keys.
+    """
+    require_columns(transactions, [master.key for master in masters])
+    lookups, large = {}, []
+    for master in masters:
+        lookup, fits = null_non_finite(master.rows), fits_broadcast(master.rows)
+        if not fits and lookup.columns == [master.key]:
+            copies = lookup.groupBy(master.key).agg(F.count("*").alias("_copies"))
+            fits = fits_broadcast(lookup := settle(copies.where("_copies > 1")))
+        lookups[master.key] = lookup
+        large += [] if fits else [master.key]
+
+    wide = null_non_finite(transactions)
+    if large:
+        # This lets the salt tell apart copies of one transaction, and is the same on a retry.
+        wide = wide.withColumn("_read_by", F.spark_partition_id())
+    history = transactions if history is None else history
+    hot = dict(zip(large, hot_key_hashes(history, [[key] for key in large])))
+    for key, lookup in lookups.items():
+        wide = _join(wide, lookup, [key], hot.get(key))
+        if "_copies" in lookup.columns:
+            repeated = F.expr("explode(sequence(1, coalesce(_copies, 1)))")
+            wide = wide.withColumn("_copies", repeated).drop("_copies")
+    return wide.drop("_read_by")
+
+
+def hot_key_hashes(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each join's key columns, hashes of the keys that would fill much of a shuffle partition.
+
+    All joins are sampled in one scan.
+    """
+    if rows.isStreaming or not joins:
+        return [[] for _ in joins]
+    hashes = rows.select(F.array(*(F.xxhash64(*keys) for keys in joins)).alias("keys"))
+    counts = (
+        hashes.sample(_HOT_KEY_SAMPLE, seed=0)
+        .selectExpr("posexplode(array_prepend(keys, 0L)) AS (join_no, key)")
+        .groupBy("join_no", "key")
+        .count()
+        .orderBy(F.desc("count"), "join_no", "key")
+        .take(1 + len(joins) * _MAX_HOT_KEYS)
+    )
+    # The constant in front occurs in every row, so it comes first and counts the sample.
+    total = counts[0]["count"] if counts else 0
+    least = max(total / (_SALTS_PER_PARTITION * _shuffle_partitions(rows)), 2)
+    return [
+        [key for join_no, key, count in counts if join_no == number and count > least]
+        for number in range(1, len(joins) + 1)
+    ]
+
+
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int] | None,
+    match_null_keys: bool = True,
+    matched: str | None = None,
+) -> DataFrame:
+    """Join by shuffle with the ``hot`` keys salted or, if that is None, by broadcast."""
     attributes = [name for name in lookup.columns if name not in keys]
     clashing = set(attributes) & set(rows.columns)
 
@@ -87,9 +160,9 @@ def lookup_join(
 
     equals = "<=>" if match_null_keys else "="
     conditions = [f"_rows.{key} {equals} _lookup.{key}" for key in map(quoted, keys)]
-    if fits_broadcast(lookup):
+    if hot is None:
         lookup = F.broadcast(lookup)
-    elif hot := hot_key_hashes(rows if history is None else history, keys):
+    elif hot:
         rows, lookup = _salted(rows, lookup, keys, hot)
         conditions.append("_rows._salt = _lookup._salt")
     joined = rows.alias("_rows").join(
@@ -98,37 +171,6 @@ def lookup_join(
     return joined.selectExpr(*columns)
 
 
-def enrich(
-    transactions: DataFrame, masters: Sequence[MasterList], history: DataFrame | None = None
-) -> DataFrame:
-    """``transactions`` with the attributes of every master list, and non-finite numbers as null.
-
-    No transaction is lost, and a repeated master key multiplies the transactions that use it.
-    For a stream, ``history`` is a batch of earlier transactions that shows the frequent keys.
-    """
-    history = transactions if history is None else history
-    wide = null_non_finite(transactions)
-    if not all(fits_broadcast(master.rows) for master in masters):
-        # This lets the salt tell apart copies of one transaction, and is the same on a retry.
-        wide = wide.withColumn("_read_by", F.spark_partition_id())
-    for master in masters:
-        wide = lookup_join(wide, null_non_finite(master.rows), master.key, history=history)
-    return wide.drop("_read_by")
-
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each take up a good part of a shuffle partition."""
-    if rows.isStreaming:
-        return []
-    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = hashes.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1)
-    if not counts:
-        return []
-    (_, total), *frequent = counts
-    least = max(total / (_SALTS_PER_PARTITION * _shuffle_partitions(rows)), 2)
-    return [key for key, count in frequent if count > least]
-
-
 def _salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
