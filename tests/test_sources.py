@@ -16,7 +16,7 @@ from tests.support.compare import (
 from tests.support.stops import Stopped, stop_at_step
 from tests.support.tables import csv_line, odd_tables, read_table, write_tables
 from txscore.errors import InputError, MissingColumnsError
-from txscore.plans import ingest, ingest_sql, perceptrons, trees
+from txscore.plans import ingest, ingest_sql, perceptrons, trees, trials
 from txscore.runtime import local_frame
 from txscore.schema import LABELLED_PAYMENT, MASTER_KEYS, TABLES, TEST, TRAIN, csv_name
 from txscore.sources import stored_table
@@ -41,19 +41,23 @@ def write_csv(path, columns, rows):
     write_lines(path, [csv_line(map(csv_name, columns)), *records])
 
 
-@pytest.fixture(scope="module")
-def csv_dir(small_dir, tmp_path_factory):
-    """The small tables as the CSV files that they could have come from."""
-    folder, files = tmp_path_factory.mktemp("csv"), defaultdict(list)
-    for row in sorted(read_table(small_dir, TRAIN), key=lambda row: row["row_no"]):
+def write_as_csv(data_dir, folder, restyle=dict):
+    """The tables as the CSV files that they could have come from."""
+    files = defaultdict(list)
+    for row in sorted(read_table(data_dir, TRAIN), key=lambda row: row["row_no"]):
         files[row["source_file"]].append(row)
     for name, rows in files.items():
-        write_csv(folder / name, LABELLED_PAYMENT, rows)
+        write_csv(folder / name, LABELLED_PAYMENT, map(restyle, rows))
     for name in (TEST, *MASTER_KEYS):
-        write_csv(folder / f"{name}.csv", TABLES[name], read_table(small_dir, name))
+        write_csv(folder / f"{name}.csv", TABLES[name], map(restyle, read_table(data_dir, name)))
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def csv_dir(small_dir, tmp_path_factory):
+    return write_as_csv(small_dir, tmp_path_factory.mktemp("csv"))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, session_setting):
     session_setting("spark.sql.files.maxPartitionBytes", "2000")
     files = {"in a+b [1]%.txt": [f"line {n}\r" for n in range(900)], "in_2": ["", "x"], "in_3": []}
@@ -121,19 +125,90 @@ def test_inbox_scoring_sets_aside_unusable_files_and_bad_lines(spark, odd_dir, t
     assert len(read_csv_folder(tmp_path / "scores")) == scored.count()
 
 
-@pytest.mark.parametrize("job", [trees.fraud_scoring_job, perceptrons.perceptron_fit_per_file])
+@pytest.mark.parametrize("job", [trees.fraud_scoring_job, trials.perceptron_fit_per_file])
 def test_jobs_give_the_same_result_on_csv_files(spark, small_dir, csv_dir, job):
     assert_same_rows(job(spark, csv_dir), tuples(job(spark, small_dir)))
 
 
-def test_bad_records_of_a_table_are_quarantined(spark, tmp_path):
+def test_a_bad_needed_value_stops_the_job_unless_it_may_be_quarantined(
+    spark, tmp_path, session_setting
+):
     write_lines(tmp_path / "merchants.csv", ["MERCHANT_ID,MCC_CODE", "M1,5411", "M2,groceries"])
+    assert DataFolder(spark, tmp_path).table("merchants", "merchant_id").count() == 2
+    with pytest.raises(InputError, match="merchants.csv, line 3: bad_value in MCC_CODE"):
+        DataFolder(spark, tmp_path).table("merchants", "merchant_id", "mcc_code")
+
+    session_setting("spark.txscore.quarantineBadRecords", "true")
     data = DataFolder(spark, tmp_path, Outputs(spark, tmp_path / "output"))
     assert tuples(data.table("merchants", "merchant_id", "mcc_code")) == [("M1", 5411)]
     quarantine = spark.read.parquet(str(tmp_path / "output" / "quarantine_merchants.parquet"))
     assert tuples(quarantine) == [("merchants.csv", 3, "M2,groceries", "bad_value", "mcc_code")]
 
 
+def test_unread_columns_and_whole_decimals_cost_no_score(spark, small_dir, tmp_path):
+    def restyle(row):
+        decimals = {name: float(row[name]) for name in ("mcc_code", "tx_fraud") if row.get(name)}
+        return {**row, **decimals, "is_recurring_transaction": "Y"}
+
+    scores = trees.fraud_scoring_job(spark, write_as_csv(small_dir, tmp_path, restyle))
+    assert_same_rows(scores, tuples(trees.fraud_scoring_job(spark, small_dir)))
+
+
+@pytest.fixture
+def undeclared_dir(tmp_path):
+    """Made-up files with columns that no schema declares; some lines are corrupted on purpose."""
+    keys = "CUSTOMER_ID,MERCHANT_ID,TERMINAL_ID"
+    files = {
+        f"{TRAIN}.csv": [
+            f"{keys},TX_FRAUD,Risk,staff,Risk", "C,M1,T,0,1,x,9", 'C,"M2",T,1,4,NA', "C,NA,T,0,2,y",
+        ],
+        f"{TEST}_other.csv": [f"Risk,,risk,{keys}", "1e999,true,,7,M1,T", '"open', "1,2,3,4,5,6,7"],
+        f"{TEST}_keyless.csv": ["CUSTOMER_ID,MERCHANT_ID", "C,M1"],
+        f"{TEST}_empty.csv": [keys],
+        f"{TEST}_blank.csv": [""],
+        "customers.csv": ["CUSTOMER_ID"],
+        "merchants.csv": ["MERCHANT_ID,staff,floors", "M1,10,1", "M2,20,3", "M2,NA,3"],
+        "terminals.csv": ["TERMINAL_ID,maker", "T,Acme"],
+    }
+    for name, lines in files.items():
+        write_lines(tmp_path / "data" / name, lines)
+    return tmp_path / "data"
+
+
+def test_a_tree_splits_on_undeclared_columns(spark, undeclared_dir, tmp_path):
+    def root(data_dir, feature):
+        nodes = trees.tree_fit(spark, data_dir, max_leaves=2, features=(feature,))
+        return tuple(nodes.where("node_path = 'T'").select("feature", "threshold").first())
+
+    assert root(undeclared_dir, "Risk") == ("Risk", 3.0)
+    assert root(undeclared_dir, "floors") == ("floors", 2.0)
+    stored = spark.sql("VALUES ('M1', 0.5), ('M2', 1.5) AS t(merchant_id, rating)")
+    stored.write.parquet(str(undeclared_dir / "merchants.parquet"))
+    assert root(undeclared_dir, "rating") == ("rating", 1.0)
+
+
+def test_files_without_a_schema_are_joined_profiled_and_stored(spark, undeclared_dir, tmp_path):
+    write_lines(tmp_path / "joined" / "stale", ["from an earlier run"])
+    profile = ingest.csv_inferred_profile(spark, undeclared_dir, tmp_path)
+    found = {row[:2]: row[2:] for row in tuples(profile)}
+    train, other, nothing = f"{TRAIN}.csv", f"{TEST}_other.csv", (None,) * 7
+    assert found[train, "Risk"] == (True, 4, 0, 2.75, 1.5, 1.0, 1.75, 3.0, 4.0, 4.0)
+    assert found[train, "staff_x"] == (False, 2, 2, *nothing)
+    assert found[train, "staff_y"][:4] == (True, 2, 2, 15.0)
+    assert found[train, "maker"] == (False, 4, 0, *nothing)
+    assert found[other, "Risk"] == found[other, "risk"] == (True, 0, 1, *nothing)
+    assert len(found) == 2 * (6 + 3)
+
+    paths = dict(tuples(spark.read.parquet(str(tmp_path / "joined_files.parquet"))))
+    names = "Risk", "unnamed", "risk_2", "CUSTOMER_ID", "staff"
+    joined = spark.read.parquet(paths[other]).select(*names)
+    assert tuples(joined) == [(math.inf, True, None, 7, 10.0)]
+    assert not (tmp_path / "joined" / "stale").exists()
+    assert [row["line_no"] for row in read_table(tmp_path, "left_out")] == [3, 4]
+    reasons = {row["reason"] for row in read_csv_folder(tmp_path / "reports" / "set_aside")}
+    assert reasons == {"lacks TERMINAL_ID", "no records", "no readable header"}
+
+
 def test_absent_tables_and_columns_are_clear_errors(spark, tmp_path):
     tables = odd_tables()
     del tables["terminals"]

@@ -66,6 +66,11 @@ def typed_sql(text: str, sql_type: str, is_label: bool = False) -> str:
     return rf"IF({text} RLIKE r'\A{form}\z', try_cast({text} AS {sql_type}), NULL)"
 
 
+def without_zero_fraction(text: str) -> str:
+    """SQL that turns ``5411.0``, as tools write a whole number beside gaps, into ``5411``."""
+    return rf"regexp_replace({text}, r'(?<=[0-9])\.0*+ *+\z', '')"
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

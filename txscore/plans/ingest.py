@@ -10,13 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.operators.enrich import enrich
+from txscore.operators.enrich import MasterList, enrich
 from txscore.operators.ranking import with_running_totals
 from txscore.plans.saved_models import saved_tree
-from txscore.runtime import in_parallel
+from txscore.runtime import in_parallel, scratch_scope
 from txscore.schema import AMOUNTS, JOIN_KEYS, LABEL, LABELLED_PAYMENT, MASTER_KEYS, TEST, TRAIN
 from txscore.sources.data_folder import DataFolder
 from txscore.sources.outputs import Outputs
+from txscore.sources.raw_tables import RawTables
 
 TRANSACTION_FILES = "transactions_"
 
@@ -33,7 +34,7 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     Writes the accepted records as ``transactions`` and the rejected lines as ``quarantine``.
     """
-    records = DataFolder(spark, data_dir).inbox(TRANSACTION_FILES).read(LABELLED_PAYMENT)
+    records = DataFolder(spark, data_dir).inbox(TRANSACTION_FILES).read(LABELLED_PAYMENT).stored()
     outputs = Outputs(spark, output_dir)
     accepted, _ = in_parallel(
         spark,
@@ -53,6 +54,31 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).inbox(TRANSACTION_FILES).infer_types()
 
 
+def csv_inferred_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join each raw file to the master lists without a schema, and describe every column it has.
+
+    Any numeric one can then be named among a tree's features. Writes the ``joined`` rows in their
+    inferred types, ``joined_files`` that says where, and the ``left_out`` lines, and reports the
+    files ``set_aside``.
+    """
+    outputs = Outputs(spark, output_dir)
+    data = DataFolder(spark, data_dir, outputs)
+    data.open("csv_lines", *MASTER_KEYS)
+    masters = [MasterList(name, key, data.as_held(name, key)) for name, key in MASTER_KEYS.items()]
+    with scratch_scope():
+        tables = RawTables(data.inbox(TRANSACTION_FILES), masters)
+        profile, *_ = in_parallel(
+            spark,
+            lambda: outputs.write_table(tables.profile(), "column_profile"),
+            lambda: tables.write(outputs, "joined"),
+            lambda: outputs.write_table(tables.left_out, "left_out"),
+            lambda: outputs.write_report(tables.set_aside, "set_aside"),
+        )
+    return profile
+
+
 def prefix_scan(spark: SparkSession, data_dir: str, *, prefix: str = TRAIN) -> DataFrame:
     """Number the files with a name prefix as batches, and count what each would load."""
     files = DataFolder(spark, data_dir).inbox(prefix)
@@ -99,7 +125,7 @@ def csv_inbox_scoring(
 
     needed = NEEDED_COLUMNS["tree", TEST]
     unusable = files.missing_columns(needed).where("size(missing_columns) > 0")
-    records = files.having(needed).read(LABELLED_PAYMENT)
+    records = files.having(needed).read(LABELLED_PAYMENT).stored()
     transactions = records.accepted.select("file_name", "line_no", *needed)
     scored = tree.transform(enrich(transactions, data.masters(tree.features))).select(
         "file_name", "line_no", "tx_id", F.col("p1").alias(LABEL)

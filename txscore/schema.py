@@ -86,10 +86,12 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+_UPPER_CASE = {column for table in TABLES.values() for column in table} - set(COORDINATES)
+
 
 def csv_name(column: str) -> str:
-    """How a column is spelled in CSV headers: upper case, except for the coordinates."""
-    return column if column in COORDINATES else column.upper()
+    """A column's spelling in CSV headers: upper case, unless it is a coordinate or undeclared."""
+    return column.upper() if column in _UPPER_CASE else column
 
 
 def ddl(columns: Mapping[str, str]) -> str:

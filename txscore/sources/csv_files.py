@@ -19,11 +19,12 @@ from txscore.functions.csv_fields import (
     split_fields,
     typed_sql,
     unless_missing,
+    without_zero_fraction,
 )
 from txscore.functions.literals import constant_array, quoted, text_sql
 from txscore.operators.columns import with_computed_once
 from txscore.operators.enrich import lookup_join
-from txscore.runtime import settle
+from txscore.runtime import materialize, settle
 from txscore.schema import LABEL, csv_name
 
 
@@ -34,6 +35,11 @@ class CheckedRecords:
     rows: DataFrame
     columns: tuple[str, ...]
 
+    def stored(self) -> CheckedRecords:
+        """The same records, parsed once for callers that read both kinds, or one kind often."""
+        rows = self.rows.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+        return CheckedRecords(materialize(rows, "records"), self.columns)
+
     @property
     def accepted(self) -> DataFrame:
         return self.rows.where("reason IS NULL").select(
@@ -78,13 +84,18 @@ class CsvFiles:
         return CsvFiles(self.lines, self.headers.where(F.size(_lacking(needed)) == 0))
 
     def read(
-        self, columns: Mapping[str, str], spelling: Callable[[str], str] = csv_name
+        self,
+        columns: Mapping[str, str],
+        spelling: Callable[[str], str] = csv_name,
+        *,
+        lenient: bool = False,
     ) -> CheckedRecords:
         """Every record with the given columns and types, found by their ``spelling`` in headers.
 
         Missing tokens, absent columns and the absent fields of a short record are null. A record
         is rejected for the first of ``bad_quote``, ``too_many_fields`` and ``bad_value`` that
-        applies; for the last, ``column_name`` is the first column whose text does not fit.
+        applies; for the last, ``column_name`` is the first column whose text does not fit. If
+        ``lenient``, whole numbers may end in a fraction of zeros, and a label may be any of them.
         """
         # Spark works this out while planning, where a lambda's variable would be shared by the
         # threads that write accepted and rejected records. So it is spelled out.
@@ -92,11 +103,13 @@ class CsvFiles:
         found = ", ".join(f"int(array_position(header, {name})) - 1" for name in names)
         places = F.expr(f"array({found}) AS places")
         texts = F.transform("places", lambda place: unless_missing(F.get("fields", place)))
-        records = with_computed_once(self._records(places), "texts", texts)
+        records = with_computed_once(self.records(places), "texts", texts)
 
         typed, unfit = [], ["WHEN fault IS NOT NULL THEN string(NULL)"]
         for n, (name, kind) in enumerate(columns.items()):
-            value = typed_sql(f"texts[{n}]", kind, is_label=name == LABEL)
+            text = f"texts[{n}]"
+            text = without_zero_fraction(text) if lenient and kind in ("int", "bigint") else text
+            value = typed_sql(text, kind, is_label=name == LABEL and not lenient)
             typed.append(f"{value} AS {quoted(name)}")
             if kind != "string":
                 is_unfit = f"texts[{n}] IS NOT NULL AND {value} IS NULL"
@@ -115,7 +128,7 @@ class CsvFiles:
         Records with broken quotes or too many fields are left out.
         """
         values = (
-            self._records()
+            self.records()
             .where("fault IS NULL")
             .selectExpr("file_name", "fields", "explode(sequence(1, width)) AS column_no")
             .selectExpr("file_name", "column_no", "get(fields, column_no - 1) AS field")
@@ -148,7 +161,7 @@ class CsvFiles:
             "inferred_type",
         )
 
-    def _records(self, *per_file: Column) -> DataFrame:
+    def records(self, *per_file: Column) -> DataFrame:
         """The non-empty lines after each header, with ``fields`` and any structural ``fault``."""
         layouts = self.headers.select(
             "file_name", "header_line_no", F.size("header").alias("width"), *per_file

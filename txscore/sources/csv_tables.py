@@ -6,13 +6,16 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.errors import MissingColumnsError
+from txscore.errors import InputError, MissingColumnsError
+from txscore.functions.literals import quoted
+from txscore.operators.columns import select_columns
 from txscore.operators.enrich import lookup_join
-from txscore.runtime import collect_bounded, local_frame, materialize
-from txscore.schema import TABLES
+from txscore.runtime import collect_bounded, local_frame
+from txscore.schema import TABLES, csv_name
+from txscore.settings import MAX_CSV_COLUMNS, QUARANTINE_BAD_RECORDS
 from txscore.sources.csv_files import CheckedRecords, CsvFiles
 from txscore.sources.lines import read_lines, read_named_files
 from txscore.sources.outputs import Outputs
@@ -25,44 +28,72 @@ _ORIGIN = ("row_no", "source_file")
 # A record's row number has its file's number in the high bits and its line's in these.
 _LINE_BITS = 40
 
-_MAX_COLUMNS = 1_000
-
 
 class CsvTable:
     """One of the input tables, loaded from some files of a folder in the order given.
 
-    Records that cannot be loaded go to ``quarantine_<name>`` among the ``outputs``.
+    Only the columns that are asked for are checked, so nothing in the others can cost a row. A
+    record with a bad needed value or a broken structure stops the job. With the setting
+    `QUARANTINE_BAD_RECORDS` it goes to ``quarantine_<name>`` among the ``outputs`` instead.
     """
 
     def __init__(
         self, spark: SparkSession, name: str, folder: str, files: Sequence[str], outputs: Outputs
     ):
-        self._name, self._outputs = name, outputs
+        self._spark, self._name, self._outputs = spark, name, outputs
         self._files = CsvFiles.of(read_named_files(spark, folder, files))
         self._numbers = local_frame(spark, enumerate(files), "file_no bigint, file_name string")
+        self._loaded: DataFrame | None = None
+
+    @cached_property
+    def undeclared(self) -> dict[str, str]:
+        """The columns that the files have beyond the table's own, with their inferred types."""
+        declared = {name.lower() for name in TABLES[self._name]}
+        found = common_types(self._files)
+        return {name: kind for name, kind in found.items() if name and name.lower() not in declared}
+
+    @property
+    def columns(self) -> list[str]:
+        """The declared columns that every file has, and then the undeclared ones."""
+        lacking = self._files.missing_columns(list(TABLES[self._name]))
+        absent = lacking.select(F.explode("missing_columns")).distinct().collect()
+        declared = [name for name in TABLES[self._name] if (csv_name(name),) not in absent]
+        return [*declared, *self.undeclared]
 
     def select(self, columns: Sequence[str]) -> DataFrame:
         """Some columns of the table; an error if the header of any file lacks one."""
-        lacking = self._files.missing_columns([name for name in columns if name not in _ORIGIN])
+        loaded = self._loaded.columns if self._loaded else []
+        if not set(columns) <= set(loaded):
+            self._loaded = self._load([name for name in (*loaded, *columns) if name not in _ORIGIN])
+        return select_columns(self._loaded, columns)
+
+    def _load(self, columns: Sequence[str]) -> DataFrame:
+        lacking = self._files.missing_columns(columns)
         if unusable := lacking.where("size(missing_columns) > 0").first():
             raise MissingColumnsError(unusable.file_name, unusable.missing_columns)
-        return self._rows.select(*columns)
-
-    @cached_property
-    def _rows(self) -> DataFrame:
-        types = {name: kind for name, kind in TABLES[self._name].items() if name not in _ORIGIN}
-        records, quarantine = self._files.read(types), f"quarantine_{self._name}"
-        if n_rejected := self._outputs.write_table(records.rejected, quarantine).count():
-            log.warning("%d records went to %s in %s", n_rejected, quarantine, self._outputs.path)
-
-        rows = lookup_join(records.accepted, self._numbers, "file_name", history=self._files.lines)
+        declared = TABLES[self._name]
+        types = {c: declared.get(c) or self.undeclared.get(c, "double") for c in columns}
+        records = self._files.read(types, lenient=True).stored()
+        if bad := records.rejected.orderBy("file_name", "line_no").first():
+            self._set_aside(records.rejected, bad)
+        rows = lookup_join(records.accepted, self._numbers, "file_name")
         row_no = f"shiftleft(file_no, {_LINE_BITS}) + line_no AS row_no"
-        return materialize(rows.selectExpr(row_no, "file_name AS source_file", *types), self._name)
+        return rows.selectExpr(row_no, "file_name AS source_file", *map(quoted, types))
 
+    def _set_aside(self, rejected: DataFrame, first: Row) -> None:
+        if not QUARANTINE_BAD_RECORDS.of(self._spark):
+            column = f" in {csv_name(first.column_name)}" if first.column_name else ""
+            raise InputError(
+                f"{first.file_name}, line {first.line_no}: {first.reason}{column}. Repair it, or"
+                f" set {QUARANTINE_BAD_RECORDS.name} to go on without {rejected.count()} records"
+            )
+        quarantine = f"quarantine_{self._name}"
+        n_rejected = self._outputs.write_table(rejected, quarantine).count()
+        log.warning("%d records went to %s in %s", n_rejected, quarantine, self._outputs.path)
 
-def read_inferred(spark: SparkSession, folder: str, prefix: str = "") -> CheckedRecords:
-    """Any headed CSV files, each column under its own name with a type that fits all files."""
-    files = CsvFiles.of(read_lines(spark, folder, prefix))
+
+def common_types(files: CsvFiles) -> dict[str, str]:
+    """Each column by its name in the headers, with the narrowest type that fits all files."""
 
     def always(*types: str) -> Column:
         return F.bool_and((F.col("n_present") == 0) | F.col("inferred_type").isin(*types))
@@ -74,6 +105,11 @@ def read_inferred(spark: SparkSession, folder: str, prefix: str = "") -> Checked
         .otherwise("string")
     )
     columns = files.infer_types().groupBy("column_name").agg(F.min("column_no"), common_type)
-    found = collect_bounded(columns, _MAX_COLUMNS, "columns")
-    in_order = sorted((place, name, kind) for name, place, kind in found)
-    return files.read({name: kind for _, name, kind in in_order}, spelling=str)
+    found = collect_bounded(columns, MAX_CSV_COLUMNS, "columns")
+    return {name: kind for _, name, kind in sorted((no, name, kind) for name, no, kind in found)}
+
+
+def read_inferred(spark: SparkSession, folder: str, prefix: str = "") -> CheckedRecords:
+    """Any headed CSV files, each column under its own name with a type that fits all files."""
+    files = CsvFiles.of(read_lines(spark, folder, prefix))
+    return files.read(common_types(files), spelling=str)

@@ -7,8 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from txscore.errors import InputError, MissingColumnsError
+from txscore.errors import InputError
 from txscore.files import Folder, escape_glob
 from txscore.functions.literals import quoted
 from txscore.operators.columns import labelled, require_columns, select_columns
@@ -25,12 +26,18 @@ class DataFolder:
     """A folder that holds each table as ``<name>.parquet`` or, failing that, as ``<name>.csv``.
 
     Training transactions in CSV form are all files whose name starts with the table's, loaded in
-    name order. Records that cannot be loaded go to ``quarantine_<name>`` among the ``outputs``.
-    Only the columns that a job asks for are needed; the absence of one is a clear error.
+    name order; see `CsvTable` for bad records. Only the columns that a job asks for are needed, and
+    the absence of one is a clear error. It may also ask for columns beyond the declared ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, outputs: Outputs | None = None):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        outputs: Outputs | None = None,
+        files_per_batch: int | None = None,
+    ):
+        self.spark, self._files_per_batch = spark, files_per_batch
         self._folder = Folder(spark, path)
         self._outputs = outputs
         self._parquet_tables: dict[str, DataFrame | None] = {}
@@ -41,12 +48,23 @@ class DataFolder:
         return self._folder.has(f"{name}.parquet") or bool(self._csv_names(name))
 
     def table(self, name: str, *columns: str) -> DataFrame:
-        """Some columns of a table, or all, with their declared types."""
+        """Some columns of a table, or all declared ones. Others keep or infer their types."""
         stored = self._parquet(name)
         if stored is None:
-            return self._csv(name).select(_declared(name, columns))
+            return self._csv(name).select(_wanted(name, columns))
         return _typed(stored, name, columns)
 
+    def as_held(self, name: str, key: str) -> DataFrame:
+        """A table with just the columns that it holds, declared or not; ``key`` must be one."""
+        stored = self._parquet(name)
+        return self.table(name, key, *(self._csv(name) if stored is None else stored).columns)
+
+    def undeclared(self, name: str) -> list[str]:
+        """The columns that a table holds beyond those of its schema."""
+        stored = self._parquet(name)
+        held = self._csv(name).undeclared if stored is None else stored.columns
+        return [column for column in held if column not in TABLES[name]]
+
     def train(self, *columns: str) -> DataFrame:
         return self.table(TRAIN, *columns)
 
@@ -57,7 +75,7 @@ class DataFolder:
         """The master lists in join order, each with its key and its share of ``attributes``."""
 
         def read(name: str, key: str) -> MasterList:
-            own = [column for column in TABLES[name] if attributes is None or column in attributes]
+            own = TABLES[name] if attributes is None else self._share(name, attributes)
             return MasterList(name, key, self.table(name, key, *own))
 
         self.open(*MASTER_KEYS)
@@ -66,13 +84,13 @@ class DataFolder:
     def enriched(self, name: str, *columns: str) -> DataFrame:
         """Some columns, or all, of a transaction table joined to the master lists."""
         self.open(name, *MASTER_KEYS)
-        return self._enrich(self.table(name, *_needed_to_enrich(name, columns)), columns)
+        return self._enrich(self.table(name, *self._needed_to_enrich(name, columns)), columns)
 
     def training_rows(self, *columns: str) -> DataFrame:
         """Some columns, and the label, of the enriched training rows known to be 0 or 1."""
         self.open(TRAIN, *MASTER_KEYS)
         columns = (*columns, LABEL)
-        return self._enrich(labelled(self.train(*_needed_to_enrich(TRAIN, columns))), columns)
+        return self._enrich(labelled(self.train(*self._needed_to_enrich(TRAIN, columns))), columns)
 
     def inbox(self, prefix: str) -> CsvFiles:
         """The raw files whose name starts with ``prefix``.
@@ -83,25 +101,24 @@ class DataFolder:
             return CsvFiles.of(read_lines(self.spark, self._folder.path, prefix))
         return CsvFiles.of(self.table("csv_lines").where(F.col("file_name").startswith(prefix)))
 
-    def stream(self, name: str, *columns: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of the files that it has and that are added to it."""
+    def stream(self, name: str, *columns: str) -> DataFrame:
+        """A Parquet table as a stream of the files that it has and that are added to it.
+
+        A batch takes at most ``files_per_batch`` of them, by default one for each core.
+        """
         stored, entry = self._parquet(name), f"{name}.parquet"
         if stored is None:
             raise InputError(f"{self._folder.child(entry)} does not exist")
-        reader = self.spark.readStream.schema(stored.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, self._files_per_batch).schema(stored.schema)
         # A stream's path has to be a folder or a pattern, so a lone file is named by a pattern.
         pattern = entry if self._folder.has_folder(entry) else f"{{{entry}}}"
         return _typed(reader.parquet(f"{escape_glob(self._folder.path)}/{pattern}"), name, columns)
 
-    def enriched_stream(
-        self, name: str, *columns: str, files_per_batch: int | None = None
-    ) -> DataFrame:
+    def enriched_stream(self, name: str, *columns: str) -> DataFrame:
         """As `enriched`, but as a `stream`. The rows that are there now show the frequent keys."""
         self.open(name, *MASTER_KEYS)
-        needed = _needed_to_enrich(name, columns)
-        arriving = self.stream(name, *needed, files_per_batch=files_per_batch)
+        needed = self._needed_to_enrich(name, columns)
+        arriving = self.stream(name, *needed)
         return self._enrich(arriving, columns, history=self.table(name, *JOIN_KEYS))
 
     def open(self, *names: str) -> None:
@@ -112,9 +129,21 @@ class DataFolder:
     def _enrich(
         self, rows: DataFrame, columns: Sequence[str], history: DataFrame | None = None
     ) -> DataFrame:
-        wide = enrich(rows, self.masters(columns or None), history)
+        attributes = [column for column in columns if column not in rows.columns]
+        wide = enrich(rows, self.masters(attributes if columns else None), history)
         return select_columns(wide, list(dict.fromkeys(columns))) if columns else wide
 
+    def _share(self, name: str, columns: Sequence[str]) -> list[str]:
+        """Those of ``columns`` that a table has. Its files are asked only about undeclared ones."""
+        own = [column for column in TABLES[name] if column in columns]
+        if unknown := set(columns).difference(*(TABLES[table] for table in (TRAIN, *MASTER_KEYS))):
+            own += [column for column in self.undeclared(name) if column in unknown]
+        return own
+
+    def _needed_to_enrich(self, name: str, columns: Sequence[str]) -> list[str]:
+        """The table's own share of ``columns``, and its keys; no list, meaning all, for none."""
+        return [*self._share(name, columns), *JOIN_KEYS] if columns else []
+
     def _parquet(self, name: str) -> DataFrame | None:
         if name not in self._parquet_tables:
             entry = f"{name}.parquet"
@@ -137,21 +166,22 @@ class DataFolder:
         return [f"{name}.csv"] if self._folder.has(f"{name}.csv") else []
 
 
-def _declared(name: str, columns: Sequence[str]) -> list[str]:
-    """``columns`` without repeats, or all of the table's if there are none."""
-    if unknown := [column for column in columns if column not in TABLES[name]]:
-        raise MissingColumnsError(name, unknown)
-    return list(dict.fromkeys(columns or TABLES[name]))
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that works off a backlog in batches, so that a stop repeats only the last."""
+    most = files_per_batch or spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxFilesPerTrigger", most)
 
 
-def _needed_to_enrich(name: str, columns: Sequence[str]) -> list[str]:
-    """The table's own share of ``columns``, and its keys; no list, meaning all, for none."""
-    return [*(c for c in columns if c in TABLES[name]), *JOIN_KEYS] if columns else []
+def _wanted(name: str, columns: Sequence[str]) -> list[str]:
+    """``columns`` without repeats, or all that the table declares if there are none."""
+    return list(dict.fromkeys(columns or TABLES[name]))
 
 
 def _typed(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    columns = _declared(name, columns)
+    def typed(column: str) -> str:
+        kind = TABLES[name].get(column)
+        return f"CAST({quoted(column)} AS {kind}) AS {quoted(column)}" if kind else quoted(column)
+
+    columns = _wanted(name, columns)
     require_columns(rows, columns, name)
-    return rows.selectExpr(
-        *(f"CAST({quoted(c)} AS {TABLES[name][c]}) AS {quoted(c)}" for c in columns)
-    )
+    return rows.selectExpr(*map(typed, columns))

@@ -6,9 +6,9 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from txscore.files import Folder
+from txscore.files import Folder, escape_glob
 
 _ENTRY = re.compile(r"(\d{12})\.json")
 
@@ -17,7 +17,7 @@ class Journal:
     """Small records by ascending step number. Each appears whole or not at all, and is final."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+        self._spark, self._folder = spark, Folder(spark, path)
         self._last_seen: int | None = None
 
     def steps(self) -> list[int]:
@@ -38,6 +38,13 @@ class Journal:
     def read(self, step: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(_entry_name(step)))
 
+    def table(self, schema: str) -> DataFrame:
+        """All records with the fields of ``schema`` and their ``step``, read by the executors."""
+        records = self._spark.read.schema(schema).option("pathGlobFilter", "*.json")
+        return records.json(escape_glob(self._folder.path)).selectExpr(
+            "int(substring_index(_metadata.file_name, '.', 1)) AS step", "*"
+        )
+
     def write(self, step: int, record: dict[str, Any]) -> None:
         """Finish a step. Finishing one twice is an error."""
         self._folder.create_text(_entry_name(step), json.dumps(record))
