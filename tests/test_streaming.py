@@ -6,13 +6,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import naive_perceptron as naive
 from tests.support.compare import assert_same_rows, assert_same_table, run_sql, tuples
 from tests.support.stops import Stopped, stop_at_step
-from tests.support.tables import odd_tables, write_table, write_tables
+from tests.support.tables import odd_tables, read_table, write_table, write_tables
 from txscore.plans import incremental, incremental_sql, ingest_sql
-from txscore.plans.saved_models import saved_tree
 from txscore.schema import LABEL, TEST, TRAIN
 from txscore.sources.data_folder import DataFolder
 from txscore.streaming.ingest import quarantine_table, watch_inbox
-from txscore.streaming.monitoring import track_class_weights, track_daily_metrics
+from txscore.streaming.monitoring import track_class_weights
 from txscore.streaming.score_table import ScoreTable
 
 
@@ -66,15 +65,15 @@ def test_restarts_and_a_replayed_batch_lose_and_double_nothing(spark, tmp_path,
     assert_same_table(result.toArrow(), run_sql(arrivals.data_dir, sql))
 
 
-def test_one_run_of_several_batches_gives_the_same_days(spark, tmp_path):
-    arrivals = Arrivals(tmp_path / "data", TRAIN)
-    for delivery in range(3):
-        arrivals.deliver(delivery)
-    data = DataFolder(spark, arrivals.data_dir)
-    arriving = data.enriched_stream(TRAIN, files_per_batch=1)
-    days = track_daily_metrics(arriving, saved_tree(data), tmp_path / "job").catch_up()
-    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
-    assert_same_table(days.toArrow(), run_sql(arrivals.data_dir, incremental_sql.DAILY_METRICS))
+@pytest.mark.parametrize("job, table, sql", STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+def test_a_backlog_is_committed_in_batches_wherever_it_is_cut(spark, tmp_path, job, table, sql):
+    tables = odd_tables()
+    rows, data_dir = tables.pop(table), write_tables(tmp_path / "data", tables)
+    for part in range(3):
+        write_table(f"{data_dir}/{table}.parquet/{part}.parquet", table, rows[part::3])
+    result = job(spark, data_dir, tmp_path / "output", files_per_batch=2)
+    assert len(list(tmp_path.glob("output/*/checkpoint/commits/[0-9]"))) == 2
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))
 
 
 def test_ingest_quarantines_bad_lines(spark, odd_dir, tmp_path):
@@ -155,3 +154,13 @@ def test_streamed_training_sees_each_batch_once_and_learns_new_categories(spark,
     assert {f"card_brand_{naive.category(row, 'card_brand')}" for row in batches} <= set(names)
     expected = naive.train(batches, names, [0] * len(names), epochs=1)
     assert_same_rows(model, naive.weight_rows(names, expected))
+
+
+def test_streamed_training_never_spoils_the_model_that_it_is_given(spark, medium_dir):
+    rows = naive.labelled(read_table(medium_dir, TRAIN))
+    fraud = [row for row in rows if row[LABEL] == 1]
+    saved = {row["feature"]: row["weight"] for row in read_table(medium_dir, "saved_weights")}
+    _, names, after = zip(*tuples(incremental.stream_perceptron_training(spark, medium_dir)))
+    before = [saved.get(name) or 0.0 for name in names]
+    assert naive.n_correct(after, rows, names) >= naive.n_correct(before, rows, names)
+    assert naive.n_correct(after, fraud, names) >= len(fraud) / 10

@@ -1,7 +1,8 @@
 """Jobs that take in only what is new since their last run on the same output folder.
 
 The ``stream_*`` jobs read a table's Parquet files as a stream, catch up with them, and return their
-current result. To keep one running, build it from `txscore.streaming` and call ``start``.
+current result. They commit after every ``files_per_batch`` files, by default one for each core. To
+keep one running, build it from `txscore.streaming` and call ``start``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from txscore.operators.enrich import lookup_join
 from txscore.operators.ranking import with_running_totals
 from txscore.perceptron.inputs import INPUT_COLUMNS, InputLayout
 from txscore.perceptron.model import Perceptron
+from txscore.perceptron.shards import RUN_ROWS
 from txscore.perceptron.training import RATE, Schedule
 from txscore.plans.saved_models import saved_perceptron, saved_tree, saved_weights
 from txscore.runtime import scratch_scope, settle
@@ -55,71 +57,109 @@ def score_table_upsert(
 
 
 def stream_tree_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Enrich and score test transactions with the saved tree as they arrive."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
     tree = saved_tree(data)
     arriving = data.enriched_stream(TEST, "tx_id", *tree.features)
     return score_stream(arriving, tree, Outputs(spark, output_dir).child("tree_scores")).catch_up()
 
 
 def stream_perceptron_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep one alert per test payment that the saved perceptron flags, however often it is sent."""
-    data, folder = DataFolder(spark, data_dir), Outputs(spark, output_dir).child("alerts")
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
+    folder = Outputs(spark, output_dir).child("alerts")
     arriving = data.stream(TEST, "tx_id", *INPUT_COLUMNS)
     return alert_stream(arriving, saved_perceptron(data), folder).catch_up()
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load each new training file of the inbox once, and quarantine its bad lines.
 
     The inbox is the data folder's ``csv_lines`` table or, if it has none, the folder itself.
     """
-    data, folder = DataFolder(spark, data_dir), Outputs(spark, output_dir).child("ingested")
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
+    folder = Outputs(spark, output_dir).child("ingested")
     if not data.has("csv_lines"):
-        return watch_inbox(spark, data_dir, TRAIN, folder).catch_up()
+        return watch_inbox(spark, data_dir, TRAIN, folder, files_per_batch).catch_up()
     arriving = data.stream("csv_lines").where(F.col("file_name").startswith(TRAIN))
-    return ingest_lines(arriving, folder).catch_up()
+
+    def all_lines() -> DataFrame:
+        return DataFolder(spark, data_dir).table("csv_lines")
+
+    return ingest_lines(arriving, all_lines, folder).catch_up()
 
 
 def stream_class_weights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep class counts and balanced class weights current as labelled transactions arrive."""
-    arriving = DataFolder(spark, data_dir).stream(TRAIN, LABEL)
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
+    arriving = data.stream(TRAIN, LABEL)
     folder = Outputs(spark, output_dir).child("class_weights")
     return monitoring.track_class_weights(arriving, folder).catch_up()
 
 
 def stream_feature_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep running statistics of the features of arriving test transactions."""
-    arriving = DataFolder(spark, data_dir).enriched_stream(TEST, *TREE_FEATURES)
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
+    arriving = data.enriched_stream(TEST, *TREE_FEATURES)
     folder = Outputs(spark, output_dir).child("feature_profile")
     return monitoring.track_feature_profile(arriving, TREE_FEATURES, folder).catch_up()
 
 
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track the saved tree's accuracy and ROC area per day, correcting past days for late rows."""
-    data, folder = DataFolder(spark, data_dir), Outputs(spark, output_dir).child("daily_metrics")
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
+    folder = Outputs(spark, output_dir).child("daily_metrics")
     tree = saved_tree(data)
     arriving = data.enriched_stream(TRAIN, "tx_ts", LABEL, *tree.features)
     return monitoring.track_daily_metrics(arriving, tree, folder).catch_up()
 
 
 def stream_leaf_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Re-estimate the saved tree's leaf probabilities from arriving labels, keeping its rules."""
-    data, folder = DataFolder(spark, data_dir), Outputs(spark, output_dir).child("leaves")
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
+    folder = Outputs(spark, output_dir).child("leaves")
     tree = saved_tree(data)
     arriving = data.enriched_stream(TRAIN, LABEL, *tree.features)
     return monitoring.track_leaves(arriving, tree, folder).catch_up()
@@ -132,10 +172,14 @@ def stream_perceptron_training(
     *,
     rate: float = RATE,
     epochs_per_batch: int = 5,
+    run_rows: int = RUN_ROWS,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep training the saved perceptron on arriving labels, and return its current weights."""
-    data, folder = DataFolder(spark, data_dir), Outputs(spark, output_dir).child("perceptron")
+    data = DataFolder(spark, data_dir, files_per_batch=files_per_batch)
+    folder = Outputs(spark, output_dir).child("perceptron")
     known = saved_weights(data)
     start = Perceptron.by_name(InputLayout.from_names(known), known)
     arriving = data.stream(TRAIN, "row_no", *INPUT_COLUMNS, LABEL)
-    return train_on_stream(arriving, start, Schedule(rate, epochs_per_batch), folder).catch_up()
+    per_batch = Schedule(rate, epochs_per_batch)
+    return train_on_stream(arriving, start, per_batch, folder, run_rows).catch_up()

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txscore.files import escape_glob, join_path
-from txscore.runtime import in_parallel
+from txscore.runtime import in_parallel, settle
 from txscore.schema import LABELLED_PAYMENT, ddl
 from txscore.sources.csv_files import CsvFiles
+from txscore.sources.data_folder import file_stream
 from txscore.sources.lines import decoded_file_name, read_named_files
 from txscore.sources.stored_table import GrowingTable
 from txscore.streaming.job import StreamJob, for_each_batch
@@ -17,18 +19,38 @@ from txscore.streaming.job import StreamJob, for_each_batch
 _LINE = "file_name string, line_no bigint"
 
 
-def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
-    """Load a stream of numbered lines, in which all lines of a file arrive in the same batch."""
-    return _ingest(lines, lambda batch: batch, folder)
+def ingest_lines(
+    lines: DataFrame, all_lines: Callable[[], DataFrame], folder: str
+) -> StreamJob:
+    """Load a stream of numbered lines, in which each file arrives whole.
+
+    A file's lines may still be cut over several batches. It is then loaded by the batch that has
+    its first line, from ``all_lines``, which reads everything that has arrived.
+    """
+
+    def first_lines(some: DataFrame) -> DataFrame:
+        return some.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
 
+    def whole_files(batch: DataFrame) -> DataFrame:
+        touched = settle(first_lines(batch))
+        span = touched.agg(F.min("file_name"), F.max("file_name")).first()
+        nearby = all_lines().where(F.col("file_name").between(*span))
+        begun = settle(first_lines(nearby).join(touched, ["file_name", "line_no"], "semi"))
+        return nearby.join(begun, "file_name", "semi")
 
-def watch_inbox(spark: SparkSession, inbox: str, prefix: str, folder: str) -> StreamJob:
+    return _ingest(lines.select("file_name", "line_no"), whole_files, folder)
+
+
+def watch_inbox(
+    spark: SparkSession, inbox: str, prefix: str, folder: str, files_per_batch: int | None = None
+) -> StreamJob:
     """Load each file that appears in ``inbox`` with a name that starts with ``prefix``, once.
 
     The stream carries only the names of new files, whose lines are then read in parallel.
     """
     listing = (
-        spark.readStream.format("binaryFile")
+        file_stream(spark, files_per_batch)
+        .format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", escape_glob(prefix) + "*")
         .load(escape_glob(str(inbox)))
@@ -54,7 +76,7 @@ def _ingest(
     quarantine = quarantine_table(spark, folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records = CsvFiles.of(lines_of(batch)).read(LABELLED_PAYMENT)
+        records = CsvFiles.of(lines_of(batch)).read(LABELLED_PAYMENT).stored()
         in_parallel(
             spark,
             lambda: loaded.add(records.accepted, batch_id),

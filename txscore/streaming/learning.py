@@ -6,24 +6,29 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from txscore.estimators import PerceptronClassifier
 from txscore.files import join_path
 from txscore.operators.columns import labelled
 from txscore.operators.encoding import Vocabulary
 from txscore.perceptron.inputs import InputLayout
 from txscore.perceptron.model import Perceptron
 from txscore.perceptron.resumable import WeightJournal
-from txscore.perceptron.training import Schedule
+from txscore.perceptron.shards import RUN_ROWS, even_shards
+from txscore.perceptron.training import Schedule, fit_best_round
 from txscore.streaming.job import StreamJob, for_each_batch
 
 
 def train_on_stream(
-    transactions: DataFrame, start: Perceptron, per_batch: Schedule, folder: str
+    transactions: DataFrame,
+    start: Perceptron,
+    per_batch: Schedule,
+    folder: str,
+    run_rows: int = RUN_ROWS,
 ) -> StreamJob:
     """Take the model through ``per_batch`` on every batch, and save it under the batch's number.
 
-    Each batch is sharded over the cluster. A category that the model has no weight for joins it
-    at 0. The result is the current model table.
+    Each batch is sharded over the cluster, and the model changes only if that suits the batch at
+    least as well. A category that it has no weight for joins it at 0. The result is the current
+    model table.
     """
     spark = transactions.sparkSession
     journal = WeightJournal(spark, join_path(folder, "weights"))
@@ -43,8 +48,8 @@ def train_on_stream(
         model = current()
         vocabulary = model.layout.vocabulary.union(Vocabulary.fit(batch, categoricals))
         widened = Perceptron.by_name(replace(model.layout, vocabulary=vocabulary), model.named)
-        learner = PerceptronClassifier(per_batch, widened, shard_by=None)
-        journal.save(batch_id, learner.fit(batch).perceptron)
+        shards = even_shards(batch, widened.layout, "row_no", batch.count(), run_rows=run_rows)
+        journal.save(batch_id, fit_best_round(shards, widened, per_batch))
 
     writer = for_each_batch(labelled(transactions), learn)
     return StreamJob(writer, folder, lambda: current().to_table(spark))
