@@ -1,17 +1,20 @@
 """The jobs that grow and validate trees, against naive versions of them."""
 
+import math
 from collections import defaultdict
 from functools import cache
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import naive_tree
 from tests.support.compare import assert_same_rows, read_csv_folder, read_scores, run_sql, tuples
+from tests.support.tables import csv_line, odd_tables, read_table, write_tables
 from txscore.functions.metrics import accuracy_pct
-from txscore.plans import features, trees, trees_sql
+from txscore.plans import features, features_sql, trees, trees_sql
 from txscore.plans.shared_sql import ENRICHED_TEST
-from txscore.schema import LABEL, TREE_FEATURES
+from txscore.schema import LABEL, TRAIN, TREE_FEATURES
 from txscore.tree import validation
 from txscore.tree.model import DecisionTree
 
@@ -88,6 +91,81 @@ def test_cross_validation_takes_another_scorer(spark, odd_dir):
     assert_same_rows(actual, expected)
 
 
+def test_probabilities_are_scored_by_ranking_and_log_loss(spark, odd_dir):
+    def scores(tree, rows, budget):
+        genuine, fraud = (
+            [float(naive_tree.p1(tree, row, budget)) for row in rows if row[LABEL] == label]
+            for label in (0, 1)
+        )
+        wins = sum((high > low) + (high == low) / 2 for high in fraud for low in genuine)
+        loss = mean(-math.log(max(q, 1e-15)) for q in [*fraud, *(1 - p for p in genuine)])
+        return len(genuine), len(fraud), wins / len(fraud) / len(genuine), loss
+
+    expected = [
+        (budget, fold, side, *scores(tree, rows, budget))
+        for fold, (tree, sides) in enumerate(fold_fits(odd_dir))
+        for side, rows in sides.items()
+        for budget in BUDGETS
+    ]
+    assert_same_rows(trees.cross_validate_probabilities(spark, odd_dir), expected)
+
+
+def test_another_scorer_sees_the_probabilities_even_without_rows(spark, empty_dir):
+    scorers = {"brier": lambda label, p1, n: F.try_divide(F.sum((label - p1) ** 2 * n), F.sum(n))}
+    scores = trees.cross_validate_probabilities(spark, empty_dir, scorers=scorers)
+    assert tuples(scores.select("n0", "n1", "brier")) == [(0, 0, None)] * 140
+
+
+def confusion(rows, predicted):
+    pairs = [(row[LABEL], verdict) for row, verdict in zip(rows, predicted)]
+    auc = naive_tree.label_auc(rows, predicted)
+    return *map(pairs.count, [(1, 1), (0, 1), (0, 0), (1, 0)]), auc if auc is None else float(auc)
+
+
+def test_each_month_is_tested_with_the_tree_of_earlier_ones(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("txscore.tree.backtest.GROUPS_AT_ONCE", 8)
+    parsed = run_sql(data_dir, features_sql.PARSED_TIMES).to_pylist()
+    month_of = {row["row_no"]: row["tx_time"] and f"{row['tx_time']:%Y-%m}" for row in parsed}
+    months = defaultdict(list)
+    for row in training_rows(data_dir):
+        months[month_of[row["row_no"]]].append(row)
+    untimed, past, expected = months.pop(None), [], []
+    for month, rows in sorted(months.items()):
+        if past:
+            predicted = naive_tree.predict(naive_tree.fit(past, 8), rows)
+            expected.append((month, len(past), *confusion(rows, predicted)))
+        past += rows
+    assert_same_rows(trees.tree_monthly_backtest(spark, data_dir, tmp_path), expected)
+    assert read_csv_folder(tmp_path / "reports" / "untimed_rows") == [{"n_rows": str(len(untimed))}]
+
+
+@pytest.mark.parametrize(
+    "inbox, saved, retrained",
+    [
+        ([(1, 1), (1, 1), (9, 0)], (0, 0, 1, 2, 0.5, False), (2, 0, 1, 0, 1.0, True)),
+        ([(9, 1), (9, 0)], (0, 0, 1, 1, 0.5, True), (0, 0, 1, 1, 0.5, False)),
+        ([(1, 1)], (0, 0, 0, 1, None, True), (1, 0, 0, 0, None, False)),
+    ],
+    ids=["better", "equal", "one class"],
+)
+def test_a_retrained_tree_is_published_only_if_better(spark, tmp_path, inbox, saved, retrained):
+    # In this made-up history small amounts are fraud, which the saved tree does not know.
+    history = [{"row_no": n, "tx_amount": 9.0 - 8 * (n % 2), LABEL: n % 2} for n in range(20)]
+    lines = ["TX_AMOUNT,TX_FRAUD", *map(csv_line, inbox), "1,", "1,maybe"]
+    tables = dict.fromkeys(odd_tables(), []) | {
+        TRAIN: history,
+        "saved_tree": odd_tables()["saved_tree"],
+        "csv_lines": [
+            {"file_name": f"{TRAIN}_new.csv", "line_no": n, "line_text": line}
+            for n, line in enumerate(lines, start=1)
+        ],
+    }
+    report = trees.tree_retrain_job(spark, write_tables(tmp_path / "data", tables), tmp_path)
+    assert_same_rows(report, [("saved", 5, *saved), ("retrained", 2, *retrained)])
+    assert len(read_table(tmp_path, "saved_tree")) == (3 if retrained[-1] else 9)
+    assert [row["line_text"] for row in read_table(tmp_path, "quarantine")] == ["1,maybe"]
+
+
 def test_out_of_fold_scores(spark, odd_dir):
     expected = [
         (row["row_no"], row["copy_no"], row[LABEL], row["fold"], float(p1), int(p1 > 0.5))
@@ -127,7 +205,6 @@ def test_fraud_scoring_job_scores_and_reports(spark, odd_dir, tmp_path):
     assert {row["feature"] for row in reports["test_summary"]} == set(TREE_FEATURES)
 
 
-@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_splits_are_counted_exactly_and_nearly_best(spark, medium_dir):
     rows = training_rows(medium_dir)
     best = run_sql(medium_dir, trees_sql.BEST_SPLIT_PER_FEATURE).to_pylist()
@@ -148,7 +225,6 @@ def assert_counted_exactly(split, rows, totals):
     return left, right
 
 
-@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_tree_gains_nearly_as_much(spark, data_dir):
     splits = trees.tree_fit_approx(spark, data_dir).sort("split_order").toArrow().to_pylist()
     assert [split["split_order"] for split in splits] == list(range(1, 15))
@@ -162,10 +238,9 @@ def test_approximate_tree_gains_nearly_as_much(spark, data_dir):
     assert sum(split["gain"] for split in splits) >= 0.95 * exact_total
 
 
-@pytest.mark.usefixtures("approximate_at_any_size")
-def test_approximate_sweep_is_close_to_the_exact_one(spark, small_dir):
-    scores, _ = sweep(small_dir)
-    rows = trees.leaf_budget_sweep_approx(spark, small_dir).sort("max_leaves").collect()
+def test_approximate_sweep_is_close_to_the_exact_one(spark, data_dir):
+    scores, _ = sweep(data_dir)
+    rows = trees.leaf_budget_sweep_approx(spark, data_dir).sort("max_leaves").collect()
     assert [row.max_leaves for row in rows] == list(BUDGETS)
     for row in rows:
         assert row.train_auc == pytest.approx(scores[row.max_leaves][0], abs=0.02)
@@ -173,7 +248,6 @@ def test_approximate_sweep_is_close_to_the_exact_one(spark, small_dir):
     assert [row for row in rows if row.chosen] == [min(rows, key=lambda row: row.gap)]
 
 
-@pytest.mark.usefixtures("approximate_at_any_size")
 def test_approximate_job_saves_the_tree_that_it_scores_with(spark, small_dir, tmp_path):
     scored = trees.fraud_scoring_job_approx(spark, small_dir, tmp_path)
     tree = DecisionTree.from_table(spark.read.parquet(str(tmp_path / "saved_tree.parquet")))

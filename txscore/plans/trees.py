@@ -1,22 +1,29 @@
 """Jobs that grow, validate and tune decision trees, up to the whole fraud scoring job.
 
-Those whose name ends in ``_approx`` split at bin edges where that loses little gain, which halves
-the scans of a very large table.
+Those whose name ends in ``_approx`` split at a bin edge where that provably loses at most a share
+``tolerance`` of the best gain, which spares the search for an exact threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.functions.metrics import Scorer, hard_label_auc
+from txscore.functions.metrics import Scorer, hard_label_auc, leaf_ranking_auc, log_loss
+from txscore.functions.timestamps import utc_date, utc_timestamp
+from txscore.operators.enrich import enrich
 from txscore.operators.profile import describe
+from txscore.plans.saved_models import saved_tree
 from txscore.runtime import in_parallel, local_frame, materialize, scratch_scope, settle
-from txscore.schema import LABEL, TEST, TRAIN, TREE_FEATURES
+from txscore.schema import LABEL, LABELLED_PAYMENT, MASTER_KEYS, TEST, TRAIN, TREE_FEATURES
 from txscore.sources.data_folder import DataFolder
 from txscore.sources.outputs import Outputs, score_projection
+from txscore.sources.stored_table import StoredTable
+from txscore.tree.backtest import confusions, replay_periods
 from txscore.tree.growth import APPROXIMATE, TreeSettings, best_split_per_feature, fit_tree
-from txscore.tree.model import ROOT
+from txscore.tree.model import ROOT, as_float
 from txscore.tree.reports import feature_split_table, node_table, split_table
 from txscore.tree.validation import (
     DEFAULT_LEAF_BUDGET,
@@ -24,6 +31,7 @@ from txscore.tree.validation import (
     Tuning,
     cross_validate,
     cross_validate_per_group,
+    score_probabilities,
     tree_folds,
     tune_leaf_budget,
     with_out_of_fold_scores,
@@ -144,6 +152,20 @@ def cross_validate_scores(
         return cross_validate(tree_folds(rows), FOLDS, TreeSettings(max_leaves), scorer)
 
 
+def cross_validate_probabilities(
+    spark: SparkSession, data_dir: str, *, scorers: Mapping[str, Scorer] | None = None
+) -> DataFrame:
+    """Cross-validate every leaf budget on its probabilities, which are what the score file holds.
+
+    ``scorers`` names the result's score columns, by default the ranking ``auc`` and ``log_loss``.
+    Each is given the label, the probability and how many rows have both.
+    """
+    rows = DataFolder(spark, data_dir).training_rows("row_no", *TREE_FEATURES)
+    scorers = scorers or {"auc": leaf_ranking_auc, "log_loss": log_loss}
+    with scratch_scope():
+        return score_probabilities(tree_folds(rows), FOLDS, TreeSettings(), scorers)
+
+
 def out_of_fold_scores(
     spark: SparkSession, data_dir: str, *, max_leaves: int = DEFAULT_LEAF_BUDGET
 ) -> DataFrame:
@@ -176,6 +198,69 @@ def tree_per_file_evaluation(
     return cross_validate_per_group(rows, "source_file", FOLDS, TreeSettings(max_leaves))
 
 
+def tree_monthly_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_leaves: int = DEFAULT_LEAF_BUDGET,
+) -> DataFrame:
+    """Replay monthly retraining: test each UTC month with the tree of all earlier months.
+
+    Rows without a readable time take no part, and their number is reported as ``untimed_rows``.
+    """
+    outputs = Outputs(spark, output_dir)
+    rows = DataFolder(spark, data_dir, outputs).training_rows("tx_ts", *TREE_FEATURES)
+    month = F.substring_index(utc_date(utc_timestamp("tx_ts")).cast("string"), "-", 2)
+    with scratch_scope():
+        dated = materialize(rows.withColumn("period", month).drop("tx_ts"), "dated")
+        replayed, _ = in_parallel(
+            spark,
+            lambda: replay_periods(dated.where("period IS NOT NULL"), TreeSettings(max_leaves)),
+            lambda: outputs.write_report(
+                dated.selectExpr("count_if(period IS NULL) AS n_rows"), "untimed_rows"
+            ),
+        )
+    return replayed.withColumnRenamed("period", "tx_month")
+
+
+def tree_retrain_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the whole history, and publish the new tree if it beats the saved one.
+
+    Both are tested on the labelled payments in the inbox's training files, which neither has seen.
+    Rejected lines go to ``quarantine``. The winner is committed to ``published_trees`` before it
+    replaces ``saved_tree`` as a single file, so a stop at any moment leaves a whole model.
+    """
+    outputs = Outputs(spark, output_dir)
+    data = DataFolder(spark, data_dir, outputs)
+    data.open("saved_tree", "csv_lines", TRAIN, *MASTER_KEYS)
+    history, saved = data.training_rows("row_no", *TREE_FEATURES), saved_tree(data)
+    tuning, records = in_parallel(
+        spark,
+        lambda: _tune(history, TreeSettings()),
+        lambda: data.inbox(TRAIN).read(LABELLED_PAYMENT).stored(),
+    )
+    outputs.write_table(records.rejected, "quarantine")
+
+    rivals = {"saved": saved, "retrained": tuning.tree}
+    masters = data.masters([*saved.features, *tuning.tree.features])
+    results = confusions(enrich(records.accepted, masters), rivals)
+    winner = max(rivals, key=lambda model: results[model].auc or 0)
+    published = rivals[winner].to_table(spark)
+    versions = StoredTable(spark, outputs.child("published_trees"), published.schema)
+    versions.replace(published, (versions.last_step() or 0) + 1)
+    outputs.write_table(published, "saved_tree")
+    report = [
+        (model, len(rivals[model].leaves), *result, as_float(result.auc), model == winner)
+        for model, result in results.items()
+    ]
+    cells = "tp bigint, fp bigint, tn bigint, fn bigint"
+    schema = f"model string, n_leaves int, {cells}, auc double, published boolean"
+    return local_frame(spark, report, schema)
+
+
 def _tune(rows: DataFrame, settings: TreeSettings, refit: bool = True) -> Tuning:
     with scratch_scope():
         return tune_leaf_budget(tree_folds(rows, settings), FOLDS, settings, refit=refit)
