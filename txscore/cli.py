@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +48,11 @@ JOBS: dict[str, Job] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, show the start of its result, and return the exit status."""
-    settings = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
+    """Run one of ``jobs``, show the start of its result, and return the exit status."""
+    settings = vars(_parser(jobs).parse_args(arguments))
     name, output_dir = settings.pop("job"), settings["output_dir"]
-    if not _stores_output(JOBS[name]):
+    if not _stores_output(jobs[name]):
         del settings["output_dir"]
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = builder.appName(f"txscore {name}").getOrCreate()
     try:
         with scratch_scope():
-            result = JOBS[name](spark, **settings)
+            result = jobs[name](spark, **settings)
             if output_dir:
                 result = Outputs(spark, output_dir).write_table(result, name)
             result.show()
@@ -72,10 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("txscore", description="Card-fraud scoring on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
