@@ -24,7 +24,8 @@ from txscore.llm.token_counts import count_tokens, line_sections
 from txscore.llm.token_ids import ID_TYPE, Encoder, vocabulary_file
 from txscore.llm.token_store import read_token_store, write_token_store
 from txscore.operators.ranking import sort_in_slices
-from txscore.runtime import estimated_bytes, materialize, new_folder
+from txscore.runtime import estimated_bytes, materialize
+from txscore.sources.outputs import Outputs
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -52,7 +53,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
-def quality_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def quality_classifier(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
     """Score every document for ``labels.quality``. A fifth of the ids are held out of training."""
     docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -62,7 +63,9 @@ def quality_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count the tokens of every line of every document, as the whole document is encoded."""
     ranks = vocabulary_file(BYTE_VOCABULARY, tokenizer_dir)
     counts = count_tokens(read_documents(spark, data_dir), line_sections("text"), ranks, "majority")
@@ -79,10 +82,11 @@ def token_id_output(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    *,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write all documents as a token store, and report what its files hold for each."""
-    store = output_dir or new_folder(spark, "token-store").path
+    """Write all documents to a new ``token_store``, and report what its files hold for each."""
+    store = Outputs(spark, output_dir).child("token_store")
     encoder = Encoder.load(spark, vocabulary_file(WORD_VOCABULARY, tokenizer_dir))
     write_token_store(read_table(spark, data_dir, "documents"), store, encoder, end_id=1)
     return read_token_store(spark, store).select(
@@ -119,14 +123,14 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def best_fit_packing(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into as few sequences as best fit can."""
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
 
 def nearest_neighbours(
-    spark: SparkSession, data_dir: str, k: int = 10, relaxation: float = 1.5
+    spark: SparkSession, data_dir: str, *, k: int = 10, relaxation: float = 1.5
 ) -> DataFrame:
     """Search all embeddings for the nearest to those whose id is a multiple of 100."""
     vectors = read_table(spark, data_dir, "embeddings")
