@@ -15,7 +15,8 @@ from txscore.llm.expressions import word_count
 from txscore.llm.pii import mask_personal_data
 from txscore.llm.quality_rules import keep_clean
 from txscore.llm.simhash import drop_near_duplicates
-from txscore.runtime import materialize
+from txscore.runtime import scratch_scope
+from txscore.sources.outputs import Outputs
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +54,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = jobs.read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each result as Parquet under the stage's name.
+
+    Without ``output_dir`` they go to a fresh place in the cluster's shared folder.
+    """
+    outputs, docs = Outputs(spark, output_dir), jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            docs = outputs.write_table(stage(spark, docs, sf_dir), name)
     return docs
 
 
