@@ -23,9 +23,9 @@ from txscore.llm.tasks import chunks
 # Ids pass between operators as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Bytes of text to encode at a time. Each call first indexes the remembered words, so it pays to
+# Bytes of text to encode at a time. Each call goes through all remembered words, so it pays to
 # give it many texts.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 # Words whose ids a Python worker remembers, at about 40 bytes each.
 REMEMBERED_WORDS = 1_500_000
@@ -93,21 +93,26 @@ class Encoder:
         return b"".join(self._from_words([part])[0] for part in chunks(text, BATCH_BYTES))
 
     def _from_words(self, texts: list[bytes]) -> list[bytes]:
-        _, known = self.shared.value
-        n_known = len(known["words"])
         split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        in_order = pa.concat_arrays([known["words"], split.values.view(pa.binary())])
-        coded = in_order.dictionary_encode()
-        words = coded.dictionary
-        firsts = range(n_known, len(words), _WORDS_PER_CALL)
-        new = (words.slice(first, _WORDS_PER_CALL) for first in firsts)
-        ids = pa.concat_arrays([known["ids"], *map(self._learn, new)])
+        coded = split.values.view(pa.binary()).dictionary_encode()
+        per_word = self._recall(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"").to_pylist()
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some distinct words, which are learnt if they are not remembered."""
+        _, known = self.shared.value
+        wanted = pc.index_in(known["words"], distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(wanted) + np.arange(len(new))
+
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([known["ids"], *map(self._learn, calls)])
         # Frequent words are met early, so the latest ones are the first to be forgotten.
-        kept = len(words) if len(words) <= REMEMBERED_WORDS else REMEMBERED_WORDS * 3 // 4
-        known.update(words=words[:kept], ids=ids[:kept])
-        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[n_known:]))
-        return pc.binary_join(by_text, b"").to_pylist()
+        kept = len(ids) if len(ids) <= REMEMBERED_WORDS else REMEMBERED_WORDS * 3 // 4
+        known.update(words=pa.concat_arrays([known["words"], new])[:kept], ids=ids[:kept])
+        return ids.take(places)
 
     def _learn(self, new: pa.Array) -> pa.Array:
         tokenizer, _ = self.shared.value
