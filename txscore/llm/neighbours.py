@@ -72,7 +72,9 @@ class VantageIndex:
             return pa.table(list(found), ["query_id", "vec_id", "score"])
 
         meeting = ["width", "shard", "block"]
-        visits = asked.select("*", _dealt(blocks).alias("block"), _each(self.shards).alias("shard"))
+        visits = _one_per_id(asked).select(
+            "*", _dealt(blocks).alias("block"), _each(self.shards).alias("shard")
+        )
         trees = self.nodes.select("*", _each(blocks).alias("block"))
         nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return (
@@ -103,25 +105,26 @@ def build_index(vectors: DataFrame, sharding: Sharding = Sharding()) -> VantageI
             }
         )
 
-    dealt = usable.withColumn("shard", _dealt(shards)).groupBy("width", "shard")
+    dealt = _one_per_id(usable).withColumn("shard", _dealt(shards)).groupBy("width", "shard")
     return VantageIndex(dealt.applyInArrow(grow, _NODES), shards, sharding)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return (
-        rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector)
-        .where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
-        .groupBy("vec_id")
-        .agg(F.min(vector).alias("embedding"))
-        .withColumn("width", F.size(vector))
+    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector).where(
+        F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     )
 
 
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn("width", F.size("embedding"))
+
+
 def _parts(rows: DataFrame, part_bytes: int, overhead: int = 1) -> int:
     """How many parts of that size the rows need, with ``overhead`` more entries for each."""
-    entries = rows.agg(F.sum(F.col("width") + overhead)).first()[0] or 1
+    entries = rows.agg(F.sum(F.size("embedding") + overhead)).first()[0] or 1
     return -(-8 * entries // part_bytes)
 
 
