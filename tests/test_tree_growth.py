@@ -71,6 +71,7 @@ def random_rows(rng, features):
 @pytest.mark.parametrize("n_bins", [2, 7, 256])
 def test_many_trees_grown_together_equal_exhaustive_ones(spark, monkeypatch, n_bins):
     monkeypatch.setattr(search, "_bin_count", lambda *_: n_bins)
+    monkeypatch.setattr(search, "_COLLECTED_CELLS", 30_000)
     rng, features = random.Random(n_bins), ("a", "b", "c")
     data_sets = [random_rows(rng, features) for _ in range(40)]
     exclusive_or = [{"a": a, "b": b, "c": 0.0, LABEL: a ^ b} for a in (0, 1) for b in (0, 1)]

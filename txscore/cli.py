@@ -95,6 +95,7 @@ def _add_setting(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     forms = {
         bool: {"action": argparse.BooleanOptionalAction},
         int: {"type": int},
+        int | None: {"type": int},
         float: {"type": float},
         str: {},
         str | None: {},

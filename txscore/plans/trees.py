@@ -49,12 +49,14 @@ def fraud_scoring_job(
     outputs = Outputs(spark, output_dir)
     data = DataFolder(spark, data_dir, outputs)
     train = data.training_rows("row_no", *TREE_FEATURES)
-    test = data.enriched(TEST, "tx_id", *TREE_FEATURES)
-    tuning, _ = in_parallel(
-        spark,
-        lambda: _tune(train, TreeSettings()),
-        lambda: outputs.write_report(settle(describe(test)), "test_summary"),
-    )
+    joined = data.enriched(TEST, "tx_id", *TREE_FEATURES)
+
+    def store_and_describe() -> DataFrame:
+        stored = materialize(joined, "test")
+        outputs.write_report(describe(stored).coalesce(1), "test_summary")
+        return stored
+
+    tuning, test = in_parallel(spark, lambda: _tune(train, TreeSettings()), store_and_describe)
     return score_projection(_publish(tuning, test, outputs), "p1")
 
 
@@ -72,7 +74,7 @@ def fraud_scoring_job_approx(
     outputs = Outputs(spark, output_dir)
     data = DataFolder(spark, data_dir, outputs)
     train = data.enriched(TRAIN, "row_no", "tx_id", *TREE_FEATURES, LABEL)
-    test = data.enriched(TEST, "tx_id", *TREE_FEATURES)
+    test = materialize(data.enriched(TEST, "tx_id", *TREE_FEATURES), "test")
     tuning = _tune(train.drop("tx_id"), TreeSettings(tolerance=tolerance))
     scored_test = _publish(tuning, test, outputs)
 
@@ -267,10 +269,10 @@ def _tune(rows: DataFrame, settings: TreeSettings, refit: bool = True) -> Tuning
 
 
 def _publish(tuning: Tuning, test: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write the tuned tree, its reports and its scores; return the ``test`` rows' leaves."""
+    """Write the tuned tree, its reports and its scores; return the stored ``test`` rows' leaves."""
     spark, tree = test.sparkSession, tuning.tree
     class_counts = local_frame(spark, enumerate(tree.totals), f"{LABEL} int, n_rows bigint")
-    scored = materialize(tree.transform(test).select("tx_id", "node_path", "p1"), "scored")
+    scored = tree.transform(test).select("tx_id", "node_path", "p1")
     in_parallel(
         spark,
         lambda: outputs.write_scores(scored, "p1"),

@@ -35,6 +35,9 @@ _MIN_TASK_ROWS = 50_000
 # Each task sends a tally of its own, so on a large table a task takes on this many rows.
 _TALLY_TASK_ROWS = 30_000_000
 
+# Tallies of at most this many cells over all tasks are added up without a shuffle.
+_COLLECTED_CELLS = 4_000_000
+
 # Bins get finer as the data grows, as far as this many cells for all trees' roots allow, and in
 # any case fine enough for one task to sort a bin.
 _MAX_ROOT_CELLS = 200_000
@@ -90,8 +93,8 @@ def split_search(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     pack = partial(blocks.pack, edges=grid.edges)
     with cached(_spread(values, task_rows, cores).mapInArrow(pack, blocks.BLOCK_COLUMNS)) as binned:
-        in_tasks = binned.coalesce(max(2 * cores, n_rows // _TALLY_TASK_ROWS))
-        yield SplitSearch(in_tasks, tuple(features), grid, n_parts)
+        n_tasks = max(2 * cores, n_rows // _TALLY_TASK_ROWS)
+        yield SplitSearch(binned, n_tasks, tuple(features), grid, n_parts)
 
 
 class SplitSearch:
@@ -101,9 +104,11 @@ class SplitSearch:
         by_part: the rows by part, class, feature and bin.
     """
 
-    def __init__(self, binned: DataFrame, features: tuple[str, ...], grid: Grid, n_parts: int):
+    def __init__(
+        self, binned: DataFrame, n_tasks: int, features: tuple[str, ...], grid: Grid, n_parts: int
+    ):
         self.features, self.grid = features, grid
-        self._blocks = binned
+        self._blocks, self._n_tasks = binned.coalesce(n_tasks), n_tasks
         self._shape = (2, len(features), grid.n_bins + 1)
         self.by_part = self.count_bins([Region((part,)) for part in range(n_parts)])
 
@@ -141,10 +146,12 @@ class SplitSearch:
     def _add_up(self, tally: Callable, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of all tasks' tallies. Its size is that of ``shape``, whatever the data's."""
         tallies = self._blocks.mapInArrow(tally, "index bigint, count bigint")
-        summed = tallies.groupBy("index").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(shape, np.int64)
-        counts.flat[summed["index"].to_numpy()] = summed["count"].to_numpy()
-        return counts
+        counts = np.zeros(math.prod(shape), np.int64)
+        if self._n_tasks * counts.size > _COLLECTED_CELLS:
+            tallies = tallies.groupBy("index").agg(F.sum("count").alias("count"))
+        found = tallies.toArrow()
+        np.add.at(counts, found["index"].to_numpy(), found["count"].to_numpy())
+        return counts.reshape(shape)
 
     def _leading_cuts(self, inquiries: Sequence[Inquiry], open_bins: list[_OpenBin]) -> list[_Cut]:
         """Each open bin's strongest cuts and its first value, in order of bin and value."""
