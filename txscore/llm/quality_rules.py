@@ -5,7 +5,9 @@ Everything is one expression over the row, so there is no shuffle and no Python
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,8 +83,8 @@ def line_fault(line: Column, rules: Rules = Rules()) -> Column:
         lambda n: (n > 0) & (100 * n > rules.mark_runs_pct * words),
     )
     is_entry = line.rlike(rf"(?i)^\W*+(?:{'|'.join(_MENU_ENTRIES)})[\s>»›]*+$")
-    is_stock = (F.length(line) <= rules.boilerplate_chars) & line.rlike(
-        f"(?i){'|'.join(_BOILERPLATE_PHRASES)}"
+    is_stock = (F.length(line) <= rules.boilerplate_chars) & let(
+        F.lower(line), lambda lower: reduce(operator.or_, map(lower.contains, _BOILERPLATE_PHRASES))
     )
     return (
         F.when(~line.rlike(WORD), None)
@@ -119,11 +121,13 @@ def repeated_word_count(words: Column, window: int) -> Column:
             let(let(F.sort_array(placed), starts_of_repeats), covered)
         )
 
-    hashes = F.transform(
-        indices(F.size(words) - window + 1),
-        lambda i: F.xxhash64(F.array_join(F.slice(words, i + 1, window), " ")),
-    )
-    return let(hashes, count)
+    def window_hashes(hashed: Column) -> Column:
+        return F.transform(
+            indices(F.size(hashed) - window + 1),
+            lambda i: F.xxhash64(*(hashed[i + offset] for offset in range(window))),
+        )
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes), count)
 
 
 def assess(text: Column | str, rules: Rules = Rules()) -> Column:
