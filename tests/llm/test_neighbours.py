@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import naive
 from tests.llm.corpus import with_clashing_columns
@@ -66,3 +67,38 @@ def test_relaxation_trades_recall_for_fewer_comparisons_within_its_bound():
     assert relaxed.compared < 0.7 * exact.compared < 0.2 * 100 * len(points)
     assert (relaxed.scores <= 1.5 * exact.scores).all()
     assert np.mean([np.isin(*pair) for pair in zip(exact.ids, relaxed.ids)]) >= 0.9
+
+
+def test_queries_skip_distant_shards_and_lose_no_neighbour(spark):
+    rng = np.random.default_rng(0)
+    points = np.repeat(rng.normal(size=(30, 4)), 100, axis=0) + rng.normal(0, 0.05, (3000, 4))
+    vectors = dict(enumerate(points.tolist()))
+    rows = local_frame(spark, vectors.items(), VECTORS)
+    index, queries = build_index(rows, TINY), rows.where("vec_id % 50 = 0")
+    expected = ranked(vectors, range(0, 3000, 50), 10)
+    assert_same_rows(index.search(queries, k=10), expected)
+
+    relaxed = {(row[0], row[2]) for row in tuples(index.search(queries, k=10, relaxation=1.5))}
+    assert len(relaxed & {(row[0], row[2]) for row in expected}) >= 0.9 * len(expected)
+
+    widest = F.lit(max(row[3] for row in expected))
+    limited = index.regions.assign(queries.withColumns({"width": F.lit(4), "limit": widest}))
+    shards = index.layout.agg(F.sum("shards")).first()[0]
+    assert shards >= 20 and index.further_visits(limited, 1).count() < 0.3 * shards * 60
+
+
+def test_every_row_is_indexed_and_found_when_nothing_is_sampled(spark):
+    points = np.random.default_rng(1).normal(size=(400, 3)).tolist()
+    vectors = dict(enumerate([*points, [1.0, 2.0], [2.0, 1.0]]))
+    rows = local_frame(spark, vectors.items(), VECTORS)
+    index = build_index(rows, Sharding(sample_bytes=0))
+    assert index.nodes.agg(F.sum(F.length("ids"))).first()[0] == 8 * len(vectors)
+    found = index.search(rows.where("vec_id % 20 = 0"), k=3)
+    assert_same_rows(found, ranked(vectors, range(0, 402, 20), 3))
+
+
+def test_work_on_a_group_of_copies_does_not_grow_with_it():
+    ids, points = np.arange(30_000)[::-1], np.ones((30_000, 3))
+    found = Search(dict(build(ids, points, leaf_size=16)), np.array([3, 999]), points[:2], 10, 1)
+    assert found.ids.tolist() == [[0, 1, 2, *range(4, 11)], list(range(10))]
+    assert found.compared <= 2 * 2 * 16

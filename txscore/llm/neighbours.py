@@ -1,7 +1,9 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard.
 
-Rows are dealt to shards by a hash of their id, so copies of one vector spread evenly. Each block of
-queries meets each tree in a task of bounded size, and Spark merges the shards' answers.
+Space is cut into regions, and each region's rows are dealt by id to as many shards as they need, so
+copies of one vector spread evenly. A query first searches one shard of its own region. The k-th
+distance found there rules out distant regions, and is the starting bound in all other shards. Each
+block of queries meets a tree in a task of bounded size, and Spark merges the shards' answers.
 
 Tables have an integer ``vec_id`` and an array ``embedding``; other columns are ignored. A row takes
 no part if its id or vector is null, or the vector is all zeros or has a null or non-finite entry.
@@ -10,6 +12,7 @@ Vectors are compared only with those of their own length.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +21,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.errors import InputError
+from txscore.llm.regions import SAMPLE_ROWS_PER_REGION, Regions, matrix
+from txscore.llm.tasks import bounded_sample
 from txscore.llm.vantage_tree import Node, Search, build
+from txscore.operators.enrich import lookup_join
+from txscore.runtime import materialize, settle
 
-_NODES = "width int, shard int, node long, near double, far double, ids binary, vectors binary"
+_ENTRY_BYTES = 8
+_REGION = ("width", "region")
+_SHARD = (*_REGION, "shard")
+_NODES = (
+    "width int, region long, shard int,"
+    " node long, near double, far double, earlier_copies long, ids binary, vectors binary"
+)
 
 
 @dataclass(frozen=True)
@@ -32,20 +45,23 @@ class Sharding:
         min_shards: the fewest trees, so that a small table is searched in parallel too.
         block_bytes: the size of a block of queries.
         leaf_size: the most vectors in a leaf.
+        sample_bytes: the most that is sampled to cut the regions. Every row is indexed regardless.
     """
 
     shard_bytes: int = 32 << 20
     min_shards: int = 8
     block_bytes: int = 8 << 20
     leaf_size: int = 128
+    sample_bytes: int = 64 << 20
 
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """The trees as a table with one row per node, which may be stored and used again."""
+    """The stored trees with one row per node, and how many ``shards`` each region has."""
 
     nodes: DataFrame
-    shards: int
+    regions: Regions
+    layout: DataFrame
     sharding: Sharding
 
     def search(self, queries: DataFrame, k: int, relaxation: float = 1.0) -> DataFrame:
@@ -59,54 +75,84 @@ class VantageIndex:
         """
         if k < 1 or relaxation < 1:
             raise InputError("k and the relaxation must both be at least 1")
-        asked = _usable(queries)
-        blocks = _parts(asked, self.sharding.block_bytes, overhead=k + self.sharding.leaf_size)
+        asked = materialize(self.regions.assign(_one_per_id(_usable(queries))), "queries")
+        at_home = _in_own_shard(asked, self.layout).withColumn("limit", F.lit(math.inf))
+        first = materialize(self._answers(at_home, k, relaxation), "first-answers")
+        limits = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") == k, F.max("score")).alias("limit")
+        )
+        limited = asked.join(limits, "vec_id", "left").fillna(math.inf, "limit")
+        nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return (
+            first.union(self._answers(self.further_visits(limited, relaxation), k, relaxation))
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+        )
+
+    def further_visits(self, queries: DataFrame, relaxation: float) -> DataFrame:
+        """Each query once for every shard but its own that may hold a row within its ``limit``."""
+        balls = queries.withColumnRenamed("region", "home").withColumn(
+            "radius", F.col("limit") / relaxation
+        )
+        return (
+            lookup_join(self.regions.assign(balls, "radius"), self.layout, *_REGION)
+            .withColumn("shard", _each("shards"))
+            .where((F.col("region") != F.col("home")) | (F.col("shard") != _dealt("shards")))
+        )
+
+    def _answers(self, visits: DataFrame, k: int, relaxation: float) -> DataFrame:
+        """Each visited shard's nearest rows. A tree is copied once for each block that visits it."""
 
         def answer(block: pa.Table, nodes: pa.Table) -> pa.Table:
             found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
             if len(block) and len(nodes):
-                ids, vectors = _matrix(block)
-                best = Search(_tree(nodes), ids, vectors, k, relaxation)
+                ids, limits = block["vec_id"].to_numpy(), block["limit"].to_numpy()
+                best = Search(_tree(nodes), ids, matrix(block), k, relaxation, limits)
                 row, place = np.nonzero(~np.isnan(best.scores))
                 found = ids[row], best.ids[row, place], best.scores[row, place]
             return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-        meeting = ["width", "shard", "block"]
-        visits = _one_per_id(asked).select(
-            "*", _dealt(blocks).alias("block"), _each(self.shards).alias("shard")
+        needed = _parts(self.sharding.block_bytes, overhead=k + self.sharding.leaf_size)
+        blocks = settle(visits.groupBy(*_SHARD).agg(needed.alias("blocks")))
+        dealt = lookup_join(visits, blocks, *_SHARD).select(
+            *_SHARD, _dealt("blocks").alias("block"), "vec_id", "embedding", "limit"
         )
-        trees = self.nodes.select("*", _each(blocks).alias("block"))
-        nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        trees = lookup_join(self.nodes, blocks, *_SHARD).withColumn("block", _each("blocks"))
         return (
-            visits.groupBy(*meeting)
-            .cogroup(trees.groupBy(*meeting))
+            dealt.groupBy(*_SHARD, "block")
+            .cogroup(trees.drop("blocks").groupBy(*_SHARD, "block"))
             .applyInArrow(answer, "query_id long, vec_id long, score double")
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
         )
 
 
 def build_index(vectors: DataFrame, sharding: Sharding = Sharding()) -> VantageIndex:
     """Index every usable row. Of rows that share an id, the one with the least vector counts."""
-    usable = _usable(vectors)
-    shards = max(_parts(usable, sharding.shard_bytes), sharding.min_shards)
+    usable = materialize(_one_per_id(_usable(vectors)), "vectors")
+    entries, widest = (n or 1 for n in usable.agg(F.sum("width"), F.max("width")).first())
+    shards = max(math.ceil(_ENTRY_BYTES * entries / sharding.shard_bytes), sharding.min_shards)
+    most = min(shards * SAMPLE_ROWS_PER_REGION, sharding.sample_bytes // (_ENTRY_BYTES * widest))
+    regions = Regions.fit(bounded_sample(usable, most, "vec_id").toArrow())
+
+    located = regions.assign(usable)
+    needed = _parts(math.ceil(_ENTRY_BYTES * entries / shards))
+    layout = settle(located.groupBy(*_REGION).agg(needed.alias("shards")))
 
     def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        numbers, nodes = zip(*build(*_matrix(rows), sharding.leaf_size))
+        numbers, nodes = zip(*build(rows["vec_id"].to_numpy(), matrix(rows), sharding.leaf_size))
         return pa.table(
             {
-                "width": pa.repeat(key[0], len(nodes)),
-                "shard": pa.repeat(key[1], len(nodes)),
+                **{name: pa.repeat(value, len(nodes)) for name, value in zip(_SHARD, key)},
                 "node": numbers,
                 "near": [node.near for node in nodes],
                 "far": [node.far for node in nodes],
+                "earlier_copies": [node.earlier_copies for node in nodes],
                 "ids": [node.ids.tobytes() for node in nodes],
                 "vectors": [node.vectors.tobytes() for node in nodes],
             }
         )
 
-    dealt = _one_per_id(usable).withColumn("shard", _dealt(shards)).groupBy("width", "shard")
-    return VantageIndex(dealt.applyInArrow(grow, _NODES), shards, sharding)
+    trees = _in_own_shard(located, layout).groupBy(*_SHARD).applyInArrow(grow, _NODES)
+    return VantageIndex(materialize(trees, "trees"), regions, layout, sharding)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -122,23 +168,24 @@ def _one_per_id(usable: DataFrame) -> DataFrame:
     return distinct.withColumn("width", F.size("embedding"))
 
 
-def _parts(rows: DataFrame, part_bytes: int, overhead: int = 1) -> int:
-    """How many parts of that size the rows need, with ``overhead`` more entries for each."""
-    entries = rows.agg(F.sum(F.size("embedding") + overhead)).first()[0] or 1
-    return -(-8 * entries // part_bytes)
+def _in_own_shard(located: DataFrame, layout: DataFrame) -> DataFrame:
+    """The rows whose region has shards, each with one ``shard`` of them."""
+    with_count = lookup_join(located, layout, *_REGION).where("shards IS NOT NULL")
+    return with_count.withColumn("shard", _dealt("shards"))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _parts(part_bytes: int, overhead: int = 0) -> Column:
+    """An aggregate: the parts of that size that rows need, with ``overhead`` more entries each."""
+    return F.ceil(_ENTRY_BYTES * F.sum(F.col("width") + overhead) / part_bytes).cast("int")
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _dealt(parts: str) -> Column:
+    """A row's part. The column's name salts the hash, so that blocks do not follow shards."""
+    return F.pmod(F.xxhash64("vec_id", F.lit(parts)), parts).cast("int")
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    entries = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), entries.astype(np.float64).reshape(len(rows), -1)
+def _each(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
 def _tree(nodes: pa.Table) -> dict[int, Node]:
@@ -146,6 +193,7 @@ def _tree(nodes: pa.Table) -> dict[int, Node]:
         row["node"]: Node(
             row["near"],
             row["far"],
+            row["earlier_copies"],
             np.frombuffer(row["ids"], np.int64),
             np.frombuffer(row["vectors"]).reshape(-1, row["width"]),
         )

@@ -7,23 +7,26 @@ vectors nearer to its vantage point under 2n and the farther half under 2n + 1.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
 # Far above the rounding error of a distance, so that rounding never prunes a true neighbour.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 class Node(NamedTuple):
     """A leaf with its ``ids`` and ``vectors``, or an inner node with one vantage point and no ids.
 
-    All that lies below the node is from ``near`` to ``far`` away from its parent's vantage point.
+    All that lies below the node is from ``near`` to ``far`` away from its parent's vantage point,
+    and has at least ``earlier_copies`` equal vectors with smaller ids in the tree.
     """
 
     near: float
     far: float
+    earlier_copies: int
     ids: np.ndarray
     vectors: np.ndarray
 
@@ -35,15 +38,17 @@ def distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def build(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Iterator[tuple[int, Node]]:
     """The numbered nodes of a tree. Halves are cut by rank, so copies cannot unbalance it."""
+    earlier_copies = _earlier_copies(ids, vectors)
     pending = [(1, 0.0, np.inf, np.argsort(ids, kind="stable"))]
     while pending:
         number, near, far, members = pending.pop()
+        bounds = near, far, int(earlier_copies[members].min())
         if len(members) <= leaf_size:
-            yield number, Node(near, far, ids[members], vectors[members])
+            yield number, Node(*bounds, ids[members], vectors[members])
             continue
         # The member farthest from the last vantage point lies on the rim, which spreads distances.
         vantage = vectors[members[-1:]]
-        yield number, Node(near, far, ids[:0], vantage)
+        yield number, Node(*bounds, ids[:0], vantage)
         away = distances(vectors[members], vantage)
         for side, half in enumerate(np.array_split(np.argsort(away, kind="stable"), 2)):
             pending.append((2 * number + side, away[half[0]], away[half[-1]], members[half]))
@@ -53,7 +58,8 @@ class Search:
     """The ``k`` nearest vectors of one tree for each query, other than those with its own id.
 
     By the triangle inequality nothing under a node is nearer than some bound. The node is skipped
-    if that bound times ``relaxation`` exceeds the distance of the query's k-th best so far.
+    if that bound times ``relaxation`` exceeds the distance of the query's k-th best so far, here or
+    in another tree (its entry of ``limits``). So is a node of late copies, which lose every tie.
 
     Attributes:
         scores, ids: a row per query, nearest first and ties to the smaller id; NaN where unfilled.
@@ -67,9 +73,11 @@ class Search:
         queries: np.ndarray,
         k: int,
         relaxation: float,
+        limits: np.ndarray | float = np.inf,
     ):
         self._tree, self._query_ids, self._queries = tree, query_ids, queries
         self._k, self._relaxation = k, relaxation
+        self._limits = np.full(len(queries), limits)
         self.scores = np.full((len(queries), k), np.nan)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.compared = 0
@@ -77,9 +85,10 @@ class Search:
             self._visit(1, np.arange(len(queries)))
 
     def _visit(self, number: int, asking: np.ndarray) -> None:
-        if not len(asking):
-            return
         node = self._tree[number]
+        # One of the earlier copies may be the query itself.
+        if not len(asking) or node.earlier_copies > self._k:
+            return
         if len(node.ids):
             self._scan(node, asking)
             return
@@ -89,8 +98,8 @@ class Search:
         # Every query sees its own side first, which tightens its bound for the other.
         for child, turn in ((inner, is_inside), (outer, True), (inner, ~is_inside)):
             near, far = self._tree[child][:2]
-            bound = np.maximum(near - away, away - far) - _SLACK * (away + far)
-            is_pruned = bound * self._relaxation > self.scores[asking, -1]
+            bound = np.maximum(near - away, away - far) - SLACK * (away + far)
+            is_pruned = bound * self._relaxation > self._limits[asking]
             self._visit(child, asking[turn & ~is_pruned])
 
     def _scan(self, leaf: Node, asking: np.ndarray) -> None:
@@ -98,8 +107,8 @@ class Search:
         queries = self._queries[asking]
         self.compared += len(asking) * len(leaf.ids)
         lengths = np.square(queries).sum(axis=1)[:, None] + np.square(leaf.vectors).sum(axis=1)
-        least = lengths * (1 - _SLACK) - 2 * queries @ leaf.vectors.T
-        is_open = ~(least > self.scores[asking, -1:] ** 2)
+        least = lengths * (1 - SLACK) - 2 * queries @ leaf.vectors.T
+        is_open = ~(least > self._limits[asking, None] ** 2)
         is_open &= self._query_ids[asking, None] != leaf.ids
         improving = is_open.any(axis=1)
         asking, (row, column) = asking[improving], np.nonzero(is_open[improving])
@@ -113,3 +122,15 @@ class Search:
         best = np.lexsort((ids, scores))[:, : self._k]
         self.scores[asking] = np.take_along_axis(scores, best, axis=1)
         self.ids[asking] = np.take_along_axis(ids, best, axis=1)
+        self._limits[asking] = np.fmin(self._limits[asking], self.scores[asking, -1])
+
+
+def _earlier_copies(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each vector, how many with the same bytes have a smaller id."""
+    seen: Counter[bytes] = Counter()
+    counts = np.zeros(len(ids), np.int64)
+    for row in np.argsort(ids, kind="stable"):
+        content = vectors[row].tobytes()
+        counts[row] = seen[content]
+        seen[content] += 1
+    return counts
