@@ -64,6 +64,18 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(rows["*"]).alias("row")
 
 
+def stored_order() -> Column:
+    """A value that ascends in the order in which the rows of a stored table were written.
+
+    Spark reads the largest files first, so the order of reading alone would not do. Files are
+    numbered in their names, where a longer number is a later one.
+    """
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    return F.struct(
+        F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()
+    )
+
+
 def computed_once(value: Column) -> Column:
     """``value`` for a ``select``, as a generator, so later filters cannot copy its expression."""
     return F.explode_outer(F.array(value))

@@ -6,6 +6,8 @@ The operators themselves return the texts, spans and token ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,10 +117,12 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_in_slices(report, [F.asc_nulls_last("first_position"), "doc_id"])
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids."""
     encoder = Encoder.load(docs.sparkSession, vocabulary_file(WORD_VOCABULARY, tokenizer_dir))
-    pieces = cut_pieces(docs, encoder, SEQUENCE_TOKENS, end_id=0)
+    pieces = cut_pieces(docs, encoder, SEQUENCE_TOKENS, end_id=0, keep=keep)
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -9,7 +9,7 @@ sum, and a piece and its gap are neighbours among rows of equal height, so a win
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,52 +17,53 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txscore.errors import InputError
 from txscore.llm.expressions import whole_row
-from txscore.llm.tasks import text_groups, utf8_texts
+from txscore.llm.tasks import small_batches, utf8_texts
 from txscore.llm.token_ids import BATCH_BYTES, ID_TYPE, Encoder
-from txscore.operators.ranking import sort_in_slices
+from txscore.operators.ranking import sort_in_slices, with_position
 from txscore.runtime import materialize
 
 # What a row of the working table stands for. Gaps sort before pieces of their size.
 _GAP, _WAITING, _PLACED = 0, 1, 2
 
 _PIECES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "piece": pa.int32(),
-        "start": pa.int64(),
-        "length": pa.int64(),
-        "ids": pa.binary(),
-    }
+    {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 
 
-def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, encoder: Encoder, capacity: int, end_id: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Encode each whole text, end it with ``end_id``, and cut it only if it exceeds ``capacity``.
 
     A null or empty text is one piece of one token, and repeated rows are separate documents.
 
     Returns:
-        ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and
-        ``ids`` (little-endian unsigned 32-bit integers).
+        ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``,
+        ``ids`` (little-endian unsigned 32-bit integers) and the document's ``keep`` columns.
     """
     if capacity < 1:
         raise InputError("a sequence must hold at least one token")
     width = ID_TYPE.itemsize
+    own = StructType.fromDDL("doc_id long, piece int, start long, length long, ids binary")
+    schema = StructType([*own, *(docs.schema[name] for name in keep)])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in text_groups(batches, BATCH_BYTES):
-            rows = []
-            for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts, end_id)):
+        for batch in small_batches(batches, BATCH_BYTES):
+            owners, rows = [], []
+            for owner, ids in enumerate(encoder.encode(batch["text"].to_pylist(), end_id)):
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     part = ids[start * width : (start + capacity) * width]
-                    rows.append((doc_id, piece, start, len(part) // width, part))
-            yield pa.record_batch(list(zip(*rows)), _PIECES)
+                    owners.append(owner)
+                    rows.append((piece, start, len(part) // width, part))
+            doc_ids, *kept = batch.drop_columns("text").take(owners).columns
+            pieces = pa.record_batch(list(zip(*rows)), _PIECES)
+            yield pa.record_batch([doc_ids, *pieces.columns, *kept], schema.names)
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return utf8_texts(docs).mapInArrow(cut, schema)
+    return utf8_texts(docs, *keep).mapInArrow(cut, schema)
 
 
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -104,6 +105,23 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def number_sequences(packed: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Renumber the sequences of `best_fit` from 0, in the order of the pieces that open them.
+
+    Long pieces open sequences and short ones fill them, so a curriculum holds for much of each
+    sequence and costs no padding. A row that is in no sequence keeps its null.
+    """
+    rows = materialize(packed.select(whole_row(packed), "sequence_id"), "packed")
+    rank = F.struct(*(F.col("row")[name].alias(name) for name in order_by))
+    openers = rows.where("row.offset = 0").select("sequence_id", rank.alias("rank"))
+    numbers = with_position(openers, ["rank", "sequence_id"]).select("sequence_id", "position")
+    return (
+        rows.join(numbers, "sequence_id", "left")
+        .select(F.col("row").withField("sequence_id", F.col("position")).alias("row"))
+        .select("row.*")
+    )
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -19,11 +19,10 @@ CHUNK_BYTES = 1 << 19
 _SPACE = re.compile(rb"\s")
 
 
-def utf8_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the UTF-8 bytes of ``text``, null read as empty, as `text_groups` wants."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").cast("binary").alias("text")
-    )
+def utf8_texts(docs: DataFrame, *keep: str) -> DataFrame:
+    """``doc_id``, the UTF-8 bytes of ``text`` with null read as empty, and the ``keep`` columns."""
+    text = or_empty("text").cast("binary").alias("text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *keep)
 
 
 def small_batches(
