@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from txscore.llm import jobs
 from txscore.llm.curriculum import assign_positions, cyclic_schedules, training_order
-from txscore.llm.expressions import word_count
+from txscore.llm.expressions import stored_order, word_count
+from txscore.llm.packing import number_sequences
 from txscore.llm.pii import mask_personal_data
 from txscore.llm.quality_rules import keep_clean
 from txscore.llm.simhash import drop_near_duplicates
@@ -41,8 +42,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in a sequence, so a document that the mix repeats is packed that often."""
-    return jobs.packing_plan(docs)
+    """Place every row in a sequence, so a document that the mix repeats is packed that often.
+
+    Sequences are numbered from 0 in the order in which the mix stored the documents that open them.
+    """
+    placed = docs.select("doc_id", "text", stored_order().alias("place"))
+    packed = jobs.packing_plan(placed, keep=["place"])
+    return number_sequences(packed, ["place", "piece"]).drop("place")
 
 
 STAGES = [
