@@ -50,6 +50,25 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert packed == expected
 
 
+def test_sequences_are_numbered_in_the_order_that_the_documents_were_stored(spark):
+    # Later files are larger, so Spark reads them first, and the ids say nothing about the order.
+    texts = [" ".join(prose(40 * n + i) for i in range(n + 1)) for n in range(40)]
+    ordered = documents(spark, texts).repartitionByRange(4, "doc_id")
+    mixed = ordered.sortWithinPartitions("doc_id").selectExpr("doc_id * 7 % 40 AS doc_id", "text")
+    pieces = records(corpus_pipeline.pack(spark, materialize(mixed, "mixed"), ""))
+
+    place = {n * 7 % 40: n for n in range(40)}
+    openers = [piece for piece in pieces if piece["offset"] == 0]
+    openers.sort(key=lambda piece: (place[piece["doc_id"]], piece["piece"]))
+    assert [piece["sequence_id"] for piece in openers] == list(range(len(openers)))
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert len(filled) > 10 and max(filled.values()) <= jobs.SEQUENCE_TOKENS
+    assert filled.total() == sum(len(token_ids(text)) + 1 for text in texts)
+
+
 @pytest.mark.parametrize("tables, kept", [("odd_corpus", {6, 11}), ("empty_corpus", set())])
 def test_a_whole_run_on_odd_and_empty_tables(spark, request, tables, kept):
     pieces = records(corpus_pipeline.run(spark, request.getfixturevalue(tables)))
