@@ -54,6 +54,15 @@ def test_thresholds_separate_neighbouring_and_huge_doubles(spark):
     assert [row.predicted for row in scored.sort("x").collect()] == [1, 0, 1, 0, 1]
 
 
+def test_a_tree_finds_the_one_telling_feature_among_forty(spark):
+    features = tuple(f"x{n}" for n in range(40))
+    values = np.random.default_rng(0).integers(10, size=(200, 40)).tolist()
+    schema = ", ".join(f"{name} int" for name in (*features, LABEL))
+    rows = local_frame(spark, [(*row, int(row[31] > 6)) for row in values], schema)
+    rule = fit_tree(rows, TreeSettings(2, features)).nodes["T"].rule
+    assert (rule.feature, rule.threshold) == ("x31", 6.5)
+
+
 def random_rows(rng, features):
     """Few distinct values, so that gains tie often; sometimes none that tells anything."""
     pools = {

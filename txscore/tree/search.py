@@ -81,13 +81,16 @@ def split_search(
         n_parts: the rows have a ``part`` column, from 0 to below this.
         edges_by_part: whether to keep track of the part that each bin edge was drawn from.
     """
-    values = feature_values(labelled(rows, label), features, ["part", label])
+    rows = labelled(rows, label)
+    values = feature_values(rows, features, ["part", label])
     task_rows = [size for _, size in values.groupBy(F.spark_partition_id()).count().collect()]
     n_rows = sum(task_rows)
     n_bins = _bin_count(n_rows, len(features), n_parts)
-    # Rows are drawn by their content, so that partitioning cannot change the edges.
+    # Rows are drawn by their content, so that partitioning cannot change the edges. They are drawn
+    # before cleaning: the time to plan a filter on computed columns doubles with each of them.
     draw = F.pmod(F.xxhash64(*map(quoted, features)), F.lit(max(n_rows, 1)))
-    sample = stack_features(values.where(draw < n_bins * SAMPLE_ROWS_PER_BIN), features)
+    drawn = rows.where(draw < n_bins * SAMPLE_ROWS_PER_BIN)
+    sample = stack_features(feature_values(drawn, features, ["part"]), features)
     grid = Grid.fit(sample.dropna(), len(features), n_bins, n_parts if edges_by_part else 1)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
