@@ -9,7 +9,6 @@ to the executors by value.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -48,24 +47,31 @@ class Block(NamedTuple):
 
     def rows_in(self, regions: Iterable[Region]) -> Iterator[tuple[int, np.ndarray]]:
         """The number and the row indices of each region that has rows; needs rows in part order."""
-
-        @cache
-        def members(parts: tuple[int, ...], way: tuple) -> tuple[slice, np.ndarray]:
-            if not way:
-                span = slice(*np.searchsorted(self.parts, [min(parts), max(parts) + 1]))
-                return span, np.isin(self.parts[span], parts)
-            span, inside = members(parts, way[:-1])
-            feature_no, threshold, missing_left, left = way[-1]
-            value = self.values[feature_no, span]
-            goes_left = ~(value > threshold) if missing_left else value <= threshold
-            return span, inside & (goes_left == left)
-
+        known: dict[Region, tuple[slice, np.ndarray]] = {}
         for number, region in enumerate(regions):
             if min(region.parts) <= self.parts[-1] and max(region.parts) >= self.parts[0]:
-                span, inside = members(*region)
+                span, inside = self._members(region, known)
                 if (rows := np.flatnonzero(inside)).size:
                     yield number, rows + span.start
-        members.cache_clear()
+
+    def _members(self, region: Region, known: dict) -> tuple[slice, np.ndarray]:
+        """A span of rows, and which of them are in ``region``; noted in ``known`` for its children.
+
+        A recursive closure would be a reference cycle, which keeps the block and the whole batch
+        behind it in memory until the garbage collector happens to run.
+        """
+        if region not in known:
+            parts, way = region
+            if way:
+                span, inside = self._members(Region(parts, way[:-1]), known)
+                feature_no, threshold, missing_left, left = way[-1]
+                value = self.values[feature_no, span]
+                goes_left = ~(value > threshold) if missing_left else value <= threshold
+                known[region] = span, inside & (goes_left == left)
+            else:
+                span = slice(*np.searchsorted(self.parts, [min(parts), max(parts) + 1]))
+                known[region] = span, np.isin(self.parts[span], parts)
+        return known[region]
 
 
 def pack(batches: Batches, edges: np.ndarray) -> Batches:
