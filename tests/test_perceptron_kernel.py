@@ -89,6 +89,21 @@ def test_a_shard_cut_into_runs_gives_the_sum_of_their_changes():
     assert run_trainer([rows], start, 3, run_rows=10) == [list(map(sum, zip(*runs)))]
 
 
+@pytest.mark.parametrize("first_bias", [0, Fraction(-7, 4)])
+def test_short_runs_visit_only_their_mistakes_and_the_rest_go_in_lockstep(monkeypatch, first_bias):
+    stepped, in_lockstep = [], kernel._train_in_lockstep
+
+    def noted(rows, runs, *others):
+        stepped.extend(run.stop - run.start for run in runs)
+        in_lockstep(rows, runs, *others)
+
+    monkeypatch.setattr(kernel, "_train_in_lockstep", noted)
+    rng, start = random.Random(4), [first_bias, 1, -1, 0, 2, 0]
+    shards = [random_shard(rng, size, 100) for size in [*range(1, 33)] * 3 + [33] * 50]
+    assert run_trainer(shards, start, 25) == [naive_change(rows, start, 25) for rows in shards]
+    assert stepped == [33] * 50
+
+
 @given(st.integers(-(2**300), 2**300))
 def test_pieces_fit_64_bits_and_add_up(whole):
     assert sum(piece << shift for shift, piece in pieces(whole)) == whole
