@@ -50,3 +50,14 @@ def test_blocks_are_let_go_once_they_are_tallied(tally):
 
     assert sum(map(len, tally(batches())))
     assert held[-1] <= held[3]
+
+
+def test_tallies_travel_in_under_two_bytes_a_cell_and_arrive_unchanged():
+    counts = np.random.default_rng(0).poisson(3, 20_000)
+    counts[7] = 2**40
+    index = np.flatnonzero(counts)[::-1]
+    (sent,) = blocks.deflate(iter([pa.record_batch({"index": index, "count": counts[index]})]))
+    arrived = np.zeros_like(counts)
+    np.add.at(arrived, *blocks.inflate(sent["deflated"][0].as_py()))
+    assert np.array_equal(arrived, counts)
+    assert sent.nbytes < 2 * len(index)

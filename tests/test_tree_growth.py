@@ -186,3 +186,14 @@ def test_unusable_trees_and_settings_are_clear_errors(spark):
         DecisionTree.from_table(STUMP.to_table(spark).where("node_path != 'TR'"))
     with pytest.raises(InputError):
         TreeSettings(max_leaves=1)
+
+
+def test_only_a_nodes_best_cuts_reach_the_driver_however_many_bins_are_open(spark):
+    rows = spark.range(5000).selectExpr("double(id) AS x", f"int(id > 3210) AS {LABEL}")
+    with training_data(rows, TreeSettings(2, ("x",)), F.lit(0), 1) as prepared:
+        histogram = Histogram(prepared.by_part[0], Counts(3211, 1789), prepared.grid)
+        inquiry = search.Inquiry(prepared.region([0], []), histogram, 0.0)
+        open_bins = [search._OpenBin(0, *place) for place in histogram.bins_reaching(0).tolist()]
+        cuts = prepared._leading_cuts([inquiry], open_bins)
+    assert len(open_bins) > 200
+    assert {(cut.value, cut.following) for cut in cuts} == {(3210, 3211)}

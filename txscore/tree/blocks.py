@@ -8,7 +8,8 @@ to the executors by value.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -144,6 +145,23 @@ def tally_values(
             yield _per_value(*map(np.concatenate, zip(*found)))
 
 
+def deflate(batches: Batches, tally: Callable[[Batches], Batches] = iter) -> Batches:
+    """A tally's ``index`` and ``count`` pairs, compressed for the way to the driver."""
+    for batch in filter(len, tally(batches)):
+        index, count = (column.to_numpy() for column in batch.sort_by("index").columns)
+        numbers = np.concatenate([np.diff(index, prepend=0), count]).astype("<i8")
+        # The numbers are small, so with their bytes grouped by place most are long runs of zeros.
+        by_place = numbers.view(np.uint8).reshape(-1, 8).T
+        yield pa.record_batch({"deflated": [zlib.compress(by_place.tobytes(), level=4)]})
+
+
+def inflate(deflated: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The indices and counts in one row of `deflate`."""
+    by_place = np.frombuffer(zlib.decompress(deflated), np.uint8).reshape(8, -1)
+    steps, counts = by_place.T.copy().view("<i8").reshape(2, -1)
+    return steps.cumsum(), counts
+
+
 def _per_value(numbers: np.ndarray, values: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((values, numbers))
     numbers, values = numbers[order], values[order]

@@ -60,13 +60,12 @@ class _OpenBin(NamedTuple):
 
 
 class _Cut(NamedTuple):
-    """A value in an open bin, the next one there, and the node's finite rows up to the value."""
+    """A value in an open bin, the node's next one, and its finite rows up to the value."""
 
     open_bin: _OpenBin
     value: float
-    following: float | None
+    following: float
     up_to: Counts
-    strength: float | None
 
 
 @contextmanager
@@ -148,19 +147,28 @@ class SplitSearch:
 
     def _add_up(self, tally: Callable, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of all tasks' tallies. Its size is that of ``shape``, whatever the data's."""
-        tallies = self._blocks.mapInArrow(tally, "index bigint, count bigint")
         counts = np.zeros(math.prod(shape), np.int64)
         if self._n_tasks * counts.size > _COLLECTED_CELLS:
-            tallies = tallies.groupBy("index").agg(F.sum("count").alias("count"))
-        found = tallies.toArrow()
-        np.add.at(counts, found["index"].to_numpy(), found["count"].to_numpy())
+            tallies = self._blocks.mapInArrow(tally, "index bigint, count bigint")
+            summed = tallies.groupBy("index").agg(F.sum("count").alias("count"))
+            found = summed.mapInArrow(blocks.deflate, "deflated binary")
+        else:
+            found = self._blocks.mapInArrow(partial(blocks.deflate, tally=tally), "deflated binary")
+        for (deflated,) in found.collect():
+            np.add.at(counts, *blocks.inflate(deflated))
         return counts.reshape(shape)
 
     def _leading_cuts(self, inquiries: Sequence[Inquiry], open_bins: list[_OpenBin]) -> list[_Cut]:
-        """Each open bin's strongest cuts and its first value, in order of bin and value."""
+        """Each inquiry's strongest cuts, in order of bin and value.
+
+        Every bin first keeps only its own strongest cuts and its first value. A strong cut at the
+        end of a bin has opened the next bin too, whose first value follows it.
+        """
         facts = [_facts_about(own, inquiries[own.inquiry_no]) for own in open_bins]
         fact_columns = [f"facts[{n}] AS {name}" for n, name in enumerate(facts[0])]
         in_bin = "OVER (PARTITION BY open_bin ORDER BY value ROWS UNBOUNDED PRECEDING)"
+        in_node = "PARTITION BY inquiry_no"
+        in_next_bin = f"{in_node} ORDER BY open_bin RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
         leading = (
             self._value_counts(inquiries, open_bins)
             .selectExpr(
@@ -178,6 +186,7 @@ class SplitSearch:
                 "value",
                 "following",
                 "floor",
+                "int(inquiry_no) AS inquiry_no",
                 "is_first AND missing_left = 0 AS is_first",
                 "before0 + so_far0 AS up_to0",
                 "before1 + so_far1 AS up_to1",
@@ -188,14 +197,21 @@ class SplitSearch:
             .selectExpr("*", "greatest(max(strength) OVER (PARTITION BY open_bin), floor) AS best")
             .where(f"is_first OR strength > greatest(best - {STRENGTH_SLACK}D, 0)")
             .selectExpr(
-                "open_bin", "value", "following", "bigint(up_to0)", "bigint(up_to1)", "strength"
+                "open_bin",
+                "value",
+                f"coalesce(following, min(value) OVER ({in_next_bin})) AS following",
+                "bigint(up_to0) AS up_to0",
+                "bigint(up_to1) AS up_to1",
+                f"strength >= max(best) OVER ({in_node}) - {STRENGTH_SLACK}D AS leads",
             )
+            .where("leads")
+            .drop("leads")
             .toArrow()
             .sort_by([("open_bin", "ascending"), ("value", "ascending")])
         )
         return [
-            _Cut(open_bins[number], value, following, Counts(n0, n1), strength)
-            for number, value, following, n0, n1, strength in zip(*leading.to_pydict().values())
+            _Cut(open_bins[number], value, following, Counts(n0, n1))
+            for number, value, following, n0, n1 in zip(*leading.to_pydict().values())
         ]
 
     def _value_counts(self, inquiries: Sequence[Inquiry], open_bins: list[_OpenBin]) -> DataFrame:
@@ -220,20 +236,13 @@ class SplitSearch:
         """The highest exact gain among a node's cuts, which are ordered by feature and value.
 
         The first wins ties: the earlier feature, then the lower threshold, then missing right.
-        A strong cut at the end of a bin has opened the next bin too, whose first value follows it.
         """
-        rated = [cut.strength for cut in cuts if cut.strength is not None]
-        least = max([*rated, inquiry.floor]) - STRENGTH_SLACK
         finalists = []
-        for place, cut in enumerate(cuts):
-            if cut.strength is not None and cut.strength >= least:
-                following, feature_no = cut.following, cut.open_bin.feature_no
-                if following is None:
-                    following = next(c.value for c in cuts[place:] if c.open_bin != cut.open_bin)
-                threshold = _between(cut.value, following)
-                for missing_left in (False, True):
-                    rule = Rule(self.features[feature_no], threshold, missing_left)
-                    finalists.append(inquiry.histogram.split(feature_no, rule, cut.up_to))
+        for cut in cuts:
+            feature_no, threshold = cut.open_bin.feature_no, _between(cut.value, cut.following)
+            for missing_left in (False, True):
+                rule = Rule(self.features[feature_no], threshold, missing_left)
+                finalists.append(inquiry.histogram.split(feature_no, rule, cut.up_to))
         return max(finalists, key=lambda split: split.gain, default=None)
 
 
@@ -255,7 +264,8 @@ def _facts_about(open_bin: _OpenBin, inquiry: Inquiry) -> dict[str, float]:
         "total": [max(total, 1) for total in histogram.totals],
     }
     facts = {f"{name}{label}": pair[label] for name, pair in by_class.items() for label in (0, 1)}
-    return {**facts, "n_finite": sum(histogram.counts) - sum(missing), "floor": inquiry.floor}
+    facts["n_finite"] = sum(histogram.counts) - sum(missing)
+    return {**facts, "floor": inquiry.floor, "inquiry_no": open_bin.inquiry_no}
 
 
 def _between(low: float, high: float) -> float:
