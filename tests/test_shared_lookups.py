@@ -6,6 +6,7 @@ from tests.support.compare import assert_same_rows
 from txscore.operators.enrich import lookup_join
 from txscore.operators.profile import feature_shift
 from txscore.schema import LABEL
+from txscore.tree.binning import quantile_bins
 
 
 @pytest.fixture
@@ -32,3 +33,10 @@ def test_training_and_test_rows_share_a_broadcast(counted_lookup):
     shift = feature_shift(joined(3), joined(5), ["x"])
     assert_same_rows(shift, [("x", 0.0, 0.2, 1.0, 1.5, 0.5, 1)])
     assert n_read.value == 4
+
+
+def test_bin_edges_and_counts_share_a_broadcast(counted_lookup):
+    joined, n_read = counted_lookup
+    (bins,) = quantile_bins(joined(5), ["x"]).collect()
+    assert (bins.n_missing, bins.lows, bins.counts1) == (1, [0, 1, 2, 3], [0, 1, 0, 1])
+    assert n_read.value == 4

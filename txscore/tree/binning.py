@@ -76,14 +76,16 @@ def quantile_bins(
 ) -> DataFrame:
     """Per feature, arrays of its non-empty bins' ``lows``, ``highs`` and exact rows by class.
 
-    A feature with at most ``max_bins`` distinct values gets one bin for each.
+    A feature with at most ``max_bins`` distinct values gets one bin for each. The passes for the
+    edges and for the counts share a plan, so a lookup table behind ``rows`` is broadcast once.
     """
     stacked = stack_features(feature_values(labelled(rows, label), features, [label]), features)
     edges = quantiles_sql("{0}", np.arange(1, max_bins) / max_bins)
     unless_few = f"IF({distinct_count_sql('{0}')} > {max_bins}, {edges}, NULL)"
-    sketched = settle(per_feature(stacked, features, {"edges": unless_few}))
+    sketched = per_feature(stacked, features, {"edges": unless_few})
+    with_edges = lookup_join(stacked, sketched, "feature_no", match_null_keys=False, small=True)
     bins = (
-        _with_bin(lookup_join(stacked, sketched, "feature_no", match_null_keys=False), max_bins)
+        _with_bin(with_edges, max_bins)
         .withColumnRenamed(label, "label")
         .groupBy("feature_no", "bin")
         .agg(
@@ -94,7 +96,7 @@ def quantile_bins(
         )
     )
     every_feature = [(n, None, None, None, 0, 0) for n in range(len(features))]
-    return (
+    return settle(
         bins.union(local_frame(rows.sparkSession, every_feature, bins.schema))
         .groupBy(pick(features, "string", "feature_no").alias("feature"))
         .agg(
