@@ -36,3 +36,19 @@ def test_one_epoch_takes_no_more_memory_for_a_longer_file(weight, n_files):
     trainer = ShardTrainer(["model"], ["x"], ["slot"], 1, [Fraction(weight)] * WIDTH)
     _warm_up, short, long = (peak_bytes(trainer, n_batches, n_files) for n_batches in (1, 3, 30))
     assert long < 1.5 * short
+
+
+def test_a_long_file_is_laid_out_once_for_all_its_epochs(monkeypatch):
+    laid_out, put = [], np.put_along_axis
+
+    def noted(dense, *arguments, **options):
+        laid_out.append((len(dense), dense.itemsize))
+        put(dense, *arguments, **options)
+
+    monkeypatch.setattr(np, "put_along_axis", noted)
+    number = np.arange(400_000)
+    columns = {"x": number % 90.0, "_label": np.int32(number % 2500 == 0), "_shard": 0 * number}
+    trainer = ShardTrainer([], ["x"], [], 3, [Fraction(0)] * WIDTH)
+    assert list(trainer(iter([pa.record_batch(columns)])))
+    assert sum(n_rows for n_rows, _ in laid_out) == len(number)
+    assert {n_bytes for _, n_bytes in laid_out} == {2}
