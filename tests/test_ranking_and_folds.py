@@ -103,3 +103,14 @@ def test_the_second_class_goes_on_where_the_first_stopped(spark, first):
 def test_one_fold_is_refused(spark):
     with pytest.raises(InputError, match="at least 2 folds"):
         random_folds(spark.range(5), "id", folds=1)
+
+
+def test_slices_multiply_with_the_input_and_not_with_its_joins(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "100% of the rows"
+    spark.range(40_000).selectExpr("id", "xxhash64(id) AS x").write.parquet(str(folder))
+    n_bytes = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    monkeypatch.setattr(ranking, "SLICE_BYTES", n_bytes // 20)
+    rows = spark.read.parquet(str(folder)).join(spark.range(1000), "id", "left")
+    sizes = ranking.sort_in_slices(rows, ["x"]).rdd.glom().map(len).collect()
+    assert (len(sizes), sum(sizes)) == (20, 40_000)
+    assert max(sizes) < 4000

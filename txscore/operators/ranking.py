@@ -13,17 +13,21 @@ from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txscore.operators.enrich import lookup_join
-from txscore.runtime import materialize, settle
+from txscore.runtime import input_bytes, materialize, more_partitions, settle
 
 # Summaries of at most this many rows are totalled with a plain window.
 WINDOW_ROWS = 500_000
 
+# There is a slice for every so many stored bytes of input. Rows take a few times that in a shuffle.
+SLICE_BYTES = 16 * 2**20
+
 
 def sort_in_slices(
     rows: DataFrame, keys: Sequence[str | Column], ties: Sequence[str | Column] = ()
 ) -> DataFrame:
     """``rows`` sorted by ``keys`` and then ``ties``, with equal keys in one partition."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys, *ties)
+    n_slices = more_partitions(rows, input_bytes(rows) // SLICE_BYTES)
+    return rows.repartitionByRange(*n_slices, *keys).sortWithinPartitions(*keys, *ties)
 
 
 class Slices:

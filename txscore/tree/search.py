@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txscore.functions.literals import pick, quoted
 from txscore.operators.columns import labelled
 from txscore.operators.summaries import feature_values, stack_features
-from txscore.runtime import cached
+from txscore.runtime import cached, more_partitions
 from txscore.tree import blocks
 from txscore.tree.binning import SAMPLE_ROWS_PER_BIN, Grid
 from txscore.tree.blocks import Region
@@ -35,6 +35,9 @@ _MIN_TASK_ROWS = 50_000
 # Each task sends a tally of its own, so on a large table a task takes on this many rows.
 _TALLY_TASK_ROWS = 30_000_000
 
+# The bins that are searched value by value are spread so that a task gets about this many rows.
+_SEARCH_TASK_ROWS = 4_000_000
+
 # Tallies of at most this many cells over all tasks are added up without a shuffle.
 _COLLECTED_CELLS = 4_000_000
 
@@ -217,8 +220,10 @@ class SplitSearch:
     def _value_counts(self, inquiries: Sequence[Inquiry], open_bins: list[_OpenBin]) -> DataFrame:
         """``n0`` and ``n1`` per ``open_bin`` and ``value``, partitioned by bin."""
         numbers: list[dict[int, dict[int, int]]] = [{} for _ in inquiries]
+        n_rows = 0
         for number, (inquiry_no, feature_no, bin_no) in enumerate(open_bins):
             numbers[inquiry_no].setdefault(feature_no, {})[bin_no] = number
+            n_rows += inquiries[inquiry_no].histogram.cells[:, feature_no, bin_no].sum().item()
         tally = partial(
             blocks.tally_values,
             regions=[inquiry.region for inquiry in inquiries],
@@ -227,7 +232,7 @@ class SplitSearch:
         )
         return (
             self._blocks.mapInArrow(tally, "open_bin int, value double, n0 bigint, n1 bigint")
-            .repartition("open_bin")
+            .repartition(*more_partitions(self._blocks, n_rows // _SEARCH_TASK_ROWS), "open_bin")
             .groupBy("open_bin", "value")
             .agg(F.expr("sum(n0) AS n0"), F.expr("sum(n1) AS n1"))
         )
