@@ -67,7 +67,7 @@ def stratified_folds(
     columns = [*rows.columns, *([copy_no] if copy_no else [])]
     in_class = [*within, label]
     tie_order = [F.asc_nulls_last(name) for name in ties]
-    ordered = sort_in_slices(rows, [*in_class, key], tie_order)
+    ordered = sort_in_slices(rows, [*in_class, key], tie_order, joined=not copy_no)
     if copy_no:
         copies = Window.partitionBy(*in_class, key).orderBy(*tie_order or [key])
         ordered = ordered.withColumn(copy_no, F.row_number().over(copies))

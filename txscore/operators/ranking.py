@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from txscore.functions.literals import quoted
 from txscore.operators.enrich import lookup_join
 from txscore.runtime import input_bytes, materialize, more_partitions, settle
 
@@ -21,13 +22,36 @@ WINDOW_ROWS = 500_000
 # There is a slice for every so many stored bytes of input. Rows take a few times that in a shuffle.
 SLICE_BYTES = 16 * 2**20
 
+# The bounds of slices are placed by about this many keys for each, up to about so many in all.
+_SAMPLED_KEYS_PER_SLICE = 200
+_MAX_SAMPLED_KEYS = 400_000
+
+# So many gaps between hashes tell the number of keys to within about a fifth.
+_GAUGED_GAPS = 32
+
 
 def sort_in_slices(
-    rows: DataFrame, keys: Sequence[str | Column], ties: Sequence[str | Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    ties: Sequence[str | Column] = (),
+    *,
+    joined: bool = False,
 ) -> DataFrame:
-    """``rows`` sorted by ``keys`` and then ``ties``, with equal keys in one partition."""
-    n_slices = more_partitions(rows, input_bytes(rows) // SLICE_BYTES)
-    return rows.repartitionByRange(*n_slices, *keys).sortWithinPartitions(*keys, *ties)
+    """``rows`` sorted by ``keys`` and then ``ties``, with equal keys in one partition.
+
+    Args:
+        joined: whether ``rows`` may come from left joins to a table that ``keys``, all of them
+            column names, nearly identify. Spark's range partitioning would run those joins twice,
+            so a large table is then cut by a sample of its keys alone. A later window over the
+            keys does not know of that cut, and shuffles again.
+    """
+    n_slices = input_bytes(rows) // SLICE_BYTES
+    if joined and n_slices:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        sliced = _cut_at_sampled_keys(rows, keys, (n_slices // cores + 1) * cores)
+    else:
+        sliced = rows.repartitionByRange(*more_partitions(rows, n_slices), *keys)
+    return sliced.sortWithinPartitions(*keys, *ties)
 
 
 class Slices:
@@ -108,6 +132,34 @@ def with_running_totals(
     )
 
 
+def _cut_at_sampled_keys(rows: DataFrame, keys: Sequence[str], n_slices: int) -> DataFrame:
+    """Partition ``rows`` by how many bounds lie below their key, which is found by bisection."""
+    key = f"struct({', '.join(map(quoted, keys))})"
+    sample = _sample_of_keys(rows, keys, min(n_slices * _SAMPLED_KEYS_PER_SLICE, _MAX_SAMPLED_KEYS))
+    at_rank = f"n -> get(drawn, int(bigint(n) * size(drawn) DIV {n_slices}))"
+    bounds = sample.selectExpr(f"sort_array(collect_list({key})) AS drawn").selectExpr(
+        f"array_compact(transform(sequence(1, {n_slices}), {at_rank})) AS _bounds"
+    )
+    placed = rows.crossJoin(F.broadcast(settle(bounds))).withColumn("_below", F.lit(0))
+    for power in reversed(range((n_slices - 1).bit_length())):
+        step = f"IF({key} > get(_bounds, _below + {2**power - 1}), {2**power}, 0)"
+        placed = placed.withColumn("_below", F.expr(f"_below + {step}"))
+    return placed.drop("_bounds").repartitionById(n_slices, "_below").drop("_below")
+
+
+def _sample_of_keys(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Roughly ``size`` distinct ``keys``: those with the lowest hashes.
+
+    The gaps from a few evenly spaced points to the next hash tell how densely the hashes lie.
+    Neither pass counts repeats, so Spark leaves out the left joins that only add other columns.
+    """
+    hashed = rows.select(*keys, F.shiftrightunsigned(F.xxhash64(*keys), 1).alias("_draw"))
+    points = range(0, 2**63, 2**63 // _GAUGED_GAPS)
+    gaps = hashed.selectExpr(*(f"min(_draw ^ {point}L)" for point in points)).first()
+    limit = size * sum(gap or 0 for gap in gaps) / _GAUGED_GAPS
+    return hashed.where(F.col("_draw") <= limit).select(*keys).distinct()
+
+
 def _running_totals_in_slices(
     summary: DataFrame,
     totals: Mapping[str, Column],
