@@ -24,11 +24,12 @@ def held_out_outcomes(
     Each fold's model is mixed over the source files of the other folds.
     """
     layout = start.layout
-    splits = training_splits(folded, folds)
+    encoded = layout.encode(folded)
+    splits = training_splits(encoded, folds)
     shards = shards_by_column(splits, layout, "source_file", "row_no", ["held_out_fold"])
     models = fit_mixed_models(shards, start, schedule)
 
-    scored = layout.encode(folded).withColumn("predicted", F.lit(None))
+    scored = encoded.withColumn("predicted", F.lit(None))
     for fold in range(folds):
         scored = models.get((fold,), start).with_activation(scored, any_size=True)
         verdict = f"IF(fold = {fold}, int(activation >= 0), predicted)"
