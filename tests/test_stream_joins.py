@@ -46,3 +46,14 @@ def test_lists_that_outweigh_the_backlog_are_joined_once(
     result = job(spark, data_dir, tmp_path / "output")
     assert len(list(tmp_path.glob("output/*/checkpoint/commits/[0-9]"))) == 1
     assert_same_table(result.toArrow(), run_sql(data_dir, sql))
+
+
+@pytest.mark.parametrize("job, table, sql", JOBS[:2], ids=[job.__name__ for job, *_ in JOBS[:2]])
+def test_small_lists_are_sent_only_a_few_times_for_a_long_backlog(spark, tmp_path, job, table, sql):
+    tables, n_files = odd_tables(), 16 * spark.sparkContext.defaultParallelism
+    rows, data_dir = tables.pop(table), write_tables(tmp_path / "data", tables)
+    for part in range(n_files):
+        write_table(f"{data_dir}/{table}.parquet/{part}.parquet", table, rows[part::n_files])
+    result = job(spark, data_dir, tmp_path / "output")
+    assert 1 < len(list(tmp_path.glob("output/*/checkpoint/commits/[0-9]*"))) <= 8
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))

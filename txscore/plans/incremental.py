@@ -2,8 +2,8 @@
 
 The ``stream_*`` jobs read a table's Parquet files as a stream, catch up with them, and return their
 current result. They commit after every ``files_per_batch`` files, by default one for each core, or
-more if they are joined to large master lists. To keep one running, build it from
-`txscore.streaming` and call ``start``.
+more if they are joined to master lists and either those or the backlog are large. To keep one
+running, build it from `txscore.streaming` and call ``start``.
 """
 
 from __future__ import annotations
