@@ -48,7 +48,7 @@ def test_lists_that_outweigh_the_backlog_are_joined_once(
     assert_same_table(result.toArrow(), run_sql(data_dir, sql))
 
 
-@pytest.mark.parametrize("job, table, sql", JOBS[:2], ids=[job.__name__ for job, *_ in JOBS[:2]])
+@pytest.mark.parametrize("job, table, sql", JOBS[:3], ids=[job.__name__ for job, *_ in JOBS[:3]])
 def test_small_lists_are_sent_only_a_few_times_for_a_long_backlog(spark, tmp_path, job, table, sql):
     tables, n_files = odd_tables(), 16 * spark.sparkContext.defaultParallelism
     rows, data_dir = tables.pop(table), write_tables(tmp_path / "data", tables)
