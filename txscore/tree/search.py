@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txscore.functions.literals import pick, quoted
 from txscore.operators.columns import labelled
 from txscore.operators.summaries import feature_values, stack_features
-from txscore.runtime import cached, more_partitions
+from txscore.runtime import cached, more_partitions, small_arrow_batches
 from txscore.tree import blocks
 from txscore.tree.binning import SAMPLE_ROWS_PER_BIN, Grid
 from txscore.tree.blocks import Region
@@ -97,7 +97,8 @@ def split_search(
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     pack = partial(blocks.pack, edges=grid.edges)
-    with cached(_spread(values, task_rows, cores).mapInArrow(pack, blocks.BLOCK_COLUMNS)) as binned:
+    binned = _spread(values, task_rows, cores).mapInArrow(pack, blocks.BLOCK_COLUMNS)
+    with small_arrow_batches(rows.sparkSession), cached(binned):
         n_tasks = max(2 * cores, n_rows // _TALLY_TASK_ROWS)
         yield SplitSearch(binned, n_tasks, tuple(features), grid, n_parts)
 
