@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from txscore.tree.search import split_search
+from txscore.tree.search import SplitSearch, split_search
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 FEW_BLOCKS_BYTES = 4 * 2**20
@@ -26,3 +26,16 @@ def test_a_split_search_reads_its_blocks_a_few_at_a_time(spark):
         assert search.by_part.sum() == 600_000
         assert largest_batch(search._blocks) < FEW_BLOCKS_BYTES
     assert spark.conf.get(BATCH_SETTING, None) is None
+
+
+def test_no_task_packs_and_tallies_blocks_at_the_same_time(spark, monkeypatch):
+    were_cached, count_bins = [], SplitSearch.count_bins
+
+    def noted(search, regions):
+        cache = search._blocks._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+        were_cached.append(cache.cacheBuilder().isCachedColumnBuffersLoaded())
+        return count_bins(search, regions)
+
+    monkeypatch.setattr(SplitSearch, "count_bins", noted)
+    with split_search(random_rows(spark, 100), ["x"], "label", 1, False):
+        assert were_cached == [True]

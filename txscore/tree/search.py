@@ -99,6 +99,8 @@ def split_search(
     pack = partial(blocks.pack, edges=grid.edges)
     binned = _spread(values, task_rows, cores).mapInArrow(pack, blocks.BLOCK_COLUMNS)
     with small_arrow_batches(rows.sparkSession), cached(binned):
+        # If the first tally filled the cache, each of its tasks would need two Python workers.
+        binned.count()
         n_tasks = max(2 * cores, n_rows // _TALLY_TASK_ROWS)
         yield SplitSearch(binned, n_tasks, tuple(features), grid, n_parts)
 
