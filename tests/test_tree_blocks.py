@@ -1,6 +1,7 @@
 """A task that tallies blocks holds only those at hand, however many pass through it."""
 
 import gc
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -61,3 +62,24 @@ def test_tallies_travel_in_under_two_bytes_a_cell_and_arrive_unchanged():
     np.add.at(arrived, *blocks.inflate(sent["deflated"][0].as_py()))
     assert np.array_equal(arrived, counts)
     assert sent.nbytes < 2 * len(index)
+
+
+def peak_bytes_of_search(training_parts):
+    """The most that is allocated to count all values of one block for a tree of each entry."""
+    number = np.arange(48_000)
+    rows = pa.record_batch({"part": number % 12, "label": number % 2, "x": number / 96_000})
+    (block,) = blocks.pack(iter([rows]), np.array([[0.5, np.inf]]))
+    regions = [Region(tuple(parts)) for parts in training_parts]
+    tallies = blocks.tally_values(iter([block]), regions, [{0: {0: 0}}] * len(regions), SHAPE)
+    tracemalloc.start()
+    try:
+        counted = sum(batch[name].to_numpy().sum() for batch in tallies for name in ("n0", "n1"))
+        assert counted == 4000 * sum(map(len, training_parts))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_searching_the_trees_of_more_periods_takes_no_more_memory():
+    pasts = [range(tested) for tested in range(1, 12)]
+    assert peak_bytes_of_search(pasts * 4) < 1.5 * peak_bytes_of_search(pasts)

@@ -21,6 +21,9 @@ BLOCK_COLUMNS = "parts binary, labels binary, values binary, cells binary"
 
 _BLOCK_ROWS = 50_000
 
+# A row's values count once for every tree, so they are sorted and sent on when there are this many.
+_SORTED_VALUES = 100_000
+
 
 class Region(NamedTuple):
     """A node's rows: those of some ``parts`` of the data, such as folds, that go a certain way.
@@ -133,7 +136,7 @@ def tally_values(
         shape: that of a histogram.
     """
     for block in _blocks(batches):
-        found = []
+        found, n_found = [], 0
         for region, rows in block.rows_in(regions):
             for feature_no, wanted in open_bins[region].items():
                 numbers = np.full(shape, -1, np.int32)
@@ -141,6 +144,9 @@ def tally_values(
                 own = numbers.take(block.cells[:, feature_no][rows])
                 kept = rows[own >= 0]
                 found.append((own[own >= 0], block.values[feature_no, kept], block.labels[kept]))
+                if (n_found := n_found + len(kept)) >= _SORTED_VALUES:
+                    yield _per_value(*map(np.concatenate, zip(*found)))
+                    found, n_found = [], 0
         if found:
             yield _per_value(*map(np.concatenate, zip(*found)))
 
