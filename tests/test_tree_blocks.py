@@ -83,3 +83,8 @@ def peak_bytes_of_search(training_parts):
 def test_searching_the_trees_of_more_periods_takes_no_more_memory():
     pasts = [range(tested) for tested in range(1, 12)]
     assert peak_bytes_of_search(pasts * 4) < 1.5 * peak_bytes_of_search(pasts)
+
+
+def test_searching_the_trees_of_more_folds_takes_no_more_memory():
+    others = [[part for part in range(12) if part != fold] for fold in range(12)]
+    assert peak_bytes_of_search(others) < 1.5 * peak_bytes_of_search(others[:6])
