@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 
+from txscore.perceptron.shards import Shards
 from txscore.tree.search import SplitSearch, split_search
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -39,3 +40,8 @@ def test_no_task_packs_and_tallies_blocks_at_the_same_time(spark, monkeypatch):
     monkeypatch.setattr(SplitSearch, "count_bins", noted)
     with split_search(random_rows(spark, 100), ["x"], "label", 1, False):
         assert were_cached == [True]
+
+
+def test_a_long_file_is_read_a_few_blocks_at_a_time(spark):
+    with Shards(random_rows(spark, 1_000_000), None, ()).kept_for(1) as kept:
+        assert largest_batch(kept.blocks) < FEW_BLOCKS_BYTES
