@@ -1,6 +1,9 @@
 """However many cached blocks a task reads, Python gets only a few of them at a time."""
 
+from contextlib import ExitStack
+
 import pyarrow as pa
+import pytest
 
 from txscore.perceptron.shards import Shards
 from txscore.tree.search import SplitSearch, split_search
@@ -45,3 +48,15 @@ def test_no_task_packs_and_tallies_blocks_at_the_same_time(spark, monkeypatch):
 def test_a_long_file_is_read_a_few_blocks_at_a_time(spark):
     with Shards(random_rows(spark, 1_000_000), None, ()).kept_for(1) as kept:
         assert largest_batch(kept.blocks) < FEW_BLOCKS_BYTES
+
+
+def test_batches_stay_small_until_the_last_fold_is_done(spark, session_setting):
+    session_setting(BATCH_SETTING, "32m")
+    quick, slow = (Shards(random_rows(spark, n_rows), None, ()) for n_rows in (10, 1_000_000))
+    with pytest.raises(InterruptedError), ExitStack() as first_fold:
+        first_fold.enter_context(quick.kept_for(1))
+        with slow.kept_for(1) as kept:
+            first_fold.close()
+            assert largest_batch(kept.blocks) < FEW_BLOCKS_BYTES
+            raise InterruptedError
+    assert spark.conf.get(BATCH_SETTING) == "32m"
