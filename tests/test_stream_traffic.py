@@ -7,7 +7,8 @@ from tests.support.compare import assert_same_table, run_sql
 from tests.support.tables import odd_tables, write_table, write_tables
 from txscore.operators import enrich as joins
 from txscore.plans import incremental, incremental_sql
-from txscore.schema import TRAIN
+from txscore.schema import TEST, TRAIN
+from txscore.streaming import job
 
 
 def test_a_long_list_is_not_broadcast_however_well_it_compresses(spark, tmp_path, monkeypatch):
@@ -32,3 +33,28 @@ def test_a_long_list_is_not_broadcast_however_well_it_compresses(spark, tmp_path
     assert is_broadcast == {"customer_id": False, "merchant_id": True, "terminal_id": True}
     assert len(list(tmp_path.glob("output/*/checkpoint/commits/[0-9]*"))) == 1
     assert_same_table(result.toArrow(), run_sql(data_dir, incremental_sql.REFRESHED_LEAVES))
+
+
+def test_running_statistics_take_a_task_a_core_however_many_partitions_hold_them(
+    spark, tmp_path, session_setting, monkeypatch
+):
+    context, n_tasks, evaluated = spark.sparkContext, [], job.evaluated
+    session_setting("spark.sql.shuffle.partitions", str(5 * context.defaultParallelism))
+
+    def noted(batch):
+        tracker, group = context.statusTracker(), context.getLocalProperty("spark.jobGroup.id")
+        earlier = set(tracker.getJobIdsForGroup(group))
+        rows = evaluated(batch)
+        for job_id in set(tracker.getJobIdsForGroup(group)) - earlier:
+            stages = map(tracker.getStageInfo, tracker.getJobInfo(job_id).stageIds)
+            n_tasks.extend(stage.numTasks for stage in stages if stage)
+        return rows
+
+    monkeypatch.setattr(job, "evaluated", noted)
+    tables = odd_tables()
+    rows, data_dir = tables.pop(TEST), write_tables(tmp_path / "data", tables)
+    for part in range(2):
+        write_table(f"{data_dir}/{TEST}.parquet/{part}.parquet", TEST, rows[part::2])
+        result = incremental.stream_feature_profile(spark, data_dir, tmp_path / "output")
+    assert max(n_tasks) <= context.defaultParallelism
+    assert_same_table(result.toArrow(), run_sql(data_dir, incremental_sql.TEST_FEATURE_PROFILE))

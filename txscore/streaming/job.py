@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txscore.files import join_path
-from txscore.runtime import local_frame, scratch_scope, settle
+from txscore.runtime import cached, local_frame, scratch_scope, settle
 from txscore.sources.stored_table import StoredTable
 
 
@@ -80,5 +80,12 @@ def evaluated(aggregate_batch: DataFrame) -> DataFrame:
 
     Spark saves a batch's state as a side effect of computing it. So this is needed even for a
     batch that is replayed after a stop and whose output is stored already.
+
+    The state is spread over all shuffle partitions, however few rows it has, and every task sends
+    back a report that outweighs them. So each core works through its share in a single task.
     """
-    return settle(aggregate_batch)
+    cores = aggregate_batch.sparkSession.sparkContext.defaultParallelism
+    with cached(aggregate_batch.coalesce(cores)) as rows:
+        # Left to `settle`, the tasks would run a few at a time.
+        rows.count()
+        return settle(rows)
